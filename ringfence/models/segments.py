@@ -56,7 +56,12 @@ def contact_segments(
     else:
         points = materialize(phones.groupBy(*MEASURES).count()).withColumn("features", features)
         k_means = KMeans(
-            k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3, seed=0
+            k=min(segments, points.count()),
+            weightCol="count",
+            predictionCol="segment",
+            maxIter=100,
+            tol=5e-3,
+            seed=0,
         )
         assigned = k_means.fit(points).transform(phones.withColumn("features", features))
 

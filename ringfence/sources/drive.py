@@ -16,6 +16,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ringfence.errors import MissingInputError
 from ringfence.functions.dates import LOCAL_ZONE
@@ -46,6 +47,10 @@ _CHUNK = pa.schema(
 )
 
 
+def _spark_schema(schema: pa.Schema) -> StructType:
+    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
+
+
 def file_name(path: Column | str = "path") -> Column:
     return F.substring_index(path, "/", -1)
 
@@ -137,7 +142,7 @@ def parse_files(files: DataFrame, sheets: Sequence[str] | None = None) -> Parsed
     """
     contents = spread(files.select("path", "modified_at", "content"), "path")
     parse = partial(_parse_batches, sheets=sheets)
-    return ParsedFiles(contents.mapInArrow(parse, from_arrow_schema(_CHUNK)))
+    return ParsedFiles(contents.mapInArrow(parse, _spark_schema(_CHUNK)))
 
 
 def _parse_batches(
@@ -218,7 +223,7 @@ def scan_drive(spark: SparkSession, root: str, required: Sequence[str] = ()) ->
         if not folder.exists():
             raise MissingInputError(f"folder {folder.uri} does not exist")
     listing = spark.range(1, numPartitions=1).mapInArrow(
-        partial(_list_files, root=drive.uri), from_arrow_schema(_LISTING)
+        partial(_list_files, root=drive.uri), _spark_schema(_LISTING)
     )
     return spread(materialize(listing), "path").mapInArrow(
         partial(_open_files, root=drive.uri), SCHEMAS["mailing_files"]
