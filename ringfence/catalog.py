@@ -1,4 +1,4 @@
-"""Every named query, for the command line and for anyone who wants to run one by name."""
+"""The named queries and streaming jobs, for the command line and anyone who runs one by name."""
 
 import inspect
 from collections.abc import Callable
@@ -14,6 +14,22 @@ from ringfence.plans.leads import queries as leads
 from ringfence.plans.reports import queries as reports
 from ringfence.plans.sales import queries as sales
 from ringfence.plans.uploads import queries as uploads
+from ringfence.streaming.ingest import CallIngest, InFlight
+from ringfence.streaming.patterns import MissedCallChats, RedialSessions
+from ringfence.streaming.phones import CallCapAlerts, CallScore, LastContact
+from ringfence.streaming.reports import ChannelRevenue, DialerHourly
+
+STREAM_JOBS = {
+    "call-ingest": CallIngest,
+    "in-flight": InFlight,
+    "dialer-hourly": DialerHourly,
+    "channel-revenue": ChannelRevenue,
+    "last-contact": LastContact,
+    "call-score": CallScore,
+    "call-cap-alerts": CallCapAlerts,
+    "redial-sessions": RedialSessions,
+    "missed-call-chats": MissedCallChats,
+}
 
 _MODULES = (leads, enrollment, history, reports, sales, uploads, compliance, contacts, models)
 

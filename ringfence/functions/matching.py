@@ -1,7 +1,9 @@
 """Business rules held as data, and their translation to column expressions."""
 
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,13 +24,16 @@ class Match:
         value = as_column(value)
         return value.isNotNull() & self.test(value)
 
+    def count_in(self, values: Column | str) -> Column:
+        """How many elements of an array match."""
+        return F.size(F.filter(values, lambda value: self(value)))
+
     def test(self, value: Column) -> Column:
         """The bare condition, which may be null for a null value."""
         raise NotImplementedError
 
-    def _any_term(self) -> str:
-        """A regular expression for any of the terms; without terms, one that never matches."""
-        return "|".join(map(re.escape, self.terms)) if self.terms else "(?!)"
+    def _any_term(self, test: Callable[[str], Column]) -> Column:
+        return reduce(or_, map(test, self.terms)) if self.terms else F.lit(False)
 
 
 class Equals(Match):
@@ -42,16 +47,15 @@ class Contains(Match):
     """The value holds one of the terms, even inside a word. Case is ignored, accents are not."""
 
     def test(self, value: Column) -> Column:
-        if len(self.terms) == 1:
-            return F.lower(value).contains(self.terms[0].lower())
-        return F.lower(value).rlike(self._any_term().lower())
+        lowered = F.lower(value)
+        return self._any_term(lambda term: lowered.contains(term.lower()))
 
 
 class StartsWith(Match):
     """The value starts with exactly one of the terms."""
 
     def test(self, value: Column) -> Column:
-        return value.rlike(f"^(?:{self._any_term()})")
+        return self._any_term(value.startswith)
 
 
 class Missing(Match):

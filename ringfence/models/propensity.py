@@ -53,11 +53,9 @@ def _learn_and_score(
     name: str,
 ) -> DataFrame:
     texts = {f"feature_{feature}": value.cast("string") for feature, value in features.items()}
-    examples = materialize(
-        rows.withColumns(texts).select(*keep, label, *texts, is_training.alias("is_training"))
-    )
-    logistic.train(examples.where("is_training"), list(texts), label, model_path)
-    scored = logistic.score(examples.where(~F.col("is_training")), model_path, name)
+    examples = rows.withColumns(texts)
+    logistic.train(examples.where(is_training), list(texts), label, model_path)
+    scored = logistic.score(examples.where(~is_training), model_path, name)
     return scored.select(*keep, label, name)
 
 

@@ -20,7 +20,7 @@ SMALL_GRAPH_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Turn undirected edges (a, b) into rows of (node, component).
+    """Turn undirected edges (a, b) between integer nodes into rows of (node, component).
 
     A component is named by one of its nodes. Nodes without an edge to another node get no row.
     """
@@ -33,8 +33,7 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
         passes.append(leaders)
         edges = materialize(_simplify(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
 
-    schema = edges.toDF("node", "component").schema
-    components = edges.coalesce(1).mapInArrow(_union_find, schema)
+    components = edges.coalesce(1).mapInArrow(_union_find, "node long, component long")
     for leaders in reversed(passes):
         components = _relabel(leaders, "component", components)
     return components
@@ -58,19 +57,16 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent = {}
+    parent: dict[int, int] = {}
 
-    def root(node):
-        node = tuple(node.values()) if isinstance(node, dict) else node
+    def root(node: int) -> int:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
         return node
 
     for batch in batches:
-        node_type = batch["a"].type
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
             parent[root(a)] = root(b)
     if parent:
-        columns = [pa.array(nodes, node_type) for nodes in (parent, [root(n) for n in parent])]
-        yield pa.record_batch(columns, names=["node", "component"])
+        yield pa.record_batch({"node": list(parent), "component": [root(n) for n in parent]})

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.operators.columns import union_by_name
-from ringfence.operators.filters import all_of
 
 
 def enrich(
@@ -25,11 +24,13 @@ def enrich(
     key to one task. The null-safe comparison gives the summary a shuffle of its own, from which
     Spark also learns its true size and broadcasts it if it is small.
     """
-    if not match_nulls:
-        summary = summary.dropna(subset=list(on))
     aliases = {key: f"_matched_{key}" for key in on}
-    same_key = all_of([F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
-    return df.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    tests = [f"`{key}` <=> `{alias}`" for key, alias in aliases.items()]
+    if not match_nulls:
+        # Naming both sides keeps this test in the join. Pushed down, it would compute keys twice.
+        tests += [f"coalesce(`{key}`, `{alias}`) IS NOT NULL" for key, alias in aliases.items()]
+    joined = df.join(summary.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*aliases.values())
 
 
 def _by_key_columns(lists: Mapping[str, DataFrame]) -> dict[tuple[str, ...], dict[str, DataFrame]]:

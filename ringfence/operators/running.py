@@ -84,21 +84,26 @@ def fold_in_order(
     group = F.xxhash64(*keys) if keys else F.pmod(F.xxhash64(place), F.lit(1))
     marked = df.withColumns({"_group": group, "_place": place})
 
-    cuts, most_cuts = _cut_large_groups(marked)
-    sliced = _assign_slices(marked, cuts, most_cuts) if most_cuts else marked
-    within_slice = Window.partitionBy(*keys, "_slice" if most_cuts else "_group").orderBy(*sort)
-    folded = sliced.withColumns(
-        {
-            name: fold.aggregate(fold.value).over(within_slice.rowsBetween(*fold.frame))
-            for name, fold in folds.items()
-        }
-    )
-    if most_cuts:
-        carried = F.broadcast(_carry_between_slices(sliced, keys, folds, descending))
-        folded = enrich(folded, carried, [*keys, "_slice"], match_nulls=True).withColumns(
-            {name: _take_in_carry(name, fold) for name, fold in folds.items()}
+    def fold_within(rows: DataFrame, piece: str) -> DataFrame:
+        window = Window.partitionBy(*keys, piece).orderBy(*sort)
+        return rows.withColumns(
+            {
+                name: fold.aggregate(fold.value).over(window.rowsBetween(*fold.frame))
+                for name, fold in folds.items()
+            }
         )
-    return folded.drop("_group", "_place", "_slice", "_carry")
+
+    cuts = _cut_large_groups(marked)
+    if cuts is None:
+        return fold_within(marked, "_group").drop("_group", "_place")
+
+    carried = _carry_between_slices(cuts.assign(marked, "inner"), keys, folds, descending)
+    folded = fold_within(cuts.assign(marked, "left"), "_slice")
+    return (
+        enrich(folded, F.broadcast(carried), [*keys, "_slice"], match_nulls=True)
+        .withColumns({name: _take_in_carry(name, fold) for name, fold in folds.items()})
+        .drop("_group", "_place", "_slice", "_carry")
+    )
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -109,8 +114,30 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     )
 
 
-def _cut_large_groups(marked: DataFrame) -> tuple[DataFrame | None, int]:
-    """The sorted cut points of each group that needs several slices, and the longest such list."""
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted cut points of each large group, and the length of the longest such list."""
+
+    points: DataFrame
+    longest: int
+
+    def assign(self, marked: DataFrame, how: str) -> DataFrame:
+        """Set `_slice`, by binary search, to the number of cuts at or before the row.
+
+        Groups without cuts get null in a left join, and drop out of an inner one.
+        """
+        sliced = marked.join(F.broadcast(self.points), "_group", how).withColumn(
+            "_slice", F.when(F.col("_cuts").isNotNull(), 0)
+        )
+        for bit in reversed(range(self.longest.bit_length())):
+            step = 1 << bit
+            advance = f"if(get(_cuts, _slice + {step - 1}) <= _place, _slice + {step}, _slice)"
+            sliced = sliced.withColumn("_slice", F.expr(advance))
+        return sliced.drop("_cuts")
+
+
+def _cut_large_groups(marked: DataFrame) -> _Cuts | None:
+    """Where to cut the groups that need several slices; None if no group does."""
     spark = marked.sparkSession
     rows = marked.count()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -119,7 +146,7 @@ def _cut_large_groups(marked: DataFrame) -> tuple[DataFrame | None, int]:
         rows // min(MAX_SLICES, SLICES_PER_PARTITION * partitions),
     )
     if rows < 2 * slice_rows:
-        return None, 0
+        return None
 
     step = min(SAMPLES_PER_SLICE, slice_rows)
     places = F.array_sort(F.collect_list("_place"))
@@ -132,32 +159,19 @@ def _cut_large_groups(marked: DataFrame) -> tuple[DataFrame | None, int]:
     )
     # Fixed once, so that every later pass and every retried task slices alike.
     fixed = cuts.toArrow()
-    most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
-    return (spark.createDataFrame(fixed, cuts.schema), most_cuts) if most_cuts else (None, 0)
-
-
-def _assign_slices(marked: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Set `_slice` to the number of cuts at or before the row; null in groups that are not cut."""
-    sliced = marked.join(F.broadcast(cuts), "_group", "left").withColumn(
-        "_slice", F.when(F.col("_cuts").isNotNull(), 0)
-    )
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        advance = f"if(get(_cuts, _slice + {step - 1}) <= _place, _slice + {step}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(advance))
-    return sliced.drop("_cuts")
+    longest = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
+    return _Cuts(spark.createDataFrame(fixed, cuts.schema), longest) if longest else None
 
 
 def _carry_between_slices(
     sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], descending: bool
 ) -> DataFrame:
     """One row per slice, holding each fold over the earlier slices or over the whole group."""
-    totals = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+    totals = sliced.groupBy("_group", *keys, "_slice").agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
-    slices = Window.partitionBy(*keys).orderBy(F.desc("_slice") if descending else "_slice")
+    order = F.desc("_slice") if descending else F.asc("_slice")
+    slices = Window.partitionBy("_group", *keys).orderBy(order)
     carries = [
         fold.aggregate(F.col(name))
         .over(slices.rowsBetween(*(WHOLE_GROUP if fold.frame == WHOLE_GROUP else BEFORE)))

@@ -2,7 +2,7 @@
 
 Joining rows to events on a key and filtering by time makes rows x events pairs for a shared key.
 Here both sides go onto one timeline per key and a running fold passes over it once, so the work
-is linear, however hot a key is on either side.
+is linear, however hot a key is on either side. Null keys and times match nothing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,149 +13,109 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.dates import span
+from ringfence.operators.filters import all_of
 from ringfence.operators.running import Fold, fold_in_order, highest, lowest, total
 from ringfence.storage import materialize
 
 
 @dataclass(frozen=True)
-class Timeline:
-    """Rows in time: `time` names their timestamp and `id` a column that is unique among them."""
+class Events:
+    """Rows to look up by their `keys` and `time`. Their `id` breaks ties."""
 
     rows: DataFrame
+    keys: Sequence[str]
     time: str
     id: str
 
 
 def asof_join(
-    left: Timeline,
-    events: Timeline,
-    on: Sequence[str],
+    df: DataFrame,
+    at: str,
+    events: Events,
     name: str,
     *,
     forward: bool = False,
     strict: bool = False,
     within: timedelta | None = None,
 ) -> DataFrame:
-    """Give each left row, in the struct column `name`, the nearest event with the same key.
+    """Give each row, in the struct column `name`, the nearest event with the same keys.
 
-    That is the latest event at or before the row's time, ties going to the highest id. With
-    `forward` it is the earliest at or after it, ties going to the lowest. `strict` leaves out
-    events at the row's own time, and `within` those further away. Null keys and times match
-    nothing, and a row without a match gets null.
+    That is the latest event at or before the time in column `at`, ties going to the highest id.
+    With `forward` it is the earliest at or after it, ties going to the lowest. `strict` leaves out
+    events at that very time, and `within` those further away. A row without a match gets null.
     """
-    details = [c for c in events.rows.columns if c not in (*on, events.time, events.id)]
+    details = [c for c in events.rows.columns if c not in (*events.keys, events.time, events.id)]
     event = F.struct(events.time, events.id, *details)
     nearest = {name: lowest(event) if forward else highest(event)}
-    joined = _fold_events(left, events, on, nearest, forward=forward, strict=strict)
+    joined = _fold_events(df, at, events, nearest, forward=forward, strict=strict)
     if within is None:
         return joined
-    distance = F.abs(F.col(name)[events.time] - F.col(left.time))
+    distance = F.abs(F.col(name)[events.time] - F.col(at))
     return joined.withColumn(name, F.when(distance <= span(within), F.col(name)))
 
 
-def events_after(
-    left: Timeline,
-    events: Timeline,
-    on: Sequence[str],
-    length: timedelta,
-    firsts: Mapping[str, Column],
+def summarize_interval(
+    df: DataFrame, at: str, events: Events, length: timedelta, nearest: Mapping[str, Column]
 ) -> DataFrame:
-    """Summarise the events from each left row's time, inclusive, to `length` later, exclusive.
+    """Summarise the events between each row's time and `length` after it, or before if negative.
 
-    Adds their number as `events`. For each named condition in `firsts` it adds a struct with the
-    time and id of the first of them that meets it.
+    The earlier end is inclusive and the later exclusive. It adds their number as `events`, and for
+    each named condition a struct with the time and id of the nearest of them that meets it. The
+    rows must be distinct.
     """
-    return _summarize_interval(left, events, on, length, firsts, forward=True)
-
-
-def events_before(
-    left: Timeline,
-    events: Timeline,
-    on: Sequence[str],
-    length: timedelta,
-    lasts: Mapping[str, Column],
-) -> DataFrame:
-    """Summarise the events from `length` before each left row's time, inclusive, to it, exclusive.
-
-    Adds their number as `events`. For each named condition in `lasts` it adds a struct with the
-    time and id of the last of them that meets it.
-    """
-    return _summarize_interval(left, events, on, length, lasts, forward=False)
-
-
-def _summarize_interval(
-    left: Timeline,
-    events: Timeline,
-    on: Sequence[str],
-    length: timedelta,
-    conditions: Mapping[str, Column],
-    *,
-    forward: bool,
-) -> DataFrame:
-    """Read the running count at both ends of each interval; the difference lies inside."""
-    near = F.col(left.time)
-    far = near + span(length) if forward else near - span(length)
-    ends = left.rows.withColumn("_end", F.explode(F.array(near, far)))
-
-    nearest, event = (lowest if forward else highest), F.struct(events.time, events.id)
-    folds = {name: nearest(F.when(condition, event)) for name, condition in conditions.items()}
-    read = _fold_events(
-        Timeline(ends, "_end", left.id),
-        events,
-        on,
-        {"events": total(F.lit(1)), **folds},
-        forward=forward,
-        strict=not forward,
-    )
+    forward = length > timedelta(0)
+    near, far = F.col(at), F.col(at) + span(length)
+    pick, event = (lowest if forward else highest), F.struct(events.time, events.id)
+    folds = {name: pick(F.when(condition, event)) for name, condition in nearest.items()}
+
+    # The running count is read at both ends, and the difference lies in between.
+    ends = df.withColumn("_end", F.explode(F.array(near, far)))
+    folds = {"events": total(F.lit(1)), **folds}
+    read = _fold_events(ends, "_end", events, folds, forward=forward, strict=not forward)
+    signed_count = F.when(F.col("_end") == near, F.col("events")).otherwise(-F.col("events"))
 
     def inside(name: str) -> Column:
-        at = F.col(name)[events.time]
-        return F.when(at < far if forward else at >= far, F.col(name))
+        time = F.col(name)[events.time]
+        return F.when(time < far if forward else time >= far, F.col(name))
 
-    signed_count = F.when(F.col("_end") == near, F.col("events")).otherwise(-F.col("events"))
-    return read.groupBy(*left.rows.columns).agg(
+    return read.groupBy(*df.columns).agg(
         F.coalesce(F.sum(signed_count), F.lit(0)).alias("events"),
-        *(F.max(inside(name)).alias(name) for name in conditions),
+        *(F.max(inside(name)).alias(name) for name in nearest),
     )
 
 
 def _fold_events(
-    left: Timeline,
-    events: Timeline,
-    on: Sequence[str],
+    df: DataFrame,
+    at: str,
+    events: Events,
     folds: Mapping[str, Fold],
     *,
     forward: bool,
     strict: bool,
 ) -> DataFrame:
-    """The left rows, each with the folds over its key's events up to, or from, its time."""
+    """The rows of `df`, each with the folds over its keys' events up to, or from, its time."""
     # At equal times the scan must meet events before the rows that are to see them.
     event_side = -1 if forward == strict else 1
-    asking = left.rows.select(
-        *on,
-        F.col(left.time).alias("_time"),
-        F.lit(0).alias("_side"),
-        F.col(left.id).alias("_id"),
-        *(c for c in left.rows.columns if c not in (*on, left.time, left.id)),
-    )
-    telling = events.rows.dropna(subset=[*on, events.time]).select(
-        *on,
-        F.col(events.time).alias("_time"),
+    inputs = events.rows.dropna(subset=events.time).select(
+        *events.keys,
+        F.col(events.time).alias(at),
         F.lit(event_side).alias("_side"),
-        F.col(events.id).alias("_id"),
         *(fold.value.alias(f"_{name}") for name, fold in folds.items()),
     )
-    timeline = materialize(asking.unionByName(telling, allowMissingColumns=True))
+    # The stored serial number lets even rows with the same key and time be split over tasks.
+    timeline = materialize(
+        df.withColumn("_side", F.lit(0))
+        .unionByName(inputs, allowMissingColumns=True)
+        .withColumn("_serial", F.monotonically_increasing_id())
+    )
     folded = fold_in_order(
         timeline,
-        on,
-        ["_time", "_side", "_id"],
+        events.keys,
+        [at, "_side", "_serial"],
         {name: fold.of(f"_{name}") for name, fold in folds.items()},
         descending=forward,
     )
-    timed = F.col(left.time).isNotNull()
-    return (
-        folded.where(F.col("_side") == 0)
-        .withColumnsRenamed({"_time": left.time, "_id": left.id})
-        .select(*left.rows.columns, *(F.when(timed, F.col(name)).alias(name) for name in folds))
+    can_match = all_of([F.col(name).isNotNull() for name in (*events.keys, at)])
+    return folded.where(F.col("_side") == 0).select(
+        *df.columns, *(F.when(can_match, F.col(name)).alias(name) for name in folds)
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.dates import day_of
-from ringfence.operators.temporal import Timeline, asof_join
-from ringfence.plans.events import each_call_once, timed_calls
+from ringfence.operators.temporal import asof_join
+from ringfence.plans.events import by_phone, each_call_once, timed_calls
 from ringfence.rules.outcomes import AFTER_CALL, RecontactRule
 
 
@@ -15,20 +15,15 @@ def cooldown_violations(calls: DataFrame, rule: RecontactRule = AFTER_CALL) -> D
     A wait runs in calendar days and includes its last day, so a wait of 0 bars the same day.
     """
     timed = timed_calls(calls)
-    talks = each_call_once(
-        timed.where("answered"),
+    talks = timed.where("answered").select(
+        "call_id",
         "phone",
         "start_agent_date",
         rule.wait_days("disposition_nivel_1").alias("wait_days"),
         rule.opt_out("disposition_nivel_1").alias("opted_out"),
     )
-    with_prior = asof_join(
-        Timeline(each_call_once(timed, "phone", "start_agent_date"), "start_agent_date", "call_id"),
-        Timeline(talks, "start_agent_date", "call_id"),
-        on=["phone"],
-        name="prior",
-        strict=True,
-    )
+    attempts = each_call_once(timed, "phone", "start_agent_date")
+    with_prior = asof_join(attempts, "start_agent_date", by_phone(talks), "prior", strict=True)
     days_since = F.datediff(day_of("start_agent_date"), day_of("prior.start_agent_date"))
     reason = F.when(F.col("prior.opted_out"), "opt_out").when(
         days_since <= F.col("prior.wait_days"), "too_soon"

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.functions import phones
 from ringfence.functions.dates import shift_months
 from ringfence.plans.compliance import blacklist, cooldowns
 from ringfence.plans.compliance.registry import DoNotCallRegistry
-from ringfence.plans.leads.cleaning import main_phone
+from ringfence.plans.leads.cleaning import typed_phone
 from ringfence.rules.scopes import RUN_DATE
 from ringfence.sources.tables import Tables
 from ringfence.storage import scratch_path
@@ -25,9 +26,9 @@ def approx_blacklist_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     summary_path = f"{scratch_path(spark, 'blacklist')}/summary"
     blacklist.write_blacklist_summary(tables.blacklist, summary_path)
     lead_phones = (
-        tables.leads.groupBy(main_phone().alias("phone"))
+        tables.leads.where(phones.has_digit(typed_phone()))
+        .groupBy(phones.canonical(typed_phone()).alias("phone"))
         .agg(F.count("*").alias("lead_rows"))
-        .dropna(subset="phone")
     )
     return blacklist.screen_with_summary(lead_phones, summary_path)
 

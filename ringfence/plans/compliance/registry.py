@@ -49,8 +49,12 @@ class DoNotCallRegistry:
         since = previous and previous - LATE_ARRIVAL
         spoken = _last_conversations(filter_time_window(calls, "start_agent_date", since, as_of))
         stored = self.read()
-        undisturbed = stored.drop("blacklisted").join(spoken, "phone", "left_anti")
-        opt_outs = spoken.unionByName(undisturbed).dropna(subset="optout_call_id")
+        opt_out = F.when(F.col("spoken"), F.col("opt_out")).otherwise(F.col("optout_call_id"))
+        opt_outs = (
+            stored.join(spoken, "phone", "full")
+            .select("phone", opt_out.alias("optout_call_id"))
+            .dropna(subset="optout_call_id")
+        )
         barred = barred_phones(blacklist).distinct().withColumn("blacklisted", F.lit(True))
         wanted = barred.join(opt_outs, "phone", "full").fillna({"blacklisted": False})
         changes = compare_versions(stored, wanted, ["phone"]).where(F.col("change") != "keep")
@@ -58,9 +62,9 @@ class DoNotCallRegistry:
 
 
 def _last_conversations(calls: DataFrame) -> DataFrame:
-    """Each phone's last answered call; `optout_call_id` is its id if it was an opt-out."""
+    """Each phone's last answered call; `opt_out` is its id if it was an opt-out."""
     opt_out = F.when(AFTER_CALL.opt_out("disposition_nivel_1"), F.col("call_id"))
     answered = dialed_calls(calls).where("answered")
     return latest_per_key(answered, ["phone"], "start_agent_date", "call_id").select(
-        "phone", opt_out.alias("optout_call_id")
+        "phone", F.lit(True).alias("spoken"), opt_out.alias("opt_out")
     )

@@ -9,7 +9,7 @@ from ringfence.operators.columns import union_by_name
 from ringfence.operators.components import connected_components
 from ringfence.operators.joins import enrich
 from ringfence.operators.similarity import one_edit_pairs
-from ringfence.plans.leads.cleaning import main_phone
+from ringfence.plans.leads.cleaning import typed_phone
 from ringfence.sources.tables import Tables
 from ringfence.storage import materialize
 
@@ -17,10 +17,11 @@ from ringfence.storage import materialize
 PLACEHOLDER_PARTNERS = 20
 
 
-def _records(table: DataFrame, source: str, id_column: str, phone: Column) -> DataFrame:
-    return table.select(
-        F.struct(F.lit(source).alias("source"), F.col(id_column).alias("id")).alias("record"),
-        F.when(phones.is_dialable(phone), phone).alias("phone"),
+def _records(table: DataFrame, source: str, id_column: str, phone: Column | str) -> DataFrame:
+    return table.withColumn("phone", phones.canonical(phone)).select(
+        F.lit(source).alias("source"),
+        F.col(id_column).alias("record_id"),
+        F.when(phones.is_dialable("phone"), F.col("phone")).alias("phone"),
         F.when(F.col("email").contains("@"), normalize_email("email")).alias("email"),
     )
 
@@ -28,43 +29,38 @@ def _records(table: DataFrame, source: str, id_column: str, phone: Column) -> Da
 def identity_clusters(tables: Tables, max_partners: int = PLACEHOLDER_PARTNERS) -> DataFrame:
     """Each lead, applicant and buyer with the cluster that shared phones and emails put it in.
 
-    A cluster is named by its least record. Every phone and email is first represented by its own
-    least record, its anchor. A record then only ties its two anchors together, so a phone that is
-    shared by many records adds no edges at all, and the graph stays small.
+    A cluster is named by its least record. Every phone and email is first represented by the first
+    record that has it, its anchor. A record then only ties its two anchors together. Usually they
+    are the same, so the graph is far smaller than the tables.
     """
-    records = materialize(
-        union_by_name(
-            [
-                _records(tables.applicants, "applicant", "row_id", phones.canonical("phone")),
-                _records(tables.buyers, "buyer", "clienteid", phones.canonical("celular")),
-                _records(tables.leads, "lead", "row_id", main_phone()),
-            ]
-        )
-    )
-    pairs = records.groupBy("phone", "email").agg(F.min("record").alias("record"))
+    sources = [
+        _records(tables.applicants, "applicant", "row_id", "phone"),
+        _records(tables.buyers, "buyer", "clienteid", "celular"),
+        _records(tables.leads, "lead", "row_id", typed_phone()),
+    ]
+    serial = F.monotonically_increasing_id()
+    records = materialize(union_by_name(sources).withColumn("serial", serial))
+    pairs = records.groupBy("phone", "email").agg(F.min("serial").alias("serial"))
 
     def anchors(key: str, partner: str, name: str) -> DataFrame:
-        seen = pairs.groupBy(key).agg(F.count(partner).alias("partners"), F.min("record").alias(name))
-        return seen.where(F.col("partners") <= max_partners).drop("partners")
+        anchor = F.when(F.count(partner) <= max_partners, F.min("serial"))
+        return pairs.groupBy(key).agg(anchor.alias(name))
 
     by_phone = enrich(records, anchors("phone", "email", "a"), ["phone"])
-    anchored = materialize(
-        enrich(by_phone, anchors("email", "phone", "b"), ["email"]).select("record", "a", "b")
-    )
-    placed = anchored.select("record", F.coalesce("a", "b", "record").alias("node"))
+    by_both = enrich(by_phone, anchors("email", "phone", "b"), ["email"])
+    anchored = materialize(by_both.drop("phone", "email"))
+
+    placed = anchored.withColumn("node", F.coalesce("a", "b", "serial"))
     clustered = enrich(placed, materialize(connected_components(anchored)), ["node"]).select(
-        "record", F.coalesce("component", "node").alias("cluster")
+        "source", "record_id", F.coalesce("component", "node").alias("cluster")
     )
+    least = F.min(F.struct("source", "record_id"))
     clusters = clustered.groupBy("cluster").agg(
-        F.min("record").alias("least"), F.count("*").alias("cluster_size")
-    )
-    return enrich(clustered, clusters, ["cluster"], "inner").select(
-        "record.source",
-        F.col("record.id").alias("record_id"),
-        F.col("least.source").alias("cluster_source"),
-        F.col("least.id").alias("cluster_id"),
-        "cluster_size",
+        least["source"].alias("cluster_source"),
+        least["record_id"].alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
     )
+    return enrich(clustered, clusters, ["cluster"], "inner").drop("cluster")
 
 
 def near_duplicate_emails(leads: DataFrame) -> DataFrame:

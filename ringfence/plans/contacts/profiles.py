@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions import phones
-from ringfence.functions.measures import is_answered, money_total
+from ringfence.functions.measures import money_total
 from ringfence.operators.columns import union_by_name
-from ringfence.plans.events import each_call_once
-from ringfence.plans.leads.cleaning import main_phone
+from ringfence.plans.events import dialed_calls, each_call_once
+from ringfence.plans.leads.cleaning import typed_phone
 from ringfence.plans.sales.orders import production_orders
 from ringfence.sources.tables import Tables
 
@@ -41,46 +41,45 @@ def contact_profile(tables: Tables) -> DataFrame:
     The sources are appended and summed, not joined, so none multiplies another's counts.
     """
 
-    def phone(column: str) -> Column:
-        return phones.canonical(column).alias("phone")
+    def with_phone(table: DataFrame, typed: Column | str) -> DataFrame:
+        return table.where(phones.has_digit(typed)).withColumn("phone", phones.canonical(typed))
 
     def one(name: str) -> Column:
         return F.lit(1).alias(name)
 
     calls = each_call_once(
-        tables.calls,
-        phone("phone_number"),
+        dialed_calls(tables.calls),
+        "phone",
         F.col("start_agent_date").alias("contact_at"),
-        is_answered().cast("int").alias("answered_count"),
+        F.col("answered").cast("int").alias("answered_count"),
     )
-    tickets = tables.chat_tickets.select(
-        "ticket_id", phone("phonenumber_clean"), F.col("started_date").alias("contact_at")
-    ).distinct()
-    orders = production_orders(tables.purchases).groupBy("clienteid").agg(
-        F.count("*").alias("order_count"), F.sum("valortotal").alias("spent")
+    tickets = (
+        with_phone(tables.chat_tickets, "phonenumber_clean")
+        .select("ticket_id", "phone", F.col("started_date").alias("contact_at"))
+        .distinct()
     )
-    accounts = tables.buyers.join(orders, "clienteid", "left")
+    orders = (
+        production_orders(tables.purchases)
+        .groupBy("clienteid")
+        .agg(F.count("*").alias("order_count"), F.sum("valortotal").alias("spent"))
+    )
+    accounts = with_phone(tables.buyers, "celular").join(orders, "clienteid", "left")
     facts = union_by_name(
         [
-            tables.leads.select(main_phone().alias("phone"), one("lead_rows")),
-            tables.applicants.select(phone("phone"), one("applicant_rows")),
+            with_phone(tables.leads, typed_phone()).select("phone", one("lead_rows")),
+            with_phone(tables.applicants, "phone").select("phone", one("applicant_rows")),
             calls.select("phone", "contact_at", "answered_count", one("call_count")),
             tickets.select("phone", "contact_at", one("ticket_count")),
-            accounts.select(phone("celular"), "order_count", "spent"),
+            accounts.select("phone", "order_count", "spent"),
         ]
     )
 
     def count(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
-    return (
-        facts.dropna(subset="phone")
-        .groupBy("phone")
-        .agg(
-            *map(count, ["lead_rows", "applicant_rows", "call_count", "answered_count"]),
-            count("ticket_count"),
-            F.max("contact_at").alias("last_contact_at"),
-            count("order_count"),
-            money_total("spent").alias("spent"),
-        )
+    return facts.groupBy("phone").agg(
+        *map(count, ["lead_rows", "applicant_rows", "call_count", "answered_count", "ticket_count"]),
+        F.max("contact_at").alias("last_contact_at"),
+        count("order_count"),
+        money_total("spent").alias("spent"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.concurrency import concurrently
 from ringfence.operators.ranking import latest_per_key
 from ringfence.sinks.stored_tables import KeyedTable
 from ringfence.sources.schemas import SCHEMAS
@@ -29,8 +30,13 @@ class ApplicationStore:
         Neither the order of the extracts nor merging one twice affects the result.
         """
         extract = extract.select(*SCHEMAS["applicants"].names)
-        self._quarantine.apply(extract.where(F.col(KEY).isNull()))
-        self._current.merge(extract.dropna(subset=KEY), current_applications)
+        concurrently(
+            extract.sparkSession,
+            [
+                lambda: self._quarantine.apply(extract.where(F.col(KEY).isNull())),
+                lambda: self._current.merge(extract.dropna(subset=KEY), current_applications),
+            ],
+        )
 
     def read(self) -> DataFrame:
         return self._current.read()

@@ -1,11 +1,14 @@
 """The enrollment campaign run: dialer files and message files per institution."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.concurrency import concurrently
 from ringfence.errors import ExportError
 from ringfence.functions.text import first_name
 from ringfence.operators.aggregates import min_group_size
@@ -140,20 +143,21 @@ def refresh_enrollment(
     if not (dialer or messages):
         raise ValueError("switch on at least one of the dialer and message outputs")
     chosen = materialize(filter_funnel(base, stages, statuses))
-    exports = []
-    if dialer:
-        exports.append(lambda: export_dialer_lists(chosen, as_of, f"{output_dir}/dialer", cap))
-    if messages:
-        exports.append(
-            lambda: export_message_lists(chosen, as_of, f"{output_dir}/messages", cap, parts)
-        )
+    failures = []
 
-    manifests, failures = [], []
-    for export in exports:
+    def attempt(export: Callable[..., Export], folder: str, *settings: int | None) -> Export | None:
         try:
-            manifests.append(export().manifest)
+            return export(chosen, as_of, f"{output_dir}/{folder}", *settings)
         except ExportError as failure:
             failures.append(str(failure))
+            return None
+
+    outputs = []
+    if dialer:
+        outputs.append(partial(attempt, export_dialer_lists, "dialer", cap))
+    if messages:
+        outputs.append(partial(attempt, export_message_lists, "messages", cap, parts))
+    exports = concurrently(base.sparkSession, outputs)
     if failures:
         raise ExportError("\n".join(failures))
-    return union_by_name(manifests)
+    return union_by_name(export.manifest for export in exports)

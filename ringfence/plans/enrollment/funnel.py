@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ringfence.functions import phones
 from ringfence.functions.dates import month_of, seconds_between
 from ringfence.functions.measures import floor_div, is_answered
-from ringfence.operators.temporal import Timeline, events_after
+from ringfence.operators.temporal import summarize_interval
 from ringfence.plans.enrollment.applications import current_applications
-from ringfence.plans.events import each_call_once
+from ringfence.plans.events import by_phone, each_call_once, only_phones_of
 from ringfence.rules.enrollment import ENROLLED_STAGE, INSTITUTION
 
 CONTACT_WINDOW = timedelta(days=30)
@@ -30,18 +30,15 @@ def first_contact(
     registrations = applicants.dropna(subset="registration_at").select(
         "row_id", "registration_at", phones.last_11_digits("phone").alias("phone"), *keep
     )
+    dialed = calls.where(phones.has_digit("phone_number")).withColumns(
+        {"phone": phones.last_11_digits("phone_number"), "answered": is_answered()}
+    )
     attempts = each_call_once(
-        calls.where(phones.has_digit("phone_number")),
-        phones.last_11_digits("phone_number").alias("phone"),
-        "start_agent_date",
-        is_answered().alias("answered"),
+        only_phones_of(dialed, registrations), "phone", "start_agent_date", "answered"
     )
-    contacted = events_after(
-        Timeline(registrations, "registration_at", "row_id"),
-        Timeline(attempts, "start_agent_date", "call_id"),
-        on=["phone"],
-        length=window,
-        firsts={"call": F.lit(True), "answer": F.col("answered")},
+    firsts = {"call": F.lit(True), "answer": F.col("answered")}
+    contacted = summarize_interval(
+        registrations, "registration_at", by_phone(attempts), window, firsts
     )
     first_call_at = F.col("call.start_agent_date")
     return contacted.select(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ringfence.functions import phones
 from ringfence.functions.measures import is_answered
+from ringfence.operators.joins import enrich
+from ringfence.operators.temporal import Events
 
 CALL = "call"
 CHAT = "chat"
@@ -31,6 +33,16 @@ def each_call_once(calls: DataFrame, *columns: Column | str) -> DataFrame:
     return calls.select("call_id", *columns).distinct()
 
 
+def only_phones_of(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """The rows whose `phone` is one of those people's, to shrink a log before it is sorted."""
+    return enrich(rows, people.select("phone").distinct(), ["phone"], "left_semi")
+
+
+def by_phone(calls: DataFrame) -> Events:
+    """Calls as events to look up by phone and start."""
+    return Events(calls, ["phone"], "start_agent_date", "call_id")
+
+
 def contact_events(calls: DataFrame, tickets: DataFrame) -> DataFrame:
     """Calls and chats that have a phone and a start, as one table; repeated rows stay.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions import phones
+from ringfence.operators.columns import map_columns
 from ringfence.operators.filters import filter_scope
 from ringfence.operators.ranking import pivot_ranks, rank_recent
 from ringfence.rules.outcomes import CALL_SCORE, CHAT_SCORE, ScoreRule
@@ -15,13 +16,14 @@ from ringfence.rules.scopes import CALL_HISTORY, TICKET_HISTORY, Scope
 
 def call_history(calls: DataFrame, as_of: date, scope: Scope = CALL_HISTORY) -> DataFrame:
     """The scored calls as a history: phone_number, event_id, started_at, ended_at, outcome."""
-    return filter_scope(calls, scope, as_of).select(
-        "phone_number",
-        F.col("call_id").alias("event_id"),
-        F.col("start_agent_date").alias("started_at"),
-        F.col("end_agent_date").alias("ended_at"),
-        F.col("disposition_nivel_1").alias("outcome"),
-    )
+    names = {
+        "phone_number": "phone_number",
+        "call_id": "event_id",
+        "start_agent_date": "started_at",
+        "end_agent_date": "ended_at",
+        "disposition_nivel_1": "outcome",
+    }
+    return map_columns(filter_scope(calls, scope, as_of), names, keep_others=False)
 
 
 def ticket_history(tickets: DataFrame, as_of: date, scope: Scope = TICKET_HISTORY) -> DataFrame:

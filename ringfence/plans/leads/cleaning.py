@@ -21,9 +21,9 @@ def lead_order() -> list[Column]:
     return [F.col("copy").isNull(), F.col("copy"), F.col("row_id")]
 
 
-def main_phone() -> Column:
-    """A raw lead's canonical phone, from whichever sheet's phone column is filled."""
-    return phones.canonical(F.coalesce(*(sheet.source_of("phone") for sheet in ALL_SHEETS)))
+def typed_phone() -> Column:
+    """A raw lead's phone, from whichever sheet's phone column is filled."""
+    return F.coalesce(*(sheet.source_of("phone") for sheet in ALL_SHEETS))
 
 
 def classify_cart_area(leads: DataFrame) -> DataFrame:

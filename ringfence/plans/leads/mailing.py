@@ -4,10 +4,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.concurrency import concurrently
 from ringfence.functions.matching import Labels
 from ringfence.operators.aggregates import key_diagnostics
 from ringfence.operators.batching import batch, fixed_size
@@ -91,7 +93,6 @@ def plan_mailings(
     carried = list(dict.fromkeys(["row_id", "sheet", *COMMON_COLUMNS, *own_columns]))
     standard = standardize(require_columns(tables.leads, own_columns, "leads"), sheets)
     lists = suppression_lists(tables, as_of, call_limit, report_dir)
-    _report_keys(standard, report_dir)
 
     series = F.array(*(mailing.series() for mailing in mailings))
     wanted = (
@@ -103,7 +104,10 @@ def plan_mailings(
     if len(mailings) > 1:
         listed = first_per_key(listed, ["phone"], ["mailing"])
 
-    parts = batch(materialize(listed), ["mailing", "series"], lead_order(), fixed_size(ROWS_PER_FILE))
+    stored, _ = concurrently(
+        tables.spark, [partial(materialize, listed), partial(_report_keys, standard, report_dir)]
+    )
+    parts = batch(stored, ["mailing", "series"], lead_order(), fixed_size(ROWS_PER_FILE))
     template = f"_{MAILING_CAMPAIGN}_%s_{as_of:%d%m%Y}_V%d_pt%d.csv"
     return parts.select(
         "mailing",
@@ -178,11 +182,13 @@ def daily_run(
     else:
         planned = publish(plan_mailings(tables, mailings, as_of, call_limit, report_dir), plan.uri)
 
-    for index, mailing in enumerate(mailings):
+    def write_unless_finished(index: int, mailing: Mailing) -> None:
         finished = run / f"finished-{index}"
         if not finished.exists():
             rows = _in_dialer_layout(planned.where(F.col("mailing") == index), mailing)
             manifest = _write_files(rows, mailing, as_of, output_dir)
             publish(manifest, f"{report_dir}/files/mailing={mailing.name}")
             finished.create()
+
+    concurrently(tables.spark, (partial(write_unless_finished, *job) for job in enumerate(mailings)))
     return planned.select("phone", "sheet", "row_id", "email", "file_name", "position")

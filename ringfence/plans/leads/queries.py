@@ -1,10 +1,12 @@
 """Named queries on the lead sheets. Those that write files do so in a fresh scratch folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.concurrency import concurrently
 from ringfence.operators.aggregates import key_diagnostics
 from ringfence.operators.columns import union_by_name
 from ringfence.operators.filters import drop_empty_rows
@@ -71,6 +73,16 @@ def suppression_waterfall(
     return suppression.suppression_waterfall(Tables(spark, data_dir), as_of)
 
 
+def suppression_overlap(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+    """How many leads each suppression rule flags, and how many it alone keeps from being called."""
+    return suppression.suppression_overlap(Tables(spark, data_dir), as_of)
+
+
+def dialer_recall_list(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+    """The rows to pull from the dialer's loaded files, because they may no longer be called."""
+    return suppression.dialer_recall_list(Tables(spark, data_dir), as_of)
+
+
 def standardize_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sheets in one schema, without their empty rows."""
     standard = cleaning.standardize(Tables(spark, data_dir).leads)
@@ -116,4 +128,4 @@ def csv_dialect_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         received = read_csv(spark, path, dialect, contacts.schema)
         return received.select(F.lit(dialect.name).alias("dialect"), "*")
 
-    return union_by_name(map(as_received, DIALECTS))
+    return union_by_name(concurrently(spark, (partial(as_received, d) for d in DIALECTS)))

@@ -112,5 +112,5 @@ def export_screened_lists(
             F.min("copy").alias("first_copy"),
             F.max("copy").alias("last_copy"),
         )
-        for name, stored in publish_all(lists, output_dir).items()
+        for name, stored in publish_all(tables.spark, lists, output_dir).items()
     )

@@ -1,10 +1,12 @@
 """Splitting long lists, in order, into files that the dialer or the messaging tool can take."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.concurrency import concurrently
 from ringfence.operators.batching import at_most_parts, batch, target_size
 from ringfence.operators.columns import require_columns
 from ringfence.rules.sheets import ALL_SHEETS, Sheet
@@ -29,7 +31,8 @@ def split_dialer_lists(
     parts = materialize(
         batch(listed, ["sheet"], ["row_id"], target_size(target)).withColumn("file_name", file_name)
     )
-    for sheet in sheets:
+
+    def write(sheet: Sheet) -> None:
         write_named_files(
             parts.where(F.col("sheet") == sheet.name),
             output_dir,
@@ -38,6 +41,8 @@ def split_dialer_lists(
             dialect=SEMICOLON_LATIN1,
             export=f"split-{sheet.name}",
         )
+
+    concurrently(leads.sparkSession, (partial(write, sheet) for sheet in sheets))
     return parts.select("row_id", "sheet", "position", "part", "file_name")
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.concurrency import concurrently
 from ringfence.functions import phones
 from ringfence.functions.text import normalize_email
 from ringfence.operators.columns import union_by_name
@@ -18,6 +19,7 @@ from ringfence.plans.leads import cleaning
 from ringfence.plans.sales.orders import recent_buyers
 from ringfence.plans.uploads.in_flight import loaded_records, read_uploads
 from ringfence.rules.scopes import CALL_LIMIT
+from ringfence.sources.drive import file_name
 from ringfence.sources.tables import Tables
 
 CLEANING_STEPS = ("repeated_copy", "no_email", "not_mobile", "repeated_phone")
@@ -31,6 +33,16 @@ REASONS = (
     "call_optout",
     "chat_optout",
 )
+INPUTS = (
+    "blacklist",
+    "mailing_files",
+    "calls",
+    "chat_tickets",
+    "purchases",
+    "purchase_items",
+    "products",
+    "buyers",
+)
 
 
 def _entries(rows: DataFrame, phone: str, email: str | None = None) -> DataFrame:
@@ -38,16 +50,9 @@ def _entries(rows: DataFrame, phone: str, email: str | None = None) -> DataFrame
     return rows.select(phones.canonical(phone).alias("phone"), *emails)
 
 
-def suppression_lists(
-    tables: Tables, as_of: date, call_limit: int = CALL_LIMIT, report_dir: str | None = None
-) -> dict[str, DataFrame]:
-    """For each of the REASONS, its entries: a canonical phone, or a phone and an email.
-
-    With `report_dir`, loaded dialer files that cannot be read are reported there. That happens
-    last, so a missing input fails before anything is written.
-    """
+def _warehouse_lists(tables: Tables, as_of: date, call_limit: int) -> dict[str, DataFrame]:
     calls, tickets = tables.calls, tables.chat_tickets
-    lists = {
+    return {
         "blacklisted": barred_phones(tables.blacklist),
         "call_score": _entries(call_score_list(calls, as_of), "phone_number"),
         "chat_score": _entries(chat_score_list(tickets, as_of), "phone_number"),
@@ -59,8 +64,26 @@ def suppression_lists(
         "chat_optout": _entries(
             last_chat_status(tickets, as_of).where(has_opted_out()), "contact_id_trimmed"
         ),
-        "in_flight": loaded_records(read_uploads(tables.mailing_files, report_dir)).select("phone"),
     }
+
+
+def suppression_lists(
+    tables: Tables, as_of: date, call_limit: int = CALL_LIMIT, report_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """For each of the REASONS, its entries: a canonical phone, or a phone and an email.
+
+    With `report_dir`, loaded dialer files that cannot be read are reported there. A missing input
+    fails before that, so nothing is written.
+    """
+    tables.require(*INPUTS)
+    uploads, lists = concurrently(
+        tables.spark,
+        [
+            lambda: read_uploads(tables.mailing_files, report_dir),
+            lambda: _warehouse_lists(tables, as_of, call_limit),
+        ],
+    )
+    lists["in_flight"] = loaded_records(uploads).select("phone")
     return {reason: lists[reason] for reason in REASONS}
 
 
@@ -116,3 +139,36 @@ def suppression_waterfall(tables: Tables, as_of: date, call_limit: int = CALL_LI
             after.alias("remaining"),
         )
     )
+
+
+def suppression_overlap(tables: Tables, as_of: date, call_limit: int = CALL_LIMIT) -> DataFrame:
+    """For each sheet and reason, the leads that it flags and those that nothing else flags.
+
+    The second is what dropping that rule would gain. The waterfall cannot tell, because there a
+    rule's count depends on the rules before it.
+    """
+    reasons = F.array_compact(F.array(*(F.when(F.col(reason), reason) for reason in REASONS)))
+    is_alone = (F.size("reasons") == 1).cast("int")
+    return (
+        lead_suppression_flags(tables, as_of, call_limit)
+        .groupBy("sheet", *REASONS)
+        .count()
+        .withColumn("reasons", reasons)
+        .withColumn("reason", F.explode("reasons"))
+        .groupBy("sheet", "reason")
+        .agg(F.sum("count").alias("flagged"), F.sum(is_alone * F.col("count")).alias("only_reason"))
+    )
+
+
+def dialer_recall_list(tables: Tables, as_of: date, call_limit: int = CALL_LIMIT) -> DataFrame:
+    """Records loaded in the dialer that a new mailing would suppress, with the reasons.
+
+    A list is only checked when it is built, but is dialed for weeks. These are the rows to pull
+    because the person has since been blacklisted, opted out, bought, or been called too often.
+    """
+    lists = _warehouse_lists(tables.require(*INPUTS), as_of, call_limit)
+    loaded = loaded_records(read_uploads(tables.mailing_files), "e_mail").select(
+        file_name().alias("file_name"), "row_no", "phone", normalize_email("e_mail").alias("email")
+    )
+    flagged = flag_membership(loaded, lists).select(*loaded.columns, *lists)
+    return flagged.where(F.array_contains(F.array(*lists), True))

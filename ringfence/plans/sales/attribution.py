@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ringfence.functions import phones
 from ringfence.functions.dates import day_of, days_since, parse_sheet_date
 from ringfence.functions.text import normalize_email
-from ringfence.operators.temporal import Timeline, asof_join
-from ringfence.plans.events import each_call_once, timed_calls
+from ringfence.operators.temporal import Events, asof_join
+from ringfence.plans.events import by_phone, only_phones_of, timed_calls
 from ringfence.plans.sales.orders import ordered_at, production_orders, valid_orders
 from ringfence.rules.sheets import CART
 from ringfence.sources.tables import Tables
@@ -23,15 +23,10 @@ def call_to_sale_attribution(tables: Tables, within: timedelta = timedelta(days=
         "valortotal",
         phones.canonical("celular").alias("phone"),
     )
-    answered = timed_calls(tables.calls).where("answered")
-    talks = each_call_once(answered, "phone", "start_agent_date", "campaign_id", "tablename")
-    credited = asof_join(
-        Timeline(orders, "ordered_at", "compraid"),
-        Timeline(talks, "start_agent_date", "call_id"),
-        on=["phone"],
-        name="call",
-        within=within,
+    talks = only_phones_of(timed_calls(tables.calls).where("answered"), orders).select(
+        "call_id", "phone", "start_agent_date", "campaign_id", "tablename"
     )
+    credited = asof_join(orders, "ordered_at", by_phone(talks), "call", within=within)
     return credited.select(
         "compraid", "ordered_at", "valortotal", "call.call_id", "call.campaign_id", "call.tablename"
     )
@@ -43,12 +38,16 @@ def cart_recovery(tables: Tables, as_of: date, within_days: int = 30) -> DataFra
     carts = tables.leads.where(F.col("sheet") == CART.name).select(
         "row_id", email, parse_sheet_date("data").cast("timestamp_ntz").alias("left_at")
     )
-    orders = production_orders(tables.purchases).join(tables.buyers, "clienteid")
+    orders = (
+        production_orders(tables.purchases)
+        .join(tables.buyers, "clienteid")
+        .select(email, "datahora", "compraid", "valortotal")
+    )
     recovered = asof_join(
-        Timeline(carts, "left_at", "row_id"),
-        Timeline(orders.select(email, "datahora", "compraid", "valortotal"), "datahora", "compraid"),
-        on=["email"],
-        name="order",
+        carts,
+        "left_at",
+        Events(orders, ["email"], "datahora", "compraid"),
+        "order",
         forward=True,
         # A cart is dated at midnight, and the whole of the last day counts.
         within=timedelta(days=within_days + 1) - timedelta.resolution,

@@ -39,6 +39,13 @@ def active_subscribers(spark: SparkSession, data_dir: str, *, as_of: date = RUN_
     return subscribers.active_subscribers(Tables(spark, data_dir), as_of)
 
 
+def active_subscriber_leads(
+    spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
+) -> DataFrame:
+    """The active-subscriber lead sheet, built from the subscriptions instead of by hand."""
+    return subscribers.active_subscriber_leads(Tables(spark, data_dir), as_of)
+
+
 def last_settled_payment(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
 ) -> DataFrame:

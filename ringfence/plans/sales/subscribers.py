@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from ringfence.functions import phones
 from ringfence.functions.dates import shift_months
 from ringfence.functions.measures import MONEY_TOTAL
+from ringfence.functions.text import contact_key
 from ringfence.operators.filters import filter_mobile, filter_time_window
 from ringfence.operators.joins import enrich, suppress
 from ringfence.operators.ranking import first_per_key
+from ringfence.operators.running import with_position
 from ringfence.plans.compliance.blacklist import barred_phones
 from ringfence.rules import sales as rules
+from ringfence.rules.sheets import ACTIVE
 from ringfence.sources.tables import Tables
+from ringfence.storage import materialize
 
 # A subscriber's month ends are the bits of one 64-bit integer.
 MAX_TRACKED_MONTHS = 60
@@ -74,6 +78,19 @@ def active_subscribers(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
+def active_subscriber_leads(tables: Tables, as_of: date) -> DataFrame:
+    """The active subscribers as a lead sheet, so that their mailing needs no spreadsheet.
+
+    Row ids put the latest end first, so of a person's cycles the cleaning keeps that one.
+    """
+    subscribers = active_subscribers(tables, as_of).withColumn("copy", contact_key("email", "phone"))
+    cells = subscribers.select(*(F.col(name).cast("string") for name in ACTIVE.columns)).distinct()
+    latest_first = [F.datediff(F.lit(as_of), "end_date"), *ACTIVE.columns]
+    return with_position(materialize(cells), [], latest_first).select(
+        F.col("position").alias("row_id"), F.lit(ACTIVE.name).alias("sheet"), *ACTIVE.columns
+    )
+
+
 def renewal_call_list(tables: Tables, as_of: date) -> DataFrame:
     """Reachable subscribers whose last cycle of a program is about to end, and what they owe."""
     ending = (

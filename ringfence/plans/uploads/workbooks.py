@@ -1,16 +1,25 @@
 """Leads and the blacklist taken straight from the workbooks in which they are kept."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.errors import MissingInputError
 from ringfence.operators.running import with_position
+from ringfence.plans.uploads.in_flight import UPLOAD_FOLDER
 from ringfence.rules.sheets import ALL_SHEETS
 from ringfence.sources import drive
 from ringfence.sources.drive import ParsedFiles
-from ringfence.storage import materialize
+from ringfence.storage import materialize, scratch_path
 
 BUILDER_FOLDER = "builder"
 BLACKLIST_FOLDER = "blacklist"
+# The input tables that can be taken from the drive, and the folder that holds each.
+DRIVE_FOLDERS = {
+    "mailing_files": UPLOAD_FOLDER,
+    "leads": BUILDER_FOLDER,
+    "blacklist": BLACKLIST_FOLDER,
+}
 
 
 def read_lead_workbooks(files: DataFrame) -> ParsedFiles:
@@ -44,3 +53,16 @@ def blacklist_table(files: DataFrame) -> DataFrame:
     if defective:
         raise MissingInputError(f"blacklist {defective.path} is damaged or has no telefone column")
     return _with_row_ids(parsed.columns(["telefone"])).select("row_id", "telefone")
+
+
+def tables_on_drive(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Some of the DRIVE_FOLDERS tables, read from the files below `root`, to pass to `Tables`."""
+    tables = {}
+    for name in names:
+        files = drive.scan_drive(spark, root, DRIVE_FOLDERS[name])
+        if name == "leads":
+            report_path = f"{scratch_path(spark, 'reports')}/unread_workbooks"
+            tables[name] = leads_table(read_lead_workbooks(files).reported(report_path))
+        else:
+            tables[name] = blacklist_table(files) if name == "blacklist" else files
+    return tables

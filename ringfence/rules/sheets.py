@@ -2,8 +2,6 @@
 
 from dataclasses import dataclass
 
-from ringfence.errors import MissingInputError
-
 COMMON_COLUMNS = ("name", "email", "phone", "program", "area", "type", "copy")
 
 
@@ -44,10 +42,4 @@ CART = Sheet(
     infers_area=True,
 )
 ALL_SHEETS = (LAPSED, ACTIVE, CART)
-
-
-def sheet_named(name: str) -> Sheet:
-    for sheet in ALL_SHEETS:
-        if sheet.name == name:
-            return sheet
-    raise MissingInputError(f"no lead sheet is named {name!r}")
+SHEET_NAMED = {sheet.name: sheet for sheet in ALL_SHEETS}

@@ -32,13 +32,15 @@ class Dialect:
 
     def line(self, columns: Sequence[str]) -> Column:
         """The columns as one record, line end included."""
+        special = [f"char({ord(character)})" for character in f'{self.delimiter}"\r\n']
 
-        def field(value: Column) -> Column:
-            quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-            return F.when(value.rlike(f'[{self.delimiter}"\r\n]'), quoted).otherwise(value)
+        def field(name: str) -> Column:
+            text = f"CAST(`{name}` AS STRING)"
+            needs_quotes = " OR ".join(f"contains({text}, {character})" for character in special)
+            quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
+            return F.expr(f"if({needs_quotes}, {quoted}, coalesce({text}, ''))")
 
-        values = F.array(*(F.col(name).cast("string") for name in columns))
-        return F.concat(F.array_join(F.transform(values, field), self.delimiter, ""), F.lit("\n"))
+        return F.concat(F.concat_ws(self.delimiter, *map(field, columns)), F.lit("\n"))
 
     def options(self) -> dict[str, str | bool]:
         """The settings that make Spark's own reader and writer speak this dialect."""

@@ -3,9 +3,11 @@
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringfence.concurrency import concurrently
 from ringfence.storage import Draft, Folder
 
 STAGING = ".staging"
@@ -39,9 +41,12 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return spark.read.schema(df.schema).parquet(target.uri)
 
 
-def publish_all(datasets: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+def publish_all(
+    spark: SparkSession, datasets: Mapping[str, DataFrame], output_dir: str
+) -> dict[str, DataFrame]:
     """Write each data set under its name in `output_dir`, and return the stored copies."""
-    return {name: publish(df, f"{output_dir}/{name}") for name, df in datasets.items()}
+    writes = (partial(publish, df, f"{output_dir}/{name}") for name, df in datasets.items())
+    return dict(zip(datasets, concurrently(spark, writes)))
 
 
 def publish_partitions(df: DataFrame, table_dir: str, column: str, values: Sequence[object]) -> None:

@@ -70,6 +70,7 @@ def write_named_files(
         df.select("file_name", order, dialect.line(columns).alias("line"))
         .repartitionByRange("file_name", order)
         .sortWithinPartitions("file_name", order)
+        .drop(order)
     )
     outcome = Observation()
     with staging(spark, output.uri) as work:

@@ -128,9 +128,13 @@ class ParsedFiles:
         """Parse the files now, store their problems at `report_path`, and go on with the rest."""
         parsed = ParsedFiles(materialize(self.chunks))
         found = Observation()
-        publish(parsed.problems().observe(found, F.count("*").alias("problems")), report_path)
-        if found.get["problems"]:
-            log.warning("%d files or records not read: see %s", found.get["problems"], report_path)
+        summary = [F.count("*").alias("count"), F.min("path").alias("first")]
+        publish(parsed.problems().observe(found, *summary), report_path)
+        if found.get["count"]:
+            log.warning(
+                "%(count)d files or records were not read, the first in %(first)s: see %(report)s",
+                {**found.get, "report": report_path},
+            )
         return parsed
 
 
@@ -212,32 +216,31 @@ def _tidy(header: list[str | None]) -> list[str | None]:
     return [name and name.strip().lower() for name in header]
 
 
-def scan_drive(spark: SparkSession, root: str, required: Sequence[str] = ()) -> DataFrame:
-    """The files below `root` as rows of (path, modified_at, content), opened by the executors.
+def scan_drive(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The files below one folder of the drive, as rows of (path, modified_at, content).
 
-    Spark's own file sources skip names that start with an underscore, as most dialer files do.
-    It is an error if `root` or one of its `required` subfolders does not exist.
+    Paths are relative to `root`. Executors open the files themselves, because Spark's own file
+    sources skip names that start with an underscore, as most dialer files do.
     """
     drive = Folder(spark, root)
-    for folder in (drive, *(drive / name for name in required)):
-        if not folder.exists():
-            raise MissingInputError(f"folder {folder.uri} does not exist")
+    if not (drive / folder).exists():
+        raise MissingInputError(f"folder {drive.uri}/{folder} does not exist")
     listing = spark.range(1, numPartitions=1).mapInArrow(
-        partial(_list_files, root=drive.uri), _spark_schema(_LISTING)
+        partial(_list_files, root=drive.uri, folder=folder), _spark_schema(_LISTING)
     )
     return spread(materialize(listing), "path").mapInArrow(
         partial(_open_files, root=drive.uri), SCHEMAS["mailing_files"]
     )
 
 
-def _list_files(_: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def _list_files(_: Iterable[pa.RecordBatch], root: str, folder: str) -> Iterator[pa.RecordBatch]:
     file_system, base = task_file_system(root)
     entries = [
         {
             "path": entry.path.removeprefix(base).lstrip("/"),
             "modified_at": entry.mtime.astimezone(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None),
         }
-        for entry in file_system.get_file_info(FileSelector(base, recursive=True))
+        for entry in file_system.get_file_info(FileSelector(f"{base}/{folder}", recursive=True))
         if entry.is_file
     ]
     yield pa.RecordBatch.from_pylist(entries, _LISTING)

@@ -1,17 +1,18 @@
 """The input tables of a data folder."""
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringfence.concurrency import concurrently
 from ringfence.errors import MissingInputError
 from ringfence.operators.columns import normalize_headers, require_columns
 from ringfence.sources.schemas import SCHEMAS
 from ringfence.storage import Folder
 
 
-def _table(name: str) -> cached_property:
-    return cached_property(lambda tables: tables.load(name))
+def _table(name: str) -> property:
+    return property(lambda tables: tables.load(name))
 
 
 class Tables:
@@ -29,6 +30,7 @@ class Tables:
         self.spark = spark
         self._data_dir = data_dir
         self._given = given
+        self._loaded: dict[str, DataFrame] = {}
 
     calls = _table("calls")
     chat_tickets = _table("chat_tickets")
@@ -45,8 +47,15 @@ class Tables:
 
     def load(self, name: str) -> DataFrame:
         """The named table, with trimmed, lower-case column names. Extra columns pass through."""
-        table = self._given[name] if name in self._given else self._read(name)
-        return require_columns(normalize_headers(table), SCHEMAS[name].names, name)
+        if name not in self._loaded:
+            table = normalize_headers(self._given[name] if name in self._given else self._read(name))
+            self._loaded[name] = require_columns(table, SCHEMAS[name].names, name)
+        return self._loaded[name]
+
+    def require(self, *names: str) -> "Tables":
+        """Open the named tables now, all at once, so that a missing one fails before any work."""
+        concurrently(self.spark, (partial(self.load, name) for name in names))
+        return self
 
     def _read(self, name: str) -> DataFrame:
         if self._data_dir is None:

@@ -3,12 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.errors import ExportError, MissingInputError
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
@@ -85,10 +90,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block when it ends.
+
+    DataFrames that were built inside it must not be used afterwards. Outside such a block, scratch
+    data stays in the shared folder, as Spark's own checkpoints do.
+    """
+    space = Draft(spark, shared_folder(spark))
+    outer = _scratch_folder.set(space.uri)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        space.discard()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, below a folder named after this application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/ringfence-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    folder = _scratch_folder.get()
+    if folder is None:
+        folder = f"{shared_folder(spark)}/ringfence-{spark.sparkContext.applicationId}"
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringfence.rules.scopes import RUN_DATE
 from ringfence.sinks.stored_tables import KeyedTable
+from ringfence.storage import scratch_space
 from ringfence.streaming.ledger import Ledger
 
 # State that grows with the number of phones belongs on disk, not in the executors' heap.
@@ -63,13 +64,18 @@ class StreamJob(ABC):
 
     def start(self, *tables: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, with an interval such as "1 minute", keep on."""
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_space(self.spark):
+                self.store(batch, batch_id)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(*tables)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(store_batch)
         )
         with _defaults(self.spark, STATE_SETTINGS):
             return writer.start()

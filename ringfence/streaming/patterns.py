@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.dates import day_of
-from ringfence.operators.joins import compare_versions, enrich
+from ringfence.operators.joins import compare_versions
 from ringfence.operators.sessions import merge_sessions
-from ringfence.operators.temporal import Timeline, events_before
-from ringfence.plans.events import CALL, CHAT, contact_events, timed_calls
+from ringfence.operators.temporal import Events, summarize_interval
+from ringfence.plans.events import CALL, CHAT, contact_events, only_phones_of, timed_calls
 from ringfence.streaming.job import UpsertJob
 from ringfence.streaming.ledger import days_in, on_days
 
@@ -72,15 +72,15 @@ class MissedCallChats(UpsertJob):
         new = ledger.admit(batch, ["channel", "event_id"], batch_id)
         ticket_days = {day + n * ONE_DAY for day in days_in(new) for n in (0, 1)}
         call_days = {day - n * ONE_DAY for day in ticket_days for n in (0, 1)}
-        nearby = enrich(ledger.read(), new.select("phone").distinct(), ["phone"], "left_semi")
+        nearby = only_phones_of(ledger.read(), new)
         tickets = nearby.where((F.col("channel") == CHAT) & on_days(ticket_days))
         missed = nearby.where((F.col("channel") == CALL) & on_days(call_days))
-        preceded = events_before(
-            Timeline(tickets.select("phone", "contact_at", "event_id"), "contact_at", "event_id"),
-            Timeline(missed, "contact_at", "event_id"),
-            on=["phone"],
-            length=ONE_DAY,
-            lasts={"call": F.lit(True)},
+        preceded = summarize_interval(
+            tickets.select("phone", "contact_at", "event_id"),
+            "contact_at",
+            Events(missed, ["phone"], "contact_at", "event_id"),
+            -ONE_DAY,
+            {"call": F.lit(True)},
         )
         matches = preceded.where(F.col("events") > 0).select(
             F.col("event_id").alias("ticket_id"),

@@ -153,5 +153,4 @@ def test_matches_made_without_tax_ids_are_confirmed_by_them(spark, samples):
         "JOIN leads USING (row_id) JOIN buyers USING (clienteid) "
         "WHERE leads.cpf NOT NULL AND buyers.cpf NOT NULL"
     ).fetchall()[0]
-    print(checked, confirmed, matches.num_rows)
     assert checked > 500 and confirmed >= 0.98 * checked

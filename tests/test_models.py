@@ -70,7 +70,6 @@ def scored_and_checked(spark, data_dir, name) -> tuple[pd.Series, pd.Series, flo
 )
 def test_classifier_beats_the_training_share(spark, large_dir, name, least_area):
     labels, scores, share = scored_and_checked(spark, large_dir, name)
-    print(name, area_under_curve(labels, scores), log_loss(labels, scores), log_loss(labels, share))
     assert area_under_curve(labels, scores) >= least_area
     assert log_loss(labels, scores) < log_loss(labels, share)
 
@@ -136,7 +135,6 @@ def test_segments_are_tight_and_settled(spark, data_dir, tmp_path):
     assert set(found.segment) == set(range(5))
     means = np.array([points[found.segment == n].mean(axis=0) for n in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    print((distances.argmin(axis=1) == found.segment).mean(), ((points - means[found.segment]) ** 2).sum() / (points**2).sum())
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.97
     assert ((points - means[found.segment]) ** 2).sum() <= 0.45 * (points**2).sum()
     sizes = {row.segment: row.phones for row in spark.read.parquet(summary_path).collect()}
@@ -152,7 +150,6 @@ def test_equal_phones_share_a_segment_however_few_there_are(spark, tmp_path, day
 
 def test_forecast_beats_the_weekday_mean(spark, large_dir):
     days = queries.call_volume_forecast(spark, large_dir).toArrow().to_pandas()
-    print((days.forecast - days.actual).abs().sum() , (days.baseline - days.actual).abs().sum())
     assert (days.forecast - days.actual).abs().sum() < (days.baseline - days.actual).abs().sum()
 
 
@@ -217,7 +214,6 @@ def test_offers_beat_the_best_sellers(spark, large_dir):
         bool(set([p for p in best_sellers if p not in basket][:3]) & later[buyer])
         for buyer, basket in owned.items()
     )
-    print(hits, plain_hits)
     assert hits >= 1.25 * plain_hits > 0
 
 
