@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column doubles the time to build a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One mailing generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from ringfence.errors import MissingInputError
 from ringfence.operators.filters import filter_scope
@@ -15,6 +16,8 @@ SETTINGS_PREFIX = "spark.ringfence.warehouse."
 STATEMENT_TIMEOUT_SECONDS = 600
 FETCH_ROWS = 10_000
 
+_WALL_CLOCK = "timestamp_ntz"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -35,24 +38,41 @@ class Warehouse:
             raise MissingInputError(f"set {SETTINGS_PREFIX}url to the warehouse's JDBC address")
         return cls(spark, options)
 
-    def read(self, table: str, split_column: str, connections: int = 8) -> DataFrame:
+    def read(
+        self,
+        table: str,
+        split_column: str,
+        scope: Scope | None = None,
+        as_of: date = RUN_DATE,
+        connections: int = 8,
+    ) -> DataFrame:
         """A table, view or aliased subquery, read over several connections at once.
 
         Each connection takes one range of the integer `split_column`. The outer ranges are open
-        and the first takes nulls, so no row is lost. Filters on the result run in the database.
+        and the first takes nulls, so no row is lost. The `scope` is applied in the database.
         """
-        column = '"{}"'.format(split_column.replace('"', '""'))
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
+        # JDBC passes timestamps through the machine's time zone, so they travel as text instead.
+        times = [name for name, kind in self._reader(table).load().dtypes if kind == _WALL_CLOCK]
+        as_text = ", ".join(f"`{name}` STRING" for name in times)
+        split = self._split_options(table, split_column, connections)
+        rows = self._reader(table).options(customSchema=as_text, **split).load()
+        if scope is not None and scope.time_column in times and scope.first_day(as_of):
+            rows = rows.where(F.col(scope.time_column) >= f"{scope.first_day(as_of)} 00:00:00")
+        rows = rows.withColumns({name: F.col(name).cast(_WALL_CLOCK) for name in times})
+        return rows if scope is None else filter_scope(rows, scope, as_of)
+
+    def _split_options(self, table: str, column: str, connections: int) -> dict[str, str | int]:
+        quoted = '"{}"'.format(column.replace('"', '""'))
+        bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds"
         low, high = self._reader(bounds).load().first()
-        reader = self._reader(table)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=split_column,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=connections,
-            )
-        return reader.load()
+        if low is None:
+            return {}
+        return {
+            "partitionColumn": column,
+            "lowerBound": low,
+            "upperBound": high,
+            "numPartitions": connections,
+        }
 
     def _reader(self, table: str) -> DataFrameReader:
         return (
@@ -77,7 +97,5 @@ def extract_table(
 
     The extract appears whole or not at all, so a failed read leaves the previous one in place.
     """
-    rows = warehouse.read(table, split_column, connections)
-    if scope is not None:
-        rows = filter_scope(rows, scope, as_of)
+    rows = warehouse.read(table, split_column, scope, as_of, connections)
     return publish(rows, f"{output_dir}/{table}.parquet")

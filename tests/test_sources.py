@@ -216,23 +216,33 @@ def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
+def set_machine_zone(spark):
+    zones = spark._jvm.java.util.TimeZone
+    own = zones.getDefault()
+    yield lambda name: zones.setDefault(zones.getTimeZone(name))
+    zones.setDefault(own)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path, set_machine_zone):
     """An embedded, in-memory database, which needs no server."""
+    set_machine_zone("UTC")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
     login = {"url": f"jdbc:derby:memory:{tmp_path.name};create=true", "user": "app", "password": "made-up"}
     with session_settings(spark, {SETTINGS_PREFIX + name: value for name, value in login.items()}):
         yield Warehouse.from_settings(spark)
 
 
-def test_an_extract_is_complete_and_unchanged(spark, warehouse, tmp_path):
+def test_an_extract_is_complete_and_unchanged(spark, warehouse, set_machine_zone, tmp_path):
     kept = [
         call("0119", datetime(2025, 9, 28, 2, 30, 0, 123456), "ação 🌻 ", call_id=-5),
         call("", outcome="x" * 40_000, wrap=None, call_id=10**12),
-        call(None, call_id=None),
+        call(None, datetime(2025, 4, 1), call_id=None),
         *[call(call_id=7)] * 2,
     ]
-    calls = table(spark, "calls", [*kept, call(campaign_id=1410), call(start=datetime(2025, 3, 31))])
+    calls = table(spark, "calls", [*kept, call(campaign_id=1410), call(start=datetime(2025, 3, 31, 23))])
     calls.write.format("jdbc").options(**warehouse.options, dbtable="calls").save()
+    set_machine_zone("America/Sao_Paulo")
     extract = extract_table(warehouse, "calls", str(tmp_path), split_column="call_id", scope=OUTCOME_REPORT)
     assert extract.dtypes == calls.dtypes
     assert_same_rows(Tables(spark, str(tmp_path)).calls.collect(), table(spark, "calls", kept).collect())
@@ -240,8 +250,8 @@ def test_an_extract_is_complete_and_unchanged(spark, warehouse, tmp_path):
 
 
 def test_an_empty_table_is_extracted(spark, warehouse, tmp_path):
-    table(spark, "calls", []).write.format("jdbc").options(**warehouse.options, dbtable="calls").save()
-    assert extract_table(warehouse, "calls", str(tmp_path), split_column="call_id").count() == 0
+    spark.range(0).write.format("jdbc").options(**warehouse.options, dbtable="ids").save()
+    assert extract_table(warehouse, "ids", str(tmp_path), split_column="id").count() == 0
 
 
 def test_the_warehouse_needs_an_address(spark):
