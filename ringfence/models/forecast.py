@@ -19,9 +19,11 @@ MAX_GROWTH = 0.1
 
 def _daily_calls(calls: DataFrame, cutoff: date, weeks: int) -> DataFrame:
     """The calls of each campaign known at the cut-off, for every day of history and horizon."""
-    seen = filter_time_window(
-        calls.dropna(subset="campaign_id"), "start_agent_date", before=cutoff + timedelta(weeks=weeks)
-    ).withColumn("offset", F.datediff(day_of("start_agent_date"), F.lit(cutoff)))
+    seen = (
+        filter_time_window(calls, "start_agent_date", before=cutoff + timedelta(weeks=weeks))
+        .dropna(subset="campaign_id")
+        .withColumn("offset", F.datediff(day_of("start_agent_date"), F.lit(cutoff)))
+    )
     offset, first = F.col("offset"), -7 * HISTORY_WEEKS
     counts = (
         each_call_once(seen.where(offset >= first), "campaign_id", "offset")
@@ -48,7 +50,8 @@ def call_volume_forecast(calls: DataFrame, cutoff: date, weeks: int = 4) -> Data
         return F.sum(value).over(campaign)
 
     centred = week - F.col("mean_week")
-    slope = total(past * centred * F.log("week_calls")) / (total(past * centred**2) + MAX_GROWTH**-2)
+    spread = total(past * centred**2) + MAX_GROWTH**-2
+    slope = total(past * centred * F.log("week_calls")) / spread
     growth = F.least(F.greatest(F.coalesce(slope, F.lit(0)), F.lit(-MAX_GROWTH)), F.lit(MAX_GROWTH))
     recency = F.when(week < 0, F.pow(2.0, week / LEVEL_HALF_LIFE))
     weekly_level = 7 * total(recency * past) / total(recency * F.col("trend"))

@@ -41,8 +41,8 @@ def _affinities(paths: DataFrame) -> DataFrame:
         .groupBy("owned", "program")
         .count()
     )
-    all_links = F.sum("count").over(Window.partitionBy("owned"))
-    return links.select("owned", "program", (F.col("count") / (all_links + LINK_PRIOR)).alias("score"))
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("owned")) + LINK_PRIOR)
+    return links.select("owned", "program", share.alias("score"))
 
 
 def next_program_offers(tables: Tables, cutoff: date, offers: int = 3) -> DataFrame:
@@ -74,4 +74,6 @@ def next_program_offers(tables: Tables, cutoff: date, offers: int = 3) -> DataFr
         .agg(F.round(F.sum("score"), 9).alias("score"))
     )
     best = top_per_key(candidates, ["basket"], [F.desc("score"), "program"], offers, "position")
-    return enrich(buyers, best, ["basket"], "inner").select("clienteid", "position", "program", "score")
+    return enrich(buyers, best, ["basket"], "inner").select(
+        "clienteid", "position", "program", "score"
+    )

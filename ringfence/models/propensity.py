@@ -37,9 +37,9 @@ def _phone_kind(phone: Column) -> Column:
 def _track_records(events: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
     """For each key and `period`, the sums over its earlier periods. A key has a row per month."""
     earlier = Window.partitionBy(key).orderBy("period").rowsBetween(*BEFORE)
-    return events.groupBy(key, "period").agg(
-        *(F.sum(F.sum(F.col(name).cast("int"))).over(earlier).alias(f"past_{name}") for name in counts)
-    )
+    sums = (F.sum(F.col(name).cast("int")).alias(name) for name in counts)
+    past = (F.sum(name).over(earlier).alias(f"past_{name}") for name in counts)
+    return events.groupBy(key, "period").agg(*sums).select(key, "period", *past)
 
 
 def _learn_and_score(
@@ -60,7 +60,7 @@ def _learn_and_score(
 
 
 def answer_propensity(calls: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Each call from `cutoff` on, with its chance of an answer given the slot and the phone's past."""
+    """Each call from `cutoff` on, with its chance of an answer from its slot and phone."""
     start = F.col("start_agent_date")
     is_training = start < F.lit(cutoff)
     attempts = materialize(
@@ -100,7 +100,8 @@ def answer_propensity(calls: DataFrame, cutoff: date, model_path: str) -> DataFr
 
 def enrollment_propensity(applicants: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Each application from `cutoff` on, with its chance to enroll as known at registration."""
-    applications = current_applications(applicants).dropna(subset=["registration_at", "person_stage"])
+    needed = ["registration_at", "person_stage"]
+    applications = current_applications(applicants).dropna(subset=needed)
     features = {
         "institution": F.col("sk_product"),
         "campus": F.col("campus"),

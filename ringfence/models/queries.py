@@ -17,26 +17,24 @@ def _model_path(spark: SparkSession, name: str) -> str:
 
 def answer_propensity(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
     """Last month's calls with their chance of an answer, to order the dialer's queue."""
-    calls = Tables(spark, data_dir).calls
-    return propensity.answer_propensity(calls, shift_months(as_of, -1), _model_path(spark, "answer"))
+    calls, cutoff = Tables(spark, data_dir).calls, shift_months(as_of, -1)
+    return propensity.answer_propensity(calls, cutoff, _model_path(spark, "answer"))
 
 
 def enrollment_propensity(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Two months of new applications with their chance to enroll, to reach the likeliest first."""
-    return propensity.enrollment_propensity(
-        Tables(spark, data_dir).applicants, shift_months(as_of, -2), _model_path(spark, "enrollment")
-    )
+    applicants, cutoff = Tables(spark, data_dir).applicants, shift_months(as_of, -2)
+    return propensity.enrollment_propensity(applicants, cutoff, _model_path(spark, "enrollment"))
 
 
 def payment_default_risk(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
 ) -> DataFrame:
     """The instalments of the last month whose outcome is known, with their risk of default."""
-    return propensity.payment_default_risk(
-        Tables(spark, data_dir).payments, shift_months(as_of, -2), _model_path(spark, "default")
-    )
+    payments, month = Tables(spark, data_dir).payments, shift_months(as_of, -2)
+    return propensity.payment_default_risk(payments, month, _model_path(spark, "default"))
 
 
 def contact_segments(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:

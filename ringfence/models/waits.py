@@ -16,6 +16,8 @@ from ringfence.storage import materialize
 CANDIDATE_WAITS = (0, 1, 3, 7, 15, 30, 60, 180)
 # A wait is only a candidate for an outcome once it has been tried this often.
 MIN_TRIALS = 30
+# Standard deviations on either side of a rate, for 95% confidence.
+CONFIDENCE = 1.96
 
 
 def _by_channel(for_calls: Column, for_chats: Column) -> Column:
@@ -27,10 +29,10 @@ def _wait_observed(days: Column, waits: Sequence[int]) -> Column:
     return F.array_max(F.array(*(F.when(days > wait, wait) for wait in waits)))
 
 
-def _assured_rate(successes: Column, trials: Column, z: float = 1.96) -> Column:
-    """The lower end of the Wilson interval, so that a lucky few trials do not win."""
-    margin = z * F.sqrt(successes * (trials - successes) / trials + z**2 / 4)
-    return (successes + z**2 / 2 - margin) / (trials + z**2)
+def _rate_bound(successes: Column, trials: Column, z: float) -> Column:
+    """One end of a rate's Wilson interval: the lower for negative `z`, the upper for positive."""
+    spread = F.sqrt(F.try_divide(successes * (trials - successes), trials) + z**2 / 4)
+    return (successes + z**2 / 2 + z * spread) / (trials + z**2)
 
 
 def _recontacts(calls: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def _recontacts(calls: DataFrame, tickets: DataFrame) -> DataFrame:
     previous = {"previous": highest(F.struct(*order, "outcome", "welcome"), BEFORE)}
     return (
         fold_in_order(events, ["phone"], order, previous)
-        .where((F.col("channel") == CALL) & F.col("previous.welcome") & (F.col("previous.outcome") != ""))
+        .where(F.col("channel") == CALL)
+        .where(F.col("previous.welcome") & (F.col("previous.outcome") != ""))
         .select(
             "phone",
             "previous.channel",
@@ -63,12 +66,15 @@ def learn_recontact_waits(
     waits: Sequence[int] = CANDIDATE_WAITS,
     min_trials: int = MIN_TRIALS,
 ) -> DataFrame:
-    """For each channel and outcome, the current wait and the one after which calls did best.
+    """For each channel and outcome, the current wait, the best one seen, and the one to use.
 
     A call succeeds when it is answered and does not end in an opt-out. A phone counts as one trial
-    of a wait however often it was called, so placeholders and switchboards do not decide. Where no
-    wait has enough trials, the current one is kept. Opt-outs get no wait. The rates are observed,
-    not experimental: they show where a trial is worthwhile.
+    of a wait however often it was called, so placeholders and switchboards do not decide.
+
+    The best wait has the highest assured rate. Some wait always looks best by chance, so it only
+    replaces the current one on a `clear_gain`: its confidence interval lies wholly above that of
+    the current wait or, if that has hardly been tried, of all other waits together. Opt-outs get no
+    wait. The rates are observed, not experimental, so try a change on a few lists first.
     """
     tried = (
         _recontacts(calls, tickets)
@@ -78,21 +84,34 @@ def learn_recontact_waits(
         .groupBy("channel", "outcome", "wait")
         .agg(F.count("*").alias("trials"), F.sum("success").alias("successes"))
     )
-    trials, rate = F.col("trials"), F.col("successes") / F.col("trials")
-    current = _by_channel(AFTER_CALL.wait_days("outcome"), AFTER_CHAT.wait_days("outcome"))
+    trials, successes = F.col("trials"), F.col("successes")
+    hand_set = _by_channel(AFTER_CALL.wait_days("outcome"), AFTER_CHAT.wait_days("outcome"))
     is_current = F.col("wait") == _wait_observed(F.col("current_wait_days") + 1, waits)
-    merit = F.when(
-        trials >= min_trials,
-        F.struct(F.round(_assured_rate(F.col("successes"), trials), 9), -F.col("wait")),
-    )
-    return (
-        tried.withColumn("current_wait_days", current)
+    assured = F.round(_rate_bound(successes, trials, -CONFIDENCE), 9).alias("assured")
+    record = F.when(trials >= min_trials, F.struct(assured, "wait", "successes", "trials"))
+    outcomes = (
+        tried.withColumn("current_wait_days", hand_set)
         .groupBy("channel", "outcome", "current_wait_days")
         .agg(
-            F.coalesce(F.max_by("wait", merit), "current_wait_days").alias("learned_wait_days"),
-            F.max(F.when(is_current, rate)).alias("current_success_rate"),
-            F.max_by(rate, merit).alias("learned_success_rate"),
+            F.max(record).alias("best"),
+            F.max(F.when(is_current, record)).alias("current"),
+            F.sum(successes).alias("successes"),
             F.sum(trials).alias("trials"),
-            F.bool_or(trials >= min_trials).alias("enough_evidence"),
         )
     )
+
+    best, current = F.col("best"), F.col("current")
+    rival = (F.coalesce(current[n], F.col(n) - best[n]) for n in ("successes", "trials"))
+    clear_gain = (best["assured"] > _rate_bound(*rival, CONFIDENCE)).eqNullSafe(True)
+    learned = F.when(clear_gain, best["wait"]).otherwise(F.col("current_wait_days"))
+    return outcomes.select(
+        "channel",
+        "outcome",
+        "trials",
+        "current_wait_days",
+        (current["successes"] / current["trials"]).alias("current_success_rate"),
+        best["wait"].alias("best_wait_days"),
+        (best["successes"] / best["trials"]).alias("best_success_rate"),
+        clear_gain.alias("clear_gain"),
+        learned.alias("learned_wait_days"),
+    )

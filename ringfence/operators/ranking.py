@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 Columns = Sequence[Column | str]
 
 
-def top_per_key(df: DataFrame, keys: Columns, order: Columns, n: int, rank: str = "rn") -> DataFrame:
+def top_per_key(
+    df: DataFrame, keys: Columns, order: Columns, n: int, rank: str = "rn"
+) -> DataFrame:
     """The first `n` rows of each key in the given order, numbered from 1. Null is a key."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)

@@ -53,10 +53,11 @@ def one_edit_pairs(df: DataFrame, column: str) -> DataFrame:
         .select(F.xxhash64("_outside", key).alias("_key"), "_row")
     )
     a, b = F.col("a")[column], F.col("b")[column]
+    both_sides = (F.col(side)[name].alias(f"{name}_{side}") for name in df.columns for side in "ab")
     return (
         keyed.toDF("_key", "a")
         .join(keyed.toDF("_key", "b"), "_key")
         .where((a < b) & (F.levenshtein(a, b, 1) == 1))
-        .select(*(F.col(side)[name].alias(f"{name}_{side}") for name in df.columns for side in "ab"))
+        .select(*both_sides)
         .distinct()
     )

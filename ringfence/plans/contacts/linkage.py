@@ -67,7 +67,8 @@ def _identifying_fields(people: DataFrame, id_column: str, name: str, city: str)
 
 def _exact_keys(fields: DataFrame) -> DataFrame:
     keys = (
-        F.when(F.concat(*names).isNotNull(), F.xxhash64(*names)) for names in EXACT_EVIDENCE.values()
+        F.when(F.concat(*names).isNotNull(), F.xxhash64(*names))
+        for names in EXACT_EVIDENCE.values()
     )
     return fields.select("id", F.posexplode(F.array(*keys)).alias("evidence", "key")).dropna()
 
@@ -76,11 +77,12 @@ def _typo_keys(fields: DataFrame, other_side: DataFrame, evidence: str) -> DataF
     """Keys for the name with each character in turn unknown, where the other side might match."""
     field = TYPO_EVIDENCE[evidence]
     name, gap, is_complete = F.col("name"), F.col("gap"), F.col("is_complete")
+    gaps = F.length(name) + (~is_complete).cast("int")
     return (
         enrich(fields, other_side.select(field).distinct(), [field], "left_semi")
         .select("id", field, F.concat("first_name", F.lit(" "), "last_name").alias("name"))
         .withColumn("is_complete", F.explode(F.lit([True, False])))
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(name) + (~is_complete).cast("int"))))
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), gaps)))
         .select(
             "id",
             F.lit(EVIDENCE.index(evidence)).alias("evidence"),
@@ -125,7 +127,9 @@ def match_leads_to_buyers(tables: Tables) -> DataFrame:
     buyer_keys = [_typo_keys(buyer_fields, unmatched, kind) for kind in TYPO_EVIDENCE]
     matches = exact.unionByName(_best_matches(union_by_name(lead_keys), union_by_name(buyer_keys)))
 
-    accounts = buyers.select("clienteid", F.struct("phone", "email", "last_order_at").alias("buyer"))
+    accounts = buyers.select(
+        "clienteid", F.struct("phone", "email", "last_order_at").alias("buyer")
+    )
     with_lead = matches.withColumnRenamed("id", "row_id").join(leads, "row_id")
     return with_lead.join(accounts, "clienteid").select(
         "row_id",

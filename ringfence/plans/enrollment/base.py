@@ -16,7 +16,7 @@ RECODED_COLUMNS = ("ies", "celular", "tipo_ingresso", "status", "qtd_hsm", "last
 
 
 def recode(applicants: DataFrame) -> DataFrame:
-    """Add the RECODED_COLUMNS: institution, phone, admission mode, status, messages and last tag."""
+    """Add the RECODED_COLUMNS: institution, phone, admission mode, status, messages and tag."""
     return applicants.withColumns(
         {
             "ies": rules.INSTITUTION("sk_product"),
@@ -106,9 +106,10 @@ def contact_cap_report(base: DataFrame, cap: int = rules.CONTACT_CAP) -> DataFra
             F.max_by(people, "value").alias("at_highest"),
         )
     )
+    default_cap = F.max("highest").over(Window.partitionBy("counter"))
     at_default = F.when(F.col("highest") == F.col("default_cap"), F.col("at_highest")).otherwise(0)
     return (
-        per_institution.withColumn("default_cap", F.max("highest").over(Window.partitionBy("counter")))
+        per_institution.withColumn("default_cap", default_cap)
         .withColumn("below_default", F.col("applicants") - at_default)
         .drop("highest", "at_highest")
     )

@@ -31,7 +31,7 @@ class Export:
 
 
 def filter_funnel(base: DataFrame, stages: Choices = None, statuses: Choices = None) -> DataFrame:
-    """Keep the funnel `stages`, ignoring case, and of those the exact `statuses`. None keeps all."""
+    """Keep the funnel `stages`, ignoring case, and the exact `statuses`. None keeps all."""
     require_columns(base, ["status"], "the enrollment base")
     if stages is not None:
         base = base.where(is_one_of("status", stages))
@@ -47,9 +47,9 @@ def dialer_lists(base: DataFrame, as_of: date, cap: int | None = rules.CONTACT_C
     """One list per institution and status, of applicants with at most `cap` messages."""
     within_cap = filter_contact_cap(route_campaign(base), "qtd_hsm", cap, inclusive=True)
     template = f"CAP_OPS_%d_%s_{as_of.year}{as_of.month}{as_of.day}_%s_Vol%d.csv"
-    named = min_group_size(within_cap, ["ies", "status"], rules.MIN_DIALER_ROWS).withColumn(
-        "file_name", F.upper(F.format_string(template, "campaign_id", "ies", "status", "group_rows"))
-    )
+    file_name = F.upper(F.format_string(template, "campaign_id", "ies", "status", "group_rows"))
+    large_enough = min_group_size(within_cap, ["ies", "status"], rules.MIN_DIALER_ROWS)
+    named = large_enough.withColumn("file_name", file_name)
     keep = ["row_id", "file_name", "campaign_id"]
     return apply_layout(named, ENROLLMENT_FIELDS, ENROLLMENT_SOURCES, keep)
 

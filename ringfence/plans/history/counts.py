@@ -48,6 +48,6 @@ def calls_with_phone_context(calls: DataFrame, as_of: date) -> DataFrame:
         ),
     }
     order = ["start_agent_date", "call_id", "serial"]
-    return fold_in_order(recent, ["telefone"], order, folds, descending=True).select(
-        "telefone", "rn", "call_id", "qtd_call", F.col("newest.disposition_nivel_1").alias("last_tab")
-    )
+    ranked = fold_in_order(recent, ["telefone"], order, folds, descending=True)
+    last_outcome = F.col("newest.disposition_nivel_1").alias("last_tab")
+    return ranked.select("telefone", "rn", "call_id", "qtd_call", last_outcome)

@@ -32,7 +32,9 @@ def last_call_status(calls: DataFrame, as_of: date, rule: RecontactRule = AFTER_
     )
 
 
-def last_chat_status(tickets: DataFrame, as_of: date, rule: RecontactRule = AFTER_CHAT) -> DataFrame:
+def last_chat_status(
+    tickets: DataFrame, as_of: date, rule: RecontactRule = AFTER_CHAT
+) -> DataFrame:
     """Each chat contact's last conversation, the days to wait, and whether to write again."""
     chats = filter_scope(tickets, CHAT_HISTORY, as_of)
     return latest_per_key(chats, ["contact_id"], "started_date", "ticket_id").select(

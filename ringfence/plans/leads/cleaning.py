@@ -62,7 +62,9 @@ def drop_repeated_copies(leads: DataFrame) -> DataFrame:
 
 
 def normalize_contacts(leads: DataFrame) -> DataFrame:
-    return leads.withColumns({"email": normalize_email("email"), "phone": phones.canonical("phone")})
+    return leads.withColumns(
+        {"email": normalize_email("email"), "phone": phones.canonical("phone")}
+    )
 
 
 def clean(standard: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def clean(standard: DataFrame) -> DataFrame:
 
 def clean_contacts(leads: DataFrame) -> DataFrame:
     """The cleaned leads' contacts, with their key and their position within the sheet."""
-    cleaned = materialize(clean(standardize(leads)).select("sheet", "phone", "row_id", "email", "copy"))
+    cleaned = clean(standardize(leads)).select("sheet", "phone", "row_id", "email", "copy")
     key = contact_key("email", "phone").alias("contact_key")
-    numbered = with_position(cleaned, ["sheet"], lead_order())
+    numbered = with_position(materialize(cleaned), ["sheet"], lead_order())
     return numbered.select("sheet", "phone", "row_id", "email", key, "position")

@@ -190,5 +190,6 @@ def daily_run(
             publish(manifest, f"{report_dir}/files/mailing={mailing.name}")
             finished.create()
 
-    concurrently(tables.spark, (partial(write_unless_finished, *job) for job in enumerate(mailings)))
+    writes = (partial(write_unless_finished, *numbered) for numbered in enumerate(mailings))
+    concurrently(tables.spark, writes)
     return planned.select("phone", "sheet", "row_id", "email", "file_name", "position")

@@ -103,7 +103,9 @@ def export_screened_lists(
 ) -> DataFrame:
     """Write each screened selection as a data set under its name, and describe what was written."""
     screened = materialize(_screen(tables, selections, as_of, call_limit, f"{output_dir}/reports"))
-    lists = {name: screened.where(F.col("list_name") == name).select(*COLUMNS) for name in selections}
+    lists = {
+        name: screened.where(F.col("list_name") == name).select(*COLUMNS) for name in selections
+    }
     return union_by_name(
         stored.agg(
             F.lit(name).alias("list_name"),

@@ -116,7 +116,8 @@ def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
     moments = steps.groupBy("campaign_id", "moment").agg(
         F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts")
     )
-    loads = fold_in_order(materialize(moments), ["campaign_id"], ["moment"], {"load": total("change")})
+    in_progress = {"load": total("change")}
+    loads = fold_in_order(materialize(moments), ["campaign_id"], ["moment"], in_progress)
     by_load = (
         loads.where(F.col("starts") > 0)
         .groupBy("campaign_id", day_of("moment").alias("day"), "load")

@@ -59,7 +59,7 @@ def most_dialed(calls: DataFrame, one_in: int = 2_000) -> DataFrame:
     A frequent-items sketch never underestimates, so no such phone is missed. With twelve times as
     many counters as there can be such phones, it overestimates by under a third of the threshold.
     """
-    frequent = F.call_function("approx_top_k", F.col("phone"), F.lit(2 * one_in), F.lit(12 * one_in))
+    frequent = F.expr(f"approx_top_k(phone, {2 * one_in}, {12 * one_in})")
     return (
         dialed_calls(calls)
         .agg(frequent.alias("frequent"), F.count("*").alias("total_calls"))

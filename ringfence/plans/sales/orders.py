@@ -15,7 +15,7 @@ from ringfence.sources.tables import Tables
 
 
 def ordered_at() -> Column:
-    """An order's local time. Web orders are stamped in UTC, and the others already in local time."""
+    """An order's local time. Only web orders are stamped in UTC and need converting."""
     seller = F.col("codvendedor")
     in_utc = seller.isNull() | (seller == rules.UTC_SELLER)
     return F.when(in_utc, utc_to_local("datahora")).otherwise(F.col("datahora"))

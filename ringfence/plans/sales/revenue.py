@@ -28,11 +28,10 @@ def _program_revenue(tables: Tables, since: date) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum("valor").alias("valor"))
         .withColumn("share", F.try_divide(list_price.cast("double"), order_price.cast("double")))
     )
-    return shares.join(valid_orders(tables.purchases, tables.buyers, since), "compraid").withColumns(
-        {
-            "revenue": F.col("share") * F.col("valortotal"),
-            "channel": rules.REPORT_CHANNEL("codvendedor"),
-        }
+    return (
+        shares.join(valid_orders(tables.purchases, tables.buyers, since), "compraid")
+        .withColumn("revenue", F.col("share") * F.col("valortotal"))
+        .withColumn("channel", rules.REPORT_CHANNEL("codvendedor"))
     )
 
 
@@ -70,7 +69,7 @@ def hourly_sales_by_area(tables: Tables, since: date = rules.REPORT_SINCE) -> Da
 
 
 def revenue_reconciliation(tables: Tables) -> DataFrame:
-    """Orders and charged totals per month, by the first reason that keeps them out of the report."""
+    """Orders and charged totals per month, by the first reason that they go unreported."""
     is_program = F.col("tipoproduto") == rules.PROGRAM
     lines = (
         tables.purchase_items.join(tables.products, "produtoid", "left")

@@ -50,7 +50,8 @@ def last_settled_payment(tables: Tables, as_of: date) -> DataFrame:
 def active_subscribers(tables: Tables, as_of: date) -> DataFrame:
     """Subscriptions not yet up for renewal, with contact details and the last settled amount."""
     paid = _last_settled(tables.payments, as_of).select("user_id", "valor_total")
-    customers = tables.buyers.withColumnRenamed("clienteid", "user_id").join(paid, "user_id", "full")
+    profiles = tables.buyers.withColumnRenamed("clienteid", "user_id")
+    customers = profiles.join(paid, "user_id", "full")
     running = filter_time_window(
         tables.subscriptions, "end_date", since=shift_months(as_of, rules.RENEWAL_MONTHS)
     )
@@ -83,8 +84,12 @@ def active_subscriber_leads(tables: Tables, as_of: date) -> DataFrame:
 
     Row ids put the latest end first, so of a person's cycles the cleaning keeps that one.
     """
-    subscribers = active_subscribers(tables, as_of).withColumn("copy", contact_key("email", "phone"))
-    cells = subscribers.select(*(F.col(name).cast("string") for name in ACTIVE.columns)).distinct()
+    cells = (
+        active_subscribers(tables, as_of)
+        .withColumn("copy", contact_key("email", "phone"))
+        .select(*(F.col(name).cast("string") for name in ACTIVE.columns))
+        .distinct()
+    )
     latest_first = [F.datediff(F.lit(as_of), "end_date"), *ACTIVE.columns]
     return with_position(materialize(cells), [], latest_first).select(
         F.col("position").alias("row_id"), F.lit(ACTIVE.name).alias("sheet"), *ACTIVE.columns

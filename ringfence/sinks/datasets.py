@@ -49,7 +49,9 @@ def publish_all(
     return dict(zip(datasets, concurrently(spark, writes)))
 
 
-def publish_partitions(df: DataFrame, table_dir: str, column: str, values: Sequence[object]) -> None:
+def publish_partitions(
+    df: DataFrame, table_dir: str, column: str, values: Sequence[object]
+) -> None:
     """Replace the partitions of a table that have the given values, and no others.
 
     One job writes them all. A value without rows gets an empty folder, which both replaces its

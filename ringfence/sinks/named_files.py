@@ -45,7 +45,9 @@ _PIECE = pa.schema(
         ("row_count", pa.int64()),
     ]
 )
-_MANIFEST = pa.schema([("file_name", pa.string()), ("row_count", pa.int64()), ("error", pa.string())])
+_MANIFEST = pa.schema(
+    [("file_name", pa.string()), ("row_count", pa.int64()), ("error", pa.string())]
+)
 
 
 def write_named_files(

@@ -22,7 +22,9 @@ def _numbers(folder: Folder, prefix: str) -> list[int]:
 class AppendTable:
     """Rows that are only ever added, kept in batch=<n> folders that any Parquet reader can use."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
@@ -82,7 +84,8 @@ class KeyedTable:
         """The current rows that match `wanted`, whose columns are some or all of the keys."""
         if self.last_batch() is None:
             return self.read().limit(0)
-        return self._newest(enrich(self._versions(), wanted.distinct(), wanted.columns, "left_semi"))
+        matching = enrich(self._versions(), wanted.distinct(), wanted.columns, "left_semi")
+        return self._newest(matching)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or updated."""

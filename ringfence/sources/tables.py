@@ -48,8 +48,8 @@ class Tables:
     def load(self, name: str) -> DataFrame:
         """The named table, with trimmed, lower-case column names. Extra columns pass through."""
         if name not in self._loaded:
-            table = normalize_headers(self._given[name] if name in self._given else self._read(name))
-            self._loaded[name] = require_columns(table, SCHEMAS[name].names, name)
+            raw = self._given[name] if name in self._given else self._read(name)
+            self._loaded[name] = require_columns(normalize_headers(raw), SCHEMAS[name].names, name)
         return self._loaded[name]
 
     def require(self, *names: str) -> "Tables":

@@ -27,8 +27,9 @@ def _sheet_parts(book: zipfile.ZipFile) -> dict[str, str]:
     """Each sheet's name, in tab order, and the archive member that holds it."""
     links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
     targets = {link.get("Id"): link.get("Target") for link in links}
+    contents = ElementTree.fromstring(book.read("xl/workbook.xml"))
     parts = {}
-    for sheet in ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+    for sheet in contents.iterfind("{*}sheets/{*}sheet"):
         link = next(value for name, value in sheet.items() if name.endswith("}id"))
         parts[sheet.get("name")] = posixpath.normpath(posixpath.join("/xl", targets[link]))[1:]
     return parts

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.errors import ExportError, MissingInputError
 
+# Scratch data is mostly ids, on which dictionaries only cost time. Small row groups let the next
+# step divide it evenly, however few tasks wrote it.
+_SCRATCH_FORMAT = {"parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "131072"}
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -20,7 +23,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -50,7 +53,11 @@ class Folder:
         """The names directly in this folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined in the JVM, so that a long listing is one call from Python and not one per name.
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = apache.commons.lang3.StringUtils.joinWith("\0", paths)
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def rename_to(self, target: "Folder") -> None:
         """Move this folder to a name that is not yet taken."""
@@ -122,7 +129,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "step")
-    df.write.parquet(path)
+    df.write.options(**_SCRATCH_FORMAT).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

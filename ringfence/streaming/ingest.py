@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.concurrency import concurrently
 from ringfence.functions import phones
 from ringfence.functions.dates import day_of, month_of
 from ringfence.operators.ranking import first_per_key
@@ -32,25 +33,35 @@ def _verdict() -> Column:
 
 
 class CallIngest(StreamJob):
-    """Appends each call once: to `accepted`, divided by month, or to `quarantine` with the reason."""
+    """Appends each call once: to `accepted`, divided by month, or to `quarantine`."""
 
     def __init__(self, spark: SparkSession, output_dir: str, as_of: date = RUN_DATE):
         super().__init__(spark, output_dir, as_of)
         schema = f"{SCHEMAS['calls'].toDDL()}, phone string, call_date date, verdict string"
-        self.accepted = AppendTable(spark, f"{output_dir}/accepted", f"{schema}, month date", ["month"])
+        self.accepted = AppendTable(
+            spark, f"{output_dir}/accepted", f"{schema}, month date", ["month"]
+        )
         self.quarantine = AppendTable(spark, f"{output_dir}/quarantine", schema)
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        derived = {"phone": phones.canonical("phone_number"), "call_date": day_of("start_agent_date")}
-        return calls.withColumns(derived).withColumn("verdict", _verdict())
+        return (
+            calls.withColumn("phone", phones.canonical("phone_number"))
+            .withColumn("call_date", day_of("start_agent_date"))
+            .withColumn("verdict", _verdict())
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = materialize(unseen(batch, self._stored(before=batch_id), ["call_id"], "call_date"))
         is_good = F.col("verdict") == ACCEPTED
         by_month = new.where(is_good).withColumn("month", month_of("call_date"))
-        # Rebalancing gives a small month one file, and still splits a large one over many tasks.
-        self.accepted.append(by_month.hint("rebalance", "month"), batch_id)
-        self.quarantine.append(new.where(~is_good), batch_id)
+        concurrently(
+            self.spark,
+            [
+                # Rebalancing gives a small month one file, and still splits a large one.
+                lambda: self.accepted.append(by_month.hint("rebalance", "month"), batch_id),
+                lambda: self.quarantine.append(new.where(~is_good), batch_id),
+            ],
+        )
 
     def _stored(self, before: int | None = None) -> DataFrame:
         return self.accepted.read(before).drop("month").unionByName(self.quarantine.read(before))
@@ -88,8 +99,13 @@ class InFlight(UpsertJob):
         arrived = batch.join(self.files.read(before=batch_id), "path", "left_anti")
         new_files = first_per_key(arrived, ["path"], ["modified_at"])
         uploads = ParsedFiles(materialize(read_uploads(new_files).chunks))
-        self.files.append(batch.select("path"), batch_id)
-        self.problems.append(uploads.problems(), batch_id)
+        concurrently(
+            self.spark,
+            [
+                lambda: self.files.append(uploads.chunks.select("path"), batch_id),
+                lambda: self.problems.append(uploads.problems(), batch_id),
+            ],
+        )
         per_file = (
             loaded_records(uploads)
             .groupBy(F.col("phone").alias("fone_1"), "path")

@@ -28,6 +28,8 @@ def unseen(batch: DataFrame, seen: DataFrame, ids: Sequence[str], day: str = "da
     one task. Here copies collapse before the shuffle. And as a copy has its original's day, only
     the stored rows of the batch's own days are searched.
     """
+    if not seen.inputFiles():
+        return batch.distinct()
     candidates = seen.where(on_days(days_in(batch, day), day)).select(*ids)
     return batch.distinct().join(candidates, list(ids), "left_anti")
 
@@ -37,5 +39,4 @@ class Ledger(AppendTable):
 
     def admit(self, batch: DataFrame, ids: Sequence[str], batch_id: int) -> DataFrame:
         """Record and return the rows that no earlier batch held."""
-        new = unseen(batch, self.read(before=batch_id), ids) if self.batches() else batch.distinct()
-        return self.append(new, batch_id)
+        return self.append(unseen(batch, self.read(before=batch_id), ids), batch_id)

@@ -24,7 +24,9 @@ class RedialSessions(UpsertJob):
     """
 
     keys = ("phone", "first_at")
-    schema = "phone string, first_at timestamp_ntz, last_at timestamp_ntz, attempts long, answers long"
+    schema = (
+        "phone string, first_at timestamp_ntz, last_at timestamp_ntz, attempts long, answers long"
+    )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         day = day_of("start_agent_date").alias("day")

@@ -33,14 +33,14 @@ class LastContact(UpsertJob):
 class CallScore(UpsertJob):
     """Each phone's score over its ten newest calls.
 
-    The table keeps those calls, so a late one takes its place by start and a repeat changes nothing.
+    The table keeps those calls, so a late one takes its place and a repeat changes nothing.
     """
 
     keys = ("phone",)
     schema = (
         "phone string, calls_seen int, last_call_id long, fail_qtd int, nao_acionar boolean, "
-        "suppressed boolean, "
-        "recent array<struct<started_at timestamp_ntz, call_id long, failed boolean, refused boolean>>"
+        "suppressed boolean, recent "
+        "array<struct<started_at timestamp_ntz, call_id long, failed boolean, refused boolean>>"
     )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
@@ -55,6 +55,7 @@ class CallScore(UpsertJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         kept = self.table.rows_for(batch.select("phone")).select("phone", F.inline("recent"))
         calls = batch.unionByName(kept).distinct()
+        call = F.struct("started_at", "call_id", "failed", "refused")
         scores = (
             rank_recent(calls, ["phone"], "started_at", "call_id", CALL_SCORE.depth)
             .groupBy("phone")
@@ -63,7 +64,7 @@ class CallScore(UpsertJob):
                 F.min_by("call_id", "rn").alias("last_call_id"),
                 F.count_if("failed").alias("fail_qtd"),
                 F.bool_or("refused").alias("nao_acionar"),
-                F.collect_list(F.struct("started_at", "call_id", "failed", "refused")).alias("recent"),
+                F.collect_list(call).alias("recent"),
             )
         )
         self.table.apply(scores.withColumn("suppressed", is_suppressed(CALL_SCORE)), batch_id)
@@ -93,7 +94,8 @@ class CallCapAlerts(UpsertJob):
         self.alerts = KeyedTable(
             spark,
             f"{output_dir}/alerts",
-            "phone string, total_calls long, call_id long, campaign_id int, crossed_at timestamp_ntz",
+            "phone string, total_calls long, "
+            "call_id long, campaign_id int, crossed_at timestamp_ntz",
             self.keys,
         )
 

@@ -51,6 +51,7 @@ class ChannelRevenue(UpsertJob):
     def prepare(self, purchases: DataFrame, buyers: DataFrame) -> DataFrame:
         return (
             valid_orders(purchases.dropna(subset="datahora"), buyers)
-            .groupBy(day_of(ordered_at()).alias("data"), REPORT_CHANNEL("codvendedor").alias("channel"))
+            .withColumns({"data": day_of(ordered_at()), "channel": REPORT_CHANNEL("codvendedor")})
+            .groupBy(*self.keys)
             .agg(F.count("*").alias("order_count"), money_total("valortotal").alias("revenue"))
         )

@@ -45,7 +45,7 @@ def _same(a, b) -> bool:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """The same rows the same number of times, in any order. Floats may differ in the last digits."""
+    """The same rows the same number of times, in any order. Floats need only be very close."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"

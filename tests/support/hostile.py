@@ -55,7 +55,7 @@ def write_hostile_copy(source: Path, target: Path) -> None:
             if name not in NEVER_NULL:
                 value = f"if({draw} >= 57, NULL, {value})"
             columns.append(f'{value} AS "{name}"')
-        copies = f"CASE WHEN hash({key}) % 500 = 0 THEN 40 WHEN hash({key}) % 9 = 0 THEN 2 ELSE 1 END"
+        copies = f"if(hash({key}) % 500 = 0, 40, if(hash({key}) % 9 = 0, 2, 1))"
         repeat = f", range({copies})" if table in MAY_REPEAT else ""
         rows = db.sql(f"SELECT {', '.join(columns)} FROM {table}{repeat} ORDER BY hash({key})")
         rows.write_parquet(str(target / f"{table}.parquet"))

@@ -56,7 +56,8 @@ def text_tables(data_dir: str) -> list[Table]:
         first_line = text.lstrip("\r\n").split("\n")[0]
         # An unclosed quote swallows the marker line.
         stream = io.StringIO(text + "\nEND", newline="")
-        *records, end = filter(None, csv.reader(stream, delimiter=max(";,\t|", key=first_line.count)))
+        delimiter = max(";,\t|", key=first_line.count)
+        *records, end = filter(None, csv.reader(stream, delimiter=delimiter))
         if end != ["END"] or not records:
             continue
         header = {n: name.strip().lower() for n, name in enumerate(records[0], 1)}
@@ -71,12 +72,12 @@ def text_tables(data_dir: str) -> list[Table]:
 
 
 def workbook_tables(data_dir: str, folder: str) -> list[Table]:
-    tables = []
-    for file in _visible(data_dir, folder, (".xlsx", ".xlsm") if folder == "builder" else (".xlsx",)):
+    tables, has_leads = [], folder == "builder"
+    for file in _visible(data_dir, folder, (".xlsx", ".xlsm") if has_leads else (".xlsx",)):
         if not zipfile.is_zipfile(io.BytesIO(file["content"])):
             continue
         sheets = _sheets(zipfile.ZipFile(io.BytesIO(file["content"])))
-        wanted = [n for n in sheets if n in LEAD_SHEETS] if folder == "builder" else list(sheets)[:1]
+        wanted = [n for n in sheets if n in LEAD_SHEETS] if has_leads else list(sheets)[:1]
         for name in wanted:
             header = {n: text.strip().lower() for n, text in sheets[name].pop(0, {}).items()}
             tables.append(Table(file["path"], file["modified_at"], name, header, sheets[name]))

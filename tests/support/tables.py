@@ -16,7 +16,9 @@ PHONE = "11900000001"
 _SHEET_COLUMNS = dict.fromkeys(column for sheet in ALL_SHEETS for column in sheet.columns)
 _SCHEMAS = {
     **SCHEMAS,
-    "leads": StructType([*SCHEMAS["leads"], *(StructField(n, StringType()) for n in _SHEET_COLUMNS)]),
+    "leads": StructType(
+        [*SCHEMAS["leads"], *(StructField(n, StringType()) for n in _SHEET_COLUMNS)]
+    ),
 }
 
 
@@ -40,7 +42,9 @@ def arrow_table(name: str, rows) -> pa.Table:
     """An input table from dicts. Columns left out are null, and ids count from 1."""
     schema = to_arrow_schema(_SCHEMAS[name])
     assert all(set(row) <= set(schema.names) for row in rows)
-    return pa.Table.from_pylist([{schema.names[0]: n, **row} for n, row in enumerate(rows, 1)], schema)
+    return pa.Table.from_pylist(
+        [{schema.names[0]: n, **row} for n, row in enumerate(rows, 1)], schema
+    )
 
 
 def table(spark, name: str, rows):

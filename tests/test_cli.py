@@ -34,14 +34,16 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     ids=lambda value: value.split()[0],
 )
 def test_command_writes_its_output(spark, samples, tmp_path, command, written):
-    assert main([*command.split(), "--data", str(samples / "sf0.001"), "--output", str(tmp_path)]) == 0
+    folders = ["--data", str(samples / "sf0.001"), "--output", str(tmp_path)]
+    assert main([*command.split(), *folders]) == 0
     assert any(tmp_path.glob(written))
 
 
 def test_a_stream_runs_over_what_has_arrived(spark, samples, tmp_path, capsys):
     (tmp_path / "calls.parquet").mkdir()
     shutil.copyfile(samples / "sf0.001/calls.parquet", tmp_path / "calls.parquet/first.parquet")
-    assert main(["stream", "dialer-hourly", "--data", str(tmp_path), "--output", f"{tmp_path}/out"]) == 0
+    folders = ["--data", str(tmp_path), "--output", f"{tmp_path}/out"]
+    assert main(["stream", "dialer-hourly", *folders]) == 0
     assert "2026-05-" in capsys.readouterr().out
 
 

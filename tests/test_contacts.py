@@ -9,6 +9,7 @@ import pytest
 from ringfence.operators.components import connected_components
 from ringfence.operators.similarity import one_edit_pairs
 from ringfence.plans.contacts import identity, linkage, queries
+from ringfence.sources.tables import Tables
 from tests.support.compare import assert_same_rows, database
 from tests.support.plain_files import canonical
 from tests.support.tables import at, frame, lead, mobile, tables
@@ -62,7 +63,9 @@ def test_identity_clusters_match_a_flood_fill(spark, data_dir):
         for key in [record, *(key for key in keys if len(partners[key]) <= 20)]
     ]
     clusters = [[node for node in group if node in records] for group in flood(links)]
-    expected = [(*record, *min(cluster), len(cluster)) for cluster in clusters for record in cluster]
+    expected = [
+        (*record, *min(cluster), len(cluster)) for cluster in clusters for record in cluster
+    ]
     assert_same_rows(queries.contact_identity_clusters(spark, data_dir).collect(), expected)
 
 
@@ -82,7 +85,12 @@ def one_edit_apart(a: str, b: str) -> bool:
 def test_one_edit_pairs_are_all_found(spark):
     texts = {"".join(letters) for size in range(5) for letters in product("aé🌻", repeat=size)}
     base = "the.quick.brown.fox@example.com"
-    texts |= {base[:n] + extra + base[n + cut :] for n in range(32) for extra in ("", "x") for cut in (0, 1)}
+    texts |= {
+        base[:n] + extra + base[n + cut :]
+        for n in range(32)
+        for extra in ("", "x")
+        for cut in (0, 1)
+    }
     texts |= {"ab" * 2500, "ab" * 1200 + "c" + "ab" * 1300}
     expected = [pair for pair in combinations(sorted(texts), 2) if one_edit_apart(*pair)]
     given = frame(spark, "text string", [(text,) for text in [*texts, None]])
@@ -101,7 +109,7 @@ def test_near_duplicate_emails_match_a_comparison_of_all_pairs(spark, data_dir):
 
 
 def test_leads_are_matched_on_each_kind_of_evidence_and_on_nothing_less(spark):
-    # The person, her tax id and her address are made up.
+    # The name, tax id and address are made up for the test.
     buyer = {
         "nome": "Érica D'Ávila Souza",
         "cpf": "012.345.678-90",
@@ -137,13 +145,15 @@ def test_leads_are_matched_on_each_kind_of_evidence_and_on_nothing_less(spark):
         purchases=[{"clienteid": n, "ambiente": "P", "datahora": at()} for n in (1, 2, 3)],
     )
     found = linkage.match_leads_to_buyers(shop).select("row_id", "clienteid", "evidence")
-    assert_same_rows(found.collect(), [(n, 1, kind) for n, (_, kind) in enumerate(cases, 1) if kind])
+    assert_same_rows(
+        found.collect(), [(n, 1, kind) for n, (_, kind) in enumerate(cases, 1) if kind]
+    )
 
 
 def test_matches_made_without_tax_ids_are_confirmed_by_them(spark, samples):
     data_dir = str(samples / "sf0.1")
-    leads = linkage.Tables(spark, data_dir).leads
-    blind = linkage.Tables(spark, data_dir, leads=leads.withColumn("cpf", leads.cpf.substr(0, 0)))
+    leads = Tables(spark, data_dir).leads
+    blind = Tables(spark, data_dir, leads=leads.withColumn("cpf", leads.cpf.substr(0, 0)))
     matches = linkage.match_leads_to_buyers(blind).toArrow()
     db = database(data_dir)
     db.register("matches", matches)

@@ -46,7 +46,10 @@ def test_the_manifest_describes_the_files_on_disk(base, tmp_path):
         manifest.collect(),
         [
             (DIALER_FILE, "dialer", "IES14", "Pré-Matriculado", None, 11),
-            *((name, "message", "IES43", None, n, 3 if n < 4 else 1) for n, name in enumerate(MESSAGE_FILES, 1)),
+            *(
+                (name, "message", "IES43", None, n, 3 if n < 4 else 1)
+                for n, name in enumerate(MESSAGE_FILES, 1)
+            ),
         ],
     )
     dialer, messages = files_in(tmp_path / "dialer"), files_in(tmp_path / "messages")
@@ -95,7 +98,9 @@ def test_first_contact_counts_from_registration_to_just_under_thirty_days(spark)
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::5])
 def test_extracts_merge_to_the_same_state_in_any_order_and_twice(spark, tmp_path, order):
     def state(row_id, application, activity, **others):
-        return applicant(row_id=row_id, subscription_id=application, last_activity_at=activity, **others)
+        return applicant(
+            row_id=row_id, subscription_id=application, last_activity_at=activity, **others
+        )
 
     extracts = [
         [state(1, "A", at(days=2), phone=None), state(2, "B", None), state(3, None, NOON)],

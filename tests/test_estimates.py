@@ -70,7 +70,9 @@ def test_most_dialed_misses_no_frequent_phone(spark, data_dir):
 
 def test_most_dialed_holds_when_the_phones_outnumber_the_counters(spark):
     phone = F.expr("string(if(id % 4 = 0, int(sqrt(id)), id))")
-    calls = spark.range(400_000).select(phone.alias("phone_number"), F.lit(0).alias("wrap_duration"))
+    calls = spark.range(400_000).select(
+        phone.alias("phone_number"), F.lit(0).alias("wrap_duration")
+    )
     counts = Counter(str(int(n**0.5) if n % 4 == 0 else n) for n in range(400_000))
     assert_frequent_phones(estimates.most_dialed(calls).collect(), counts)
 
@@ -95,7 +97,8 @@ def test_the_blacklist_summary_is_small_and_seldom_wrong(spark, tmp_path, entrie
     path = f"{tmp_path}/summary"
     blacklist.write_blacklist_summary(numbers(entries, "telefone"), path)
     assert sum(file.stat().st_size for file in Path(path).iterdir()) <= 4 * entries + 4096
-    flagged = blacklist.screen_with_summary(numbers(60_000, "phone"), path).where("maybe_blacklisted")
+    screened = blacklist.screen_with_summary(numbers(60_000, "phone"), path)
+    flagged = screened.where("maybe_blacklisted")
     assert flagged.where(F.col("id") < entries).count() == entries
     assert flagged.count() - entries <= 0.003 * (60_000 - entries)
     no_phone = blacklist.screen_with_summary(frame(spark, "phone string", [(None,)]), path)

@@ -33,7 +33,9 @@ CASES = {
         },
     ),
     "without_55": (phones.without_55, {"55900000001": "900000001", "5555": "55", "x": ""}),
-    "last_11_stripped": (phones.last_11_stripped, {"+55 (11) 90000-0001": "11900000001", "1.0": "1.0"}),
+    "last_11_stripped": (
+        phones.last_11_stripped, {"+55 (11) 90000-0001": "11900000001", "1.0": "1.0"}
+    ),
     "from_chat_id": (phones.from_chat_id, {"5511900000001@chat.example": "11900000001", "5": ""}),
     "is_mobile": (
         phones.is_mobile,
@@ -41,13 +43,26 @@ CASES = {
     ),
     "normalize_email": (
         text.normalize_email,
-        {"\xa0\tANA@Example.com\N{EM SPACE}\n": "ana@example.com", "a b": "a b", " ": "", None: None},
+        {
+            "\xa0\tANA@Example.com\N{EM SPACE}\n": "ana@example.com",
+            "a b": "a b",
+            " ": "",
+            None: None,
+        },
     ),
     "first_name": (
         text.first_name,
-        {"ANA-MARIA SILVA": "Ana-Maria", "ÉRICA": "Érica", "D'ÁVILA": "D'Ávila", " ANA": "", None: ""},
+        {
+            "ANA-MARIA SILVA": "Ana-Maria",
+            "ÉRICA": "Érica",
+            "D'ÁVILA": "D'Ávila",
+            " ANA": "",
+            None: "",
+        },
+    ),
+    "capitalised": (
+        lambda name: text.first_name(name, title_case=False), {"ANA-MARIA X": "Ana-maria"}
     ),
-    "capitalised": (lambda name: text.first_name(name, title_case=False), {"ANA-MARIA X": "Ana-maria"}),
     "fold_accents": (
         text.fold_accents,
         {"proﬁsio": "PROFISIO", "Terapêutica 🌻": "TERAPEUTICA ", "ß": "", None: None},
@@ -62,28 +77,48 @@ CASES = {
             **dict.fromkeys([" 03/02/2026", "03/02/2026\n", "01/01/0000", "ontem", "", None]),
         },
     ),
-    "contains": (Contains("não", "TO+"), {"xNÃOx": True, "nao": False, "to+": True, "too": False, None: False}),
+    "contains": (
+        Contains("não", "TO+"),
+        {"xNÃOx": True, "nao": False, "to+": True, "too": False, None: False},
+    ),
     "no_terms": (StartsWith(), {"": False, "a": False}),
     "no_rules": (Labels((), default="other"), {"a": "other"}),
     "mailing_area": (
         areas.MAILING_AREA,
         {"fisio_INATIVA": "Fisioterapia", "ped_medic": "Medicina", None: "Outras Áreas"},
     ),
-    "list_type": (areas.MAILING_LIST_TYPE, {"fisio_INATIVA": "inativa", "Ativa": "ativa", "x": None}),
+    "list_type": (
+        areas.MAILING_LIST_TYPE, {"fisio_INATIVA": "inativa", "Ativa": "ativa", "x": None}
+    ),
     "cart_area": (
         areas.CART_AREA,
-        {"PROPSICOMED": "Psiquiatria", "PROPSICO 2": "Psicologia", "PROFISIO/TO": "Não identificado"},
+        {
+            "PROPSICOMED": "Psiquiatria",
+            "PROPSICO 2": "Psicologia",
+            "PROFISIO/TO": "Não identificado",
+        },
     ),
     "report_channel": (
         sales.REPORT_CHANNEL,
         {"9186": "Receptivo", "9001": "Call Center", "r1": "Call Center", None: "eCommerce"},
     ),
-    "line_channel": (sales.LINE_CHANNEL, {"9186": "Call Center", "9001": "Receptivo", "R1": "Renovacao"}),
-    "call_waits": (AFTER_CALL.wait_days, {"SEM INTERESSE - FINANCEIRO": 30, "Matrícula": 0, None: 0}),
-    "chat_waits": (AFTER_CHAT.wait_days, {"": 0, "sem tag": 15, "tag": 0, "semestre": 180, None: 10}),
+    "line_channel": (
+        sales.LINE_CHANNEL, {"9186": "Call Center", "9001": "Receptivo", "R1": "Renovacao"}
+    ),
+    "call_waits": (
+        AFTER_CALL.wait_days, {"SEM INTERESSE - FINANCEIRO": 30, "Matrícula": 0, None: 0}
+    ),
+    "chat_waits": (
+        AFTER_CHAT.wait_days, {"": 0, "sem tag": 15, "tag": 0, "semestre": 180, None: 10}
+    ),
     "admission_mode": (
         enrollment.ADMISSION_MODE,
-        {"75": "PROUNI", " 75": " 75", "TRANSFERÊNCIAINTERNA 2": "Transferencia Interna", None: None},
+        {
+            "75": "PROUNI",
+            " 75": " 75",
+            "TRANSFERÊNCIAINTERNA 2": "Transferencia Interna",
+            None: None,
+        },
     ),
 }
 
@@ -123,7 +158,9 @@ def test_percent_rounds_exact_halves_to_even(spark):
 def test_times_do_not_pass_through_the_session_zone(spark):
     # The test session's clocks skip this half hour.
     moment = datetime(2025, 9, 28, 2, 30)
-    given = frame(spark, "at timestamp_ntz, until timestamp_ntz", [(moment, moment.replace(hour=4))])
+    given = frame(
+        spark, "at timestamp_ntz, until timestamp_ntz", [(moment, moment.replace(hour=4))]
+    )
     found = given.select(
         dates.hour_start("at"),
         dates.hour_label("at"),
@@ -132,11 +169,15 @@ def test_times_do_not_pass_through_the_session_zone(spark):
         dates.weekday_week_label(dates.day_of("at")),
         dates.seconds_between("at", "until"),
     )
-    assert found.first() == (moment.replace(minute=0), "02:00", "28/09/2025", "09/2025", "Domingo_W4", 7200)
+    assert found.first() == (
+        moment.replace(minute=0), "02:00", "28/09/2025", "09/2025", "Domingo_W4", 7200
+    )
 
 
 def test_local_time_follows_the_daylight_saving_of_its_day(spark):
-    given = frame(spark, "at timestamp_ntz", [(datetime(2018, 1, 5, 12),), (datetime(2026, 1, 5, 12),)])
+    given = frame(
+        spark, "at timestamp_ntz", [(datetime(2018, 1, 5, 12),), (datetime(2026, 1, 5, 12),)]
+    )
     assert given.select(F.hour(dates.utc_to_local("at"))).collect() == [(10,), (9,)]
 
 

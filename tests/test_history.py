@@ -91,7 +91,9 @@ def test_the_registry_takes_inserts_updates_deletes_and_late_calls(spark, tmp_pa
 def test_a_backfill_resumes_and_redoes_single_dates(spark, tmp_path):
     def backfill(number, first, last, **options):
         calls = table(spark, "calls", [call(mobile(number), datetime(2025, 9, 1), "Recusa")])
-        rows = backfill_call_scores(calls, date(*first, 1), date(*last, 1), str(tmp_path), **options)
+        rows = backfill_call_scores(
+            calls, date(*first, 1), date(*last, 1), str(tmp_path), **options
+        )
         return {row.run_date.month: row.phone_number for row in rows.collect()}
 
     assert backfill(1, (2025, 9), (2025, 11)) == {10: mobile(1), 11: mobile(1)}

@@ -24,7 +24,8 @@ def assert_files_hold(folder, rows, columns, encoding="latin-1", delimiter=";"):
     expected = defaultdict(lambda: [list(columns)])
     for row in sorted(rows, key=lambda row: row.position):
         expected[row.file_name].append(as_written((row[name] for name in columns), encoding))
-    assert {name: records_of(content, encoding, delimiter) for name, content in folder.items()} == expected
+    found = {name: records_of(content, encoding, delimiter) for name, content in folder.items()}
+    assert found == expected
 
 
 def test_each_reason_applies_at_its_boundary(spark):
@@ -64,7 +65,9 @@ def test_each_reason_applies_at_its_boundary(spark):
         products=[{"tipoproduto": "C"}],
     )
     flagged = suppression.lead_suppression_flags(inputs, RUN_DATE).collect()
-    found = {row.row_id: [reason for reason in suppression.REASONS if row[reason]] for row in flagged}
+    found = {
+        row.row_id: [reason for reason in suppression.REASONS if row[reason]] for row in flagged
+    }
     assert found == {number: [reason] if reason else [] for number, reason in reasons.items()}
     # Screening also drops a buyer and an opt-out that are known by their phone alone.
     screened = screening.screen_leads(inputs, RUN_DATE).collect()
@@ -80,7 +83,9 @@ def test_a_mailing_is_written_in_parts_with_its_reports(spark, tmp_path):
     written = files_in(tmp_path)
     stem = "_1605_Enfermagem_Inativo_01062026"
     assert set(written) == {f"{stem}_V500_pt1.csv", f"{stem}_V500_pt2.csv", f"{stem}_V201_pt3.csv"}
-    assert {row.position: row.Fone_1 for row in rows} == {1202 - n: mobile(n) for n in range(1, 1202)}
+    assert {row.position: row.Fone_1 for row in rows} == {
+        1202 - n: mobile(n) for n in range(1, 1202)
+    }
     assert_files_hold(written, rows, DIALER_FIELDS)
 
     reports = f"{tmp_path}/reports/{RUN_DATE}/{mailing.LAPSED_MAILING.name}"
@@ -92,11 +97,15 @@ def test_a_mailing_is_written_in_parts_with_its_reports(spark, tmp_path):
 
 
 def test_a_phone_belongs_to_the_segment_of_its_first_lead(spark, tmp_path):
-    inputs = tables(spark, leads=[lead(1, area="Medicina", product="PROMEF"), lead(1), lead(2, product="X")])
+    inputs = tables(
+        spark, leads=[lead(1, area="Medicina", product="PROMEF"), lead(1), lead(2, product="X")]
+    )
     nursing = mailing.Mailing(LAPSED, Segment(areas="enfermagem"))
     by_program = mailing.Mailing(LAPSED, Segment(types=["Inativo", "Cancelado"], programs="promef"))
     found = [
-        mailing.build_mailing(inputs, chosen, RUN_DATE, str(tmp_path)).select("file_name", "Fone_1").collect()
+        mailing.build_mailing(inputs, chosen, RUN_DATE, str(tmp_path))
+        .select("file_name", "Fone_1")
+        .collect()
         for chosen in (nursing, by_program)
     ]
     assert found == [
@@ -124,7 +133,10 @@ def test_a_stopped_daily_run_resumes_although_its_files_are_loaded_by_then(spark
         lead(3, area="Medicina"),
         *(lead(number, "base_ATIVA") for number in (1, 2, 3)),
     ]
-    names = [f"_1605_{series}_01062026_V1_pt1.csv" for series in ("Nutrição_Carrinho", "Enfermagem_Inativo", "Enfermagem_Ativa")]
+    names = [
+        f"_1605_{series}_01062026_V1_pt1.csv"
+        for series in ("Nutrição_Carrinho", "Enfermagem_Inativo", "Enfermagem_Ativa")
+    ]
     obstacle = tmp_path / names[1]
     obstacle.mkdir()
     with pytest.raises(ExportError):
@@ -137,7 +149,9 @@ def test_a_stopped_daily_run_resumes_although_its_files_are_loaded_by_then(spark
     assert_same_rows(listed.collect(), zip(map(mobile, (1, 2, 3)), names))
     assert set(files_in(tmp_path)) == set(names) and len(finished) == 2
     report = spark.read.parquet(f"{tmp_path}/reports/{RUN_DATE}/files")
-    assert_same_rows(report.select("file_name", "row_count").collect(), [(name, 1) for name in names])
+    assert_same_rows(
+        report.select("file_name", "row_count").collect(), [(name, 1) for name in names]
+    )
 
     replanned = mailing.daily_run(later, RUN_DATE, str(tmp_path), replan=True)
     assert [row.phone for row in replanned.collect()] == [mobile(2)]
@@ -151,7 +165,8 @@ def test_screened_lists_are_replaced_by_a_rerun(spark, tmp_path):
     assert {row.list_name: row.row_count for row in sizes.collect()} == {
         name: int(name == "clinica_perdida") for name in screening.STANDARD_LISTS
     }
-    assert [row.phone for row in spark.read.parquet(f"{output}/clinica_perdida").collect()] == [mobile(3)]
+    stored = spark.read.parquet(f"{output}/clinica_perdida")
+    assert [row.phone for row in stored.collect()] == [mobile(3)]
     assert spark.read.parquet(f"{output}/carrinho").columns == list(screening.COLUMNS)
 
 
@@ -169,7 +184,9 @@ def test_split_files_hold_every_row_in_order(spark, samples, tmp_path):
     written = files_in(tmp_path / "dialer")
     for name, sheet in SHEET_NAMED.items():
         rows = places.where(F.col("sheet") == name).join(inputs.leads, "row_id").collect()
-        assert_files_hold({n: c for n, c in written.items() if n.startswith(name)}, rows, sheet.columns)
+        assert_files_hold(
+            {n: c for n, c in written.items() if n.startswith(name)}, rows, sheet.columns
+        )
 
     messages = splitting.split_message_list(inputs.applicants, f"{tmp_path}/messages").collect()
     assert_files_hold(files_in(tmp_path / "messages"), messages, ["phone", "name"], "utf-8", ",")

@@ -43,7 +43,10 @@ def test_outcome_probabilities_solve_their_equations(spark, data_dir):
 @pytest.mark.parametrize("direct_states", [0, 100])
 def test_both_methods_solve_a_chain_with_loops_and_dead_ends(spark, direct_states):
     chance = random.Random(2)
-    walks = [chance.choices(["", "a", "b", "matricula"], k=chance.choice([1] * 9 + [2])) for _ in range(300)]
+    walks = [
+        chance.choices(["", "a", "b", "matricula"], k=chance.choice([1] * 9 + [2]))
+        for _ in range(300)
+    ]
     walks += [["loop"] * 5000 + ["matricula"], ["a", "lost", "lost", "gone"]]
     counts = Counter(step for walk in walks for step in pairwise([*walk, None]))
     steps = frame(spark, STEPS, [(*step, n) for step, n in counts.items()])

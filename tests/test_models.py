@@ -31,7 +31,7 @@ def log_loss(labels: pd.Series, scores) -> float:
     return -np.mean(np.where(labels, np.log(scores), np.log(1 - scores)))
 
 
-# For each classifier: its examples as (id, label, time), the end of training, and the scored period.
+# For each classifier: its examples (id, label, time), the end of training, and the scored period.
 EXAMPLES = {
     "answer_propensity": (
         "SELECT DISTINCT call_id, coalesce(wrap_duration > 0, false), start_agent_date FROM calls",
@@ -57,7 +57,9 @@ def scored_and_checked(spark, data_dir, name) -> tuple[pd.Series, pd.Series, flo
     examples, db = f"({sql}) examples(id, label, time)", database(data_dir)
     scored = getattr(queries, name)(spark, data_dir).toArrow().to_pandas()
     ids, labels, scores = scored.iloc[:, 0], scored.iloc[:, -2], scored.iloc[:, -1]
-    held_out = db.sql(f"SELECT id, label FROM {examples} WHERE time >= '{first}' AND time < '{end}'")
+    held_out = db.sql(
+        f"SELECT id, label FROM {examples} WHERE time >= '{first}' AND time < '{end}'"
+    )
     assert_same_rows(zip(ids.tolist(), labels.tolist()), held_out.fetchall())
     assert ((scores > 0) & (scores < 1)).all()
     share = db.sql(f"SELECT avg(label::INT) FROM {examples} WHERE time < '{trained_until}'")
@@ -88,11 +90,9 @@ def assert_same_scores(one, other):
 def test_answer_scores_ignore_the_outcomes_of_scored_calls(spark, samples, tmp_path):
     calls, cutoff = Tables(spark, str(samples / "sf0.01")).calls, date(2026, 5, 1)
     is_past = F.col("start_agent_date") < F.lit(cutoff)
+    outcome = {"wrap_duration": 9, "disposition_nivel_1": "BadNumber"}
     altered = calls.withColumns(
-        {
-            "wrap_duration": F.when(is_past, F.col("wrap_duration")).otherwise(9),
-            "disposition_nivel_1": F.when(is_past, F.col("disposition_nivel_1")).otherwise("BadNumber"),
-        }
+        {name: F.when(is_past, F.col(name)).otherwise(value) for name, value in outcome.items()}
     )
     assert_same_scores(
         propensity.answer_propensity(calls, cutoff, f"{tmp_path}/one"),
@@ -123,8 +123,9 @@ def test_segments_are_tight_and_settled(spark, data_dir, tmp_path):
     found = segments.contact_segments(Tables(spark, data_dir).calls, RUN_DATE, summary_path)
     found = found.toArrow().to_pandas()
     measures = database(data_dir).sql(
-        r"SELECT regexp_replace(regexp_replace(phone_number, '\D', '', 'g'), '^55(\d{10,11})$', '\1') "
-        "AS phone, count(*), avg(coalesce(wrap_duration > 0, false)::INT), "
+        r"SELECT regexp_replace(regexp_replace(phone_number, '\D', '', 'g'), "
+        r"'^55(\d{10,11})$', '\1') AS phone, "
+        "count(*), avg(coalesce(wrap_duration > 0, false)::INT), "
         "DATE '2026-06-01' - max(start_agent_date)::DATE FROM (SELECT DISTINCT * FROM calls) "
         "WHERE start_agent_date NOT NULL AND phone <> '' GROUP BY 1"
     )
@@ -160,19 +161,20 @@ def test_forecast_states_actual_and_baseline_and_ignores_the_future(spark, data_
         "WHERE campaign_id NOT NULL AND start_agent_date NOT NULL GROUP BY ALL"
     )
     counts = Counter({(campaign, day): n for campaign, day, n in counted.fetchall()})
+
+    def baseline(campaign, n):
+        return sum(counts[campaign, cutoff + timedelta(n % 7 - 7 * w)] for w in (1, 2, 3, 4)) / 4
+
     expected = [
-        (
-            campaign,
-            cutoff + timedelta(n),
-            counts[campaign, cutoff + timedelta(n)],
-            sum(counts[campaign, cutoff + timedelta(n % 7 - 7 * back)] for back in (1, 2, 3, 4)) / 4,
-        )
+        (campaign, day, counts[campaign, day], baseline(campaign, n))
         for campaign in {campaign for campaign, day in counts if day < cutoff}
-        for n in range(28)
+        for n, day in enumerate(cutoff + timedelta(n) for n in range(28))
     ]
     days = forecast.call_volume_forecast(calls, cutoff)
     assert_same_rows(days.drop("forecast").collect(), expected)
-    blind = forecast.call_volume_forecast(calls.where(F.col("start_agent_date") < F.lit(cutoff)), cutoff)
+    blind = forecast.call_volume_forecast(
+        calls.where(F.col("start_agent_date") < F.lit(cutoff)), cutoff
+    )
     assert_same_rows(blind.drop("actual").collect(), days.drop("actual").collect())
 
 
@@ -248,7 +250,7 @@ def test_a_planted_best_wait_is_found_and_a_switchboard_does_not_sway_it(spark):
     calls += [call("1130000002", at(days=n), "Sem interesse", wrap=5) for n in (0, 2)]
     learnt = waits.learn_recontact_waits(
         table(spark, "calls", calls), table(spark, "chat_tickets", tickets)
-    ).select("channel", "outcome", "current_wait_days", "learned_wait_days", "enough_evidence")
+    ).select("channel", "outcome", "current_wait_days", "learned_wait_days", "clear_gain")
     assert_same_rows(
         learnt.collect(),
         [
@@ -257,3 +259,14 @@ def test_a_planted_best_wait_is_found_and_a_switchboard_does_not_sway_it(spark):
             ("call", "sem tempo", 180, 180, False),
         ],
     )
+
+
+def test_waits_are_left_alone_when_waiting_makes_no_difference(spark):
+    chance, calls = random.Random(6), []
+    for number in range(3000):
+        calls.append(call(mobile(number), at(days=-60), f"Financeiro {number % 10}", wrap=5))
+        later = at(days=chance.choice([1, 5, 20, 45]) - 60)
+        calls.append(call(mobile(number), later, None, wrap=int(chance.random() < 0.4)))
+    no_chats = table(spark, "chat_tickets", [])
+    learnt = waits.learn_recontact_waits(table(spark, "calls", calls), no_chats).collect()
+    assert [row.learned_wait_days for row in learnt] == [30] * 10

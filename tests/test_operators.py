@@ -139,7 +139,9 @@ def test_a_part_must_hold_a_row():
 
 
 def test_membership_ignores_nulls_and_repeated_entries(spark):
-    people = frame(spark, "phone string, email string", [("1", "a"), ("1", "b"), ("2", None), (None, "c")])
+    people = frame(
+        spark, "phone string, email string", [("1", "a"), ("1", "b"), ("2", None), (None, "c")]
+    )
     lists = {
         "barred": frame(spark, "phone string", [("2",), ("2",), (None,)]),
         "bought": frame(spark, "phone string, email string", [("1", "a"), ("1", "a"), ("2", None)]),
@@ -147,7 +149,12 @@ def test_membership_ignores_nulls_and_repeated_entries(spark):
     flagged = joins.flag_membership(people, lists)
     assert_same_rows(
         flagged.collect(),
-        [("1", "a", False, True), ("1", "b", False, False), ("2", None, True, False), (None, "c", False, False)],
+        [
+            ("1", "a", False, True),
+            ("1", "b", False, False),
+            ("2", None, True, False),
+            (None, "c", False, False),
+        ],
     )
     kept = [("1", "b"), (None, "c")]
     assert_same_rows(joins.suppress(people, lists).collect(), kept)

@@ -64,15 +64,21 @@ def test_the_three_revenue_reports_agree(spark, data_dir):
 
 def test_a_call_is_credited_for_exactly_a_week(spark):
     stamps = [at(microseconds=-1), at(), at(days=7), at(days=7, microseconds=1)]
-    shop = tables(spark, buyers=BUYERS, purchases=list(map(order, stamps)), calls=[call(wrap=5)] * 2)
+    shop = tables(
+        spark, buyers=BUYERS, purchases=list(map(order, stamps)), calls=[call(wrap=5)] * 2
+    )
     credited = attribution.call_to_sale_attribution(shop).select("compraid", "call_id")
     assert dict(credited.collect()) == {1: None, 2: 2, 3: 2, 4: None}
 
 
 def test_a_cart_is_recovered_up_to_the_end_of_its_thirtieth_day(spark):
     carts = [lead(1, "base_carrinho", data=day) for day in ("01/04/2026", "31/03/2026", "ontem")]
-    shop = tables(spark, buyers=BUYERS, leads=carts, purchases=[order(datetime(2026, 5, 1, 23, 59, 59))])
-    found = attribution.cart_recovery(shop, RUN_DATE).select("row_id", "days_since", "days_to_order")
+    shop = tables(
+        spark, buyers=BUYERS, leads=carts, purchases=[order(datetime(2026, 5, 1, 23, 59, 59))]
+    )
+    found = attribution.cart_recovery(shop, RUN_DATE).select(
+        "row_id", "days_since", "days_to_order"
+    )
     assert_same_rows(found.collect(), [(1, 61, 30), (2, 62, None), (3, 0, None)])
 
 

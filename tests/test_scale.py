@@ -25,7 +25,10 @@ def skewed(spark, rows: int):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_no_task_numbers_a_whole_hot_group(spark, keys):
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
     with session_settings(spark, settings):
         numbered = with_position(skewed(spark, 600_000), keys, ["id"])
         per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("position").alias("rows"))
@@ -51,7 +54,13 @@ def test_a_join_to_an_aggregate_splits_its_hot_key(spark, how):
 
 @pytest.mark.parametrize(
     "name",
-    ["call_score_list", "chat_score_list", "last_call_status", "last_chat_status", "call_history_wide"],
+    [
+        "call_score_list",
+        "chat_score_list",
+        "last_call_status",
+        "last_chat_status",
+        "call_history_wide",
+    ],
 )
 def test_recent_history_is_cut_down_before_the_shuffle(spark, samples, name):
     plan = physical_plan(named_queries()[name](spark, str(samples / "sf0.001")))

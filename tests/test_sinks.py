@@ -17,8 +17,9 @@ from tests.support.tables import frame
 
 # Deliberately awkward cell values, made up for the tests.
 AWKWARD = [
-    None, "", " ", "\t007 ", "a;b,c", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "cr\rlf\r\n",
-    "\n", "ends\r", "#note", "null", "ação", "Łę🌻", "\N{ZERO WIDTH NO-BREAK SPACE}x", "x" * 20_000,
+    None, "", " ", "\t007 ", "a;b,c", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines",
+    "cr\rlf\r\n", "\n", "ends\r", "#note", "null", "ação", "Łę🌻",
+    "\N{ZERO WIDTH NO-BREAK SPACE}x", "x" * 20_000,
 ]
 
 
@@ -66,7 +67,9 @@ def test_leads_come_back_from_every_dialect(spark, data_dir):
 
 
 def test_a_large_file_is_put_together_in_order_from_many_tasks(spark, tmp_path):
-    rows = spark.range(50_000).selectExpr("if(id % 1000 = 0, 'b.csv', 'a.csv') AS file_name", "id", "'' AS value")
+    rows = spark.range(50_000).selectExpr(
+        "if(id % 1000 = 0, 'b.csv', 'a.csv') AS file_name", "id", "'' AS value"
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert write(rows, tmp_path) == {"a.csv": 49_950, "b.csv": 50}
     _, *records = records_of(files_in(tmp_path)["a.csv"], "utf-8")
@@ -123,14 +126,18 @@ def test_a_data_set_is_replaced_whole_or_not_at_all(spark, tmp_path):
 def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, tmp_path):
     rows = frame(spark, "value string, part int", [("a", 1), ("b", 2), ("c", 3)])
     publish_partitions(rows, str(tmp_path), "part", [1, 2, 3])
-    publish_partitions(frame(spark, "value string, part int", [("d", 2)]), str(tmp_path), "part", [2, 3])
+    publish_partitions(
+        frame(spark, "value string, part int", [("d", 2)]), str(tmp_path), "part", [2, 3]
+    )
     assert_same_rows(spark.read.parquet(str(tmp_path)).collect(), [("a", 1), ("d", 2)])
 
 
 def test_an_appended_batch_is_stored_once(spark, tmp_path):
     numbers = AppendTable(spark, f"{tmp_path}/numbers", "id long")
     assert numbers.read().collect() == []
-    for batch, rows in [(0, spark.range(2)), (1, spark.range(0)), (2, spark.range(5, 6)), (0, spark.range(9))]:
+    for batch, rows in [
+        (0, spark.range(2)), (1, spark.range(0)), (2, spark.range(5, 6)), (0, spark.range(9))
+    ]:
         numbers.append(rows, batch)
     assert_same_rows(numbers.read().collect(), [(0,), (1,), (5,)])
     assert numbers.read(before=2).count() == 2

@@ -35,7 +35,9 @@ def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
         book.writestr("xl/workbook.xml", f'<w xmlns="m" xmlns:r="r"><sheets>{tabs}</sheets></w>')
-        book.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="p">{links}</Relationships>')
+        book.writestr(
+            "xl/_rels/workbook.xml.rels", f'<Relationships xmlns="p">{links}</Relationships>'
+        )
         book.writestr("xl/sharedStrings.xml", f'<sst xmlns="m">{shared}</sst>')
         for n, rows in reversed(list(enumerate(sheets.values()))):
             book.writestr(f"xl/s{n}.xml", f'<s xmlns="m"><sheetData>{rows}</sheetData></s>')
@@ -94,7 +96,9 @@ def test_workbook_cells_keep_their_text_and_their_place():
 
 def test_text_cells_match_a_plain_reading(spark, samples):
     data_dir = str(samples / "sf0.1")
-    cells = [(path, *rest) for t in plain_files.text_tables(data_dir) for path, _, *rest in t.cells()]
+    cells = [
+        (path, *rest) for t in plain_files.text_tables(data_dir) for path, _, *rest in t.cells()
+    ]
     assert_same_rows(queries.read_mailing_folder(spark, data_dir).collect(), cells)
 
 
@@ -138,7 +142,8 @@ def test_recall_list_matches_a_plain_reading(spark, data_dir):
     expected = []
     for file in plain_files.uploaded_tables(data_dir):
         for row_no in file.rows:
-            phone, email = plain_files.canonical(file.cell(row_no, "fone_1")), file.cell(row_no, "e_mail")
+            phone = plain_files.canonical(file.cell(row_no, "fone_1"))
+            email = file.cell(row_no, "e_mail")
             email = email and email.strip().lower()
             flags = [
                 email is not None and (reason, phone, email) in entries
@@ -174,13 +179,17 @@ def test_every_file_is_accounted_for_and_defects_are_reported(spark, tmp_path):
     assert_same_rows(audit.collect(), [(f"upload/{name}", *row[1:]) for name, row in files.items()])
 
     report = spark.read.parquet(f"{tmp_path}/unread_uploads").select("path", "row_no", "cells")
-    unread = [(f"upload/{name}", None, None) for name, row in files.items() if row[1] == "unreadable"]
+    unread = [
+        (f"upload/{name}", None, None) for name, row in files.items() if row[1] == "unreadable"
+    ]
     assert_same_rows(report.collect(), [*unread, ("upload/_a.csv", 4, ["3", "4", "5"])])
 
 
 def test_a_missing_sheet_is_reported_and_the_others_are_read(spark):
     content = workbook({"base_ATIVA": text_rows(["Name"], ["Ana"])})
-    parsed = drive.parse_files(table(spark, "mailing_files", [upload("a.xlsm", content)]), ["x", "base_ATIVA"])
+    parsed = drive.parse_files(
+        table(spark, "mailing_files", [upload("a.xlsm", content)]), ["x", "base_ATIVA"]
+    )
     assert parsed.columns(["name"]).select("sheet", "name").collect() == [("base_ATIVA", "Ana")]
     assert parsed.problems().select("sheet", "problem").collect() == [("x", "missing sheet")]
 
@@ -194,7 +203,9 @@ def test_tables_are_read_from_real_folders(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_bytes(content)
-    found = Tables(spark, **workbooks.tables_on_drive(spark, str(tmp_path), workbooks.DRIVE_FOLDERS))
+    found = Tables(
+        spark, **workbooks.tables_on_drive(spark, str(tmp_path), workbooks.DRIVE_FOLDERS)
+    )
     loaded = in_flight.in_flight_list(in_flight.read_uploads(found.mailing_files))
     assert loaded.select("fone_1", "file_name").collect() == [("11900000001", "_lista ação.csv")]
     assert found.leads.select("sheet", "phone_1").collect() == [("base_inativa", "11900000002")]
@@ -228,7 +239,11 @@ def warehouse(spark, tmp_path, set_machine_zone):
     """An embedded, in-memory database, which needs no server."""
     set_machine_zone("UTC")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    login = {"url": f"jdbc:derby:memory:{tmp_path.name};create=true", "user": "app", "password": "made-up"}
+    login = {
+        "url": f"jdbc:derby:memory:{tmp_path.name};create=true",
+        "user": "app",
+        "password": "made-up",
+    }
     with session_settings(spark, {SETTINGS_PREFIX + name: value for name, value in login.items()}):
         yield Warehouse.from_settings(spark)
 
@@ -240,12 +255,18 @@ def test_an_extract_is_complete_and_unchanged(spark, warehouse, set_machine_zone
         call(None, datetime(2025, 4, 1), call_id=None),
         *[call(call_id=7)] * 2,
     ]
-    calls = table(spark, "calls", [*kept, call(campaign_id=1410), call(start=datetime(2025, 3, 31, 23))])
+    calls = table(
+        spark, "calls", [*kept, call(campaign_id=1410), call(start=datetime(2025, 3, 31, 23))]
+    )
     calls.write.format("jdbc").options(**warehouse.options, dbtable="calls").save()
     set_machine_zone("America/Sao_Paulo")
-    extract = extract_table(warehouse, "calls", str(tmp_path), split_column="call_id", scope=OUTCOME_REPORT)
+    extract = extract_table(
+        warehouse, "calls", str(tmp_path), split_column="call_id", scope=OUTCOME_REPORT
+    )
     assert extract.dtypes == calls.dtypes
-    assert_same_rows(Tables(spark, str(tmp_path)).calls.collect(), table(spark, "calls", kept).collect())
+    assert_same_rows(
+        Tables(spark, str(tmp_path)).calls.collect(), table(spark, "calls", kept).collect()
+    )
     assert "made-up" not in repr(warehouse)
 
 

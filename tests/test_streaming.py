@@ -34,7 +34,8 @@ def deliver(spark, tmp_path):
         def start(kind):
             job = kind(spark, f"{tmp_path}/out")
             streams = [read_stream(spark, name, f"{tmp_path}/{name}") for name in job.inputs]
-            job.start(*streams, *(table(spark, n, lookups[n]) for n in job.lookups)).awaitTermination()
+            static = [table(spark, name, lookups[name]) for name in job.lookups]
+            job.start(*streams, *static).awaitTermination()
             return job
 
         for name in job_type.inputs:
@@ -70,7 +71,9 @@ def test_a_late_call_corrects_its_own_hour(deliver):
     first = [call(wrap=5, call_id=1), call(start=at(days=9), call_id=2)]
     late = [call(start=at(minutes=59), wrap=None, call_id=3), first[0]]
     job = deliver(DialerHourly, {"calls": first}, {"calls": [call(campaign_id=1)]}, {"calls": late})
-    assert_same_rows(job.result().collect(), [(1605, NOON, 2, 1, 50.0), (1605, at(days=9), 1, 0, 0.0)])
+    assert_same_rows(
+        job.result().collect(), [(1605, NOON, 2, 1, 50.0), (1605, at(days=9), 1, 0, 0.0)]
+    )
 
 
 def test_a_late_older_contact_never_overwrites_a_newer_one(spark, deliver):
@@ -128,15 +131,16 @@ def test_a_missed_call_and_its_chat_may_arrive_in_either_order(deliver):
         {"calls": [missed, call(mobile(2), call_id=6)], "chat_tickets": [ticket(ticket_id=1)]},
         {"calls": late, "chat_tickets": [ticket(mobile(2), at(hours=20), ticket_id=2)]},
     )
-    assert_same_rows(job.result().collect(), [(1, PHONE, 2, 1, at(hours=-1)), (2, mobile(2), 1, 6, NOON)])
+    assert_same_rows(
+        job.result().collect(), [(1, PHONE, 2, 1, at(hours=-1)), (2, mobile(2), 1, 6, NOON)]
+    )
 
 
 def test_an_unreadable_or_repeated_file_does_not_disturb_the_in_flight_phones(deliver):
     first = upload("_a.csv", f"Fone_1\n{PHONE}\n55{PHONE}\n".encode())
     second = {**upload("b.txt", f"x,Fone_1\n,{PHONE}".encode()), "modified_at": at(days=-1)}
-    job = deliver(
-        InFlight, {"mailing_files": [first]}, {"mailing_files": [upload("cut.xlsx", b""), second, first]}
-    )
+    later = [upload("cut.xlsx", b""), second, first]
+    job = deliver(InFlight, {"mailing_files": [first]}, {"mailing_files": later})
     assert job.result().collect() == [(PHONE, 3, 2, at(days=-1), NOON)]
     assert [row.path for row in job.problems.read().collect()] == ["upload/cut.xlsx"]
 
@@ -144,7 +148,13 @@ def test_an_unreadable_or_repeated_file_does_not_disturb_the_in_flight_phones(de
 def test_a_late_order_corrects_its_own_day(deliver):
     def order(number, total, buyer=1):
         stamp = datetime(2026, 5, 2, 1)
-        return {"compraid": number, "clienteid": buyer, "ambiente": "P", "datahora": stamp, "valortotal": total}
+        return {
+            "compraid": number,
+            "clienteid": buyer,
+            "ambiente": "P",
+            "datahora": stamp,
+            "valortotal": total,
+        }
 
     job = deliver(
         ChannelRevenue,
