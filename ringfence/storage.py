@@ -53,11 +53,11 @@ class Folder:
         """The names directly in this folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        # Joined in the JVM, so that a long listing is one call from Python and not one per name.
+        # Printed in the JVM as {path,path}, so a long listing is one call and not one per name.
         apache = self._spark._jvm.org.apache
         paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = apache.commons.lang3.StringUtils.joinWith("\0", paths)
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.uri.rstrip('/')}/")[1:])
 
     def rename_to(self, target: "Folder") -> None:
         """Move this folder to a name that is not yet taken."""

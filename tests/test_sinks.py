@@ -10,6 +10,7 @@ from ringfence.sinks import csv_files
 from ringfence.sinks.datasets import publish, publish_partitions
 from ringfence.sinks.named_files import write_named_files
 from ringfence.sinks.stored_tables import AppendTable, KeyedTable
+from ringfence.storage import Folder
 from tests.support.compare import assert_same_rows, database
 from tests.support.folders import as_written, files_in, records_of
 from tests.support.settings import session_settings
@@ -113,6 +114,16 @@ def test_each_unwritable_file_is_reported_and_the_rest_are_written(spark, tmp_pa
     assert set(files_in(tmp_path / "out")) == {"fine.csv"} and not files_in(tmp_path)
 
 
+def test_a_folder_lists_awkward_names(spark, tmp_path):
+    folder, names = Folder(spark, f"{tmp_path}/a, b%20c"), [".hidden", "a,b", "ação }"]
+    assert folder.names() == []
+    folder.create()
+    assert folder.names() == []
+    for name in names:
+        (folder / name).create()
+    assert folder.names() == names
+
+
 def test_a_data_set_is_replaced_whole_or_not_at_all(spark, tmp_path):
     path = f"{tmp_path}/new/numbers"
     publish(spark.range(5), path)
