@@ -161,13 +161,12 @@ def run_extract(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_stream(spark: SparkSession, options: Options) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in <data>/<table>.parquet/."""
-    job = STREAM_JOBS[options.job](spark, options.output, options.as_of)
+    job = STREAM_JOBS[options.job](Tables(spark, options.data), options.output, options.as_of)
     streams = (
         read_stream(spark, name, f"{options.data}/{name}.parquet", options.files_per_batch)
         for name in job.inputs
     )
-    lookups = map(Tables(spark, options.data).load, job.lookups)
-    job.start(*streams, *lookups, interval=options.interval).awaitTermination()
+    job.start(*streams, interval=options.interval).awaitTermination()
     return job.result()
 
 

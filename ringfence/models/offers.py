@@ -53,7 +53,8 @@ def next_program_offers(tables: Tables, cutoff: date, offers: int = 3) -> DataFr
     paths = materialize(_purchase_paths(tables, cutoff))
     buyers = paths.select("clienteid", F.sort_array("path").alias("basket"))
     baskets = buyers.select("basket").distinct()
-    linked = baskets.withColumn("owned", F.explode("basket")).join(_affinities(paths), "owned")
+    holdings = baskets.withColumn("owned", F.explode("basket"))
+    linked = enrich(holdings, _affinities(paths), ["owned"], "inner")
 
     # The best sellers fill up the offers of a basket that has too few links.
     catalogue = Window.orderBy(F.desc("count"), "program")
@@ -65,7 +66,7 @@ def next_program_offers(tables: Tables, cutoff: date, offers: int = 3) -> DataFr
         .withColumns({"rank": F.row_number().over(catalogue), "score": POPULARITY_WEIGHT * share})
     )
     ranks = F.explode(F.sequence(F.lit(1), F.size("basket") + offers))
-    popular = baskets.withColumn("rank", ranks).join(best_sellers, "rank")
+    popular = enrich(baskets.withColumn("rank", ranks), best_sellers, ["rank"], "inner")
 
     candidates = (
         linked.unionByName(popular, allowMissingColumns=True)

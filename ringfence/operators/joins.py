@@ -17,7 +17,7 @@ def enrich(
     *,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join `df` to a table with one row per key. A null key matches only with `match_nulls`.
+    """Join `df` to a table with one row, or a few, per key. Nulls match only with `match_nulls`.
 
     Adaptive execution splits a hot key only when both sides come straight from a shuffle. A plain
     join to an aggregate on the same key reuses that aggregate's partitioning, and so sends the hot

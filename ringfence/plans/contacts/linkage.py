@@ -104,8 +104,11 @@ def match_leads_to_buyers(tables: Tables) -> DataFrame:
     The usual suppression needs both, so it misses these people. Each lead gets one row, with the
     buyer, the evidence, and whether the phone or the email is the same after all.
     """
-    last_orders = production_orders(tables.purchases).groupBy("clienteid").agg(
-        F.max("datahora").alias("last_order_at")
+    tables.require("leads", "buyers", "purchases")
+    last_orders = (
+        production_orders(tables.purchases)
+        .groupBy("clienteid")
+        .agg(F.max("datahora").alias("last_order_at"))
     )
     buyers = (
         tables.buyers.where(~TEST_BUYER("nome"))
@@ -131,7 +134,7 @@ def match_leads_to_buyers(tables: Tables) -> DataFrame:
         "clienteid", F.struct("phone", "email", "last_order_at").alias("buyer")
     )
     with_lead = matches.withColumnRenamed("id", "row_id").join(leads, "row_id")
-    return with_lead.join(accounts, "clienteid").select(
+    return enrich(with_lead, accounts, ["clienteid"], "inner").select(
         "row_id",
         "sheet",
         "phone",

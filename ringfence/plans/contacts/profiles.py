@@ -40,6 +40,7 @@ def contact_profile(tables: Tables) -> DataFrame:
 
     The sources are appended and summed, not joined, so none multiplies another's counts.
     """
+    tables.require("leads", "applicants", "calls", "chat_tickets", "buyers", "purchases")
 
     def with_phone(table: DataFrame, typed: Column | str) -> DataFrame:
         return table.where(phones.has_digit(typed)).withColumn("phone", phones.canonical(typed))

@@ -26,6 +26,14 @@ def typed_phone() -> Column:
     return F.coalesce(*(sheet.source_of("phone") for sheet in ALL_SHEETS))
 
 
+def _infer_area(standard: DataFrame, sheet_names: Sequence[str]) -> DataFrame:
+    """Give those sheets' leads the area that their program names once it is `folded`."""
+    infers = F.col("sheet").isin(*sheet_names)
+    area = F.when(infers, CART_AREA("folded")).otherwise(F.col("area"))
+    folded = standard.withColumn("folded", fold_accents(F.when(infers, F.col("program"))))
+    return folded.withColumn("area", area)
+
+
 def classify_cart_area(leads: DataFrame) -> DataFrame:
     """Each abandoned cart's program without case or accents, and the area that it names."""
     carts = leads.where(F.col("sheet") == CART.name)
@@ -43,16 +51,19 @@ def standardize(leads: DataFrame, sheets: Sequence[Sheet] = ALL_SHEETS) -> DataF
         mapped = filter(None, map(sheet.source_of, COMMON_COLUMNS))
         require_columns(leads, ["row_id", "sheet", *mapped], f"sheet {sheet.name}")
 
-    def own_value(sheet: Sheet, common: str) -> Column:
-        in_sheet = F.col("sheet") == sheet.name
-        if common == "area" and sheet.infers_area:
-            return F.when(in_sheet, CART_AREA(fold_accents(own_value(sheet, "program"))))
-        source = sheet.source_of(common)
-        return F.when(in_sheet, F.col(source)) if source else F.lit(None).cast("string")
+    def from_each_sheet(common: str) -> Column:
+        values = (
+            F.when(F.col("sheet") == sheet.name, F.col(source))
+            for sheet in sheets
+            if (source := sheet.source_of(common))
+        )
+        return F.coalesce(*values, F.lit(None).cast("string"))
 
-    return leads.where(F.col("sheet").isin([sheet.name for sheet in sheets])).withColumns(
-        {name: F.coalesce(*(own_value(sheet, name) for sheet in sheets)) for name in COMMON_COLUMNS}
+    standard = leads.where(F.col("sheet").isin([sheet.name for sheet in sheets])).withColumns(
+        {name: from_each_sheet(name) for name in COMMON_COLUMNS}
     )
+    without_area = [sheet.name for sheet in sheets if sheet.infers_area]
+    return _infer_area(standard, without_area).drop("folded") if without_area else standard
 
 
 def drop_repeated_copies(leads: DataFrame) -> DataFrame:

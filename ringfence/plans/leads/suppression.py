@@ -16,7 +16,7 @@ from ringfence.plans.history.counts import over_called_phones
 from ringfence.plans.history.scores import call_score_list, chat_score_list
 from ringfence.plans.history.status import has_opted_out, last_call_status, last_chat_status
 from ringfence.plans.leads import cleaning
-from ringfence.plans.sales.orders import recent_buyers
+from ringfence.plans.sales.orders import SALES_TABLES, recent_buyers
 from ringfence.plans.uploads.in_flight import loaded_records, read_uploads
 from ringfence.rules.scopes import CALL_LIMIT
 from ringfence.sources.drive import file_name
@@ -33,16 +33,7 @@ REASONS = (
     "call_optout",
     "chat_optout",
 )
-INPUTS = (
-    "blacklist",
-    "mailing_files",
-    "calls",
-    "chat_tickets",
-    "purchases",
-    "purchase_items",
-    "products",
-    "buyers",
-)
+INPUTS = ("blacklist", "mailing_files", "calls", "chat_tickets", *SALES_TABLES)
 
 
 def _entries(rows: DataFrame, phone: str, email: str | None = None) -> DataFrame:

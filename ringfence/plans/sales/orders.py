@@ -13,6 +13,8 @@ from ringfence.rules import sales as rules
 from ringfence.rules.areas import UNLISTED_LINE_AREA
 from ringfence.sources.tables import Tables
 
+SALES_TABLES = ("purchases", "purchase_items", "products", "buyers")
+
 
 def ordered_at() -> Column:
     """An order's local time. Only web orders are stamped in UTC and need converting."""
@@ -25,8 +27,13 @@ def production_orders(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("ambiente") == rules.PRODUCTION)
 
 
+def real_buyers(buyers: DataFrame) -> DataFrame:
+    """Accounts that have a name and are not for testing."""
+    return buyers.where(F.col("nome").isNotNull() & ~rules.TEST_BUYER("nome"))
+
+
 def valid_orders(purchases: DataFrame, buyers: DataFrame, since: date | None = None) -> DataFrame:
-    """Production orders of known buyers who are not test accounts, with the buyer's columns.
+    """Production orders of real buyers, with the buyer's columns.
 
     `since` bounds the local date of the order's stamp, read as UTC for every seller.
     """
@@ -37,8 +44,7 @@ def valid_orders(purchases: DataFrame, buyers: DataFrame, since: date | None = N
         orders = orders.where(F.col("datahora") >= first_day).where(
             day_of(utc_to_local("datahora")) >= first_day
         )
-    real_buyers = buyers.where(F.col("nome").isNotNull() & ~rules.TEST_BUYER("nome"))
-    return orders.join(real_buyers, "clienteid")
+    return orders.join(real_buyers(buyers), "clienteid")
 
 
 def product_lines(tables: Tables, *product_types: str) -> DataFrame:
@@ -77,6 +83,7 @@ def _recent_orders(tables: Tables, as_of: date) -> DataFrame:
 
 def recent_sales(tables: Tables, as_of: date) -> DataFrame:
     """Recent program and course lines with their buyer. They share the order's whole total."""
+    tables.require(*SALES_TABLES)
     lines = with_share(product_lines(tables, rules.PROGRAM, rules.COURSE), "compraid", "valor")
     return (
         lines.join(_recent_orders(tables, as_of), "compraid")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringfence.functions.dates import day_of, hour_label, month_of, utc_to_local
 from ringfence.functions.measures import money_total
 from ringfence.operators.aggregates import totals_by_bucket
-from ringfence.plans.sales.orders import ordered_at, product_lines, valid_orders
+from ringfence.plans.sales.orders import SALES_TABLES, ordered_at, product_lines, valid_orders
 from ringfence.rules import sales as rules
 from ringfence.rules.areas import LISTED_REPORT_AREA, UNLISTED_REPORT_AREA
 from ringfence.sources.tables import Tables
@@ -20,6 +20,7 @@ def _program_revenue(tables: Tables, since: date) -> DataFrame:
     Lines are summed per area before they are prorated, so the window over an order holds at most
     one row for each area of the catalogue, however many lines the order has.
     """
+    tables.require(*SALES_TABLES)
     area = F.coalesce(LISTED_REPORT_AREA("area"), UNLISTED_REPORT_AREA("nomeresumido"))
     list_price, order_price = F.col("valor"), F.sum("valor").over(Window.partitionBy("compraid"))
     shares = (
@@ -70,6 +71,7 @@ def hourly_sales_by_area(tables: Tables, since: date = rules.REPORT_SINCE) -> Da
 
 def revenue_reconciliation(tables: Tables) -> DataFrame:
     """Orders and charged totals per month, by the first reason that they go unreported."""
+    tables.require(*SALES_TABLES)
     is_program = F.col("tipoproduto") == rules.PROGRAM
     lines = (
         tables.purchase_items.join(tables.products, "produtoid", "left")

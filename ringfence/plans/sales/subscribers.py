@@ -49,6 +49,7 @@ def last_settled_payment(tables: Tables, as_of: date) -> DataFrame:
 
 def active_subscribers(tables: Tables, as_of: date) -> DataFrame:
     """Subscriptions not yet up for renewal, with contact details and the last settled amount."""
+    tables.require("subscriptions", "payments", "buyers")
     paid = _last_settled(tables.payments, as_of).select("user_id", "valor_total")
     profiles = tables.buyers.withColumnRenamed("clienteid", "user_id")
     customers = profiles.join(paid, "user_id", "full")
@@ -98,6 +99,7 @@ def active_subscriber_leads(tables: Tables, as_of: date) -> DataFrame:
 
 def renewal_call_list(tables: Tables, as_of: date) -> DataFrame:
     """Reachable subscribers whose last cycle of a program is about to end, and what they owe."""
+    tables.require("subscriptions", "payments", "buyers", "blacklist")
     ending = (
         filter_time_window(tables.subscriptions, "end_date", since=as_of)
         .where(F.col("program").isNotNull())

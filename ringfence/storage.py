@@ -139,5 +139,6 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     Adaptive execution sizes tasks by bytes alone, and would give such work to very few.
     """
     spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(partitions, spark.sparkContext.defaultParallelism), key)
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(cores, min(configured, 2 * cores)), key)

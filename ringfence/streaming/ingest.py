@@ -1,8 +1,8 @@
 """Loading arriving dialer logs and uploaded lists."""
 
-from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.concurrency import concurrently
@@ -10,7 +10,6 @@ from ringfence.functions import phones
 from ringfence.functions.dates import day_of, month_of
 from ringfence.operators.ranking import first_per_key
 from ringfence.plans.uploads.in_flight import loaded_records, read_uploads
-from ringfence.rules.scopes import RUN_DATE
 from ringfence.sinks.stored_tables import AppendTable
 from ringfence.sources.drive import ParsedFiles
 from ringfence.sources.schemas import SCHEMAS
@@ -21,6 +20,10 @@ from ringfence.streaming.ledger import unseen
 ACCEPTED = "accepted"
 
 
+def _judged_call_schema() -> str:
+    return f"{SCHEMAS['calls'].toDDL()}, phone string, call_date date, verdict string"
+
+
 def _verdict() -> Column:
     start = F.col("start_agent_date")
     return (
@@ -35,13 +38,14 @@ def _verdict() -> Column:
 class CallIngest(StreamJob):
     """Appends each call once: to `accepted`, divided by month, or to `quarantine`."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, as_of: date = RUN_DATE):
-        super().__init__(spark, output_dir, as_of)
-        schema = f"{SCHEMAS['calls'].toDDL()}, phone string, call_date date, verdict string"
-        self.accepted = AppendTable(
-            spark, f"{output_dir}/accepted", f"{schema}, month date", ["month"]
-        )
-        self.quarantine = AppendTable(spark, f"{output_dir}/quarantine", schema)
+    @cached_property
+    def accepted(self) -> AppendTable:
+        schema = f"{_judged_call_schema()}, month date"
+        return AppendTable(self.spark, f"{self.output_dir}/accepted", schema, ["month"])
+
+    @cached_property
+    def quarantine(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_dir}/quarantine", _judged_call_schema())
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return (
@@ -83,14 +87,14 @@ class InFlight(UpsertJob):
         "first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, output_dir: str, as_of: date = RUN_DATE):
-        super().__init__(spark, output_dir, as_of)
-        self.files = AppendTable(spark, f"{output_dir}/files", "path string")
-        self.problems = AppendTable(
-            spark,
-            f"{output_dir}/problems",
-            "path string, sheet string, problem string, row_no long, cells array<string>",
-        )
+    @cached_property
+    def files(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_dir}/files", "path string")
+
+    @cached_property
+    def problems(self) -> AppendTable:
+        schema = "path string, sheet string, problem string, row_no long, cells array<string>"
+        return AppendTable(self.spark, f"{self.output_dir}/problems", schema)
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files

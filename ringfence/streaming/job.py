@@ -4,12 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringfence.rules.scopes import RUN_DATE
 from ringfence.sinks.stored_tables import KeyedTable
+from ringfence.sources.tables import Tables
 from ringfence.storage import scratch_space
 from ringfence.streaming.ledger import Ledger
 
@@ -38,20 +40,21 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in `output_dir`.
 
-    Started again on the same folder, it resumes without losing or doubling rows.
+    Started again on the same folder, it resumes without losing or doubling rows. `static` holds any
+    tables that the job looks rows up in.
     """
 
-    # The tables that `start` takes, in order: first the streams, then any static ones.
+    # The tables whose streams `start` takes, in order.
     inputs: tuple[str, ...] = ("calls",)
-    lookups: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, output_dir: str, as_of: date = RUN_DATE):
-        self.spark = spark
+    def __init__(self, static: Tables, output_dir: str, as_of: date = RUN_DATE):
+        self.static = static
+        self.spark = static.spark
         self.output_dir = output_dir
         self.as_of = as_of
 
     @abstractmethod
-    def prepare(self, *tables: DataFrame) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
     @abstractmethod
@@ -62,7 +65,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def start(self, *tables: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, with an interval such as "1 minute", keep on."""
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -71,13 +74,16 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.prepare(*tables)
+            self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(store_batch)
         )
-        with _defaults(self.spark, STATE_SETTINGS):
+        # Each partition opens a state store of its own, and adaptive execution cannot merge them.
+        one_per_core = str(self.spark.sparkContext.defaultParallelism)
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": one_per_core}
+        with _defaults(self.spark, settings):
             return writer.start()
 
 
@@ -87,9 +93,9 @@ class UpsertJob(StreamJob):
     schema: str
     keys: Sequence[str]
 
-    def __init__(self, spark: SparkSession, output_dir: str, as_of: date = RUN_DATE):
-        super().__init__(spark, output_dir, as_of)
-        self.table = KeyedTable(spark, f"{output_dir}/table", self.schema, self.keys)
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/table", self.schema, self.keys)
 
     def ledger(self, batch: DataFrame) -> Ledger:
         """This job's record of the rows that it has seen, which have the batch's columns."""

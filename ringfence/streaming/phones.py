@@ -1,8 +1,8 @@
 """Each phone's standing, kept current so that the dialer can drop it at once."""
 
-from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.dates import day_of
@@ -11,7 +11,7 @@ from ringfence.operators.ranking import rank_recent, top_per_key
 from ringfence.plans.events import CALL, contact_events, dialed_calls
 from ringfence.plans.history.scores import is_suppressed, mark_outcomes
 from ringfence.rules.outcomes import CALL_SCORE
-from ringfence.rules.scopes import CALL_CAP, CALL_HISTORY, CALL_LIMIT, RUN_DATE
+from ringfence.rules.scopes import CALL_CAP, CALL_HISTORY, CALL_LIMIT
 from ringfence.sinks.stored_tables import KeyedTable
 from ringfence.streaming.job import UpsertJob
 
@@ -89,15 +89,13 @@ class CallCapAlerts(UpsertJob):
         "earliest array<struct<crossed_at timestamp_ntz, call_id long, campaign_id int>>"
     )
 
-    def __init__(self, spark: SparkSession, output_dir: str, as_of: date = RUN_DATE):
-        super().__init__(spark, output_dir, as_of)
-        self.alerts = KeyedTable(
-            spark,
-            f"{output_dir}/alerts",
+    @cached_property
+    def alerts(self) -> KeyedTable:
+        schema = (
             "phone string, total_calls long, "
-            "call_id long, campaign_id int, crossed_at timestamp_ntz",
-            self.keys,
+            "call_id long, campaign_id int, crossed_at timestamp_ntz"
         )
+        return KeyedTable(self.spark, f"{self.output_dir}/alerts", schema, self.keys)
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return dialed_calls(filter_scope(calls, CALL_CAP, self.as_of)).select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringfence.functions.dates import day_of, hour_start
 from ringfence.functions.measures import MONEY_TOTAL, is_answered, money_total
 from ringfence.operators.filters import filter_scope
-from ringfence.plans.sales.orders import ordered_at, valid_orders
+from ringfence.plans.sales.orders import ordered_at, production_orders, real_buyers
 from ringfence.rules.sales import REPORT_CHANNEL
 from ringfence.rules.scopes import DIALER_REPORT
 from ringfence.streaming.job import UpsertJob
@@ -44,14 +44,25 @@ class ChannelRevenue(UpsertJob):
     """Valid orders and their charged totals per business day and channel."""
 
     inputs = ("purchases",)
-    lookups = ("buyers",)
     keys = ("data", "channel")
     schema = f"data date, channel string, order_count long, revenue {MONEY_TOTAL}"
 
-    def prepare(self, purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-        return (
-            valid_orders(purchases.dropna(subset="datahora"), buyers)
-            .withColumns({"data": day_of(ordered_at()), "channel": REPORT_CHANNEL("codvendedor")})
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("order_count"), money_total("valortotal").alias("revenue"))
+    def prepare(self, purchases: DataFrame) -> DataFrame:
+        return production_orders(purchases.dropna(subset="datahora")).select(
+            "clienteid",
+            day_of(ordered_at()).alias("data"),
+            REPORT_CHANNEL("codvendedor").alias("channel"),
+            F.lit(1).alias("order_count"),
+            F.col("valortotal").alias("revenue"),
+        )
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        # Summed per buyer first, because a join in the stream would send a reseller to one task.
+        per_buyer = self._add_up(batch, "clienteid")
+        valid = per_buyer.join(real_buyers(self.static.buyers), "clienteid", "left_semi")
+        self.table.merge(valid.drop("clienteid"), self._add_up, batch_id)
+
+    def _add_up(self, orders: DataFrame, *also_by: str) -> DataFrame:
+        return orders.groupBy(*self.keys, *also_by).agg(
+            F.sum("order_count").alias("order_count"), money_total("revenue").alias("revenue")
         )

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ringfence.sources.tables import read_stream
+from ringfence.sources.tables import Tables, read_stream
 from ringfence.streaming.ingest import CallIngest, InFlight
 from ringfence.streaming.job import STATE_SETTINGS
 from ringfence.streaming.patterns import MissedCallChats, RedialSessions
@@ -25,17 +25,18 @@ def deliver(spark, tmp_path):
     start replays a batch that has already been applied.
     """
 
-    def run(job_type, *deliveries, **lookups):
+    def run(job_type, *deliveries, **static):
+        lookups = Tables(spark, **{name: table(spark, name, rows) for name, rows in static.items()})
+
         class Crashing(job_type):
             def store(self, batch, batch_id):
                 super().store(batch, batch_id)
                 raise RuntimeError("crash made up for the test")
 
         def start(kind):
-            job = kind(spark, f"{tmp_path}/out")
+            job = kind(lookups, f"{tmp_path}/out")
             streams = [read_stream(spark, name, f"{tmp_path}/{name}") for name in job.inputs]
-            static = [table(spark, name, lookups[name]) for name in job.lookups]
-            job.start(*streams, *static).awaitTermination()
+            job.start(*streams).awaitTermination()
             return job
 
         for name in job_type.inputs:
