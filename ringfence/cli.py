@@ -18,7 +18,7 @@ from ringfence.plans.enrollment.applications import ApplicationStore
 from ringfence.plans.enrollment.base import enrollment_base
 from ringfence.plans.enrollment.campaign import refresh_enrollment
 from ringfence.plans.history.backfill import backfill_call_scores
-from ringfence.plans.leads import mailing, screening, splitting
+from ringfence.plans.leads import mailing, screening, splitting, suppression
 from ringfence.plans.uploads.workbooks import DRIVE_FOLDERS, tables_on_drive
 from ringfence.rules import enrollment
 from ringfence.rules.scopes import CALL_LIMIT, Scope
@@ -37,9 +37,13 @@ Options = argparse.Namespace
 
 
 def _tables(spark: SparkSession, options: Options) -> Tables:
+    stored = Tables(spark, options.data)
     if options.drive is None:
-        return Tables(spark, options.data)
-    return Tables(spark, options.data, **tables_on_drive(spark, options.drive, options.from_drive))
+        return stored
+    stored.require(*(name for name in suppression.INPUTS if name not in options.from_drive))
+    report_dir = f"{options.output}/reports/{options.as_of}"
+    on_drive = tables_on_drive(spark, options.drive, options.from_drive, report_dir)
+    return Tables(spark, options.data, **on_drive)
 
 
 def _files_of(rows: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ DAILY_MAILINGS = (CART_MAILING, LAPSED_MAILING, ACTIVE_MAILING)
 def plan_mailings(
     tables: Tables, mailings: Sequence[Mailing], as_of: date, call_limit: int, report_dir: str
 ) -> DataFrame:
-    """The callable leads with their `mailing` (its index), `file_name` and `position`.
+    """The callable leads with their `mailing` (its name), `file_name` and `position`.
 
     A sheet is cleaned before its segment is chosen, so a phone belongs to one segment only. It goes
     to the first mailing that would list it. Nothing is written if an input is missing.
@@ -97,20 +97,20 @@ def plan_mailings(
     series = F.array(*(mailing.series() for mailing in mailings))
     wanted = (
         clean(standard)
-        .select(*carried, F.posexplode(series).alias("mailing", "series"))
+        .select(*carried, F.posexplode(series).alias("priority", "series"))
         .dropna(subset="series")
     )
     listed = suppress(wanted, lists)
     if len(mailings) > 1:
-        listed = first_per_key(listed, ["phone"], ["mailing"])
+        listed = first_per_key(listed, ["phone"], ["priority"])
 
     stored, _ = concurrently(
         tables.spark, [partial(materialize, listed), partial(_report_keys, standard, report_dir)]
     )
-    parts = batch(stored, ["mailing", "series"], lead_order(), fixed_size(ROWS_PER_FILE))
+    parts = batch(stored, ["priority", "series"], lead_order(), fixed_size(ROWS_PER_FILE))
     template = f"_{MAILING_CAMPAIGN}_%s_{as_of:%d%m%Y}_V%d_pt%d.csv"
     return parts.select(
-        "mailing",
+        F.get(F.lit([mailing.name for mailing in mailings]), F.col("priority")).alias("mailing"),
         F.format_string(template, "series", "part_rows", "part").alias("file_name"),
         "position",
         F.lit(as_of).alias("run_date"),
@@ -182,14 +182,13 @@ def daily_run(
     else:
         planned = publish(plan_mailings(tables, mailings, as_of, call_limit, report_dir), plan.uri)
 
-    def write_unless_finished(index: int, mailing: Mailing) -> None:
-        finished = run / f"finished-{index}"
+    def write_unless_finished(mailing: Mailing) -> None:
+        finished = run / f"finished-{mailing.name}"
         if not finished.exists():
-            rows = _in_dialer_layout(planned.where(F.col("mailing") == index), mailing)
+            rows = _in_dialer_layout(planned.where(F.col("mailing") == mailing.name), mailing)
             manifest = _write_files(rows, mailing, as_of, output_dir)
             publish(manifest, f"{report_dir}/files/mailing={mailing.name}")
             finished.create()
 
-    writes = (partial(write_unless_finished, *numbered) for numbered in enumerate(mailings))
-    concurrently(tables.spark, writes)
+    concurrently(tables.spark, (partial(write_unless_finished, mailing) for mailing in mailings))
     return planned.select("phone", "sheet", "row_id", "email", "file_name", "position")

@@ -10,7 +10,7 @@ from ringfence.plans.uploads.in_flight import UPLOAD_FOLDER
 from ringfence.rules.sheets import ALL_SHEETS
 from ringfence.sources import drive
 from ringfence.sources.drive import ParsedFiles
-from ringfence.storage import materialize, scratch_path
+from ringfence.storage import materialize
 
 BUILDER_FOLDER = "builder"
 BLACKLIST_FOLDER = "blacklist"
@@ -55,14 +55,17 @@ def blacklist_table(files: DataFrame) -> DataFrame:
     return _with_row_ids(parsed.columns(["telefone"])).select("row_id", "telefone")
 
 
-def tables_on_drive(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Some of the DRIVE_FOLDERS tables, read from the files below `root`, to pass to `Tables`."""
-    tables = {}
-    for name in names:
-        files = drive.scan_drive(spark, root, DRIVE_FOLDERS[name])
-        if name == "leads":
-            report_path = f"{scratch_path(spark, 'reports')}/unread_workbooks"
-            tables[name] = leads_table(read_lead_workbooks(files).reported(report_path))
-        else:
-            tables[name] = blacklist_table(files) if name == "blacklist" else files
+def tables_on_drive(
+    spark: SparkSession, root: str, names: Sequence[str], report_dir: str
+) -> dict[str, DataFrame]:
+    """Some of the DRIVE_FOLDERS tables, read from the files below `root`, to pass to `Tables`.
+
+    Lead workbooks and sheets that cannot be read are reported in `report_dir`.
+    """
+    tables = {name: drive.scan_drive(spark, root, DRIVE_FOLDERS[name]) for name in names}
+    if "blacklist" in tables:
+        tables["blacklist"] = blacklist_table(tables["blacklist"])
+    if "leads" in tables:
+        workbooks = read_lead_workbooks(tables["leads"]).reported(f"{report_dir}/unread_workbooks")
+        tables["leads"] = leads_table(workbooks)
     return tables

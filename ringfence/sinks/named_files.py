@@ -82,7 +82,8 @@ def write_named_files(
         lines.mapInArrow(write, from_arrow_schema(_PIECE)).write.parquet(f"{run.uri}/pieces")
 
         # Earlier runs' names come along without pieces, which marks their files as outdated.
-        piece = F.when(F.col("run") == run.name, F.struct(*_PIECE.names[2:]))
+        extent = F.struct("task", "work_file", "offset", "length", "row_count")
+        piece = F.when(F.col("run") == run.name, extent)
         every_run = spark.read.schema(from_arrow_schema(_PIECE)).parquet(f"{runs.uri}/*/pieces")
         place = partial(
             _place_files, work_dir=work.uri, output_dir=output.uri, header=dialect.header(columns)
@@ -111,18 +112,17 @@ def _write_pieces(
 ) -> Iterator[pa.RecordBatch]:
     file_system, work = task_file_system(work_dir)
     origin = {"run": run, "task": TaskContext.get().partitionId(), "work_file": uuid.uuid4().hex}
-    offset = 0
+    pieces = {}
     with file_system.open_output_stream(f"{work}/{origin['work_file']}") as stream:
         for batch in batches:
-            pieces = []
             rows = zip(batch["file_name"].to_pylist(), batch["line"].to_pylist())
             for name, group in groupby(rows, key=itemgetter(0)):
                 lines = [line for _, line in group]
-                length = stream.write(dialect.encode("".join(lines)))
-                extent = {"offset": offset, "length": length, "row_count": len(lines)}
-                pieces.append({"file_name": name, **origin, **extent})
-                offset += length
-            yield pa.RecordBatch.from_pylist(pieces, _PIECE)
+                empty = {"file_name": name, "offset": stream.tell(), "length": 0, "row_count": 0}
+                piece = pieces.setdefault(name, {**origin, **empty})
+                piece["length"] += stream.write(dialect.encode("".join(lines)))
+                piece["row_count"] += len(lines)
+    yield pa.RecordBatch.from_pylist(list(pieces.values()), _PIECE)
 
 
 def _place_files(

@@ -11,45 +11,44 @@ from collections.abc import Iterator
 DELIMITERS = ";,\t|"
 
 _LINE = re.compile(r"[^\n]*\n?")
-_QUOTED = r'"(?P<quoted>(?:[^"]+|"")*+)(?P<closed>")?'
-_FIELD = {
-    delimiter: re.compile(
-        rf"(?:{_QUOTED})?(?P<plain>(?:[^{delimiter}\r\n]+|\r(?!\n))*+)(?P<end>[{delimiter}]|\r?\n)?"
-    )
-    for delimiter in DELIMITERS
-}
+_FIRST_LINE = re.compile(r"(?:\r?\n)*([^\n]*)")
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 
 
 def split_records(text: str) -> Iterator[list[str]]:
     """Yield the fields of each record, header first; empty lines are skipped.
 
-    The delimiter is the one that the first line holds most often. Raises ValueError on a quoted
-    field that never closes.
+    The delimiter is the one that the first line holds most often. If a quoted field never closes,
+    ValueError is raised before any record is yielded.
     """
-    delimiter = None
+    delimiter = max(DELIMITERS, key=_FIRST_LINE.match(text)[1].count)
+    quoted_fields = re.finditer(rf'"(?<![^{delimiter}\n]"){_INSIDE_QUOTES}(")?', text)
+    if not all(field[1] for field in quoted_fields):
+        raise ValueError("a quoted field never closes")
+
+    any_field = re.compile(
+        rf'(?:"({_INSIDE_QUOTES})")?((?:[^{delimiter}\r\n]+|\r(?!\n))*+)([{delimiter}]|\r?\n)?'
+    )
     at = 0
     while at < len(text):
-        raw_line = _LINE.match(text, at).group()
-        line = raw_line.removesuffix("\r\n").removesuffix("\n")
-        if line and delimiter is None:
-            delimiter = max(DELIMITERS, key=line.count)
+        line = _LINE.match(text, at)[0]
         if '"' in line:
-            fields, at = _split_quoted(text, at, delimiter)
+            fields, at = _split_quoted(text, at, any_field, delimiter)
             yield fields
-            continue
-        at += len(raw_line)
-        if line:
-            yield line.split(delimiter)
+        else:
+            at += len(line)
+            if content := line.removesuffix("\r\n").removesuffix("\n"):
+                yield content.split(delimiter)
 
 
-def _split_quoted(text: str, at: int, delimiter: str) -> tuple[list[str], int]:
+def _split_quoted(
+    text: str, at: int, any_field: re.Pattern, delimiter: str
+) -> tuple[list[str], int]:
     """The fields of the record that starts at `at`, which may span lines, and where it ends."""
-    fields = []
-    while True:
-        field = _FIELD[delimiter].match(text, at)
-        if field["quoted"] is not None and not field["closed"]:
-            raise ValueError("a quoted field never closes")
-        fields.append((field["quoted"] or "").replace('""', '"') + field["plain"])
+    fields, end = [], delimiter
+    while end == delimiter:
+        field = any_field.match(text, at)
+        quoted, plain, end = field.groups("")
+        fields.append(quoted.replace('""', '"') + plain)
         at = field.end()
-        if field["end"] != delimiter:
-            return fields, at
+    return fields, at

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -155,20 +156,24 @@ def _parse_batches(
     pending, size = [], 0
     for batch in batches:
         for path, modified_at, content in zip(*batch.columns):
-            source = {"path": path.as_py(), "modified_at": modified_at.as_py()}
-            for table in _tables_of(source["path"], content.as_py(), sheets):
-                records = table.pop("records", [])
-                for start in range(0, len(records) or 1, _RECORDS_PER_CHUNK):
-                    chunk = records[start : start + _RECORDS_PER_CHUNK]
-                    pending.append({**source, **table, "records": chunk})
-                    size += len(chunk) + 1
-                    if size >= _RECORDS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, _CHUNK)
-                        pending, size = [], 0
+            for chunk in _chunks_of(path.as_py(), content.as_py(), sheets):
+                pending.append({"path": path.as_py(), "modified_at": modified_at.as_py(), **chunk})
+                size += len(chunk["records"]) + 1
+                if size >= _RECORDS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(pending, _CHUNK)
+                    pending, size = [], 0
     if pending:
         yield pa.RecordBatch.from_pylist(pending, _CHUNK)
 
 
+def _chunks_of(path: str, content: bytes | None, sheets: Sequence[str] | None) -> Iterator[dict]:
+    for table in _tables_of(path, content, sheets):
+        records = iter(table.get("records", ()))
+        yield {**table, "records": list(islice(records, _RECORDS_PER_CHUNK))}
+        while more := list(islice(records, _RECORDS_PER_CHUNK)):
+            yield {**table, "records": more}
+
+
 def _tables_of(path: str, content: bytes | None, sheets: Sequence[str] | None) -> list[dict]:
     if content is None:
         return [{"problem": "unreadable: it could not be opened"}]
@@ -188,11 +193,11 @@ def _text_table(content: bytes) -> dict:
     header = next(lines, None)
     if header is None:
         return {"problem": "no header"}
-    records = [
+    records = (
         (row_no, [field or None for field in fields], len(fields) > len(header))
         for row_no, fields in enumerate(lines, start=1)
         if any(fields) or len(fields) > len(header)
-    ]
+    )
     return {"header": _tidy(header), "records": records}
 
 

@@ -52,9 +52,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(df, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """The same columns, types and rows as the statement gives, and at least one row."""
-    actual, expected = df.toArrow(), database(data_dir).sql(sql).to_arrow_table()
+    expected = database(data_dir).sql(sql).to_arrow_table()
     columns, wanted = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
     assert columns == wanted, f"{columns} != {wanted}"
     assert expected.num_rows > 0, "the data does not exercise this query"

@@ -203,9 +203,11 @@ def test_tables_are_read_from_real_folders(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_bytes(content)
-    found = Tables(
-        spark, **workbooks.tables_on_drive(spark, str(tmp_path), workbooks.DRIVE_FOLDERS)
-    )
+
+    def read(root, *names):
+        return Tables(spark, **workbooks.tables_on_drive(spark, str(root), names, f"{root}/out"))
+
+    found = read(tmp_path, *workbooks.DRIVE_FOLDERS)
     loaded = in_flight.in_flight_list(in_flight.read_uploads(found.mailing_files))
     assert loaded.select("fone_1", "file_name").collect() == [("11900000001", "_lista ação.csv")]
     assert found.leads.select("sheet", "phone_1").collect() == [("base_inativa", "11900000002")]
@@ -213,9 +215,9 @@ def test_tables_are_read_from_real_folders(spark, tmp_path):
 
     (tmp_path / "blacklist/cut.xlsx").write_bytes(b"PK")
     with pytest.raises(MissingInputError, match="cut.xlsx"):
-        workbooks.tables_on_drive(spark, str(tmp_path), ["blacklist"])
+        read(tmp_path, "blacklist")
     with pytest.raises(MissingInputError, match="upload"):
-        workbooks.tables_on_drive(spark, f"{tmp_path}/elsewhere", ["mailing_files"])
+        read(tmp_path / "elsewhere", "mailing_files")
 
 
 def test_a_missing_table_or_column_is_an_error(spark, tmp_path):

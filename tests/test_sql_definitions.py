@@ -1,14 +1,40 @@
 """Every query that can be stated in SQL returns exactly what its statement does."""
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 
 from ringfence.catalog import named_queries
+from ringfence.concurrency import concurrently
 from ringfence.plans.definitions import PLANS, definition
+from ringfence.sources.schemas import SCHEMAS
 from tests.support.compare import assert_matches_sql
+from tests.support.tables import arrow_table
+
+QUERIES = named_queries()
+
+
+def results(spark, data_dir: str, names: list[str]) -> dict:
+    """The queries' results. They run side by side, as each alone leaves most cores idle."""
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    return dict(zip(names, concurrently(spark, (partial(run, name) for name in names))))
+
 
-STATED = sorted({path.stem for path in PLANS.glob("**/sql/*.sql")} & set(named_queries()))
+@pytest.mark.parametrize("subject", sorted(path.parent.name for path in PLANS.glob("*/sql")))
+def test_queries_match_their_sql(spark, data_dir, subtests, subject):
+    stated = [path.stem for path in PLANS.glob(f"{subject}/sql/*.sql") if path.stem in QUERIES]
+    assert stated
+    for name, result in results(spark, data_dir, stated).items():
+        with subtests.test(name):
+            assert_matches_sql(result, data_dir, definition(name))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, definition(name))
+def test_every_query_runs_on_empty_tables(spark, tmp_path):
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, []), tmp_path / f"{name}.parquet")
+    found = results(spark, str(tmp_path), list(QUERIES))
+    assert [name for name, rows in found.items() if len(rows)] == ["export_screened_lists"]
