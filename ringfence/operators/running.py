@@ -131,7 +131,8 @@ class _Cuts:
         )
         for bit in reversed(range(self.longest.bit_length())):
             step = 1 << bit
-            advance = f"if(get(_cuts, _slice + {step - 1}) <= _place, _slice + {step}, _slice)"
+            # The optimizer unfolds these steps into one tree, so each names `_slice` only twice.
+            advance = f"_slice + if(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"
             sliced = sliced.withColumn("_slice", F.expr(advance))
         return sliced.drop("_cuts")
 

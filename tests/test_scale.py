@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ringfence.catalog import named_queries
 from ringfence.errors import MissingInputError
 from ringfence.operators.joins import enrich
-from ringfence.operators.running import with_position
+from ringfence.operators.running import MAX_SLICES, MIN_SLICE_ROWS_SETTING, with_position
 from ringfence.storage import Folder, materialize, scratch_space, shared_folder
 from tests.support.settings import session_settings
 
@@ -36,6 +36,14 @@ def test_no_task_numbers_a_whole_hot_group(spark, keys):
         assert not re.search("NestedLoop|Cartesian|SinglePartition", physical_plan(numbered))
 
 
+def test_one_group_can_be_cut_into_the_most_slices_allowed(spark):
+    rows = 5 * MAX_SLICES
+    settings = {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": str(MAX_SLICES)}
+    with session_settings(spark, settings):
+        numbered = with_position(spark.range(rows), [], ["id"])
+        assert numbered.where(f"position = id + 1 AND group_rows = {rows}").count() == rows
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_join_to_an_aggregate_splits_its_hot_key(spark, how):
     settings = {
