@@ -21,6 +21,7 @@ from ringfence.operators.joins import enrich
 from ringfence.operators.running import BEFORE
 from ringfence.plans.enrollment.applications import current_applications
 from ringfence.plans.events import each_call_once
+from ringfence.rules.areas import MAILING_LIST_TYPE
 from ringfence.rules.enrollment import ENROLLED_STAGE
 from ringfence.storage import materialize
 
@@ -60,7 +61,7 @@ def _learn_and_score(
 
 
 def answer_propensity(calls: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Each call from `cutoff` on, with its chance of an answer from its slot and phone."""
+    """Each call from `cutoff` on, with its chance of an answer from slot, list and phone."""
     start = F.col("start_agent_date")
     is_training = start < F.lit(cutoff)
     attempts = materialize(
@@ -68,7 +69,7 @@ def answer_propensity(calls: DataFrame, cutoff: date, model_path: str) -> DataFr
             calls.where(start.isNotNull()),
             phones.canonical("phone_number").alias("phone"),
             start,
-            "campaign_id",
+            MAILING_LIST_TYPE("tablename").alias("list_type"),
             "call_type",
             is_answered().alias("answered"),
             DEAD_NUMBER("disposition_nivel_1").alias("dead"),
@@ -81,7 +82,7 @@ def answer_propensity(calls: DataFrame, cutoff: date, model_path: str) -> DataFr
     features = {
         "hour": F.hour(start),
         "weekday": F.weekday(start),
-        "campaign": F.col("campaign_id"),
+        "list_type": F.col("list_type"),
         "call_type": F.col("call_type"),
         "phone_kind": _phone_kind(F.col("phone")),
         "answers": rate_band("past_answered", "past_calls"),

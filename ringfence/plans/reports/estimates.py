@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.dates import month_of, seconds_between
+from ringfence.functions.measures import floor_div
 from ringfence.plans.events import dialed_calls, timed_calls
 
 WHOLE_HISTORY = "all"
+# Sketches are merged in two steps, so that no task has to take in one from every input split.
+SKETCHES_PER_MERGE = 1_000
 
 
 def campaign_reach(calls: DataFrame, precision: int = 15) -> DataFrame:
@@ -59,10 +62,17 @@ def most_dialed(calls: DataFrame, one_in: int = 2_000) -> DataFrame:
     A frequent-items sketch never underestimates, so no such phone is missed. With twelve times as
     many counters as there can be such phones, it overestimates by under a third of the threshold.
     """
-    frequent = F.expr(f"approx_top_k(phone, {2 * one_in}, {12 * one_in})")
+    counters = 12 * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(phone, {counters})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
     return (
         dialed_calls(calls)
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_calls"))
+        .groupBy(floor_div(F.spark_partition_id(), SKETCHES_PER_MERGE).alias("splits"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("calls"))
+        # Merging no sketches at all is an error, and without calls this makes no group.
+        .groupBy(F.lit(WHOLE_HISTORY))
+        .agg(frequent.alias("frequent"), F.sum("calls").alias("total_calls"))
         .select(F.inline("frequent").alias("phone", "estimated_calls"), "total_calls")
         .where(F.col("estimated_calls") * one_in > F.col("total_calls"))
     )

@@ -68,15 +68,20 @@ def test_most_dialed_misses_no_frequent_phone(spark, data_dir):
     assert_frequent_phones(queries.approx_most_dialed(spark, data_dir).collect(), counts)
 
 
-def test_most_dialed_holds_when_the_phones_outnumber_the_counters(spark):
+def test_most_dialed_holds_when_the_phones_outnumber_the_counters(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCHES_PER_MERGE", 3)
     phone = F.expr("string(if(id % 4 = 0, int(sqrt(id)), id))")
-    calls = spark.range(400_000).select(
+    calls = spark.range(400_000, numPartitions=8).select(
         phone.alias("phone_number"), F.lit(0).alias("wrap_duration")
     )
     counts = Counter(str(int(n**0.5) if n % 4 == 0 else n) for n in range(400_000))
     assert_frequent_phones(estimates.most_dialed(calls).collect(), counts)
 
 
+def test_most_dialed_is_empty_without_phones(spark):
+    assert estimates.most_dialed(table(spark, "calls", [call("anonimo")])).collect() == []
+
+
 def test_the_blacklist_summary_misses_no_barred_lead(spark, data_dir):
     db = database(data_dir)
     barred = {canonical(raw) for (raw,) in db.sql("SELECT telefone FROM blacklist").fetchall()}
