@@ -1,4 +1,4 @@
-"""DataFrame operators that know nothing of the call centre's tables.
+"""The DataFrame operators from which the jobs are built.
 
 Each is written so that one key may hold a large share of all rows: hot keys are reduced before a
 shuffle, cut into slices, or joined in a way that adaptive execution can split.

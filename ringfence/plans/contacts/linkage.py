@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions import phones
-from ringfence.functions.text import fold_accents, normalize_email
+from ringfence.functions.text import contact_key, fold_accents, normalize_email
 from ringfence.operators.columns import union_by_name
 from ringfence.operators.joins import enrich
 from ringfence.operators.ranking import first_per_key
@@ -66,10 +66,7 @@ def _identifying_fields(people: DataFrame, id_column: str, name: str, city: str)
 
 
 def _exact_keys(fields: DataFrame) -> DataFrame:
-    keys = (
-        F.when(F.concat(*names).isNotNull(), F.xxhash64(*names))
-        for names in EXACT_EVIDENCE.values()
-    )
+    keys = (contact_key(*names) for names in EXACT_EVIDENCE.values())
     return fields.select("id", F.posexplode(F.array(*keys)).alias("evidence", "key")).dropna()
 
 
@@ -86,7 +83,7 @@ def _typo_keys(fields: DataFrame, other_side: DataFrame, evidence: str) -> DataF
         .select(
             "id",
             F.lit(EVIDENCE.index(evidence)).alias("evidence"),
-            F.xxhash64(field, typo_key(name, gap, is_complete)).alias("key"),
+            contact_key(field, F.hex(typo_key(name, gap, is_complete))).alias("key"),
         )
     )
 

@@ -55,7 +55,8 @@ class CallIngest(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = materialize(unseen(batch, self._stored(before=batch_id), ["call_id"], "call_date"))
+        earlier = self._stored(before=batch_id) if batch_id else None
+        new = materialize(unseen(batch, earlier, ["call_id"], "call_date"))
         is_good = F.col("verdict") == ACCEPTED
         by_month = new.where(is_good).withColumn("month", month_of("call_date"))
         concurrently(

@@ -21,14 +21,16 @@ def on_days(days: Iterable[date | None], column: str = "day") -> Column:
     return F.expr(f"{column} IN ({listed})" + (f" OR {column} IS NULL" if None in days else ""))
 
 
-def unseen(batch: DataFrame, seen: DataFrame, ids: Sequence[str], day: str = "day") -> DataFrame:
-    """The batch's rows whose id is not in `seen`, each once.
+def unseen(
+    batch: DataFrame, seen: DataFrame | None, ids: Sequence[str], day: str = "day"
+) -> DataFrame:
+    """The batch's rows whose id is not in `seen`, each once. A first batch has seen None.
 
     Streaming deduplication would keep every id in state for ever, and send all copies of a row to
     one task. Here copies collapse before the shuffle. And as a copy has its original's day, only
     the stored rows of the batch's own days are searched.
     """
-    if not seen.inputFiles():
+    if seen is None:
         return batch.distinct()
     candidates = seen.where(on_days(days_in(batch, day), day)).select(*ids)
     return batch.distinct().join(candidates, list(ids), "left_anti")
@@ -39,4 +41,5 @@ class Ledger(AppendTable):
 
     def admit(self, batch: DataFrame, ids: Sequence[str], batch_id: int) -> DataFrame:
         """Record and return the rows that no earlier batch held."""
-        return self.append(unseen(batch, self.read(before=batch_id), ids), batch_id)
+        earlier = self.read(before=batch_id) if batch_id else None
+        return self.append(unseen(batch, earlier, ids), batch_id)
