@@ -158,7 +158,7 @@ def dialer_recall_list(tables: Tables, as_of: date, call_limit: int = CALL_LIMIT
     because the person has since been blacklisted, opted out, bought, or been called too often.
     """
     lists = _warehouse_lists(tables.require(*INPUTS), as_of, call_limit)
-    loaded = loaded_records(read_uploads(tables.mailing_files), "e_mail").select(
+    loaded = loaded_records(read_uploads(tables.mailing_files)).select(
         file_name().alias("file_name"), "row_no", "phone", normalize_email("e_mail").alias("email")
     )
     flagged = flag_membership(loaded, lists).select(*loaded.columns, *lists)

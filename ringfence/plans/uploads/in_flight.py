@@ -14,34 +14,34 @@ from ringfence.storage import materialize
 UPLOAD_FOLDER = "upload"
 UPLOAD_TYPES = (*drive.TEXT_TYPES, ".xlsx")
 PHONE_COLUMN = "fone_1"
+DETAIL_COLUMNS = ("e_mail", "fone_2", "data_importa__o")
 
 
 def read_uploads(files: DataFrame, report_dir: str | None = None) -> ParsedFiles:
     """The dialer's lists. With `report_dir`, what could not be read is reported there."""
-    parsed = drive.parse_files(drive.select_files(files, UPLOAD_FOLDER, UPLOAD_TYPES))
+    lists = drive.select_files(files, UPLOAD_FOLDER, UPLOAD_TYPES)
+    parsed = drive.parse_files(lists, columns=[PHONE_COLUMN, *DETAIL_COLUMNS])
     return parsed if report_dir is None else parsed.reported(f"{report_dir}/unread_uploads")
 
 
-def loaded_records(uploads: ParsedFiles, *other_columns: str) -> DataFrame:
+def loaded_records(uploads: ParsedFiles) -> DataFrame:
     """The records that give the dialer a number, with that number as the canonical `phone`."""
     return (
-        uploads.columns([PHONE_COLUMN, *other_columns])
+        uploads.columns([PHONE_COLUMN, *DETAIL_COLUMNS])
         .where(phones.has_digit(PHONE_COLUMN))
         .withColumn("phone", phones.canonical(PHONE_COLUMN))
     )
 
 
-def _first_records(uploads: ParsedFiles, *other_columns: str) -> DataFrame:
-    first = first_per_key(loaded_records(uploads, *other_columns), ["phone"], ["path", "row_no"])
+def _first_records(uploads: ParsedFiles) -> DataFrame:
+    first = first_per_key(loaded_records(uploads), ["phone"], ["path", "row_no"])
     return first.withColumn("file_name", drive.file_name())
 
 
 def in_flight_list(uploads: ParsedFiles) -> DataFrame:
     """One row per loaded phone, from its first record by path and row."""
-    details = ("e_mail", "fone_2", "data_importa__o")
-    return _first_records(uploads, *details).select(
-        F.col("phone").alias(PHONE_COLUMN), *details, "file_name"
-    )
+    phone = F.col("phone").alias(PHONE_COLUMN)
+    return _first_records(uploads).select(phone, *DETAIL_COLUMNS, "file_name")
 
 
 def audit_uploads(files: DataFrame, report_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ batch number is written once, so replaying a batch changes nothing. Each table t
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.operators.joins import enrich
@@ -80,12 +80,16 @@ class KeyedTable:
         """The current rows, or the rows as they stood after batch `up_to`."""
         return self._newest(self._versions(up_to))
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match `wanted`, whose columns are some or all of the keys."""
+    def rows_for(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The current rows that match `wanted`, whose columns are some or all of the keys.
+
+        `where` narrows them further and reaches the files, so old data is skipped. It is applied
+        to every version of a row, so once true of one it must be true of all later ones.
+        """
         if self.last_batch() is None:
             return self.read().limit(0)
-        matching = enrich(self._versions(), wanted.distinct(), wanted.columns, "left_semi")
-        return self._newest(matching)
+        versions = self._versions() if where is None else self._versions().where(where)
+        return self._newest(enrich(versions, wanted.distinct(), wanted.columns, "left_semi"))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or updated."""

@@ -6,7 +6,7 @@ becomes a row of `ParsedFiles.problems`.
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -139,24 +139,27 @@ class ParsedFiles:
         return parsed
 
 
-def parse_files(files: DataFrame, sheets: Sequence[str] | None = None) -> ParsedFiles:
+def parse_files(
+    files: DataFrame, sheets: Sequence[str] | None = None, columns: Sequence[str] | None = None
+) -> ParsedFiles:
     """Split workbooks, and everything else as delimited Latin-1 text, into records.
 
-    Of a workbook it reads the named sheets, or the first. Cells are never converted, so a phone
-    stays the text that was typed.
+    Of a workbook it reads the named sheets, or the first. With `columns`, only those leave the
+    task, which Spark cannot arrange by itself. Cells are never converted, so a phone stays the text
+    that was typed.
     """
     contents = spread(files.select("path", "modified_at", "content"), "path")
-    parse = partial(_parse_batches, sheets=sheets)
+    parse = partial(_parse_batches, split=partial(_chunks_of, sheets=sheets, columns=columns))
     return ParsedFiles(contents.mapInArrow(parse, _spark_schema(_CHUNK)))
 
 
 def _parse_batches(
-    batches: Iterable[pa.RecordBatch], sheets: Sequence[str] | None
+    batches: Iterable[pa.RecordBatch], split: Callable[[str, bytes | None], Iterator[dict]]
 ) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
         for path, modified_at, content in zip(*batch.columns):
-            for chunk in _chunks_of(path.as_py(), content.as_py(), sheets):
+            for chunk in split(path.as_py(), content.as_py()):
                 pending.append({"path": path.as_py(), "modified_at": modified_at.as_py(), **chunk})
                 size += len(chunk["records"]) + 1
                 if size >= _RECORDS_PER_BATCH:
@@ -166,14 +169,33 @@ def _parse_batches(
         yield pa.RecordBatch.from_pylist(pending, _CHUNK)
 
 
-def _chunks_of(path: str, content: bytes | None, sheets: Sequence[str] | None) -> Iterator[dict]:
+def _chunks_of(
+    path: str, content: bytes | None, sheets: Sequence[str] | None, columns: Sequence[str] | None
+) -> Iterator[dict]:
     for table in _tables_of(path, content, sheets):
+        if columns is not None and "header" in table:
+            table = _narrowed(table, columns)
         records = iter(table.get("records", ()))
         yield {**table, "records": list(islice(records, _RECORDS_PER_CHUNK))}
         while more := list(islice(records, _RECORDS_PER_CHUNK)):
             yield {**table, "records": more}
 
 
+def _narrowed(table: dict, columns: Sequence[str]) -> dict:
+    """The table with only the leftmost column of each name. Rejected records stay whole."""
+    header = [name for name in columns if name in table["header"]]
+    places = [table["header"].index(name) for name in header]
+
+    def kept(cells: list[str | None]) -> list[str | None]:
+        return [cells[place] if place < len(cells) else None for place in places]
+
+    records = (
+        (row_no, cells if rejected else kept(cells), rejected)
+        for row_no, cells, rejected in table["records"]
+    )
+    return {**table, "header": header, "records": records}
+
+
 def _tables_of(path: str, content: bytes | None, sheets: Sequence[str] | None) -> list[dict]:
     if content is None:
         return [{"problem": "unreadable: it could not be opened"}]

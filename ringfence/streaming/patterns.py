@@ -1,11 +1,11 @@
 """Patterns over time: bursts of redials, and chats that follow a missed call."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.dates import day_of
+from ringfence.functions.dates import day_of, span
 from ringfence.operators.joins import compare_versions
 from ringfence.operators.sessions import merge_sessions
 from ringfence.operators.temporal import Events, summarize_interval
@@ -21,11 +21,14 @@ class RedialSessions(UpsertJob):
     """Each phone's bursts of calls at most half an hour apart, which show a hammered number.
 
     A late call may extend a stored session or join two, and the sessions it replaces are deleted.
+    `open_until` is the last day on which a call can still join a session, so that a batch need not
+    read the sessions that closed before its first call.
     """
 
     keys = ("phone", "first_at")
     schema = (
-        "phone string, first_at timestamp_ntz, last_at timestamp_ntz, attempts long, answers long"
+        "phone string, first_at timestamp_ntz, last_at timestamp_ntz, attempts long, answers long, "
+        "open_until date"
     )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
@@ -41,13 +44,18 @@ class RedialSessions(UpsertJob):
             F.lit(1).alias("attempts"),
             F.col("answered").cast("int").alias("answers"),
         )
-        stored = self.table.rows_for(new.select("phone"))
-        sessions = merge_sessions(
-            stored.unionByName(single_calls), "phone", REDIAL_GAP, ["attempts", "answers"]
+        first_day = min(days_in(new), default=date.max)
+        stored = self.table.rows_for(new.select("phone"), F.col("open_until") >= F.lit(first_day))
+        spans = stored.drop("open_until").unionByName(single_calls)
+        sessions = merge_sessions(spans, "phone", REDIAL_GAP, ["attempts", "answers"]).withColumn(
+            "open_until", day_of(F.col("last_at") + span(REDIAL_GAP))
         )
         changes = compare_versions(stored, sessions, self.keys)
         self.table.apply(changes.where(F.col("change") != "keep"), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.table.read().drop("open_until")
+
 
 class MissedCallChats(UpsertJob):
     """Tickets opened within a day of an unanswered call to the same phone.

@@ -118,6 +118,16 @@ def test_a_late_call_extends_a_session_or_joins_two(deliver):
     )
 
 
+def test_a_session_stays_open_over_midnight(deliver):
+    before, after = at(hours=11, minutes=45), at(hours=12, minutes=15)
+    first = [call(start=before, call_id=1), call(start=at(days=-30), call_id=2)]
+    batches = [{"calls": rows} for rows in (first, first, [call(start=after, call_id=3)])]
+    assert_same_rows(
+        deliver(RedialSessions, *batches).result().drop("phone").collect(),
+        [(before, after, 2, 0), (at(days=-30), at(days=-30), 1, 0)],
+    )
+
+
 def test_a_missed_call_and_its_chat_may_arrive_in_either_order(deliver):
     missed = call(start=at(hours=-1), call_id=1)
     late = [
