@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringfence.errors import SchemaError
 
@@ -33,6 +35,17 @@ def normalize_headers(df: DataFrame, drop: Iterable[str] = ()) -> DataFrame:
     return renamed.drop(*unwanted) if unwanted else renamed
 
 
+def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """Give `df` plain column names and the schema's types. Extra columns pass through."""
+    df = require_columns(normalize_headers(df), schema.names, table)
+    casts = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in schema
+        if df.schema[field.name].dataType != field.dataType
+    }
+    return df.withColumns(casts) if casts else df
+
+
 def map_columns(df: DataFrame, mapping: Mapping[str, str], keep_others: bool = True) -> DataFrame:
     """Rename columns from the keys of `mapping` to its values.
 

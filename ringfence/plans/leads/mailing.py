@@ -18,7 +18,7 @@ from ringfence.operators.filters import Segment, as_list
 from ringfence.operators.joins import suppress
 from ringfence.operators.ranking import first_per_key
 from ringfence.plans.leads.cleaning import clean, lead_order, standardize
-from ringfence.plans.leads.suppression import suppression_lists
+from ringfence.plans.leads.suppression import INPUTS, suppression_lists
 from ringfence.rules.layouts import DIALER_FIELDS, DIALER_SOURCES
 from ringfence.rules.scopes import CALL_LIMIT
 from ringfence.rules.sheets import ACTIVE, CART, COMMON_COLUMNS, LAPSED, Sheet
@@ -88,6 +88,7 @@ def plan_mailings(
     A sheet is cleaned before its segment is chosen, so a phone belongs to one segment only. It goes
     to the first mailing that would list it. Nothing is written if an input is missing.
     """
+    tables.require("leads", *INPUTS)
     sheets = list(dict.fromkeys(mailing.sheet for mailing in mailings))
     own_columns = [column for sheet in sheets for column in sheet.columns]
     carried = list(dict.fromkeys(["row_id", "sheet", *COMMON_COLUMNS, *own_columns]))

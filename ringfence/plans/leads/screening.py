@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.concurrency import concurrently
 from ringfence.functions import phones
 from ringfence.functions.text import contact_key, normalize_email
 from ringfence.operators.columns import union_by_name
@@ -19,7 +20,7 @@ from ringfence.operators.joins import suppress
 from ringfence.operators.ranking import first_per_key
 from ringfence.plans.history.status import contact_cooldowns
 from ringfence.plans.leads.cleaning import drop_repeated_copies, standardize
-from ringfence.plans.leads.suppression import suppression_lists
+from ringfence.plans.leads.suppression import INPUTS, suppression_lists
 from ringfence.rules.scopes import CALL_LIMIT
 from ringfence.rules.sheets import ACTIVE, ALL_SHEETS, CART, LAPSED, Sheet
 from ringfence.sinks.datasets import publish_all
@@ -62,10 +63,15 @@ def _screen(
 ) -> DataFrame:
     """Screen all selections in one plan, so the history is read once; adds `list_name`."""
     sheets = list(dict.fromkeys(s for selection in selections.values() for s in selection.sheets))
-    standard = standardize(tables.leads, sheets)
-
-    lists = suppression_lists(tables, as_of, call_limit, report_dir)
-    cooldowns = contact_cooldowns(tables.calls, tables.chat_tickets, as_of)
+    standard = standardize(tables.require("leads", *INPUTS).leads, sheets)
+
+    lists, cooldowns = concurrently(
+        tables.spark,
+        [
+            lambda: suppression_lists(tables, as_of, call_limit, report_dir),
+            lambda: contact_cooldowns(tables.calls, tables.chat_tickets, as_of),
+        ],
+    )
     barred = {reason: lists[reason].select("phone") for reason in _REASONS}
     barred["cooling_down"] = cooldowns.where(~F.col("may_contact")).select("phone")
 

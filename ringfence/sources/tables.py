@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.concurrency import concurrently
 from ringfence.errors import MissingInputError
-from ringfence.operators.columns import normalize_headers, require_columns
+from ringfence.operators.columns import conform
 from ringfence.sources.schemas import SCHEMAS
 from ringfence.storage import Folder
 
@@ -46,10 +46,10 @@ class Tables:
     payments = _table("payments")
 
     def load(self, name: str) -> DataFrame:
-        """The named table, with trimmed, lower-case column names. Extra columns pass through."""
+        """The named table, with its declared column names and types."""
         if name not in self._loaded:
             raw = self._given[name] if name in self._given else self._read(name)
-            self._loaded[name] = require_columns(normalize_headers(raw), SCHEMAS[name].names, name)
+            self._loaded[name] = conform(raw, SCHEMAS[name], name)
         return self._loaded[name]
 
     def require(self, *names: str) -> "Tables":

@@ -228,6 +228,13 @@ def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
         Tables(spark, str(tmp_path)).require("blacklist")
 
 
+def test_a_table_gets_its_declared_types(spark):
+    numeric = spark.sql("SELECT 1 AS Row_Id, 11900000001 AS telefone, 2 AS extra")
+    blacklist = Tables(spark, blacklist=numeric).blacklist
+    assert blacklist.dtypes == [("row_id", "bigint"), ("telefone", "string"), ("extra", "int")]
+    assert blacklist.first().telefone == "11900000001"
+
+
 @pytest.fixture
 def set_machine_zone(spark):
     zones = spark._jvm.java.util.TimeZone

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringfence.sinks.stored_tables import KeyedTable
 from ringfence.sources.tables import Tables, read_stream
 from ringfence.streaming.ingest import CallIngest, InFlight
 from ringfence.streaming.job import STATE_SETTINGS
@@ -18,20 +19,23 @@ from tests.support.tables import NOON, PHONE, arrow_table, at, call, mobile, tab
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
+def deliver(spark, tmp_path, monkeypatch):
     """Runs a job over successive deliveries, starting it afresh for each.
 
-    After the last batch is stored, but before Spark records that, the job crashes. So the final
-    start replays a batch that has already been applied.
+    On the last delivery the job crashes twice: once halfway, before its keyed table is updated, and
+    once when all is stored but Spark has not recorded that. So the final start replays a batch.
     """
 
+    def crash(*_):
+        raise RuntimeError("crash made up for the test")
+
     def run(job_type, *deliveries, **static):
         lookups = Tables(spark, **{name: table(spark, name, rows) for name, rows in static.items()})
 
         class Crashing(job_type):
             def store(self, batch, batch_id):
                 super().store(batch, batch_id)
-                raise RuntimeError("crash made up for the test")
+                crash()
 
         def start(kind):
             job = kind(lookups, f"{tmp_path}/out")
@@ -46,6 +50,10 @@ def deliver(spark, tmp_path):
                 pq.write_table(arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
             if number < len(deliveries):
                 start(job_type)
+        with monkeypatch.context() as halfway:
+            halfway.setattr(KeyedTable, "apply", crash)
+            with pytest.raises(StreamingQueryException, match="crash made up"):
+                start(Crashing)
         with pytest.raises(StreamingQueryException, match="crash made up"):
             start(Crashing)
         return start(job_type)
