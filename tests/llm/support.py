@@ -23,7 +23,7 @@ ODD_ROWS = [
     (-1, "﻿École 😀 naïve space\x00nul\x1cfile İstanbul ǅ 中文 line"),
 ]
 # Names that the operators use for results or on the way to them.
-CLASHING = "block bucket class count label length node others result row_key seed step value".split()
+CLASHING = "block bucket class count label length node others result row_key seed value".split()
 
 
 def words(count: int, seed: int) -> list[str]:

@@ -48,7 +48,7 @@ def families() -> list[str]:
         for _ in range(draw.randint(1, 6)):
             texts.append(" ".join(own))
             cut = draw.randrange(len(own) + 1)
-            own = own[:cut] + words(draw.randint(0, 2), len(texts)) + own[cut + draw.randint(0, 1) :]
+            own[cut : cut + draw.randint(0, 1)] = words(draw.randint(0, 2), len(texts))
     for variant in range(90):
         own = words(110, 99)
         for place in draw.sample(range(len(own)), draw.randint(1, 3)):
@@ -112,6 +112,6 @@ def test_a_prefix_grows_over_rare_shingles_and_stops_at_common_ones():
 @pytest.mark.parametrize("matches, candidates", [(1, [1, 2]), (2, [1])])
 def test_more_matches_spare_a_verification(matches, candidates):
     shared = [[*range(10)], [*range(1, 10), 10], [2, *range(20, 29)]]
-    columns = {"shared": shared, "n_shingles": [10] * 3, "prefix": [3] * 3, "matches": [matches] * 3}
+    columns = dict(shared=shared, n_shingles=[10] * 3, prefix=[3] * 3, matches=[matches] * 3)
     found = Tile(pa.table(columns), (4, 5)).candidates(0, np.array([False, True, True]))
     assert found.tolist() == candidates
