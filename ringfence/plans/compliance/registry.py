@@ -1,6 +1,6 @@
-"""A stored do-not-call table that is brought up to date from new calls."""
+"""A stored do-not-call table that is brought up to date from the call log."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from ringfence.plans.compliance.blacklist import barred_phones
 from ringfence.plans.events import dialed_calls
 from ringfence.rules.outcomes import AFTER_CALL
 from ringfence.sinks.stored_tables import KeyedTable
+from ringfence.storage import materialize
 
-# Calls reach the log up to this long after they were made, so each update reads that far back.
-LATE_ARRIVAL = timedelta(days=20)
+# A batch number is the date's ordinal followed by six digits, which count that day's reruns.
+_RUNS_PER_DAY = 10**6
 
 
 class DoNotCallRegistry:
@@ -27,27 +28,27 @@ class DoNotCallRegistry:
     def current_as_of(self) -> date | None:
         """The date that the registry was last brought to."""
         last = self._table.last_batch()
-        return None if last is None else date.fromordinal(last)
+        return None if last is None else date.fromordinal(last // _RUNS_PER_DAY)
 
     def read(self, as_of: date | None = None) -> DataFrame:
         """The current registry, or the version that was current on an earlier date."""
-        return self._table.read(up_to=as_of and as_of.toordinal())
+        return self._table.read(up_to=as_of and (as_of.toordinal() + 1) * _RUNS_PER_DAY - 1)
 
     def changes(self, earlier: date, later: date) -> DataFrame:
         """Each phone of two stored versions, with its `change`: insert, update, delete or keep."""
         return compare_versions(self.read(earlier), self.read(later), ["phone"])
 
     def bring_to(self, as_of: date, calls: DataFrame, blacklist: DataFrame) -> None:
-        """Merge in the blacklist and the calls before `as_of`; a date already reached is skipped.
+        """Merge in the blacklist and all calls before `as_of`. An earlier date is skipped.
 
-        Only the first version reads the whole history. Later ones read the calls since the last,
-        and store only the phones that were inserted, updated or deleted.
+        The whole log is read, because an opt-out counts however late it arrives; one whose calls
+        have left the log stays. Only the phones that were inserted, updated or deleted are stored,
+        so a rerun on the same day takes in what is new, and otherwise stores nothing.
         """
         previous = self.current_as_of()
-        if previous is not None and as_of <= previous:
+        if previous is not None and as_of < previous:
             return
-        since = previous and previous - LATE_ARRIVAL
-        spoken = _last_conversations(filter_time_window(calls, "start_agent_date", since, as_of))
+        spoken = _last_conversations(filter_time_window(calls, "start_agent_date", before=as_of))
         stored = self.read()
         opt_out = F.when(F.col("spoken"), F.col("opt_out")).otherwise(F.col("optout_call_id"))
         opt_outs = (
@@ -57,8 +58,11 @@ class DoNotCallRegistry:
         )
         barred = barred_phones(blacklist).distinct().withColumn("blacklisted", F.lit(True))
         wanted = barred.join(opt_outs, "phone", "full").fillna({"blacklisted": False})
-        changes = compare_versions(stored, wanted, ["phone"]).where(F.col("change") != "keep")
-        self._table.apply(changes, batch=as_of.toordinal())
+        changes = materialize(compare_versions(stored, wanted, ["phone"]).where("change != 'keep'"))
+        if as_of != previous:
+            self._table.apply(changes, batch=as_of.toordinal() * _RUNS_PER_DAY)
+        elif not changes.isEmpty():
+            self._table.apply(changes)
 
 
 def _last_conversations(calls: DataFrame) -> DataFrame:

@@ -88,6 +88,29 @@ def test_the_registry_takes_inserts_updates_deletes_and_late_calls(spark, tmp_pa
     )
 
 
+def test_an_opt_out_that_arrives_90_days_late_gives_what_a_fresh_build_gives(spark, tmp_path):
+    known = [call(mobile(n), datetime(2026, 1, 5), "Agendado", wrap=5) for n in (1, 2)]
+    late = [
+        call(mobile(1), datetime(2026, 1, 31), "Sem interesse", wrap=5),
+        call(mobile(2), datetime(2026, 1, 4), "Sem interesse", wrap=5),
+    ]
+    merged, fresh = (DoNotCallRegistry(spark, f"{tmp_path}/{name}") for name in ("merged", "fresh"))
+    nobody = table(spark, "blacklist", [])
+    merged.bring_to(date(2026, 5, 1), table(spark, "calls", known), nobody)
+    for registry in (merged, fresh):
+        registry.bring_to(RUN_DATE, table(spark, "calls", known + late), nobody)
+    assert merged.read().collect() == fresh.read().collect() == [(mobile(1), False, 3)]
+
+
+def test_a_rerun_on_the_same_day_stores_only_what_is_new(spark, tmp_path):
+    registry = DoNotCallRegistry(spark, str(tmp_path))
+    for numbers in ([1], [1, 2], [1, 2]):
+        blacklist = table(spark, "blacklist", [{"telefone": mobile(n)} for n in numbers])
+        registry.bring_to(RUN_DATE, table(spark, "calls", []), blacklist)
+    assert_same_rows(registry.read(RUN_DATE).collect(), [(mobile(n), True, None) for n in (1, 2)])
+    assert registry.current_as_of() == RUN_DATE and len([*tmp_path.glob("changes-*")]) == 2
+
+
 def test_a_backfill_resumes_and_redoes_single_dates(spark, tmp_path):
     def backfill(number, first, last, **options):
         calls = table(spark, "calls", [call(mobile(number), datetime(2025, 9, 1), "Recusa")])
