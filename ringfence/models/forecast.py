@@ -1,74 +1,87 @@
 """Each campaign's daily dial attempts some weeks ahead, to plan staff."""
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringfence.functions.dates import day_of
 from ringfence.operators.filters import filter_time_window
 from ringfence.plans.events import each_call_once
 
-HISTORY_WEEKS = 20
 BASELINE_WEEKS = 4
-# A week's say in the current level halves with every so many weeks of age.
+# A week's say halves with every so many weeks of age: in the current level, and in the slower
+# moving growth and weekday pattern.
 LEVEL_HALF_LIFE = 4
+SHAPE_HALF_LIFE = 8
 # Weekly growth is believed to be within about 10%, and is never extrapolated beyond that.
 MAX_GROWTH = 0.1
 
 
 def _daily_calls(calls: DataFrame, cutoff: date, weeks: int) -> DataFrame:
-    """The calls of each campaign known at the cut-off, for every day of history and horizon."""
+    """The calls of each campaign known at the cut-off, on every day of its history and horizon.
+
+    `offset` counts days from the cut-off. The days begin with the baseline's weeks if the campaign
+    `began` later than those.
+    """
     seen = (
         filter_time_window(calls, "start_agent_date", before=cutoff + timedelta(weeks=weeks))
         .dropna(subset="campaign_id")
         .withColumn("offset", F.datediff(day_of("start_agent_date"), F.lit(cutoff)))
     )
-    offset, first = F.col("offset"), -7 * HISTORY_WEEKS
     counts = (
-        each_call_once(seen.where(offset >= first), "campaign_id", "offset")
+        each_call_once(seen, "campaign_id", "offset")
         .groupBy("campaign_id", "offset")
         .agg(F.count("*").alias("actual"))
     )
-    campaigns = seen.where(offset < 0).select("campaign_id").distinct()
-    days = campaigns.withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(7 * weeks - 1))))
+    campaigns = seen.groupBy("campaign_id").agg(F.min("offset").alias("began")).where("began < 0")
+    offsets = F.sequence(F.least("began", F.lit(-7 * BASELINE_WEEKS)), F.lit(7 * weeks - 1))
+    days = campaigns.withColumn("offset", F.explode(offsets))
     return days.join(counts, ["campaign_id", "offset"], "left").fillna({"actual": 0})
 
 
 def call_volume_forecast(calls: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame:
     """A `forecast` per campaign and day from `cutoff` on, beside the `actual` and a `baseline`.
 
-    The forecast is a level, times weekly growth, times the weekday's share. Growth is the slope of
-    the log of the weekly totals, each weighted by its calls. The baseline is the plain mean of the
-    same weekday over the last four weeks. Neither uses a call from the cut-off on.
+    The forecast is a level, times weekly growth, times the weekday's pattern, to three decimals.
+    All three are learnt from every day since the campaign began, with weights that decay with age.
+    Growth is the slope of the log of the weekly means, each also weighted by its calls. The
+    baseline is the plain mean of the same weekday over the last four weeks. Neither uses a call
+    from the cut-off on.
     """
     campaign = Window.partitionBy("campaign_id")
     same_weekday = Window.partitionBy("campaign_id", F.pmod("offset", F.lit(7)))
-    week, past = F.col("week"), F.col("past")
+    week, past, actual = F.col("week"), F.col("past"), F.col("actual")
+
+    def total(value: Column, window: WindowSpec = campaign) -> Column:
+        return F.sum(value).over(window)
 
-    def total(value: Column) -> Column:
-        return F.sum(value).over(campaign)
+    def say(half_life: int, growth: Column | int = 0) -> Column:
+        return F.when(past.isNotNull(), F.exp((math.log(2) / half_life + growth) * week))
 
-    centred = week - F.col("mean_week")
-    spread = total(past * centred**2) + MAX_GROWTH**-2
-    slope = total(past * centred * F.log("week_calls")) / spread
-    growth = F.least(F.greatest(F.coalesce(slope, F.lit(0)), F.lit(-MAX_GROWTH)), F.lit(MAX_GROWTH))
-    recency = F.when(week < 0, F.pow(2.0, week / LEVEL_HALF_LIFE))
-    weekly_level = 7 * total(recency * past) / total(recency * F.col("trend"))
-    share = F.coalesce(F.try_divide(F.sum(past).over(same_weekday), total(past)), F.lit(0))
+    shape, centred = say(SHAPE_HALF_LIFE), week - F.col("mean_week")
+    spread = total(shape * past * centred**2) + MAX_GROWTH**-2
+    slope = F.coalesce(total(shape * past * centred * F.log("week_mean")) / spread, F.lit(0))
+    pattern = F.try_divide(total(shape * past, same_weekday), total(shape, same_weekday))
+    expected = total(say(LEVEL_HALF_LIFE, F.col("growth")) * F.col("pattern"))
+    level = F.try_divide(total(say(LEVEL_HALF_LIFE) * past), expected)
+    forecast = F.coalesce(level * F.exp(F.col("growth") * week) * F.col("pattern"), F.lit(0))
+    recent = F.when(week.between(-BASELINE_WEEKS, -1), actual)
     return (
         _daily_calls(calls, cutoff, weeks)
         .withColumn("week", F.floor(F.col("offset") / 7))
-        .withColumn("past", F.when(week < 0, F.col("actual")))
-        .withColumn("mean_week", F.try_divide(total(past * week), total(past)))
-        .withColumn("week_calls", F.sum(past).over(Window.partitionBy("campaign_id", "week")))
-        .withColumn("trend", F.exp(growth * week))
+        .withColumn("past", F.when(F.col("offset").between(F.col("began"), -1), actual))
+        .withColumn("mean_week", F.try_divide(total(shape * past * week), total(shape * past)))
+        .withColumn("week_mean", F.avg(past).over(Window.partitionBy("campaign_id", "week")))
+        .withColumn("growth", F.least(F.greatest(slope, F.lit(-MAX_GROWTH)), F.lit(MAX_GROWTH)))
+        .withColumn("pattern", pattern)
         .select(
             "campaign_id",
             F.date_add(F.lit(cutoff), F.col("offset")).alias("day"),
             "actual",
-            F.avg(F.when(week >= -BASELINE_WEEKS, past)).over(same_weekday).alias("baseline"),
-            (weekly_level * F.col("trend") * share).alias("forecast"),
+            F.avg(recent).over(same_weekday).alias("baseline"),
+            F.round(forecast, 3).alias("forecast"),
         )
         .where(F.col("day") >= F.lit(cutoff))
     )

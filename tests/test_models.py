@@ -178,6 +178,18 @@ def test_forecast_states_actual_and_baseline_and_ignores_the_future(spark, data_
     assert_same_rows(blind.drop("actual").collect(), days.drop("actual").collect())
 
 
+def test_forecast_learns_from_calls_of_30_weeks_ago(spark):
+    def total(extra_calls: int) -> float:
+        days = [*range(17, 240, 3), *[17 + 7 * 30] * extra_calls]
+        calls = table(spark, "calls", [call(start=at(days=-n)) for n in days])
+        rows = forecast.call_volume_forecast(calls, date(2026, 5, 4)).collect()
+        return sum(row.forecast for row in rows)
+
+    steady = total(0)
+    assert steady == pytest.approx(28 / 3, rel=0.1)
+    assert total(200) != pytest.approx(steady, rel=0.01)
+
+
 def test_forecast_of_a_dormant_or_brand_new_campaign_is_finite(spark):
     calls = [call(start=at(days=-400), campaign_id=1), call(start=at(days=-17), campaign_id=2)]
     days = forecast.call_volume_forecast(table(spark, "calls", calls), date(2026, 5, 4)).collect()
