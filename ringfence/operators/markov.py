@@ -1,23 +1,25 @@
-"""The chance of reaching a goal in a Markov chain that is given by counted steps."""
+"""The chance of reaching a goal in a Markov chain that is given by counted steps.
+
+States are eliminated on the cluster: the moves into a state are redirected to where it leads, which
+changes no other state's chance. This is exact, so a slow cycle costs no more than any other shape.
+"""
 
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.errors import ConvergenceError
 from ringfence.operators.joins import enrich
 from ringfence.storage import materialize
 
-# A chain within both bounds is solved as one small linear system. Larger ones stay on the cluster.
+# Once no more states than this are left, one small linear system finishes them faster.
 DIRECT_STATES = 2_000
-DIRECT_STEPS = 100_000
 
-TOLERANCE = 1e-10
-MAX_SWEEPS = 1_000
+# States are numbered from 0, and these are the two ways in which a walk ends.
+_WON, _LOST = -1, -2
 
 
 def absorption_probability(
@@ -26,65 +28,79 @@ def absorption_probability(
     """For each `state`, its `visits` and the `probability` of reaching a goal before the end.
 
     `steps` has one row per (state, next_state) with its `count`; a null next state is the end. The
-    steps must come from finite walks, so that the end can be reached from every state.
+    steps must come from finite walks, so that the end can be reached from every state. A state
+    that cannot reach a goal gets exactly 0.
     """
-    steps = materialize(steps.withColumn("is_goal", is_goal("state")))
-    step_count, state_count = steps.agg(F.count("*"), F.count_distinct("state")).first()
-    if 0 < step_count <= DIRECT_STEPS and state_count <= direct_states:
-        return steps.sparkSession.createDataFrame(_solve_directly(steps.toArrow().to_pandas()))
-    return _solve_by_sweeps(steps)
+    steps = materialize(steps)
+    visited = steps.groupBy("state").agg(F.sum("count").alias("visits"))
+    number = F.when(is_goal("state"), _WON).otherwise(F.monotonically_increasing_id())
+    states = materialize(visited.withColumn("target", number))
+    numbers = states.select("state", "target")
+    numbered = enrich(steps, numbers.toDF("state", "source"), ["state"])
+    numbered = enrich(numbered, numbers.toDF("next_state", "target"), ["next_state"])
+    moves = _merged(numbered.where(F.col("source") != _WON).fillna({"target": _LOST}))
 
+    eliminated = []
+    for seed in count():
+        if moves.select("source").distinct().count() <= direct_states:
+            break
+        eliminated.append(materialize(_exits_of_cheapest(moves, seed)))
+        moves = _merged(_bypassing(moves, eliminated[-1]))
 
-def _solve_directly(steps: pd.DataFrame) -> pa.Table:
-    states = steps.groupby("state").agg(visits=("count", "sum"), is_goal=("is_goal", "first"))
-    visits, is_goal = states["visits"].to_numpy(), states["is_goal"].to_numpy()
-    onward = steps[steps["next_state"].notna() & ~steps["is_goal"]]
-    source, target = (states.index.get_indexer(onward[end]) for end in ("state", "next_state"))
-    moves = np.zeros((len(states), len(states)))
-    moves[source, target] = onward["count"] / visits[source]
+    solved = steps.sparkSession.createDataFrame(_solve_directly(moves.toArrow()))
+    for exits in reversed(eliminated):
+        by_state = enrich(exits, solved, ["target"]).groupBy("source")
+        chances = by_state.agg(F.least(F.sum(F.col("share") * F.col("probability")), F.lit(1.0)))
+        solved = solved.union(materialize(chances.toDF(*solved.columns)))
+    return enrich(states, solved, ["target"]).drop("target")
 
-    # States that cannot reach a goal are left out, so that theirs is exactly 0.
-    live, frontier = is_goal.copy(), is_goal
-    while frontier.any():
-        frontier = moves[:, frontier].any(axis=1) & ~live
-        live |= frontier
-    undecided = live & ~is_goal
-    system = np.eye(undecided.sum()) - moves[np.ix_(undecided, undecided)]
-    probability = is_goal.astype(float)
-    probability[undecided] = np.linalg.solve(system, moves[undecided] @ probability).clip(0, 1)
-    return pa.table({"state": states.index, "visits": visits, "probability": probability})
-
-
-def _solve_by_sweeps(steps: DataFrame) -> DataFrame:
-    """Follow all walks one step per sweep. The share still under way bounds the error."""
-    # A step from a state to itself only delays the outcome, so it is left out.
-    leaves = ~F.col("next_state").eqNullSafe(F.col("state"))
-    states = materialize(
-        steps.groupBy("state", "is_goal").agg(
-            F.sum("count").alias("visits"), F.sum(F.when(leaves, F.col("count"))).alias("exits")
-        )
+
+def _merged(moves: DataFrame) -> DataFrame:
+    """One row per pair of states. A move from a state to itself only delays the outcome."""
+    onward = moves.where(F.col("source") != F.col("target"))
+    return materialize(onward.groupBy("source", "target").agg(F.sum("count").alias("count")))
+
+
+def _exits_of_cheapest(moves: DataFrame, seed: int) -> DataFrame:
+    """The `share` of each move out of the states that are cheaper to eliminate than all neighbours.
+
+    No two of them are neighbours, so they can go at once. The cost is the number of moves that
+    replace a state's own, so rare outcomes go first, and a busy one is never multiplied out.
+    """
+    ends = moves.selectExpr("stack(2, source, true, target, false) AS (state, leaves)")
+    cost = F.struct(
+        (F.count_if("leaves") * F.count_if(~F.col("leaves"))).alias("new_moves"),
+        F.xxhash64(F.lit(seed), "state").alias("lot"),
     )
-    moves = steps.where(leaves & ~F.col("is_goal"))
-    goal = F.col("is_goal")
-    values = states.withColumns(
-        {"probability": goal.cast("double"), "under_way": (~goal).cast("double")}
+    costs = ends.where(F.col("state") >= 0).groupBy("state").agg(cost)
+    priced = enrich(moves, costs.toDF("source", "own"), ["source"])
+    priced = enrich(priced, costs.toDF("target", "other"), ["target"], "inner")
+    dearer = priced.selectExpr("if(own > other, source, target) AS source").distinct()
+    totals = moves.groupBy("source").agg(F.sum("count").alias("total"))
+    exits = enrich(moves, totals.join(dearer, "source", "left_anti"), ["source"], "inner")
+    return exits.select("source", "target", (F.col("count") / F.col("total")).alias("share"))
+
+
+def _bypassing(moves: DataFrame, exits: DataFrame) -> DataFrame:
+    remaining = enrich(moves, exits.select("source").distinct(), ["source"], "left_anti")
+    return enrich(remaining, exits.toDF("target", "beyond", "share"), ["target"]).selectExpr(
+        "source", "coalesce(beyond, target) AS target", "count * coalesce(share, 1) AS count"
     )
-    for _ in range(MAX_SWEEPS):
-        ahead = values.select(F.col("state").alias("next_state"), "probability", "under_way")
-        flows = enrich(moves, ahead, ["next_state"], "inner").groupBy("state").agg(
-            F.sum(F.col("count") * F.col("probability")).alias("won"),
-            F.sum(F.col("count") * F.col("under_way")).alias("open"),
-        )
-        values = materialize(
-            states.join(flows, "state", "left")
-            .fillna(0, ["won", "open"])
-            .select(
-                "state",
-                "visits",
-                F.when(goal, 1.0).otherwise(F.col("won") / F.col("exits")).alias("probability"),
-                F.when(goal, 0.0).otherwise(F.col("open") / F.col("exits")).alias("under_way"),
-            )
-        )
-        if values.where(F.col("under_way") > TOLERANCE).isEmpty():
-            return values.drop("under_way")
-    raise ConvergenceError(f"the chain did not settle within {MAX_SWEEPS} sweeps")
+
+
+def _solve_directly(moves: pa.Table) -> pa.Table:
+    source, target, counts = (moves[name].to_numpy() for name in ("source", "target", "count"))
+    states = np.union1d(source, [_LOST, _WON])
+    flows = np.zeros((len(states), len(states)))
+    flows[np.searchsorted(states, source), np.searchsorted(states, target)] = counts
+
+    # States that cannot reach a goal are left out, so that theirs is exactly 0.
+    hopeful, frontier = np.zeros(len(states), bool), states == _WON
+    while frontier.any():
+        frontier = flows[:, frontier].any(axis=1) & ~hopeful
+        hopeful |= frontier
+    shares = flows[hopeful] / flows[hopeful].sum(axis=1, keepdims=True)
+    probability = (states == _WON).astype(float)
+    system = np.eye(len(shares)) - shares[:, hopeful]
+    probability[hopeful] = np.linalg.solve(system, shares @ probability).clip(0, 1)
+    return pa.table({"target": states, "probability": probability})

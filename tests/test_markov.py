@@ -9,7 +9,7 @@ import pytest
 from ringfence.functions.matching import Contains
 from ringfence.operators.markov import absorption_probability
 from ringfence.plans.reports.queries import outcome_win_probability
-from tests.support.compare import database
+from tests.support.compare import assert_same_rows, database
 from tests.support.plain_files import canonical
 from tests.support.tables import frame
 
@@ -58,3 +58,21 @@ def test_both_methods_solve_a_chain_with_loops_and_dead_ends(spark, direct_state
 @pytest.mark.parametrize("steps, expected", [([], []), ([("a", None, 2)], [("a", 2, 0.0)])])
 def test_a_chain_without_a_goal(spark, steps, expected):
     assert absorption_probability(frame(spark, STEPS, steps), Contains("won")).collect() == expected
+
+
+def test_a_large_chain_with_a_slow_cycle_is_solved_alike_on_and_off_the_cluster(spark):
+    chance = random.Random(4)
+    walks = [["a", "b"] * 100 + ["matricula"], [f"doomed {n}" for n in range(100)] * 2]
+    walks += [
+        [chance.choice("xyz"), f"rare {n}", f"rare {n // 2}", chance.choice(["x", "matricula"])]
+        for n in range(2_100)
+    ]
+    counts = Counter(step for walk in walks for step in pairwise([*walk, None]))
+    steps = frame(spark, STEPS, [(*step, n) for step, n in counts.items()])
+    direct, eliminated = (
+        absorption_probability(steps, Contains("matricula"), n).collect() for n in (3_000, 400)
+    )
+    assert_solves(eliminated, walks)
+    assert_same_rows(eliminated, direct)
+    found = {state: probability for state, _, probability in eliminated}
+    assert found["a"] == pytest.approx(1, abs=1e-9) and found["doomed 50"] == 0.0
