@@ -25,24 +25,37 @@ from ringfence.storage import materialize, spread
 EXACT_EVIDENCE = {
     "tax_id_and_name": ("tax_id", "first_name", "last_name"),
     "tax_id_and_first_name": ("tax_id", "first_name"),
-    "tax_id_last_name_and_address": ("tax_id", "last_name", "place"),
-    "name_and_address": ("first_name", "last_name", "place"),
+    "tax_id_last_name_and_address": ("tax_id", "last_name", "street", "house"),
+    "name_and_address": ("first_name", "last_name", "street", "house"),
     "name_and_mailbox": ("first_name", "last_name", "mailbox"),
 }
-# These also accept a name that is one typo away, when the given field agrees.
-TYPO_EVIDENCE = {"tax_id_and_similar_name": "tax_id", "similar_name_and_address": "place"}
+# These allow one typo in the first field, when the others agree.
+TYPO_EVIDENCE = {
+    "tax_id_and_similar_name": ("name", "tax_id"),
+    "similar_name_and_address": ("name", "street", "house"),
+    "name_and_similar_address": ("street", "name", "house"),
+}
 EVIDENCE = (*EXACT_EVIDENCE, *TYPO_EVIDENCE)
 
 # Street types, which people abbreviate or leave out.
 _STREET_TYPE = r"^\W*(?:RUA|R|AVENIDA|AV|TRAVESSA|TRAV|TV|ALAMEDA|AL)\b"
+# A street and its house number: the first number after a comma, or else the first that neither
+# begins the street's name nor is the day in a name such as "15 de Novembro".
+_NUMBER_SIGN = r"(?:N(?:O|UM|UMERO)?\W*+)?"
+_ADDRESS_FORMS = (
+    rf"^([^,]++),\W*+{_NUMBER_SIGN}(\d+)",
+    rf"(?s)^(\W*+\w.*?)(?<=\w)\W++{_NUMBER_SIGN}(\d++)(?!O? DE\b)",
+)
+# Names this short, such as "Rua A" and "Rua B", are different streets even one letter apart.
+_MIN_LETTERS_FOR_TYPO = 5
 
 
-def _matching(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+def _matching(text: Column, pattern: str, group: int = 1) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def _identifying_fields(people: DataFrame, id_column: str, name: str, city: str) -> DataFrame:
-    """The id, and the fields of EXACT_EVIDENCE without case, accents or punctuation."""
+    """The id, and the fields of the EVIDENCE without case, accents or punctuation."""
     folded = people.select(
         F.col(id_column).alias("id"),
         F.translate(fold_accents(name), "'-", "").alias("name"),
@@ -53,46 +66,67 @@ def _identifying_fields(people: DataFrame, id_column: str, name: str, city: str)
     )
     # Spreadsheets drop a tax id's leading zeros. One digit throughout is a placeholder.
     tax_id = F.lpad(_matching(F.col("cpf"), r"^((?!(\d)\2*$)\d{9,11})$"), 11, "0")
-    street = F.regexp_replace(_matching(F.col("address"), r"^(\d*\D+\d+)"), r"\W+", "")
-    return folded.select(
+    street, number = (
+        F.coalesce(*(_matching(F.col("address"), form, part) for form in _ADDRESS_FORMS))
+        for part in (1, 2)
+    )
+    fields = folded.select(
         "id",
         tax_id.alias("tax_id"),
         _matching(F.col("name"), "([A-Z]+)").alias("first_name"),
         _matching(F.col("name"), "[A-Z][^A-Z]++([A-Z]++)[^A-Z]*+$").alias("last_name"),
-        F.concat(street, F.lit(" "), F.nullif("city", F.lit(""))).alias("place"),
+        F.regexp_replace(street, r"\W+", "").alias("street"),
+        contact_key(number, F.nullif("city", F.lit(""))).alias("house"),
         # Namesakes choose the same mailbox, unless it has a number of their own in it.
         _matching(F.col("email"), r"^([^@\d]*+\d[^@]*+)@").alias("mailbox"),
     )
+    # The digits of a street's name count with the house, so that they are never taken for a typo.
+    house = contact_key(phones.digits("street"), "house")
+    return fields.withColumns({"name": contact_key("first_name", "last_name"), "house": house})
 
 
 def _exact_keys(fields: DataFrame) -> DataFrame:
-    keys = (contact_key(*names) for names in EXACT_EVIDENCE.values())
-    return fields.select("id", F.posexplode(F.array(*keys)).alias("evidence", "key")).dropna()
+    keys = F.posexplode(F.array(*(contact_key(*names) for names in EXACT_EVIDENCE.values())))
+    return fields.select("id", "tax_id", keys.alias("evidence", "key")).dropna(subset="key")
 
 
 def _typo_keys(fields: DataFrame, other_side: DataFrame, evidence: str) -> DataFrame:
-    """Keys for the name with each character in turn unknown, where the other side might match."""
-    field = TYPO_EVIDENCE[evidence]
-    name, gap, is_complete = F.col("name"), F.col("gap"), F.col("is_complete")
-    gaps = F.length(name) + (~is_complete).cast("int")
+    """Keys for a field with each character in turn unknown, where the other side might match."""
+    field, *agreeing = TYPO_EVIDENCE[evidence]
+    text, gap, is_complete = F.col(field), F.col("gap"), F.col("is_complete")
+    gaps = F.length(text) + (~is_complete).cast("int")
     return (
-        enrich(fields, other_side.select(field).distinct(), [field], "left_semi")
-        .select("id", field, F.concat("first_name", F.lit(" "), "last_name").alias("name"))
+        enrich(fields, other_side.select(*agreeing).distinct(), agreeing, "left_semi")
+        .where(F.length(text) >= _MIN_LETTERS_FOR_TYPO)
         .withColumn("is_complete", F.explode(F.lit([True, False])))
         .withColumn("gap", F.explode(F.sequence(F.lit(1), gaps)))
         .select(
             "id",
+            "tax_id",
             F.lit(EVIDENCE.index(evidence)).alias("evidence"),
-            contact_key(field, F.hex(typo_key(name, gap, is_complete))).alias("key"),
+            contact_key(*agreeing, F.hex(typo_key(text, gap, is_complete))).alias("key"),
         )
     )
 
 
 def _best_matches(lead_keys: DataFrame, buyer_keys: DataFrame) -> DataFrame:
-    """Each lead's strongest evidence, and the oldest buyer account that shows it."""
-    accounts = buyer_keys.groupBy("evidence", "key").agg(F.min("id").alias("clienteid"))
-    found = enrich(lead_keys, accounts, ["evidence", "key"], "inner").drop("key")
-    return first_per_key(found, ["id"], ["evidence", "clienteid"])
+    """Each lead's strongest evidence, and the oldest buyer account that shows it.
+
+    Two tax ids that differ in both halves, which no single slip explains, veto a match. So the two
+    sides also need a tag in common, and have one exactly when there is no veto.
+    """
+    tax_id, join_on = F.col("tax_id"), ["evidence", "key", "tag"]
+    halves = F.array(*(F.overlay(tax_id, F.lit("------"), hidden) for hidden in (1, 6)))
+
+    def tagged(keys: DataFrame, side: str, other: str) -> DataFrame:
+        own = F.when(tax_id.isNull(), F.lit([f"{side} has none"])).otherwise(halves)
+        return keys.withColumn("tag", F.explode(F.array_append(own, f"{other} has none")))
+
+    by_key = tagged(buyer_keys, "buyer", "lead").groupBy(*join_on)
+    accounts = by_key.agg(F.min("id").alias("clienteid"))
+    found = enrich(tagged(lead_keys, "lead", "buyer"), accounts, join_on, "inner")
+    strongest = ["evidence", "clienteid"]
+    return first_per_key(found.select("id", *strongest), ["id"], strongest)
 
 
 def match_leads_to_buyers(tables: Tables) -> DataFrame:

@@ -119,6 +119,10 @@ def test_leads_are_matched_on_each_kind_of_evidence_and_on_nothing_less(spark):
         "email": "erica77@example.com",
     }
     home = {"address": "R. das Flores 12; fundos", "city": "SAO BENTO"}
+
+    def namesake(address: str, **others) -> dict:
+        return {"name": "Erica Souza", **home, "address": address, **others}
+
     cases = [
         ({"name": " ERICA  SOUZA", "cpf": "1234567890"}, "tax_id_and_name"),
         ({"name": "Erica", "cpf": "01234567890"}, "tax_id_and_first_name"),
@@ -128,6 +132,10 @@ def test_leads_are_matched_on_each_kind_of_evidence_and_on_nothing_less(spark):
         ({"name": "Erika Souza", "cpf": "01234567890"}, "tax_id_and_similar_name"),
         ({"name": "Erica Soza", **home}, "similar_name_and_address"),
         ({"name": "Ericka Souza", **home}, "similar_name_and_address"),
+        (namesake("Rua das Florez, nº 12"), "name_and_similar_address"),
+        (namesake("Rua das Flores, 12", cpf="01234567809"), "name_and_address"),
+        (namesake("Rua das Flores, 12", cpf="52998224725"), None),
+        (namesake("Rua das Flores, 13"), None),
         ({"name": "Erica Souza"}, None),
         ({"name": "Paulo Souza", **home}, None),
         ({"name": "Paulo Lima", "cpf": "01234567890"}, None),
@@ -150,6 +158,32 @@ def test_leads_are_matched_on_each_kind_of_evidence_and_on_nothing_less(spark):
     )
 
 
+def test_the_whole_street_and_the_house_number_must_agree(spark):
+    # The name, tax ids and addresses are made up for the test.
+    homes = ["Rua 7 de Setembro, 100", "Av. Presidente 15 de Novembro, 20", "Rua A, 5"]
+    buyers = [{"nome": "Ana Reis", "cidade": "Bento", "address": home} for home in homes]
+    buyers += [{**buyers[2], "address": "Rua Nova, 1", "cpf": cpf} for cpf in ("52998224725", None)]
+    cases = {
+        "R. 7 de Setembro 100, apto 3": 1,
+        "Presidente 15 de Novembro 20": 2,
+        "Rua Nova, 1": 5,
+        "Av. 7 de Abril, 2500": None,
+        "Rua 7 de Setembro, 999": None,
+        "Rua 8 de Setembro, 100": None,
+        "Presidente 15 de Novembro 21": None,
+        "Rua B, 5": None,
+    }
+    person = {"name": "Ana Reis", "city": "Bento", "cpf": "01234567890"}
+    shop = tables(
+        spark,
+        leads=[lead(n, address=address, **person) for n, address in enumerate(cases)],
+        buyers=buyers,
+        purchases=[{"clienteid": n, "ambiente": "P", "datahora": at()} for n in range(1, 6)],
+    )
+    found = linkage.match_leads_to_buyers(shop).select("row_id", "clienteid").collect()
+    assert_same_rows(found, [(n, buyer) for n, buyer in enumerate(cases.values(), 1) if buyer])
+
+
 def test_matches_made_without_tax_ids_are_confirmed_by_them(spark, samples):
     data_dir = str(samples / "sf0.1")
     leads = Tables(spark, data_dir).leads
@@ -164,3 +198,7 @@ def test_matches_made_without_tax_ids_are_confirmed_by_them(spark, samples):
         "WHERE leads.cpf NOT NULL AND buyers.cpf NOT NULL"
     ).fetchall()[0]
     assert checked > 500 and confirmed >= 0.98 * checked
+
+    informed = linkage.match_leads_to_buyers(Tables(spark, data_dir))
+    sure = {row.row_id for row in informed.where("evidence LIKE 'tax_id%'").collect()}
+    assert len(sure.intersection(matches["row_id"].to_pylist())) >= 0.85 * len(sure)
