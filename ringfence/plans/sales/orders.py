@@ -12,9 +12,15 @@ from ringfence.operators.joins import enrich
 from ringfence.rules import sales as rules
 from ringfence.rules.areas import UNLISTED_LINE_AREA
 from ringfence.sources.tables import Tables
+from ringfence.storage import materialize
 
 SALES_TABLES = ("purchases", "purchase_items", "products", "buyers")
 
+_SALE_FACTS = (
+    "item_id valor produtoid tipoproduto nomeresumido area compraid datahora valortotal "
+    "formapagamento codvendedor clienteid nome email celular cidade uf"
+).split()
+
 
 def ordered_at() -> Column:
     """An order's local time. Only web orders are stamped in UTC and need converting."""
@@ -84,9 +90,11 @@ def _recent_orders(tables: Tables, as_of: date) -> DataFrame:
 def recent_sales(tables: Tables, as_of: date) -> DataFrame:
     """Recent program and course lines with their buyer. They share the order's whole total."""
     tables.require(*SALES_TABLES)
-    lines = with_share(product_lines(tables, rules.PROGRAM, rules.COURSE), "compraid", "valor")
+    lines = product_lines(tables, rules.PROGRAM, rules.COURSE)
+    # Prorating reads the lines twice, so the few of recent orders are stored first.
+    recent = materialize(lines.join(_recent_orders(tables, as_of), "compraid").select(_SALE_FACTS))
     return (
-        lines.join(_recent_orders(tables, as_of), "compraid")
+        with_share(recent, "compraid", "valor")
         .withColumns(_line_labels())
         .selectExpr(
             "item_id",

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.plans.sales import attribution, orders, revenue, subscribers
+from ringfence.rules.sales import REPORT_SINCE
 from ringfence.rules.scopes import RUN_DATE
 from ringfence.sources.tables import Tables
 
@@ -19,14 +20,16 @@ def recent_sales(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE)
     return orders.recent_sales(Tables(spark, data_dir), as_of)
 
 
-def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales(spark: SparkSession, data_dir: str, *, since: date = REPORT_SINCE) -> DataFrame:
     """Program lines and prorated revenue per business day and channel."""
-    return revenue.daily_sales(Tables(spark, data_dir))
+    return revenue.daily_sales(Tables(spark, data_dir), since)
 
 
-def hourly_sales_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_sales_by_area(
+    spark: SparkSession, data_dir: str, *, since: date = REPORT_SINCE
+) -> DataFrame:
     """The daily sales report by hour of day, professional area and channel."""
-    return revenue.hourly_sales_by_area(Tables(spark, data_dir))
+    return revenue.hourly_sales_by_area(Tables(spark, data_dir), since)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

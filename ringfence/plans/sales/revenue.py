@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringfence.functions.dates import day_of, hour_label, month_of, utc_to_local
 from ringfence.functions.measures import money_total
 from ringfence.operators.aggregates import totals_by_bucket
+from ringfence.operators.joins import enrich
 from ringfence.plans.sales.orders import SALES_TABLES, ordered_at, product_lines, valid_orders
 from ringfence.rules import sales as rules
 from ringfence.rules.areas import LISTED_REPORT_AREA, UNLISTED_REPORT_AREA
@@ -17,20 +18,19 @@ from ringfence.sources.tables import Tables
 def _program_revenue(tables: Tables, since: date) -> DataFrame:
     """One row per valid order and area, with its program lines and their part of the total.
 
-    Lines are summed per area before they are prorated, so the window over an order holds at most
-    one row for each area of the catalogue, however many lines the order has.
+    Only the lines of the period's orders are prorated. They are first summed per area, so the
+    window over an order holds at most one row for each area, however many lines the order has.
     """
     tables.require(*SALES_TABLES)
     area = F.coalesce(LISTED_REPORT_AREA("area"), UNLISTED_REPORT_AREA("nomeresumido"))
     list_price, order_price = F.col("valor"), F.sum("valor").over(Window.partitionBy("compraid"))
-    shares = (
-        product_lines(tables, rules.PROGRAM)
-        .groupBy("compraid", area.alias("area"))
+    order = ["compraid", "datahora", "codvendedor", "valortotal"]
+    orders = valid_orders(tables.purchases, tables.buyers, since).select(*order)
+    return (
+        enrich(product_lines(tables, rules.PROGRAM), orders, ["compraid"], "inner")
+        .groupBy(*order, area.alias("area"))
         .agg(F.count("*").alias("lines"), F.sum("valor").alias("valor"))
         .withColumn("share", F.try_divide(list_price.cast("double"), order_price.cast("double")))
-    )
-    return (
-        shares.join(valid_orders(tables.purchases, tables.buyers, since), "compraid")
         .withColumn("revenue", F.col("share") * F.col("valortotal"))
         .withColumn("channel", rules.REPORT_CHANNEL("codvendedor"))
     )

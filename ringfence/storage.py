@@ -133,12 +133,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use where adaptive execution cannot choose.
+
+    A configured number of shuffle partitions is honoured. Without one, only a local session goes
+    by its cores, since a cluster may still be growing.
+    """
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None and spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get(setting)))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Divide rows by `key` over the whole cluster, for work that costs far more than its bytes.
 
     Adaptive execution sizes tasks by bytes alone, and would give such work to very few.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(cores, min(configured, 2 * cores)), key)
+    return df.repartition(task_count(df.sparkSession), key)

@@ -10,7 +10,7 @@ from ringfence.catalog import named_queries
 from ringfence.errors import MissingInputError
 from ringfence.operators.joins import enrich
 from ringfence.operators.running import MAX_SLICES, MIN_SLICE_ROWS_SETTING, with_position
-from ringfence.storage import Folder, materialize, scratch_space, shared_folder
+from ringfence.storage import Folder, materialize, scratch_space, shared_folder, spread
 from tests.support.settings import session_settings
 
 
@@ -83,6 +83,26 @@ def test_reports_stay_in_the_jvm_and_in_parallel(spark, samples, name):
     assert not re.search("Python|InArrow|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["daily_sales", "hourly_sales_by_area"])
+def test_orders_are_filtered_before_their_lines_are_prorated(spark, samples, name):
+    report = named_queries()[name](spark, str(samples / "sf0.001"))
+    node = report._jdf.queryExecution().optimizedPlan()
+    for expected in ("Window", "Aggregate"):
+        while node.nodeName() != expected:
+            node = node.children().head()
+    assert re.search(r"datahora#\d+ >= 2026", node.toString())
+
+
+def test_only_recent_lines_are_prorated(spark, samples):
+    sales = named_queries()["recent_sales"](spark, str(samples / "sf0.001"))
+    assert spark.read.parquet(*sales.inputFiles()).count() == sales.count() > 0
+
+
+def test_spreading_honours_a_large_number_of_partitions(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert ", 20000)" in physical_plan(spread(spark.range(9), "id"))
+
+
 def test_scope_and_columns_reach_the_scan(spark, samples):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(named_queries()["call_counts"](spark, str(samples / "sf0.001")))
