@@ -18,6 +18,11 @@ DAY_FIRST = "dd/MM/yyyy"
 # Portuguese weekday names, from Monday.
 WEEKDAYS = ("Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado", "Domingo")
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# The number that workbooks give to that day.
+_EPOCH_SERIAL = 25_569
+_SERIAL = r"^(?!(?:19|20)\d\d\z)\d{4,5}(?:\.\d+)?\z"
+
 
 def shift_months(day: date, months: int) -> date:
     """The same day some months later, or that month's last day if it is shorter."""
@@ -42,6 +47,23 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("long")
 
 
+def to_micros(moment: Column | str) -> Column:
+    """A timestamp as a number that sorts like it."""
+    seconds = (as_column(moment) - F.expr(_EPOCH)).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def from_micros(micros: Column) -> Column:
+    return F.expr(_EPOCH) + (micros.cast("decimal(19, 0)") / 1_000_000).cast("interval second")
+
+
+def spelled_out_date(cell: Column | str) -> Column:
+    """A workbook's serial day number as yyyy-MM-dd HH:mm:ss. Other text and bare years stay."""
+    serial = F.regexp_extract(cell, _SERIAL, 0).try_cast("double")
+    seconds = F.round((serial - _EPOCH_SERIAL) * 86_400)
+    return F.coalesce(from_micros(seconds * 1_000_000).cast("string"), cell)
+
+
 def utc_to_local(moment: Column | str) -> Column:
     """A UTC timestamp on the call centre's clock, with the daylight saving of its day."""
     return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), moment)

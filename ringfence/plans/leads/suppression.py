@@ -63,8 +63,8 @@ def suppression_lists(
 ) -> dict[str, DataFrame]:
     """For each of the REASONS, its entries: a canonical phone, or a phone and an email.
 
-    With `report_dir`, loaded dialer files that cannot be read are reported there. A missing input
-    fails before that, so nothing is written.
+    Loaded dialer files that cannot be read are reported, in `report_dir` if it is given. A missing
+    input fails before that, so nothing is written.
     """
     tables.require(*INPUTS)
     uploads, lists = concurrently(

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions import phones
+from ringfence.functions.dates import day_of
+from ringfence.operators.filters import filter_time_window
 from ringfence.operators.joins import enrich
 from ringfence.operators.ranking import first_per_key
 from ringfence.plans.events import each_call_once, timed_calls
 from ringfence.sources import drive
 from ringfence.sources.drive import ParsedFiles
-from ringfence.storage import materialize
+from ringfence.storage import materialize, scratch_path
 
 UPLOAD_FOLDER = "upload"
 UPLOAD_TYPES = (*drive.TEXT_TYPES, ".xlsx")
@@ -17,11 +19,19 @@ PHONE_COLUMN = "fone_1"
 DETAIL_COLUMNS = ("e_mail", "fone_2", "data_importa__o")
 
 
-def read_uploads(files: DataFrame, report_dir: str | None = None) -> ParsedFiles:
-    """The dialer's lists. With `report_dir`, what could not be read is reported there."""
+def parse_uploads(files: DataFrame) -> ParsedFiles:
     lists = drive.select_files(files, UPLOAD_FOLDER, UPLOAD_TYPES)
     parsed = drive.parse_files(lists, columns=[PHONE_COLUMN, *DETAIL_COLUMNS])
-    return parsed if report_dir is None else parsed.reported(f"{report_dir}/unread_uploads")
+    return parsed.requiring(F.lit([PHONE_COLUMN]))
+
+
+def read_uploads(files: DataFrame, report_dir: str | None = None) -> ParsedFiles:
+    """The dialer's lists. Unread files and records, and files without a phone column, are logged.
+
+    Their report is stored in `report_dir`, or else in scratch space.
+    """
+    report_dir = report_dir or scratch_path(files.sparkSession, "reports")
+    return parse_uploads(files).reported(f"{report_dir}/unread_uploads")
 
 
 def loaded_records(uploads: ParsedFiles) -> DataFrame:
@@ -84,7 +94,9 @@ def audit_uploads(files: DataFrame, report_dir: str) -> DataFrame:
 def mailing_penetration(uploads: ParsedFiles, calls: DataFrame) -> DataFrame:
     """How many of each file's phones were dialed, and reached, since the file was saved."""
     loaded = materialize(_first_records(uploads).select("phone", "file_name", "modified_at"))
-    since_loading = enrich(timed_calls(calls), loaded, ["phone"], "inner").where(
+    (first_day,) = loaded.agg(F.min(day_of("modified_at"))).first()
+    recent = filter_time_window(calls, "start_agent_date", since=first_day)
+    since_loading = enrich(timed_calls(recent), loaded, ["phone"], "inner").where(
         F.col("start_agent_date") >= F.col("modified_at")
     )
     worked = (

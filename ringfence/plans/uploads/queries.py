@@ -38,7 +38,7 @@ def workbook_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_flight_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phones that the dialer is already calling, merged from all its loaded files."""
     files = Tables(spark, data_dir).mailing_files
-    return in_flight.in_flight_list(in_flight.read_uploads(files, scratch_path(spark, "reports")))
+    return in_flight.in_flight_list(in_flight.read_uploads(files))
 
 
 def mailing_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringfence.errors import MissingInputError
+from ringfence.functions.dates import spelled_out_date
 from ringfence.operators.running import with_position
 from ringfence.plans.uploads.in_flight import UPLOAD_FOLDER
-from ringfence.rules.sheets import ALL_SHEETS
+from ringfence.rules.sheets import ALL_SHEETS, DATE_COLUMNS, SHEET_NAMED
 from ringfence.sources import drive
 from ringfence.sources.drive import ParsedFiles
 from ringfence.storage import materialize
@@ -23,9 +25,10 @@ DRIVE_FOLDERS = {
 
 
 def read_lead_workbooks(files: DataFrame) -> ParsedFiles:
-    """The lead sheets of every workbook in the builder folder."""
+    """The lead sheets of every workbook in the builder folder. A missing column is a problem."""
     workbooks = drive.select_files(files, BUILDER_FOLDER, drive.WORKBOOK_TYPES)
-    return drive.parse_files(workbooks, [sheet.name for sheet in ALL_SHEETS])
+    needed = (F.when(F.col("sheet") == sheet.name, F.lit([*sheet.columns])) for sheet in ALL_SHEETS)
+    return drive.parse_files(workbooks, list(SHEET_NAMED)).requiring(F.coalesce(*needed))
 
 
 def _with_row_ids(records: DataFrame) -> DataFrame:
@@ -34,9 +37,13 @@ def _with_row_ids(records: DataFrame) -> DataFrame:
 
 
 def leads_table(workbooks: ParsedFiles) -> DataFrame:
-    """Lead workbooks as the `leads` table, with row ids in order of path, sheet and row."""
+    """Lead workbooks as the `leads` table, with row ids in order of path, sheet and row.
+
+    Real date cells, which workbooks store as numbers, become text such as 2026-06-01 12:00:00.
+    """
     columns = list(dict.fromkeys(column for sheet in ALL_SHEETS for column in sheet.columns))
-    return _with_row_ids(workbooks.columns(columns)).select("row_id", "sheet", *columns)
+    leads = _with_row_ids(workbooks.columns(columns)).select("row_id", "sheet", *columns)
+    return leads.withColumns({name: spelled_out_date(name) for name in DATE_COLUMNS})
 
 
 def blacklist_table(files: DataFrame) -> DataFrame:
@@ -45,13 +52,12 @@ def blacklist_table(files: DataFrame) -> DataFrame:
     A barred phone must never be called, so here anything that cannot be read is an error.
     """
     lists = drive.select_files(files, BLACKLIST_FOLDER, drive.WORKBOOK_TYPES + drive.TEXT_TYPES)
-    parsed = ParsedFiles(materialize(drive.parse_files(lists).chunks))
+    parsed = drive.parse_files(lists).requiring(F.lit(["telefone"]))
+    parsed = ParsedFiles(materialize(parsed.chunks))
     if parsed.chunks.isEmpty():
         raise MissingInputError(f"the drive has no list in {BLACKLIST_FOLDER}/")
-    without_column = parsed.chunks.where("array_position(header, 'telefone') = 0")
-    defective = parsed.problems().select("path").union(without_column.select("path")).first()
-    if defective:
-        raise MissingInputError(f"blacklist {defective.path} is damaged or has no telefone column")
+    if defective := parsed.problems().first():
+        raise MissingInputError(f"blacklist {defective.path}: {defective.problem}")
     return _with_row_ids(parsed.columns(["telefone"])).select("row_id", "telefone")
 
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 COMMON_COLUMNS = ("name", "email", "phone", "program", "area", "type", "copy")
+DATE_COLUMNS = ("cancellation_date", "birth_date", "end_date", "data")
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringfence.errors import MissingInputError
+from ringfence.storage import Folder
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -49,7 +52,6 @@ class Dialect:
             "sep": self.delimiter,
             "encoding": self.encoding,
             "escape": '"',
-            "lineSep": "\n",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -60,17 +62,26 @@ SEMICOLON_UTF8_BOM = Dialect("semicolon_utf8_bom", ";", "UTF-8", prefix=BYTE_ORD
 SEMICOLON_UTF8 = Dialect("semicolon_utf8", ";", "UTF-8")
 COMMA_UTF8 = Dialect("comma_utf8", ",", "UTF-8")
 DIALECTS = (SEMICOLON_LATIN1, SEMICOLON_UTF8_BOM, SEMICOLON_UTF8, COMMA_UTF8)
+DIALECT_NAMED = {dialect.name: dialect for dialect in DIALECTS}
 
 
 def write_csv(df: DataFrame, path: str, dialect: Dialect) -> None:
     """Write a new folder of CSV files, each with its own header."""
     first = df.columns[0]
     marked = df.withColumnRenamed(first, dialect.prefix + first)
-    marked.write.options(**dialect.options(), emptyValue="").csv(path)
+    marked.write.options(**dialect.options(), lineSep="\n", emptyValue="").csv(path)
 
 
 def read_csv(
     spark: SparkSession, path: str, dialect: Dialect, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read CSV files. Types are never guessed: without a schema, every column is text."""
+    """Read a CSV file, or a folder of them, with lines that end in LF or CRLF.
+
+    Types are never guessed: without a schema, every column is text. Spark passes over names that
+    start with an underscore, so such a file is an error here; `sources.drive` reads those.
+    """
+    given = Folder(spark, path)
+    for name in (given.name, *given.names()):
+        if name.startswith("_") and name.lower().endswith((".csv", ".txt")):
+            raise MissingInputError(f"{name} cannot be read as CSV while its name starts with _")
     return spark.read.options(**dialect.options(), multiLine=True).csv(path, schema=schema)

@@ -25,10 +25,37 @@ def staging(spark: SparkSession, output_dir: str) -> Iterator[Draft]:
 
 
 def put_in_place(finished: Folder, target: Folder) -> None:
-    """Give a finished folder its name, after setting aside what had that name before."""
+    """Give a finished folder its name, after setting aside what had that name before.
+
+    No file system swaps two folders at once. If the second rename fails, the first is undone. If
+    the process dies between them, `current_version` still finds the earlier data.
+    """
+    waiting = _waiting_place(target)
+    _retire(waiting, target)
     if target.exists():
-        target.rename_to(target.parent / SUPERSEDED / f"{target.name}-{uuid.uuid4().hex}")
-    finished.rename_to(target)
+        target.rename_to(waiting)
+    try:
+        finished.rename_to(target)
+    finally:
+        _retire(waiting, target)
+
+
+def current_version(target: Folder) -> Folder:
+    """Where the data set of that name is, even if its replacement stopped halfway."""
+    if not target.exists() and (waiting := _waiting_place(target)).exists():
+        return waiting
+    return target
+
+
+def _waiting_place(target: Folder) -> Folder:
+    return target.parent / f"{SUPERSEDED}/{target.name}"
+
+
+def _retire(waiting: Folder, target: Folder) -> None:
+    """File away a version that was set aside, or give it its name back if nothing has taken it."""
+    if waiting.exists():
+        archive = waiting.parent / f"{waiting.name}-{uuid.uuid4().hex}"
+        waiting.rename_to(archive if target.exists() else target)
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import islice
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -85,7 +85,8 @@ class ParsedFiles:
     """Files split into records.
 
     `chunks` has at least one row per file or sheet: path, modified_at, sheet (null for text files),
-    the trimmed, lower-cased header, a bounded array of records, and the problem, if there is one.
+    the trimmed, lower-cased header, a bounded array of records, the problem if it is unreadable,
+    and the required columns that it `lacks`.
     """
 
     chunks: DataFrame
@@ -118,22 +119,33 @@ class ParsedFiles:
             )
         )
 
+    def requiring(self, names: Column) -> "ParsedFiles":
+        """Count it as a problem if a header lacks any of the array `names`. Its records stay."""
+        return ParsedFiles(self.chunks.withColumn("lacks", F.array_except(names, "header")))
+
+    def with_problems(self) -> DataFrame:
+        """A row per record, or per file without any, with its row of `problems` as a struct."""
+        rejected = F.col("rejected")
+        lacking = F.concat(F.lit("no column "), F.nullif(F.array_join("lacks", ", "), F.lit("")))
+        reason = F.coalesce(F.when(rejected, "more fields than the header"), "problem", lacking)
+        record = (F.when(rejected, F.col(name)).alias(name) for name in ("row_no", "cells"))
+        problem = F.struct("path", "sheet", reason.alias("problem"), *record)
+        rows = self.chunks.select("*", F.inline_outer("records")).drop("records")
+        return rows.withColumn("problem", F.when(reason.isNotNull(), problem))
+
     def problems(self) -> DataFrame:
-        """One row per unreadable file or sheet, and one per rejected record, with its cells."""
-        unread = self.chunks.dropna(subset="problem").select("path", "sheet", "problem").distinct()
-        too_long = F.lit("more fields than the header").alias("problem")
-        rejected = self._all_records().where("rejected").select("path", too_long, "row_no", "cells")
-        return unread.unionByName(rejected, allowMissingColumns=True)
+        """A row per unreadable or incomplete file or sheet, and one per rejected record."""
+        return self.with_problems().dropna(subset="problem").select("problem.*").distinct()
 
     def reported(self, report_path: str) -> "ParsedFiles":
         """Parse the files now, store their problems at `report_path`, and go on with the rest."""
         parsed = ParsedFiles(materialize(self.chunks))
-        found = Observation()
-        summary = [F.count("*").alias("count"), F.min("path").alias("first")]
+        found, first = Observation(), F.min(F.concat_ws(": ", "path", "sheet", "problem"))
+        summary = [F.count("*").alias("count"), first.alias("first")]
         publish(parsed.problems().observe(found, *summary), report_path)
         if found.get["count"]:
             log.warning(
-                "%(count)d files or records were not read, the first in %(first)s: see %(report)s",
+                "%(count)d files or records were not read in full (%(first)s): see %(report)s",
                 {**found.get, "report": report_path},
             )
         return parsed
@@ -150,7 +162,7 @@ def parse_files(
     """
     contents = spread(files.select("path", "modified_at", "content"), "path")
     parse = partial(_parse_batches, split=partial(_chunks_of, sheets=sheets, columns=columns))
-    return ParsedFiles(contents.mapInArrow(parse, _spark_schema(_CHUNK)))
+    return ParsedFiles(contents.mapInArrow(parse, _spark_schema(_CHUNK))).requiring(F.array())
 
 
 def _parse_batches(
@@ -262,15 +274,26 @@ def scan_drive(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 def _list_files(_: Iterable[pa.RecordBatch], root: str, folder: str) -> Iterator[pa.RecordBatch]:
     file_system, base = task_file_system(root)
-    entries = [
+    entries = (
         {
             "path": entry.path.removeprefix(base).lstrip("/"),
             "modified_at": entry.mtime.astimezone(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None),
         }
-        for entry in file_system.get_file_info(FileSelector(f"{base}/{folder}", recursive=True))
-        if entry.is_file
-    ]
-    yield pa.RecordBatch.from_pylist(entries, _LISTING)
+        for entry in _files_below(file_system, f"{base}/{folder}")
+    )
+    while some := list(islice(entries, _RECORDS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _LISTING)
+
+
+def _files_below(file_system: FileSystem, top: str) -> Iterator[FileInfo]:
+    """One folder is listed at a time, so the whole tree is never in memory."""
+    folders = [top]
+    while folders:
+        for entry in file_system.get_file_info(FileSelector(folders.pop())):
+            if entry.is_file:
+                yield entry
+            elif entry.type == FileType.Directory:
+                folders.append(entry.path)
 
 
 def _open_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:

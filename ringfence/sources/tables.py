@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringfence.concurrency import concurrently
 from ringfence.errors import MissingInputError
 from ringfence.operators.columns import conform
+from ringfence.sinks.datasets import current_version
 from ringfence.sources.schemas import SCHEMAS
 from ringfence.storage import Folder
 
@@ -60,10 +61,10 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         if self._data_dir is None:
             raise MissingInputError(f"table {name} was not given, and there is no data folder")
-        path = f"{self._data_dir}/{name}.parquet"
-        if not Folder(self.spark, path).exists():
-            raise MissingInputError(f"table {name} is missing: {path} does not exist")
-        return self.spark.read.parquet(path)
+        folder = current_version(Folder(self.spark, f"{self._data_dir}/{name}.parquet"))
+        if not folder.exists():
+            raise MissingInputError(f"table {name} is missing: {folder.uri} does not exist")
+        return self.spark.read.parquet(folder.uri)
 
 
 def read_stream(

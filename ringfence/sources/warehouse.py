@@ -48,22 +48,26 @@ class Warehouse:
     ) -> DataFrame:
         """A table, view or aliased subquery, read over several connections at once.
 
-        Each connection takes one range of the integer `split_column`. The outer ranges are open
-        and the first takes nulls, so no row is lost. The `scope` is applied in the database.
+        Each connection takes one part of the range that the integer `split_column` has in the
+        scope's period. The outer parts are open and the first takes nulls, so no row is lost. The
+        `scope` is applied in the database.
         """
         # JDBC passes timestamps through the machine's time zone, so they travel as text instead.
         times = [name for name, kind in self._reader(table).load().dtypes if kind == _WALL_CLOCK]
         as_text = ", ".join(f"`{name}` STRING" for name in times)
-        split = self._split_options(table, split_column, connections)
+        first_day = scope and scope.first_day(as_of)
+        since = f"{first_day} 00:00:00" if first_day and scope.time_column in times else first_day
+        period = f" WHERE {_quoted(scope.time_column)} >= '{since}'" if since else ""
+        split = self._split_options(table + period, split_column, connections)
         rows = self._reader(table).options(customSchema=as_text, **split).load()
-        if scope is not None and scope.time_column in times and scope.first_day(as_of):
-            rows = rows.where(F.col(scope.time_column) >= f"{scope.first_day(as_of)} 00:00:00")
+        if since:
+            rows = rows.where(F.col(scope.time_column) >= since)
         rows = rows.withColumns({name: F.col(name).cast(_WALL_CLOCK) for name in times})
         return rows if scope is None else filter_scope(rows, scope, as_of)
 
-    def _split_options(self, table: str, column: str, connections: int) -> dict[str, str | int]:
-        quoted = '"{}"'.format(column.replace('"', '""'))
-        bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds"
+    def _split_options(self, rows: str, column: str, connections: int) -> dict[str, str | int]:
+        quoted = _quoted(column)
+        bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {rows}) bounds"
         low, high = self._reader(bounds).load().first()
         if low is None:
             return {}
@@ -83,6 +87,10 @@ class Warehouse:
         )
 
 
+def _quoted(column: str) -> str:
+    return '"{}"'.format(column.replace('"', '""'))
+
+
 def extract_table(
     warehouse: Warehouse,
     table: str,

@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ringfence.errors import ExportError
+from ringfence.errors import ExportError, MissingInputError
 from ringfence.plans.leads.queries import csv_dialect_round_trip
 from ringfence.sinks import csv_files
 from ringfence.sinks.datasets import publish, publish_partitions
 from ringfence.sinks.named_files import write_named_files
 from ringfence.sinks.stored_tables import AppendTable, KeyedTable
+from ringfence.sources.tables import Tables
 from ringfence.storage import Folder
 from tests.support.compare import assert_same_rows, database
 from tests.support.folders import as_written, files_in, records_of
@@ -57,6 +58,22 @@ def test_awkward_values_survive_both_writers(spark, tmp_path, dialect):
         assert_same_rows(read.collect(), [(number, value or None) for number, value in expected])
 
 
+@pytest.mark.parametrize("dialect", csv_files.DIALECTS, ids=lambda dialect: dialect.name)
+def test_a_file_saved_on_windows_reads_cleanly(spark, tmp_path, dialect):
+    text = 'name;phone\r\n"two\nlines";11900000001\r\nJoão;\r\n'.replace(";", dialect.delimiter)
+    (tmp_path / "list.csv").write_bytes(dialect.encode(dialect.prefix + text))
+    read = csv_files.read_csv(spark, str(tmp_path), dialect)
+    assert read.columns == ["name", "phone"]
+    assert read.collect() == [("two\nlines", "11900000001"), ("João", None)]
+
+
+@pytest.mark.parametrize("path", ["", "_1605_a.csv"])
+def test_a_file_that_spark_would_pass_over_is_an_error(spark, tmp_path, path):
+    (tmp_path / "_1605_a.csv").write_text("phone\n1\n")
+    with pytest.raises(MissingInputError, match="_1605_a.csv"):
+        csv_files.read_csv(spark, str(tmp_path / path), csv_files.COMMA_UTF8, "phone string")
+
+
 def test_leads_come_back_from_every_dialect(spark, data_dir):
     leads = database(data_dir).sql("SELECT row_id, name, cpf, email, phone_1, address FROM leads")
     expected = [
@@ -134,6 +151,24 @@ def test_a_data_set_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert not any((tmp_path / "new/.staging").iterdir())
 
 
+def test_a_stop_between_the_two_renames_loses_no_table(spark, tmp_path, monkeypatch):
+    path, rename = f"{tmp_path}/blacklist.parquet", Folder.rename_to
+    versions = [spark.range(n).selectExpr("id AS row_id", "'' AS telefone") for n in (1, 2)]
+    publish(versions[0], path)
+
+    def dies_after_setting_aside(folder: Folder, target: Folder) -> None:
+        if target.parent.name != ".superseded":
+            raise SystemExit
+        rename(folder, target)
+
+    with monkeypatch.context() as crash, pytest.raises(SystemExit):
+        crash.setattr(Folder, "rename_to", dies_after_setting_aside)
+        publish(versions[1], path)
+    assert Tables(spark, str(tmp_path)).blacklist.count() == 1
+    publish(versions[1], path)
+    assert Tables(spark, str(tmp_path)).blacklist.count() == 2
+
+
 def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, tmp_path):
     rows = frame(spark, "value string, part int", [("a", 1), ("b", 2), ("c", 3)])
     publish_partitions(rows, str(tmp_path), "part", [1, 2, 3])

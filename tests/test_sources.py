@@ -11,12 +11,15 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ringfence.catalog import named_queries
 from ringfence.errors import MissingInputError, SchemaError
 from ringfence.plans.definitions import definition
 from ringfence.plans.leads.queries import dialer_recall_list
 from ringfence.plans.uploads import in_flight, queries, workbooks
-from ringfence.rules.scopes import OUTCOME_REPORT
+from ringfence.rules.scopes import DIALER_REPORT, OUTCOME_REPORT
+from ringfence.rules.sheets import LAPSED
 from ringfence.sources import drive
 from ringfence.sources.delimited import split_records
 from ringfence.sources.tables import Tables
@@ -25,7 +28,7 @@ from ringfence.sources.workbooks import read_sheets
 from tests.support import plain_files
 from tests.support.compare import assert_same_rows, database
 from tests.support.settings import session_settings
-from tests.support.tables import call, table, upload
+from tests.support.tables import at, call, table, upload
 
 
 def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
@@ -179,9 +182,8 @@ def test_every_file_is_accounted_for_and_defects_are_reported(spark, tmp_path):
     assert_same_rows(audit.collect(), [(f"upload/{name}", *row[1:]) for name, row in files.items()])
 
     report = spark.read.parquet(f"{tmp_path}/unread_uploads").select("path", "row_no", "cells")
-    unread = [
-        (f"upload/{name}", None, None) for name, row in files.items() if row[1] == "unreadable"
-    ]
+    defective = ("unreadable", "no_phone_column")
+    unread = [(f"upload/{name}", None, None) for name, row in files.items() if row[1] in defective]
     assert_same_rows(report.collect(), [*unread, ("upload/_a.csv", 4, ["3", "4", "5"])])
 
 
@@ -194,6 +196,36 @@ def test_a_missing_sheet_is_reported_and_the_others_are_read(spark):
     assert parsed.problems().select("sheet", "problem").collect() == [("x", "missing sheet")]
 
 
+def test_lead_workbooks_name_a_missing_column_and_spell_out_date_cells(spark, tmp_path, caplog):
+    header = ["cancellation_date", *sorted({*LAPSED.columns} - {"cancellation_date", "phone_1"})]
+    dates = "<row><c><v>46174.5</v></c></row>" + text_rows(["01/06/2026"], ["2025"])
+    content = workbook({"base_inativa": text_rows(header) + dates})
+    files = table(spark, "mailing_files", [upload("a.xlsm", content, folder="builder")])
+    parsed = workbooks.read_lead_workbooks(files).reported(f"{tmp_path}/report")
+
+    problem = ("builder/a.xlsm", "base_inativa", "no column phone_1", None, None)
+    assert problem in spark.read.parquet(f"{tmp_path}/report").collect()
+    assert "builder/a.xlsm" in caplog.text
+    found = workbooks.leads_table(parsed).orderBy("row_id").collect()
+    assert [row.cancellation_date for row in found] == ["2026-06-01 12:00:00", "01/06/2026", "2025"]
+
+
+@pytest.mark.parametrize(
+    "name", ["dialer_recall_list", "lead_suppression_flags", "mailing_penetration"]
+)
+def test_a_query_that_reads_uploads_tells_what_it_could_not_read(spark, samples, caplog, name):
+    named_queries()[name](spark, str(samples / "sf0.01"))
+    assert "not read in full" in caplog.text
+
+
+def test_the_drive_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    (tmp_path / "upload/old").mkdir(parents=True)
+    for name in ("a", "b", "c", "old/d", "old/e"):
+        (tmp_path / "upload" / name).touch()
+    monkeypatch.setattr(drive, "_RECORDS_PER_BATCH", 2)
+    assert [*map(len, drive._list_files([], f"file:{tmp_path}", "upload"))] == [2, 2, 1]
+
+
 def test_tables_are_read_from_real_folders(spark, tmp_path):
     contents = {
         "upload/_lista ação.csv": b"Fone_1\n+55 11 90000-0001\n",
@@ -279,6 +311,14 @@ def test_an_extract_is_complete_and_unchanged(spark, warehouse, set_machine_zone
     assert "made-up" not in repr(warehouse)
 
 
+def test_a_short_period_is_spread_over_all_connections(spark, warehouse):
+    calls = table(spark, "calls", [call(start=at(days=n - 399)) for n in range(400)])
+    calls.write.format("jdbc").options(**warehouse.options, dbtable="calls").save()
+    may = warehouse.read("calls", "call_id", DIALER_REPORT, connections=4)
+    sizes = [row["count"] for row in may.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 20 and max(sizes) <= 7
+
+
 def test_an_empty_table_is_extracted(spark, warehouse, tmp_path):
     spark.range(0).write.format("jdbc").options(**warehouse.options, dbtable="ids").save()
     assert extract_table(warehouse, "ids", str(tmp_path), split_column="id").count() == 0
