@@ -6,7 +6,7 @@ batch number is written once, so replaying a batch changes nothing. Each table t
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.operators.joins import enrich
@@ -33,12 +33,11 @@ class AppendTable:
     def batches(self) -> list[int]:
         return _numbers(self._folder, "batch=")
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store `rows` as that batch, unless it is stored already, and return the stored rows."""
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store `rows` as that batch, unless it is stored already."""
         target = self._folder / f"batch={batch}"
         if not target.exists():
             publish(rows, target.uri, self._partition_by)
-        return self._spark.read.schema(self._schema).parquet(target.uri)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches below `before`."""
@@ -51,8 +50,9 @@ class AppendTable:
 class KeyedTable:
     """One current row per key.
 
-    A batch stores only the rows that it changes, and a read takes each key's newest. After every
-    `snapshot_every` batches the whole state is stored, so a read opens a bounded number of folders.
+    A batch stores only the rows that it changes, and a read takes each key's newest. A snapshot
+    spares reads the batches before it. One is taken after every `snapshot_every` batches. With None
+    that is left to `compact`, and applying a numbered batch never opens or lists earlier ones.
     """
 
     def __init__(
@@ -61,7 +61,7 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        snapshot_every: int | None = 16,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -73,24 +73,12 @@ class KeyedTable:
         return max(_numbers(self._folder, "changes-"), default=None)
 
     def has_applied(self, batch: int) -> bool:
-        last = self.last_batch()
-        return last is not None and batch <= last
+        return (self._folder / f"changes-{batch}").exists()
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after batch `up_to`."""
         return self._newest(self._versions(up_to))
 
-    def rows_for(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The current rows that match `wanted`, whose columns are some or all of the keys.
-
-        `where` narrows them further and reaches the files, so old data is skipped. It is applied
-        to every version of a row, so once true of one it must be true of all later ones.
-        """
-        if self.last_batch() is None:
-            return self.read().limit(0)
-        versions = self._versions() if where is None else self._versions().where(where)
-        return self._newest(enrich(versions, wanted.distinct(), wanted.columns, "left_semi"))
-
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
         changed = self._open([f"changes-{batch}"])
@@ -107,18 +95,23 @@ class KeyedTable:
             return
         deleted = F.col("change") == "delete" if "change" in changes.columns else F.lit(False)
         self._write(changes.withColumn("_deleted", deleted), "changes", batch)
-        if len(self._live_folders()) > self._snapshot_every:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), "snapshot", batch)
+        if self._snapshot_every and len(self._live_folders()) > self._snapshot_every:
+            self.compact()
 
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> None:
-        """Apply `combine`, which makes one row per key, to the updates and their stored rows."""
-        stored = self.rows_for(updates.select(*self._keys))
-        self.apply(combine(updates.unionByName(stored.select(*updates.columns))), batch)
+    def compact(self) -> None:
+        """Store the whole state as a snapshot. This may run beside the table's writer."""
+        last = self.last_batch()
+        if len(self._live_folders(last)) > 1:
+            self._write(self.read(last).withColumn("_deleted", F.lit(False)), "snapshot", last)
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply `combine`, which makes one row per key, to the updates and their stored rows.
+
+        Finding those scans the table, which suits occasional large updates and not streams.
+        """
+        keys = updates.select(*self._keys).distinct()
+        stored = self._newest(enrich(self._versions(), keys, self._keys, "left_semi"))
+        self.apply(combine(updates.unionByName(stored.select(*updates.columns))))
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
         stamped = rows.withColumn("_batch", F.lit(batch)).to(self._open([]).schema)

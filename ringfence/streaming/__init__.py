@@ -2,4 +2,8 @@
 
 No job has a watermark. Logs arrive weeks late and sometimes twice, and a suppression that misses a
 row is wrong, so each result is the same however the input is ordered or cut into batches.
+
+A batch never reads a job's result table. What a job knows about a phone is in Spark's state store,
+and what it knows about a day is in that day's folder of a ledger. So the cost of a batch follows
+its own phones and days, however long the job has run.
 """

@@ -1,21 +1,21 @@
 """Loading arriving dialer logs and uploaded lists."""
 
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.concurrency import concurrently
 from ringfence.functions import phones
 from ringfence.functions.dates import day_of, month_of
-from ringfence.operators.ranking import first_per_key
-from ringfence.plans.uploads.in_flight import loaded_records, read_uploads
+from ringfence.plans.uploads.in_flight import PHONE_COLUMN, parse_uploads
 from ringfence.sinks.stored_tables import AppendTable
-from ringfence.sources.drive import ParsedFiles
+from ringfence.sources.drive import cell
 from ringfence.sources.schemas import SCHEMAS
 from ringfence.storage import materialize
 from ringfence.streaming.job import StreamJob, UpsertJob
-from ringfence.streaming.ledger import unseen
 
 ACCEPTED = "accepted"
 
@@ -55,8 +55,8 @@ class CallIngest(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._stored(before=batch_id) if batch_id else None
-        new = materialize(unseen(batch, earlier, ["call_id"], "call_date"))
+        dated = batch.withColumn("day", F.col("call_date"))
+        new = self.ledger("call_id long, day date").admit(dated, ["call_id"], batch_id).drop("day")
         is_good = F.col("verdict") == ACCEPTED
         by_month = new.where(is_good).withColumn("month", month_of("call_date"))
         concurrently(
@@ -68,11 +68,9 @@ class CallIngest(StreamJob):
             ],
         )
 
-    def _stored(self, before: int | None = None) -> DataFrame:
-        return self.accepted.read(before).drop("month").unionByName(self.quarantine.read(before))
-
     def result(self) -> DataFrame:
-        return self._stored().select("call_id", "phone", "call_date", "verdict")
+        stored = self.accepted.read().drop("month").unionByName(self.quarantine.read())
+        return stored.select("call_id", "phone", "call_date", "verdict")
 
 
 class InFlight(UpsertJob):
@@ -88,46 +86,42 @@ class InFlight(UpsertJob):
         "first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
     )
 
-    @cached_property
-    def files(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/files", "path string")
-
     @cached_property
     def problems(self) -> AppendTable:
         schema = "path string, sheet string, problem string, row_no long, cells array<string>"
         return AppendTable(self.spark, f"{self.output_dir}/problems", schema)
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return files
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.join(self.files.read(before=batch_id), "path", "left_anti")
-        new_files = first_per_key(arrived, ["path"], ["modified_at"])
-        uploads = ParsedFiles(materialize(read_uploads(new_files).chunks))
-        concurrently(
-            self.spark,
-            [
-                lambda: self.files.append(uploads.chunks.select("path"), batch_id),
-                lambda: self.problems.append(uploads.problems(), batch_id),
-            ],
-        )
-        per_file = (
-            loaded_records(uploads)
-            .groupBy(F.col("phone").alias("fone_1"), "path")
+        """A row for each phone that the batch loads, and one for each of its problems."""
+        records = parse_uploads(files.dropDuplicates(["path"])).with_problems()
+        phone = F.when(~F.col("rejected"), phones.canonical(cell(PHONE_COLUMN))).alias("fone_1")
+        rows = records.select("path", "modified_at", phone, "problem")
+        return (
+            rows.dropna(how="all", subset=["fone_1", "problem"])
+            .mapInArrow(_mark_first_in_file, f"{rows.schema.toDDL()}, is_first boolean")
+            .groupBy("fone_1", "problem")
             .agg(
                 F.count("*").alias("record_count"),
-                F.lit(1).alias("file_count"),
+                F.count_if("is_first").alias("file_count"),
                 F.min("modified_at").alias("first_loaded_at"),
                 F.max("modified_at").alias("last_loaded_at"),
             )
         )
-        self.table.merge(per_file.drop("path"), self._add_up, batch_id)
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("fone_1").agg(
-            F.sum("record_count").alias("record_count"),
-            F.sum("file_count").alias("file_count"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch)
+        self.problems.append(changed.dropna(subset="problem").select("problem.*"), batch_id)
+        self.table.apply(changed.dropna(subset="fone_1"), batch_id)
+
+
+def _mark_first_in_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams cannot count distinct values, but a file's records leave the parser together."""
+    current, seen = None, set()
+    for batch in batches:
+        marks = []
+        for path, phone in zip(batch["path"].to_pylist(), batch["fone_1"].to_pylist()):
+            if path != current:
+                current, seen = path, set()
+            marks.append(phone not in seen)
+            seen.add(phone)
+        yield batch.append_column("is_first", pa.array(marks, pa.bool_()))

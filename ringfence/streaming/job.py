@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringfence.rules.scopes import RUN_DATE
 from ringfence.sinks.stored_tables import KeyedTable
 from ringfence.sources.tables import Tables
-from ringfence.storage import scratch_space
+from ringfence.storage import scratch_space, task_count
 from ringfence.streaming.ledger import Ledger
 
 # State that grows with the number of phones belongs on disk, not in the executors' heap.
@@ -65,6 +65,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
+    def ledger(self, schema: str, name: str = "seen") -> Ledger:
+        """One of this job's records by day; by default that of the rows which it has seen."""
+        return Ledger(self.spark, f"{self.output_dir}/{name}", schema)
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, with an interval such as "1 minute", keep on."""
 
@@ -80,9 +84,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(store_batch)
         )
-        # Each partition opens a state store of its own, and adaptive execution cannot merge them.
-        one_per_core = str(self.spark.sparkContext.defaultParallelism)
-        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": one_per_core}
+        # Each partition opens a state store of its own, and their number is fixed from then on.
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
         with _defaults(self.spark, settings):
             return writer.start()
 
@@ -95,11 +98,8 @@ class UpsertJob(StreamJob):
 
     @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/table", self.schema, self.keys)
-
-    def ledger(self, batch: DataFrame) -> Ledger:
-        """This job's record of the rows that it has seen, which have the batch's columns."""
-        return Ledger(self.spark, f"{self.output_dir}/seen", batch.schema.toDDL())
+        path = f"{self.output_dir}/table"
+        return KeyedTable(self.spark, path, self.schema, self.keys, snapshot_every=None)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch that the table has not seen. By default its rows are the new rows."""

@@ -1,45 +1,61 @@
-"""Seeing each row of a stream only once, however late a copy of it comes."""
+"""What a streaming job remembers by day, so that a batch opens only the days that it concerns."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.sinks.stored_tables import AppendTable
+from ringfence.sinks.datasets import staging
+from ringfence.storage import Folder, materialize
 
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-def days_in(rows: DataFrame, column: str = "day") -> set[date | None]:
-    """The distinct values of a date column, which the calendar keeps few."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
 
+def days_in(rows: DataFrame) -> set[date | None]:
+    """The distinct values of `day`, which the calendar keeps few."""
+    return {day for (day,) in rows.select("day").distinct().collect()}
 
-def on_days(days: Iterable[date | None], column: str = "day") -> Column:
-    """A test for those days that Parquet can answer from its statistics."""
-    days = set(days)
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None})) or "NULL"
-    return F.expr(f"{column} IN ({listed})" + (f" OR {column} IS NULL" if None in days else ""))
 
+class Ledger:
+    """Rows with a `day`, in day=<date>/batch=<n> folders that are each written once."""
 
-def unseen(
-    batch: DataFrame, seen: DataFrame | None, ids: Sequence[str], day: str = "day"
-) -> DataFrame:
-    """The batch's rows whose id is not in `seen`, each once. A first batch has seen None.
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = f"{schema}, batch long"
 
-    Streaming deduplication would keep every id in state for ever, and send all copies of a row to
-    one task. Here copies collapse before the shuffle. And as a copy has its original's day, only
-    the stored rows of the batch's own days are searched.
-    """
-    if seen is None:
-        return batch.distinct()
-    candidates = seen.where(on_days(days_in(batch, day), day)).select(*ids)
-    return batch.distinct().join(candidates, list(ids), "left_anti")
+    def days(self) -> set[date | None]:
+        names = (n.removeprefix("day=") for n in self._folder.names() if n.startswith("day="))
+        return {None if name == _NO_DAY else date.fromisoformat(name) for name in names}
 
+    def read(self, days: Iterable[date | None], before: int) -> DataFrame:
+        """The rows of those days, with their `batch`, from the batches below `before`."""
+        stored = self.days().intersection(days) if before else ()
+        paths = [f"{self._folder.uri}/day={day or _NO_DAY}" for day in stored]
+        reader = self._spark.read.schema(self._schema)
+        if paths:
+            reader = reader.option("basePath", self._folder.uri)
+        return reader.parquet(*paths).where(F.col("batch") < before)
 
-class Ledger(AppendTable):
-    """The rows that a job has seen, each once. They have a `day`, the same for all copies."""
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch. If it is replayed after a stop, only its missing days are added."""
+        with staging(self._spark, self._folder.uri) as draft:
+            # Rebalancing gives a quiet day one file, and still splits a busy one.
+            rows.hint("rebalance", "day").write.parquet(draft.uri, partitionBy="day")
+            for name in draft.names():
+                target = self._folder / f"{name}/batch={batch}"
+                if name.startswith("day=") and not target.exists():
+                    (draft / name).rename_to(target)
 
     def admit(self, batch: DataFrame, ids: Sequence[str], batch_id: int) -> DataFrame:
-        """Record and return the rows that no earlier batch held."""
-        earlier = self.read(before=batch_id) if batch_id else None
-        return self.append(unseen(batch, earlier, ids), batch_id)
+        """Record and return the rows that no earlier batch held, each once, however late it is.
+
+        Copies collapse before the shuffle. And as a copy has its original's day, only the batch's
+        own days are searched. Of the new rows, the ledger keeps the columns of its schema.
+        """
+        rows = materialize(batch.distinct())
+        seen = self.read(days_in(rows) if batch_id else (), before=batch_id)
+        new = materialize(rows.join(seen, list(ids), "left_anti")) if batch_id else rows
+        self.append(new.select(*seen.drop("batch").columns), batch_id)
+        return new

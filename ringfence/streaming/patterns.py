@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.dates import day_of, span
 from ringfence.operators.joins import compare_versions
+from ringfence.operators.ranking import first_per_key
 from ringfence.operators.sessions import merge_sessions
 from ringfence.operators.temporal import Events, summarize_interval
 from ringfence.plans.events import CALL, CHAT, contact_events, only_phones_of, timed_calls
+from ringfence.storage import materialize
 from ringfence.streaming.job import UpsertJob
-from ringfence.streaming.ledger import days_in, on_days
+from ringfence.streaming.ledger import days_in
 
 REDIAL_GAP = timedelta(minutes=30)
 ONE_DAY = timedelta(days=1)
@@ -21,14 +23,13 @@ class RedialSessions(UpsertJob):
     """Each phone's bursts of calls at most half an hour apart, which show a hammered number.
 
     A late call may extend a stored session or join two, and the sessions it replaces are deleted.
-    `open_until` is the last day on which a call can still join a session, so that a batch need not
-    read the sessions that closed before its first call.
+    A ledger files each session under the last day on which a call can still join it, so a batch
+    does not read the sessions that closed before its first call.
     """
 
     keys = ("phone", "first_at")
     schema = (
-        "phone string, first_at timestamp_ntz, last_at timestamp_ntz, attempts long, answers long, "
-        "open_until date"
+        "phone string, first_at timestamp_ntz, last_at timestamp_ntz, attempts long, answers long"
     )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ class RedialSessions(UpsertJob):
         return timed_calls(calls).select("call_id", "phone", "start_agent_date", "answered", day)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.ledger(batch).admit(batch, ["call_id"], batch_id)
+        new = self.ledger(batch.schema.toDDL()).admit(batch, ["call_id"], batch_id)
         single_calls = new.select(
             "phone",
             F.col("start_agent_date").alias("first_at"),
@@ -44,17 +45,21 @@ class RedialSessions(UpsertJob):
             F.lit(1).alias("attempts"),
             F.col("answered").cast("int").alias("answers"),
         )
-        first_day = min(days_in(new), default=date.max)
-        stored = self.table.rows_for(new.select("phone"), F.col("open_until") >= F.lit(first_day))
-        spans = stored.drop("open_until").unionByName(single_calls)
-        sessions = merge_sessions(spans, "phone", REDIAL_GAP, ["attempts", "answers"]).withColumn(
-            "open_until", day_of(F.col("last_at") + span(REDIAL_GAP))
-        )
-        changes = compare_versions(stored, sessions, self.keys)
-        self.table.apply(changes.where(F.col("change") != "keep"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("open_until")
+        ledger = self.ledger(f"{self.schema}, change string, day date", "sessions")
+        first_day, filed_as = min(days_in(new), default=date.max), [*self.keys, "day"]
+        history = ledger.read((day for day in ledger.days() if day >= first_day), before=batch_id)
+        latest = first_per_key(only_phones_of(history, new), filed_as, [F.desc("batch")])
+        is_deleted = F.col("change") == "delete"
+        stored = latest.where(~is_deleted).drop("change", "batch")
+
+        spans = stored.drop("day").unionByName(single_calls)
+        sessions = merge_sessions(spans, "phone", REDIAL_GAP, ["attempts", "answers"])
+        sessions = sessions.withColumn("day", day_of(F.col("last_at") + span(REDIAL_GAP)))
+        compared = compare_versions(stored, sessions, filed_as)
+        changes = materialize(compared.where(F.col("change") != "keep"))
+        ledger.append(changes, batch_id)
+        # A session that moves to a later day leaves its old day's folder, but not the table.
+        self.table.apply(first_per_key(changes, self.keys, [is_deleted]), batch_id)
 
 
 class MissedCallChats(UpsertJob):
@@ -78,13 +83,14 @@ class MissedCallChats(UpsertJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self.ledger(batch)
+        ledger = self.ledger(batch.schema.toDDL())
         new = ledger.admit(batch, ["channel", "event_id"], batch_id)
         ticket_days = {day + n * ONE_DAY for day in days_in(new) for n in (0, 1)}
         call_days = {day - n * ONE_DAY for day in ticket_days for n in (0, 1)}
-        nearby = only_phones_of(ledger.read(), new)
-        tickets = nearby.where((F.col("channel") == CHAT) & on_days(ticket_days))
-        missed = nearby.where((F.col("channel") == CALL) & on_days(call_days))
+        earlier = only_phones_of(ledger.read(call_days, before=batch_id), new).drop("batch")
+        nearby = materialize(new.unionByName(earlier))
+        tickets = nearby.where((F.col("channel") == CHAT) & F.col("day").isin(*ticket_days))
+        missed = nearby.where(F.col("channel") == CALL)
         preceded = summarize_interval(
             tickets.select("phone", "contact_at", "event_id"),
             "contact_at",

@@ -1,19 +1,16 @@
 """Each phone's standing, kept current so that the dialer can drop it at once."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.dates import day_of
+from ringfence.functions.dates import from_micros, to_micros
 from ringfence.operators.filters import filter_scope
-from ringfence.operators.ranking import rank_recent, top_per_key
 from ringfence.plans.events import CALL, contact_events, dialed_calls
-from ringfence.plans.history.scores import is_suppressed, mark_outcomes
+from ringfence.plans.history.scores import is_suppressed
 from ringfence.rules.outcomes import CALL_SCORE
 from ringfence.rules.scopes import CALL_CAP, CALL_HISTORY, CALL_LIMIT
-from ringfence.sinks.stored_tables import KeyedTable
 from ringfence.streaming.job import UpsertJob
+from ringfence.streaming.ranking import lowest_so_far
 
 
 class LastContact(UpsertJob):
@@ -33,101 +30,63 @@ class LastContact(UpsertJob):
 class CallScore(UpsertJob):
     """Each phone's score over its ten newest calls.
 
-    The table keeps those calls, so a late one takes its place and a repeat changes nothing.
+    The state keeps those calls, so a late one takes its place and a repeat changes nothing.
     """
 
     keys = ("phone",)
     schema = (
         "phone string, calls_seen int, last_call_id long, fail_qtd int, nao_acionar boolean, "
-        "suppressed boolean, recent "
-        "array<struct<started_at timestamp_ntz, call_id long, failed boolean, refused boolean>>"
+        "suppressed boolean"
     )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        scored = dialed_calls(filter_scope(calls, CALL_HISTORY, self.as_of)).select(
-            "phone",
-            F.col("start_agent_date").alias("started_at"),
-            "call_id",
-            F.col("disposition_nivel_1").alias("outcome"),
+        scored = dialed_calls(filter_scope(calls, CALL_HISTORY, self.as_of))
+        # Inverting the bits reverses the order, so the lowest rows are the newest calls.
+        newest_first = map(F.bitwise_not, (to_micros("start_agent_date"), F.col("call_id")))
+        flags = (rule("disposition_nivel_1") for rule in (CALL_SCORE.failure, CALL_SCORE.refusal))
+        recent = lowest_so_far(scored, "phone", [*newest_first, *flags], CALL_SCORE.depth)
+        return (
+            recent.withColumn("score", self._score("after"))
+            .where(F.col("score") != self._score("before"))
+            .select("phone", "score.*")
+            .withColumn("suppressed", is_suppressed(CALL_SCORE))
         )
-        return mark_outcomes(scored, CALL_SCORE)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        kept = self.table.rows_for(batch.select("phone")).select("phone", F.inline("recent"))
-        calls = batch.unionByName(kept).distinct()
-        call = F.struct("started_at", "call_id", "failed", "refused")
-        scores = (
-            rank_recent(calls, ["phone"], "started_at", "call_id", CALL_SCORE.depth)
-            .groupBy("phone")
-            .agg(
-                F.count("*").alias("calls_seen"),
-                F.min_by("call_id", "rn").alias("last_call_id"),
-                F.count_if("failed").alias("fail_qtd"),
-                F.bool_or("refused").alias("nao_acionar"),
-                F.collect_list(call).alias("recent"),
-            )
+
+    @staticmethod
+    def _score(calls: str) -> Column:
+        return F.struct(
+            F.size(calls).alias("calls_seen"),
+            F.bitwise_not(F.get(calls, 0)[1]).alias("last_call_id"),
+            F.size(F.filter(calls, lambda call: call[2] == 1)).alias("fail_qtd"),
+            F.exists(calls, lambda call: call[3] == 1).alias("nao_acionar"),
         )
-        self.table.apply(scores.withColumn("suppressed", is_suppressed(CALL_SCORE)), batch_id)
 
     def changes(self, batch_id: int) -> DataFrame:
-        """The phones that a batch touched, including those that are no longer suppressed."""
-        return self.table.changes(batch_id).drop("recent")
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("recent")
+        """The phones whose score a batch changed, including those no longer suppressed."""
+        return self.table.changes(batch_id)
 
 
 class CallCapAlerts(UpsertJob):
     """One alert per phone that passes the call cap, naming the call that took it over.
 
-    The table keeps each phone's count and first calls, so a late call can move an alert earlier.
+    The state keeps each phone's count and first calls, so a late call can move an alert earlier.
     """
 
     keys = ("phone",)
     schema = (
-        "phone string, total_calls long, "
-        "earliest array<struct<crossed_at timestamp_ntz, call_id long, campaign_id int>>"
+        "phone string, total_calls long, call_id long, campaign_id int, crossed_at timestamp_ntz"
     )
 
-    @cached_property
-    def alerts(self) -> KeyedTable:
-        schema = (
-            "phone string, total_calls long, "
-            "call_id long, campaign_id int, crossed_at timestamp_ntz"
-        )
-        return KeyedTable(self.spark, f"{self.output_dir}/alerts", schema, self.keys)
-
     def prepare(self, calls: DataFrame) -> DataFrame:
-        return dialed_calls(filter_scope(calls, CALL_CAP, self.as_of)).select(
+        capped = dialed_calls(filter_scope(calls, CALL_CAP, self.as_of))
+        started = to_micros("start_agent_date").alias("started")
+        once = capped.select("phone", started, "call_id", "campaign_id").dropDuplicates(["call_id"])
+        earliest = lowest_so_far(once, "phone", [*map(F.col, once.columns[1:])], CALL_LIMIT + 1)
+        crossing = F.get("after", CALL_LIMIT)
+        return earliest.where(F.col("total") > CALL_LIMIT).select(
             "phone",
-            F.col("start_agent_date").alias("crossed_at"),
-            "call_id",
-            "campaign_id",
-            day_of("start_agent_date").alias("day"),
+            F.col("total").alias("total_calls"),
+            crossing[1].alias("call_id"),
+            crossing[2].alias("campaign_id"),
+            from_micros(crossing[0]).alias("crossed_at"),
         )
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.ledger(batch).admit(batch, ["call_id"], batch_id)
-        counts = new.groupBy("phone").agg(F.count("*").alias("total_calls"))
-        first_calls = top_per_key(new, ["phone"], ["crossed_at", "call_id"], CALL_LIMIT + 1).select(
-            "phone", F.array(F.struct("crossed_at", "call_id", "campaign_id")).alias("earliest")
-        )
-        updates = counts.unionByName(first_calls, allowMissingColumns=True)
-        self.table.merge(updates, self._add_up, batch_id)
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.flatten(F.collect_list("earliest")))
-        return rows.groupBy("phone").agg(
-            F.sum("total_calls").alias("total_calls"),
-            F.slice(in_order, 1, CALL_LIMIT + 1).alias("earliest"),
-        )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(batch, batch_id)
-        over_cap = self.table.changes(batch_id).where(F.col("total_calls") > CALL_LIMIT)
-        crossing = over_cap.withColumn("call", F.get("earliest", CALL_LIMIT))
-        self.alerts.apply(crossing.select("phone", "total_calls", "call.*"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()

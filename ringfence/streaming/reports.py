@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from ringfence.functions.dates import day_of, hour_start
 from ringfence.functions.measures import MONEY_TOTAL, is_answered, money_total
 from ringfence.operators.filters import filter_scope
+from ringfence.operators.joins import enrich
 from ringfence.plans.sales.orders import ordered_at, production_orders, real_buyers
 from ringfence.rules.sales import REPORT_CHANNEL
 from ringfence.rules.scopes import DIALER_REPORT
 from ringfence.streaming.job import UpsertJob
+from ringfence.streaming.ledger import days_in
 
 
 class DialerHourly(UpsertJob):
@@ -28,16 +30,13 @@ class DialerHourly(UpsertJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.ledger(batch).admit(batch, ["call_id"], batch_id)
-        counts = new.select(*self.keys, F.lit(1).alias("tentativas"), "atendidas")
-        self.table.merge(counts, self._add_up, batch_id)
-
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self.keys).agg(
-            F.sum("tentativas").alias("tentativas"),
+        calls = _rows_of_changed_keys(self, batch, "call_id", batch_id)
+        hours = calls.groupBy(*self.keys).agg(
+            F.count("*").alias("tentativas"),
             F.sum("atendidas").alias("atendidas"),
-            (100 * F.sum("atendidas") / F.sum("tentativas")).alias("tx"),
+            (100 * F.sum("atendidas") / F.count("*")).alias("tx"),
         )
+        self.table.apply(hours, batch_id)
 
 
 class ChannelRevenue(UpsertJob):
@@ -49,20 +48,30 @@ class ChannelRevenue(UpsertJob):
 
     def prepare(self, purchases: DataFrame) -> DataFrame:
         return production_orders(purchases.dropna(subset="datahora")).select(
+            "compraid",
             "clienteid",
             day_of(ordered_at()).alias("data"),
+            day_of(ordered_at()).alias("day"),
             REPORT_CHANNEL("codvendedor").alias("channel"),
-            F.lit(1).alias("order_count"),
-            F.col("valortotal").alias("revenue"),
+            "valortotal",
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # Summed per buyer first, because a join in the stream would send a reseller to one task.
-        per_buyer = self._add_up(batch, "clienteid")
+        # Summed per buyer first, because the join would send a reseller to one task.
+        per_buyer = (
+            _rows_of_changed_keys(self, batch, "compraid", batch_id)
+            .groupBy(*self.keys, "clienteid")
+            .agg(F.count("*").alias("orders"), F.sum("valortotal").alias("charged"))
+        )
         valid = per_buyer.join(real_buyers(self.static.buyers), "clienteid", "left_semi")
-        self.table.merge(valid.drop("clienteid"), self._add_up, batch_id)
+        totals = F.sum("orders").alias("order_count"), money_total("charged").alias("revenue")
+        self.table.apply(valid.groupBy(*self.keys).agg(*totals), batch_id)
 
-    def _add_up(self, orders: DataFrame, *also_by: str) -> DataFrame:
-        return orders.groupBy(*self.keys, *also_by).agg(
-            F.sum("order_count").alias("order_count"), money_total("revenue").alias("revenue")
-        )
+
+def _rows_of_changed_keys(job: UpsertJob, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
+    """Every row so far, each once, of the report lines to which the batch adds a new `key`."""
+    ledger = job.ledger(batch.schema.toDDL())
+    new = ledger.admit(batch, [key], batch_id)
+    earlier = ledger.read(days_in(new), before=batch_id).drop("batch")
+    changed = new.select(*job.keys).distinct()
+    return new.unionByName(enrich(earlier, changed, job.keys, "left_semi"))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringfence.catalog import STREAM_JOBS
 from ringfence.sinks.stored_tables import KeyedTable
 from ringfence.sources.tables import Tables, read_stream
 from ringfence.streaming.ingest import CallIngest, InFlight
@@ -102,7 +103,9 @@ def test_a_phone_that_recovers_is_published_as_no_longer_suppressed(deliver):
     failures = [call(start=at(hours=n), outcome="NoAnswer", call_id=n) for n in range(7)]
     later = [call(start=at(days=1), call_id=n) for n in range(10, 14)]
     too_old = call(start=at(days=-9), outcome="Recusa", call_id=99)
-    job = deliver(CallScore, {"calls": failures}, {"calls": [*later, *failures, too_old]})
+    batches = [{"calls": rows} for rows in (failures, [*later, *failures, too_old], later)]
+    job = deliver(CallScore, *batches)
+    assert job.changes(2).collect() == []
     assert job.changes(0).collect() == [(PHONE, 7, 6, 7, False, True)]
     assert job.changes(1).collect() == job.result().collect() == [(PHONE, 10, 13, 6, False, False)]
 
@@ -112,7 +115,7 @@ def test_a_late_call_moves_the_one_alert(deliver):
     at_the_cap = [call(mobile(2), call_id=100 + n) for n in range(10)]
     late = [call(f"55{PHONE}", at(days=-1), call_id=50), calls[-1], at_the_cap[0]]
     job = deliver(CallCapAlerts, {"calls": calls + at_the_cap}, {"calls": late})
-    assert job.alerts.read(up_to=0).collect() == [(PHONE, 13, 11, 1605, at(hours=11))]
+    assert job.table.read(up_to=0).collect() == [(PHONE, 13, 11, 1605, at(hours=11))]
     assert job.result().collect() == [(PHONE, 14, 10, 1605, at(hours=10))]
 
 
@@ -164,7 +167,7 @@ def test_an_unreadable_or_repeated_file_does_not_disturb_the_in_flight_phones(de
     assert [row.path for row in job.problems.read().collect()] == ["upload/cut.xlsx"]
 
 
-def test_a_late_order_corrects_its_own_day(deliver):
+def test_a_late_order_corrects_its_own_day_and_a_repeat_does_not(deliver):
     def order(number, total, buyer=1):
         stamp = datetime(2026, 5, 2, 1)
         return {
@@ -178,7 +181,37 @@ def test_a_late_order_corrects_its_own_day(deliver):
     job = deliver(
         ChannelRevenue,
         {"purchases": [order(1, Decimal(10)), order(2, Decimal(99), buyer=2)]},
-        {"purchases": [order(3, Decimal("-0.5")), order(4, None)]},
+        {"purchases": [order(3, Decimal("-0.5")), order(4, None), order(1, Decimal(10))]},
         buyers=[{"nome": "Ana"}, {"nome": "Conta TESTE"}],
     )
     assert job.result().collect() == [(date(2026, 5, 1), "eCommerce", 3, Decimal("9.50"))]
+
+
+@pytest.mark.parametrize("job_type", STREAM_JOBS.values(), ids=STREAM_JOBS)
+def test_a_batch_opens_no_file_that_unrelated_batches_stored(spark, tmp_path, job_type):
+    job = job_type(Tables(spark, buyers=table(spark, "buyers", [{"nome": "Ana"}])), f"{tmp_path}/o")
+
+    def run_batch(n: int) -> None:
+        phone, moment = mobile(n), at(days=3 * n)
+        rows = {
+            "calls": [call(phone, moment, wrap=k % 2, call_id=100 * n + k) for k in range(11)],
+            "chat_tickets": [ticket(phone, at(days=3 * n, hours=1), ticket_id=n)],
+            "mailing_files": [upload(f"{n}.csv", f"Fone_1\n{phone}".encode())],
+            "purchases": [{"compraid": n, "clienteid": 1, "ambiente": "P", "datahora": moment}],
+        }
+        for name in job.inputs:
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows[name]), tmp_path / name / f"{n}.parquet")
+        streams = [read_stream(spark, name, f"{tmp_path}/{name}") for name in job.inputs]
+        job.start(*streams).awaitTermination()
+
+    run_batch(0)
+    first_rows = job.result().count()
+    history = {path: path.read_bytes() for path in tmp_path.glob("o/**/*.parquet")}
+    for path, content in history.items():
+        # Deliberately ruined, so that any read of it fails.
+        path.write_bytes(bytes(len(content)))
+    run_batch(1)
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert job.result().count() == 2 * first_rows > 0
