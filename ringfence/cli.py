@@ -8,10 +8,12 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringfence.catalog import STREAM_JOBS, named_queries
-from ringfence.errors import RingfenceError
+from ringfence.errors import RingfenceError, UsageError
 from ringfence.functions.dates import LOCAL_ZONE
+from ringfence.operators.batching import at_most_parts, fixed_size, target_size
 from ringfence.operators.filters import Segment
 from ringfence.plans.compliance.registry import DoNotCallRegistry
 from ringfence.plans.enrollment.applications import ApplicationStore
@@ -24,18 +26,25 @@ from ringfence.rules import enrollment
 from ringfence.rules.scopes import CALL_LIMIT, Scope
 from ringfence.rules.sheets import ALL_SHEETS, SHEET_NAMED
 from ringfence.session import build_session
+from ringfence.sinks.csv_files import DIALECT_NAMED, SEMICOLON_LATIN1, read_csv
 from ringfence.sinks.datasets import publish
 from ringfence.sources.tables import Tables, read_stream
 from ringfence.sources.warehouse import Warehouse, extract_table
 from ringfence.storage import scratch_space
+from ringfence.streaming.job import UpsertJob
 
 log = logging.getLogger("ringfence")
 
 ROWS_SHOWN = 50
+PART_SIZES = {"rows": fixed_size, "target": target_size, "parts": at_most_parts}
 
 Options = argparse.Namespace
 
 
+def _today() -> date:
+    return datetime.now(ZoneInfo(LOCAL_ZONE)).date()
+
+
 def _tables(spark: SparkSession, options: Options) -> Tables:
     stored = Tables(spark, options.data)
     if options.drive is None:
@@ -53,8 +62,13 @@ def _files_of(rows: DataFrame) -> DataFrame:
 def run_query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a named query, and store its result if an output folder is given."""
     query = named_queries()[options.name]
-    dated = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    result = query(spark, options.data, **dated)
+    accepted = inspect.signature(query).parameters
+    dates = {name: day for name in ("as_of", "since", "day") if (day := getattr(options, name))}
+    if unused := sorted(dates.keys() - accepted.keys()):
+        raise UsageError(f"{options.name} takes no --{unused[0].replace('_', '-')}")
+    if "as_of" in accepted:
+        dates.setdefault("as_of", _today())
+    result = query(spark, options.data, **dates)
     return publish(result, f"{options.output}/{options.name}") if options.output else result
 
 
@@ -126,6 +140,19 @@ def run_split(spark: SparkSession, options: Options) -> DataFrame:
     return _files_of(splitting.split_message_list(tables.applicants, options.output))
 
 
+def run_split_file(spark: SparkSession, options: Options) -> DataFrame:
+    """Split any list, with all its columns and in its own order, into files of a chosen size."""
+    dialect, part_size = DIALECT_NAMED[options.dialect], PART_SIZES[options.by](options.number)
+    if options.path.rstrip("/").endswith(".parquet"):
+        rows = spark.read.parquet(options.path)
+        order = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    else:
+        rows = read_csv(spark, options.path, dialect)
+        order = [F.col("_metadata.file_path"), F.monotonically_increasing_id()]
+    files = splitting.split_table(rows, order, part_size, options.output, options.name, dialect)
+    return files.orderBy("file_name")
+
+
 def run_backfill(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild the call suppression list of each month start in a range of run dates."""
     calls = Tables(spark, options.data).calls
@@ -174,6 +201,13 @@ def run_stream(spark: SparkSession, options: Options) -> DataFrame:
     return job.result()
 
 
+def run_compact(spark: SparkSession, options: Options) -> DataFrame:
+    """Take a snapshot of a stream's table, which makes it fast to read. The stream may run on."""
+    job = STREAM_JOBS[options.job](Tables(spark), options.output)
+    job.table.compact()
+    return job.result().groupBy().count()
+
+
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {
         name: argparse.ArgumentParser(add_help=False)
@@ -184,7 +218,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups["date"].add_argument(
         "--as-of",
         type=date.fromisoformat,
-        default=datetime.now(ZoneInfo(LOCAL_ZONE)).date(),
+        default=_today(),
         help="run date, as 2026-06-01 (default: today)",
     )
     groups["suppression"].add_argument("--call-limit", type=int, default=CALL_LIMIT)
@@ -214,9 +248,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="List the named queries.")
 
-    option = command("query", run_query, "data date")
+    option = command("query", run_query, "data")
     option("name", choices=named_queries(), metavar="NAME")
     option("--output", help="folder in which to store the result under the query's name")
+    option("--as-of", type=date.fromisoformat, help="run date, if it has one (default: today)")
+    option("--since", type=date.fromisoformat, help="first day of a dialer or sales report")
+    option("--day", type=date.fromisoformat, help="the one day to show of disposition_share")
 
     option = command("mailing", run_mailing, "data output date suppression segment")
     option("--sheet", choices=SHEET_NAMED, required=True)
@@ -237,6 +274,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--stages", nargs="+", default=enrollment.FUNNEL_STATUSES, help="in any case")
     option("--statuses", nargs="+", help="as the base spells them")
     option("--cap", type=int, default=enrollment.CONTACT_CAP)
+    option("--no-cap", dest="cap", action="store_const", const=None, help="set no contact cap")
     option("--parts", type=int, default=enrollment.MESSAGE_PARTS)
     option("--dialer", action=argparse.BooleanOptionalAction, default=True)
     option("--messages", action=argparse.BooleanOptionalAction, default=True)
@@ -244,6 +282,13 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("split", run_split, "data output")
     option("kind", choices=["dialer", "messages"])
 
+    option = command("split-file", run_split_file, "output")
+    option("path", help="a CSV file or a Parquet table")
+    option("--name", default="lista", help="what the names of the files begin with")
+    option("--dialect", choices=DIALECT_NAMED, default=SEMICOLON_LATIN1.name, help="of all CSV")
+    option("--by", choices=PART_SIZES, default="target", help="what --number stands for")
+    option("--number", type=int, default=splitting.DIALER_TARGET_ROWS)
+
     option = command("backfill", run_backfill, "data output")
     option("first", type=date.fromisoformat)
     option("last", type=date.fromisoformat)
@@ -262,6 +307,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("job", choices=STREAM_JOBS)
     option("--interval", help='keep running, with a batch every "1 minute" or the like')
     option("--files-per-batch", type=int)
+
+    option = command("compact", run_compact, "output")
+    option("job", choices=[name for name, job in STREAM_JOBS.items() if issubclass(job, UpsertJob)])
     return parser
 
 

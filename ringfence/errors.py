@@ -13,9 +13,9 @@ class SchemaError(RingfenceError):
     """A table lacks a column that a job needs, or holds it twice."""
 
 
-class ExportError(RingfenceError):
-    """Some output could not be written or put in place."""
+class UsageError(RingfenceError):
+    """A job was given an option that it would have to ignore."""
 
 
-class ConvergenceError(RingfenceError):
-    """An iterative computation did not reach the accuracy that it promises."""
+class ExportError(RingfenceError):
+    """Some output could not be written or put in place."""

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.concurrency import concurrently
-from ringfence.operators.batching import at_most_parts, batch, target_size
+from ringfence.functions.text import as_column
+from ringfence.operators.batching import PartSize, at_most_parts, batch, target_size
 from ringfence.operators.columns import require_columns
 from ringfence.rules.sheets import ALL_SHEETS, Sheet
-from ringfence.sinks.csv_files import COMMA_UTF8, SEMICOLON_LATIN1
+from ringfence.sinks.csv_files import COMMA_UTF8, SEMICOLON_LATIN1, Dialect
 from ringfence.sinks.named_files import write_named_files
 from ringfence.storage import materialize
 
@@ -18,6 +19,30 @@ DIALER_TARGET_ROWS = 400
 MESSAGE_FILES = 10
 
 
+def split_table(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    part_size: PartSize,
+    output_dir: str,
+    stem: str,
+    dialect: Dialect,
+) -> DataFrame:
+    """Write all columns, in a unique `order`, as <stem>_V<rows>_pt<n>.csv; returns the manifest."""
+    keys = [as_column(key).alias(f"key_{n}") for n, key in enumerate(order)]
+    packed = materialize(rows.select(F.struct("*").alias("row"), *keys))
+    file_name = F.format_string("%s_V%d_pt%d.csv", F.lit(stem), "part_rows", "part")
+    parts = batch(packed, [], packed.columns[1:], part_size)
+    return write_named_files(
+        parts.select("row.*", F.col("position").alias("_position"), file_name.alias("_file_name")),
+        output_dir,
+        columns=rows.columns,
+        order="_position",
+        dialect=dialect,
+        export=f"split-{stem}",
+        name="_file_name",
+    )
+
+
 def split_dialer_lists(
     leads: DataFrame,
     output_dir: str,

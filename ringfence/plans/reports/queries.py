@@ -1,24 +1,29 @@
 """Named queries on the dialer's performance."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.plans.reports import dialer, estimates, outcomes
+from ringfence.rules.scopes import DIALER_REPORT, OUTCOME_REPORT, SALES_CALLS
 from ringfence.sources.tables import Tables
 
 
-def dialer_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def dialer_hourly(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
     """Attempts and answers per hour, campaign, mailing and outcome, with area and list type."""
-    return dialer.dialer_hourly(Tables(spark, data_dir).calls)
+    return dialer.dialer_hourly(Tables(spark, data_dir).calls, DIALER_REPORT.starting(since))
 
 
-def answer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_rate(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
     """Areas and list types ranked by the share of attempts that were answered."""
-    return dialer.answer_rate(Tables(spark, data_dir).calls)
+    return dialer.answer_rate(Tables(spark, data_dir).calls, DIALER_REPORT.starting(since))
 
 
-def best_calling_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_calling_hours(
+    spark: SparkSession, data_dir: str, *, since: date | None = None
+) -> DataFrame:
     """Weekday and hour slots ranked by answer rate per area, to schedule the dialer."""
-    return dialer.best_calling_hours(Tables(spark, data_dir).calls)
+    return dialer.best_calling_hours(Tables(spark, data_dir).calls, SALES_CALLS.starting(since))
 
 
 def answer_rate_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +36,28 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialer.peak_concurrent_calls(Tables(spark, data_dir).calls)
 
 
-def disposition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def disposition_counts(
+    spark: SparkSession, data_dir: str, *, since: date | None = None
+) -> DataFrame:
     """Calls per month, outcome and call type over the long history."""
-    return outcomes.disposition_counts(Tables(spark, data_dir).calls)
+    calls = Tables(spark, data_dir).calls
+    return outcomes.disposition_counts(calls, OUTCOME_REPORT.starting(since))
 
 
-def disposition_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def disposition_monthly(
+    spark: SparkSession, data_dir: str, *, since: date | None = None
+) -> DataFrame:
     """Each outcome's calls per month, beside the month's total."""
-    return outcomes.disposition_monthly(Tables(spark, data_dir).calls)
+    calls = Tables(spark, data_dir).calls
+    return outcomes.disposition_monthly(calls, OUTCOME_REPORT.starting(since))
 
 
-def disposition_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def disposition_share(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, day: date | None = None
+) -> DataFrame:
     """How each day's answered calls divide among outcomes."""
-    return outcomes.disposition_share(Tables(spark, data_dir).calls)
+    calls = Tables(spark, data_dir).calls
+    return outcomes.disposition_share(calls, DIALER_REPORT.starting(since), day)
 
 
 def outcome_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:

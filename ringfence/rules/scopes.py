@@ -1,6 +1,6 @@
 """Which campaigns, queues and periods each job reads."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from ringfence.functions.dates import shift_months
@@ -26,6 +26,10 @@ class Scope:
     def first_day(self, as_of: date) -> date | None:
         return self.since if self.months_back is None else shift_months(as_of, -self.months_back)
 
+    def starting(self, day: date | None) -> "Scope":
+        """The same rows from another day on; without a day, the scope as it is."""
+        return self if day is None else replace(self, months_back=None, since=day)
+
 
 # Dialer campaigns: those of sales, those that count for the call cap, and those that are scored.
 SALES_CAMPAIGNS = Equals(1025, 1299, 1553, 1605, 1690)

@@ -58,8 +58,9 @@ def write_named_files(
     order: str,
     dialect: Dialect,
     export: str,
+    name: str = "file_name",
 ) -> DataFrame:
-    """Write one file per `file_name` in `df`, and return each name with its `row_count`.
+    """Write one file per value of the column `name`, and return each `file_name` and `row_count`.
 
     `order` must be unique within a file. `export` names the series of files: afterwards, the files
     of that series in `output_dir` are exactly this run's, and those of other series are untouched.
@@ -69,7 +70,7 @@ def write_named_files(
     output = Folder(spark, output_dir)
     runs = output / RECORDS / re.sub(r"\W+", "-", export)
     lines = (
-        df.select("file_name", order, dialect.line(columns).alias("line"))
+        df.select(F.col(name).alias("file_name"), order, dialect.line(columns).alias("line"))
         .repartitionByRange("file_name", order)
         .sortWithinPartitions("file_name", order)
         .drop(order)

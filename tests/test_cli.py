@@ -6,6 +6,7 @@ import pytest
 
 from ringfence.catalog import named_queries
 from ringfence.cli import main
+from tests.support.folders import files_in
 
 DATED = "--as-of 2026-06-01"
 
@@ -26,6 +27,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         (f"screen --sheet base_ATIVA --program-pattern enf --name enf {DATED}", "enf/*.parquet"),
         (f"screen-standard {DATED}", "carrinho/*.parquet"),
         (f"enrollment --stages inscrito --parts 2 --no-dialer {DATED}", "messages/*_Pt2.csv"),
+        (f"enrollment --no-cap --no-messages {DATED}", "dialer/CAP_OPS_*"),
         ("split messages", "mensagens_v20_pt10.csv"),
         ("backfill 2026-04-01 2026-05-01", "run_date=2026-05-01/*.parquet"),
         (f"registry {DATED}", "*/*.parquet"),
@@ -46,6 +48,45 @@ def test_a_stream_runs_over_what_has_arrived(spark, samples, tmp_path, capsys):
     assert main(["stream", "dialer-hourly", *folders]) == 0
     assert "2026-05-" in capsys.readouterr().out
 
+    shutil.copyfile(samples / "sf0.001/calls.parquet", tmp_path / "calls.parquet/again.parquet")
+    assert main(["stream", "dialer-hourly", *folders]) == 0
+    assert main(["compact", "dialer-hourly", *folders[2:]]) == 0
+    assert any(tmp_path.glob("out/table/snapshot-1/*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "query, first, last",
+    [
+        ("disposition_share --since 2026-04-01 --day 2026-04-14", "2026-04-14", "2026-04-14"),
+        ("dialer_hourly --since 2026-05-20", "2026-05-20", "2026-05-31"),
+        ("daily_sales --since 2026-05-20", "2026-05-20", "2026-06-01"),
+    ],
+)
+def test_a_report_takes_its_dates(spark, samples, tmp_path, query, first, last):
+    folders = ["--data", str(samples / "sf0.01"), "--output", str(tmp_path)]
+    assert main(["query", *query.split(), *folders]) == 0
+    rows = spark.read.parquet(f"{tmp_path}/{query.split()[0]}").collect()
+    assert rows and all(first <= str(row.data) <= last for row in rows)
+
+
+def test_a_date_that_a_query_would_ignore_is_refused(spark, caplog):
+    assert main(["query", "phone_forms", "--data", "anywhere", *DATED.split()]) == 1
+    assert "phone_forms takes no --as-of" in caplog.text
+
+
+def test_any_list_is_split_with_all_its_columns(spark, tmp_path):
+    (tmp_path / "list.csv").write_bytes(b"position;E.mail\r\n3;c\r\n1;\r\n2;b\r\n")
+    spark.range(3, numPartitions=2).write.parquet(f"{tmp_path}/ids.parquet")
+    for name in ("list.csv", "ids.parquet"):
+        options = f"--by rows --number 2 --name {name[:3]} --output {tmp_path}/out"
+        assert main(["split-file", f"{tmp_path}/{name}", *options.split()]) == 0
+    assert files_in(tmp_path / "out") == {
+        "lis_V2_pt1.csv": b"position;E.mail\n3;c\n1;\n",
+        "lis_V1_pt2.csv": b"position;E.mail\n2;b\n",
+        "ids_V2_pt1.csv": b"id\n0\n1\n",
+        "ids_V1_pt2.csv": b"id\n2\n",
+    }
+
 
 def test_a_missing_drive_is_a_plain_error(spark, samples, tmp_path, caplog):
     folders = ["--data", str(samples / "sf0.001"), "--output", f"{tmp_path}/out"]
