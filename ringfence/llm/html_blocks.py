@@ -28,7 +28,7 @@ ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td
 
 # Tags that have a place of their own in a path vector. All other tags and names share hashed ones.
 KNOWN_TAGS = (
-    "article main section div p heading ul ol li dl table td blockquote pre figure figcaption "
+    "article main section div p h1 heading ul ol li dl table td blockquote pre figure figcaption "
     "address nav header footer aside form dialog menu button select label svg"
 ).split()
 # The parts of a page, and the words in class, id and role attributes that name them.
@@ -46,11 +46,11 @@ PARTS = {
     "hidden": "hidden",
 }
 
-HASHED_PLACES = 24
+PATH_PLACES = 64
 WORD_PLACES = 16
 _PLACES = [*(f"<{tag}>" for tag in KNOWN_TAGS), *PARTS]
 _PART_OF = {word: part for part, words in PARTS.items() for word in words.split()}
-PATH_PLACES = len(_PLACES) + HASHED_PLACES
+_HASHED_PLACES = PATH_PLACES - len(_PLACES)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)(?:>|\Z)"""
@@ -70,6 +70,13 @@ def places(*names: str) -> int:
     return sum(1 << _PLACES.index(name) for name in set(names))
 
 
+# Everything that stands around an article.
+FURNITURE = places(
+    *(part for part in PARTS if part != "content"),
+    *(f"<{tag}>" for tag in "nav header footer aside form dialog menu button select svg".split()),
+)
+
+
 class Block(NamedTuple):
     """`path` has the bits of all elements around the text, and `leaf` those of the innermost.
 
@@ -181,7 +188,7 @@ def _decoded(text: str) -> str:
 def _bits_of(tag: str, attributes: str) -> int:
     if tag in ("html", "body"):
         return 0
-    names = {"<heading>" if re.fullmatch("h[1-6]", tag) else f"<{tag}>"}
+    names = {"<heading>" if re.fullmatch("h[2-6]", tag) else f"<{tag}>"}
     for key, value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'")
         if key in ("class", "id", "role", "itemprop"):
@@ -190,31 +197,39 @@ def _bits_of(tag: str, attributes: str) -> int:
             names.update(_PART_OF.get(word, f".{word}") for word in words)
         elif key == "hidden" or (key == "style" and _INVISIBLE.search(value)):
             names.add("hidden")
-    hashed = {len(_PLACES) + zlib.crc32(n.encode()) % HASHED_PLACES for n in names - {*_PLACES}}
+    hashed = {len(_PLACES) + zlib.crc32(n.encode()) % _HASHED_PLACES for n in names - {*_PLACES}}
     return places(*names.intersection(_PLACES)) | sum(1 << place for place in hashed)
 
 
 def path_vectors(bits: Sequence[int] | np.ndarray) -> np.ndarray:
     as_bytes = np.asarray(bits, "<u8").view(np.uint8).reshape(-1, 8)
-    return np.unpackbits(as_bytes, axis=1, count=PATH_PLACES, bitorder="little")
+    return np.unpackbits(as_bytes, axis=1, bitorder="little")
 
 
 def vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
-    """A row for each block of the pages: its path, leaf and hashed words, and some measures."""
+    """A row for each block of the pages.
+
+    It has the block's path, leaf and hashed words; its containers' shares of the prose, and which
+    of them hold a title or the block before; and its length, links and signs.
+    """
     texts, paths, leaves, link_shares, containers = zip(*(b for page in pages for b in page))
     words, page_of = Words.split(pa.array(texts)), np.repeat(range(len(pages)), [*map(len, pages)])
     slots = words.owners * WORD_PLACES + (words.hashes() % WORD_PLACES).astype(np.int64)
     bags = np.bincount(slots, minlength=len(texts) * WORD_PLACES).reshape(-1, WORD_PLACES)
 
     prose = words.counts * (1 - np.array(link_shares))
+    boxes = np.unique(page_of[:, None] << 32 | np.array(containers), return_inverse=True)[1]
+    titled = boxes[np.array(leaves, np.uint64) & places("<h1>") > 0, 1]
     # How much of the page's prose lies in each container, or at most two levels below it.
-    _, boxes = np.unique(page_of[:, None] << 32 | np.array(containers), return_inverse=True)
-    held = np.bincount(boxes.ravel(), prose.repeat(3))[boxes].reshape(-1, 3)
+    held = np.bincount(boxes.ravel(), prose.repeat(3))[boxes]
     columns = (
         path_vectors(paths),
         path_vectors(leaves),
+        3 * (np.array(paths, np.uint64) & FURNITURE > 0),
         bags / (words.counts[:, None] + 4),
         np.minimum(held / (np.bincount(page_of, prose)[page_of, None] + 1), 1),
+        np.isin(boxes, titled),
+        (boxes[:, :, None] == np.vstack([[-1] * 3, boxes[:-1]])[:, None, :]).reshape(-1, 9),
         np.minimum(np.log1p(words.counts) / 4, 1.25),
         link_shares,
         [text[-1] in ".!?。" for text in texts],

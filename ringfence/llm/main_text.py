@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.llm.corpus import per_text, text_of, with_fields
-from ringfence.llm.html_blocks import PARTS, Block, PageReader, places, vectors
+from ringfence.llm.html_blocks import FURNITURE, Block, PageReader, places, vectors
 from ringfence.llm.lstm import Batch, Tagger
 from ringfence.llm.page_layouts import labelled_page
 from ringfence.llm.training import sample_texts
 
 SAMPLE_PAGES = 400
+SAMPLE_BYTES = 4 << 20
 GENERATED_PAGES = 1_500
 TRAINING_STEPS = 400
 
@@ -29,12 +30,8 @@ _PAGES_PER_STEP = 24
 # Longer pages are taught in pieces, as the time of a step follows its longest sequence.
 _BLOCKS_PER_LESSON = 60
 _ARTICLE = places("<article>", "<main>")
-_ARTICLE_TITLE = places("<article>", "<heading>")
+_ARTICLE_TITLE = places("<article>", "<h1>")
 _HEADER = places("<header>", "header")
-_FURNITURE = places(
-    *(part for part in PARTS if part != "content"),
-    *(f"<{tag}>" for tag in "nav header footer aside form dialog menu button select svg".split()),
-)
 
 
 @dataclass(frozen=True)
@@ -46,15 +43,17 @@ class MainTextExtractor:
         cls,
         pages: DataFrame,
         sample_pages: int = SAMPLE_PAGES,
+        sample_bytes: int = SAMPLE_BYTES,
         generated_pages: int = GENERATED_PAGES,
         steps: int = TRAINING_STEPS,
     ) -> "MainTextExtractor":
         """Train on the `html` of at most `sample_pages` pages, and on layouts of their words.
 
-        An empty table leaves only the generated pages.
+        They are taken whole, up to `sample_bytes` in all. An empty table leaves only the layouts.
         """
         reader = PageReader()
-        sample = sample_texts(pages.select(text_of("html").alias("text")), sample_pages)
+        sources = pages.select(text_of("html").alias("text"))
+        sample = sample_texts(sources, sample_pages, sample_bytes)
         crawled = [reader.blocks(page) for page in sample["text"].to_pylist()]
         words = [word for page in crawled for block in page for word in block.text.split()]
         taught = [labelled_page(words or ["text"], seed, reader) for seed in range(generated_pages)]
@@ -101,5 +100,5 @@ def _main_texts(tagger: Tagger, sources: pa.Array) -> pa.Array:
 def _declared_main(block: Block) -> bool:
     """Whether markup puts the block in the article, and in no furniture but its title's header."""
     is_title = block.path & _ARTICLE_TITLE == _ARTICLE_TITLE
-    furniture = _FURNITURE & ~_HEADER if is_title else _FURNITURE
+    furniture = FURNITURE & ~_HEADER if is_title else FURNITURE
     return bool(block.path & _ARTICLE) and not block.path & furniture

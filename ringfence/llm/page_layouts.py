@@ -51,7 +51,7 @@ class _Layout:
 
     def _article_body(self) -> str:
         pieces = [self._element("p", self._prose(1, 60, _MAIN))]
-        for _ in range(self._pick(0, 1, 2, 3, 5, 8, 12)):
+        for _ in range(self._pick(0, 1, 2, 3, 5, 8, 12) + 2 * (not self._named)):
             pieces += [self._some(advert=0.06, sidebar=0.03, form=0.02, notice=0.02), self._piece()]
         body = "".join(pieces)
         body = self._wrap("content", "section", body) if self._chance(0.3) else body
@@ -82,18 +82,19 @@ class _Layout:
         return "".join(self._wrap(part, _TAGS.get(part), self._furniture(part)) for part in parts)
 
     def _furniture(self, part: str) -> str:
-        heading = self._element("h3", self._phrase(1, 5)) * self._chance(0.5)
+        level = self._pick("h1", "div") if part == "header" else "h3"
+        heading = self._element(level, self._phrase(1, 4)) * self._chance(0.5)
         links = [self._link() for _ in range(self._random.randint(2, 6))]
         menu = self._pick(" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>")
-        longest = self._pick(15, 40, 90) if self._named else 15
-        count = self._pick(1, 1, 2, 4) if self._named else 1
+        longest, count = self._pick(15, 15, 40, 90 if self._named else 60), self._pick(1, 1, 2, 4)
         notes = [self._prose(3, longest) for _ in range(count)]
         note = self._pick(notes[0], "".join(self._element("p", text) for text in notes))
         button = self._element(self._pick("button", "label", "select"), self._phrase(1, 2))
         rights = f"© {self._prose(2, 8)}"
         if part == "comments":
             tag = self._pick("div", "li", "article" if self._named else "div")
-            posts = (self._pick("", f"<div>{self._link()}</div>") + f"<p>{text}" for text in notes)
+            author = self._pick("", self._link(), self._phrase(1, 4))
+            posts = (f"<div>{author}</div><p>{text}" for text in notes)
             return heading + "".join(self._element(tag, post) for post in posts)
         return {
             "menu": menu,
