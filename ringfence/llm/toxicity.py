@@ -39,7 +39,7 @@ IDENTITY_GROUPS = (
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("disabled", "blind", "deaf", "autistic", "elderly"),
 )
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (3, 4, 5, 7)
 ROWS_PER_LABEL = 3_000
 
 _STEPS = 400
@@ -78,7 +78,7 @@ class ToxicityModel:
         rows_per_label: int = ROWS_PER_LABEL,
         identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
         pairing: float = 1.0,
-        sparsity: float = 0.5,
+        sparsity: float = 0.25,
     ) -> "ToxicityModel":
         """Learn from at most `rows_per_label` toxic (1) and as many harmless (0) documents.
 
@@ -148,7 +148,12 @@ def _features(texts: pa.Array, wanted: np.ndarray) -> _Features:
 
 
 def _feature_hashes(vocabulary: pa.Array) -> list[np.ndarray]:
-    stems = (hash_strings(pc.utf8_slice_codeunits(vocabulary, 0, n), seed=n) for n in STEM_LENGTHS)
+    """Those of each word and of its stems; 0 where the word is no longer than the stem."""
+    lengths = pc.utf8_length(vocabulary).to_numpy()
+    stems = (
+        hash_strings(pc.utf8_slice_codeunits(vocabulary, 0, n), seed=n) * (lengths > n)
+        for n in STEM_LENGTHS
+    )
     return [hash_strings(vocabulary), *stems]
 
 
@@ -164,16 +169,17 @@ def _index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The hashes of the features that a clearly larger share of the toxic texts has."""
+    """The hashes of the features that several toxic texts have, and clearly fewer others."""
     abusive = texts.filter(pa.array(toxic == 1))
     seen = [h for chunk in chunks(abusive) for h in _feature_hashes(Words.folded(chunk).vocabulary)]
     if not seen:
         return np.empty(0, np.uint64)
     hashes = pc.unique(pa.array(np.concatenate(seen))).to_numpy()
-    excess, total, first, rate = np.zeros(len(hashes)), np.zeros(len(hashes)), 0, toxic.mean()
+    (in_toxic, total), first, rate = np.zeros((2, len(hashes))), 0, toxic.mean()
     for chunk in chunks(texts):
         rows, numbers, _ = _features(chunk, hashes)
-        excess += np.bincount(numbers, toxic[first + rows] - rate, len(hashes))
+        in_toxic += np.bincount(numbers, toxic[first + rows], len(hashes))
         total += np.bincount(numbers, minlength=len(hashes))
         first += len(chunk)
-    return hashes[(total > 1) & (excess > _MIN_EVIDENCE * np.sqrt(total * rate * (1 - rate)))]
+    telling = in_toxic - rate * total > _MIN_EVIDENCE * np.sqrt(total * rate * (1 - rate))
+    return hashes[telling & (in_toxic > 1) & (hashes != 0)]
