@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.llm.words import offsets_of, ranges, run_heads
+from ringfence.operators.ranking import first_per_key
 
 BLOCK_BYTES = 8 << 20
 PACKETS = "block int, sender int, records binary"
@@ -24,14 +25,21 @@ _ROW_BYTES = 64
 
 
 class Blocks:
-    """Rows with `row_key` and `text`, dealt by key into blocks of about `block_bytes` of text.
+    """The rows of `corpus.keyed`, dealt by key into blocks of about `block_bytes` of text.
 
     The key hashes the id too, so copies and large sources spread evenly. However many passes a
-    plan makes over the blocks, Spark shuffles the texts once.
+    plan makes over the blocks, Spark shuffles the texts once. Only repeats of one row, id and all,
+    cannot be spread. If they would overfill a block, the rows are first `collapsed` to one of each.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
-        size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+        weight = F.octet_length("text") + _ROW_BYTES
+        by_key = rows.groupBy("row_key").agg(F.max(weight).alias("one"), F.sum(weight).alias("all"))
+        totals = by_key.agg(F.sum("one"), F.sum("all"), F.max(F.col("all") - F.col("one")))
+        distinct_size, size, most_repeated = (total or 0 for total in totals.first())
+        self.collapsed = most_repeated > block_bytes
+        if self.collapsed:
+            rows, size = first_per_key(rows, ["doc_id", "row_key"], ["row_key"]), distinct_size
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self.count = max(math.ceil(size / block_bytes), cores)
         numbered = rows.withColumn("block", F.pmod("row_key", F.lit(self.count)).cast("int"))

@@ -18,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from ringfence.llm import count_min
 from ringfence.llm.blocks import BLOCK_BYTES, PACKETS, Blocks, number_of, pack, records_of, unpack
-from ringfence.llm.corpus import keyed, struct_array
+from ringfence.llm.corpus import attach, keyed, struct_array
 from ringfence.llm.words import Words, offsets_of, ranges, run_heads, window_hashes
 
 _RESULT = "text string, n_words long, n_removed long"
+_CARRIED = ("doc_id", "row_key", "others")
 _PLACE = ("doc_id", "row_key", "start")
 _OCCURRENCE = np.dtype(
     {"names": [*_PLACE, "high", "low", "later"], "formats": "<i8 <i8 <i4 <u8 <u8 ?".split()}
@@ -50,8 +51,11 @@ def remove_repeated_passages(
     estimates = count_min.sketch(blocks, lambda texts: _hashes(Words.split(texts), width))
     suspects = blocks.rescan(estimates, partial(_send_suspects, width, blocks.count), PACKETS)
     repeats = blocks.relay(suspects, partial(_report_repeats, blocks.count))
-    schema = StructType([rows.schema["others"]]).add("result", result)
-    return blocks.rescan(repeats, partial(_cut, width), schema).select("others.*", "result.*")
+    schema = StructType([rows.schema[name] for name in _CARRIED]).add("result", result)
+    cut = blocks.rescan(repeats, partial(_cut, width), schema)
+    if blocks.collapsed:
+        return attach(docs, cut.select("doc_id", "row_key", "result.*"))
+    return cut.select("others.*", "result.*")
 
 
 def _hashes(words: Words, width: int, seed: int = 0) -> np.ndarray:
@@ -109,7 +113,7 @@ def _cut(width: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
     result = struct_array(
         text=_without(texts, words, removed), n_words=words.counts, n_removed=words.totals(removed)
     )
-    return pa.table({"others": rows["others"], "result": result})
+    return rows.select(_CARRIED).append_column("result", result)
 
 
 def _without(texts: pa.Array, words: Words, removed: np.ndarray) -> pa.Array:

@@ -64,6 +64,14 @@ def test_odd_rows_lose_nothing_and_null_ids_come_last(spark):
     assert_clashing_columns_kept(rows)
 
 
+def test_one_row_repeated_very_often_does_not_fill_a_block(spark):
+    text = prose(30, 1)
+    docs = documents(spark, [(1, f"{text} more"), *[(None, text)] * 3_000])
+    assert Blocks(keyed(docs), block_bytes=10_000).collapsed
+    cut = remove_repeated_passages(docs, block_bytes=10_000)
+    assert Counter(cut.collect()) == {(1, f"{text} more", 31, 0): 1, (None, "", 30, 30): 3_000}
+
+
 def test_empty_table(spark):
     cut = remove_repeated_passages(documents(spark, []))
     assert cut.columns == ["doc_id", "text", "n_words", "n_removed"] and cut.collect() == []
