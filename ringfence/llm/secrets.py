@@ -1,6 +1,6 @@
 """Finding and redacting credentials, with built-in functions only.
 
-Three patterns find what has a known form. Any other long token is reported if the tests of
+Three patterns find what has a known form. Besides, any long token is reported if the tests of
 `randomness` cannot tell it from a random one. How low its p-value may be is set from the corpus,
 for each encoding and band of lengths, so that few of the reported tokens are ordinary text.
 """
@@ -35,8 +35,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """Add `secrets`, the spans (kind, start, end) in the text, by start and then kind.
 
     The kinds are assign (with the name), access, hex and random. Those of one kind never overlap,
-    those of different kinds may. A token that is wholly an access key or a hex number is not
-    reported again as random. A null or empty text has no spans. No text is shuffled.
+    those of different kinds may: a real key in hex is also random, and a row of zeros is not. A
+    null or empty text has no spans. No text is shuffled.
     """
     levels = calibrate(docs, false_discovery_rate)
     return docs.withColumn("secrets", secret_spans(text_of(), levels))
@@ -110,9 +110,8 @@ def _tested(token: Column) -> Column:
 
     def result(encoding: Column) -> Column:
         stratum = F.concat_ws("/", encoding, F.floor(F.log2(F.length(token))))
-        known_form = token.rlike(f"^({ACCESS_KEY}|{HEX_NUMBER})$")
         return F.when(
-            encoding.isNotNull() & randomness.mixes_classes(token) & ~known_form,
+            encoding.isNotNull() & randomness.mixes_classes(token),
             F.struct(stratum.alias("stratum"), randomness.p_value(token, encoding).alias("p")),
         )
 
