@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from ringfence.llm.words import offsets_of, ranges, run_heads
 from ringfence.operators.ranking import first_per_key
+from ringfence.storage import task_count
 
 BLOCK_BYTES = 8 << 20
 PACKETS = "block int, sender int, records binary"
 
 # What a row counts for besides its text, so that very many empty texts are divided too.
 _ROW_BYTES = 64
+# A task works through its blocks one at a time, so a large corpus needs no millions of tasks.
+_BLOCKS_PER_TASK = 32
 
 
 class Blocks:
@@ -40,13 +43,14 @@ class Blocks:
         self.collapsed = most_repeated > block_bytes
         if self.collapsed:
             rows, size = first_per_key(rows, ["doc_id", "row_key"], ["row_key"]), distinct_size
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil(size / block_bytes), cores)
+        spark = rows.sparkSession
+        self.count = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
+        self._tasks = min(self.count, max(task_count(spark), self.count // _BLOCKS_PER_TASK))
         numbered = rows.withColumn("block", F.pmod("row_key", F.lit(self.count)).cast("int"))
         self._rows = self._by_block(numbered)
 
     def _by_block(self, df: DataFrame):
-        return df.repartition(self.count, "block").groupBy("block")
+        return df.repartition(self._tasks, "block").groupBy("block")
 
     def scan(self, function: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """The packets that `function` makes of each block's rows."""
