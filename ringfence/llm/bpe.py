@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.llm.corpus import per_text, text_of, with_fields
+from ringfence.llm.corpus import per_text, struct_array, text_of, with_fields
 from ringfence.llm.words import list_array, offsets_of, ranges
 
 # Contractions, words, numbers, other signs and white space: the split of the 50k vocabularies.
@@ -167,23 +167,37 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            parts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-            joined = pc.binary_join(list_array(_bounds(lists), parts), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+            return _decode(tokens, lists)
 
         return decoded(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Encode and decode in one pass, which takes half the Python workers that two would.
 
-def packed_ids(ids: Column | str) -> Column:
-    """The ids as little-endian 32-bit integers, the form that training jobs map into memory."""
+        Adds n_tokens, packed_ids (little-endian 32-bit integers, as training jobs map them into
+        memory) and the `decoded` bytes. All are empty for a null or empty text.
+        """
+        encode, tokens = _Encoder(self._tables, self._pattern), self._tokens
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        buffers = (4 * _bounds(lists)).astype(np.int32), lists.flatten().to_numpy().astype("<u4")
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            sizes, decoded = np.diff(_bounds(ids)), _decode(tokens, ids)
+            return struct_array(n_tokens=sizes, packed_ids=_pack(ids), decoded=decoded)
 
-    return packed(ids)
+        fields = "n_tokens long, packed_ids binary, decoded binary"
+        return with_fields(docs, per_text(there_and_back, fields, text_of()))
+
+
+def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    joined = pc.binary_join(list_array(_bounds(lists), parts), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
+def _pack(lists: pa.Array) -> pa.Array:
+    buffers = (4 * _bounds(lists)).astype(np.int32), lists.flatten().to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
 
 
 def _bounds(lists: pa.Array) -> np.ndarray:

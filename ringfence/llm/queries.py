@@ -8,7 +8,7 @@ counts and digests in the place of texts and token lists.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.llm.bpe import Tokenizer, packed_ids, read_ranks
+from ringfence.llm.bpe import Tokenizer, read_ranks
 from ringfence.llm.corpus import read_table
 from ringfence.llm.decontamination import find_contamination
 from ringfence.llm.jaccard import JaccardJoin
@@ -52,11 +52,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     tokenizer = Tokenizer(spark, read_ranks())
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
+    return tokenizer.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

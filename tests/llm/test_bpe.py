@@ -5,7 +5,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ringfence.llm.bpe import SPLIT_PATTERN, Merges, Tokenizer, merge_pieces, packed_ids, read_ranks
+from ringfence.llm.bpe import SPLIT_PATTERN, Merges, Tokenizer, merge_pieces, read_ranks
 from tests.llm.support import (
     ODD_ROWS,
     assert_clashing_columns_kept,
@@ -33,8 +33,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer):
     texts = ["".join(draw.choices(signs, k=draw.randint(1, 80))) for _ in range(400)]
     texts += [prose(100_000, 1), "a" * 9_999, " " * 3_000, "".join(draw.choices("theran", k=9_000))]
     docs = with_clashing_columns(documents(spark, [*texts, *ODD_ROWS]), "n_tokens")
-    outputs = {"decoded": tokenizer.decode("token_ids"), "packed": packed_ids("token_ids")}
-    rows = tokenizer.encode(docs).withColumns(outputs).collect()
+    encoded = tokenizer.encode(tokenizer.round_trip(docs))
+    rows = encoded.withColumn("from_ids", tokenizer.decode("token_ids")).collect()
 
     library = tiktoken.Encoding(
         "test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={}
@@ -42,8 +42,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer):
     assert len(rows) == len(texts) + len(ODD_ROWS)
     for row in rows:
         ids = library.encode_ordinary(row.text or "")
-        assert (row.token_ids, row.n_tokens, row.packed) == (ids, len(ids), packed(ids))
-        assert row.decoded == (row.text or "").encode()
+        assert (row.token_ids, row.n_tokens, row.packed_ids) == (ids, len(ids), packed(ids))
+        assert row.decoded == row.from_ids == (row.text or "").encode()
     assert_clashing_columns_kept(rows)
 
 
