@@ -1,6 +1,8 @@
 """Folders on the cluster's file system, and scratch space in its shared checkpoint folder."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -86,14 +88,19 @@ def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one.
+
+    It then gets a temporary folder, which lasts as long as the program.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise MissingInputError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringfence-"))
+    own_folder = tempfile.mkdtemp(prefix="ringfence-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

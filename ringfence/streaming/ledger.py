@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.sinks.datasets import staging
-from ringfence.storage import Folder, materialize
+from ringfence.storage import Folder, materialize, task_count
 
+_ROWS_PER_FILE = 2_000_000
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -40,9 +41,12 @@ class Ledger:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch. If it is replayed after a stop, only its missing days are added."""
+        days, count = rows.agg(F.count_distinct("day"), F.count("*")).first()
+        # A quiet day gets one file, a busy one is split, and many days are written side by side.
+        tasks = max(min(days, task_count(self._spark)), count // _ROWS_PER_FILE, 1)
+        in_order = rows.repartitionByRange(tasks, "day", F.xxhash64(*rows.columns))
         with staging(self._spark, self._folder.uri) as draft:
-            # Rebalancing gives a quiet day one file, and still splits a busy one.
-            rows.hint("rebalance", "day").write.parquet(draft.uri, partitionBy="day")
+            in_order.write.parquet(draft.uri, partitionBy="day")
             for name in draft.names():
                 target = self._folder / f"{name}/batch={batch}"
                 if name.startswith("day=") and not target.exists():
