@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the labels and the benchmark. All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from ringfence.llm.jaccard import JaccardJoin
 from ringfence.llm.prefix_filter import Similarity
 from ringfence.llm.quality_rules import QualityRules
 from ringfence.llm.secrets import redact_secrets
+from ringfence.session import build_session
+from ringfence.sinks.datasets import publish
+from ringfence.storage import scratch_space
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +60,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing each result in the shared folder."""
+    """Take the folder's documents through all stages, which hand over in the shared folder."""
+    *cleaning, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in cleaning:
         docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and store its token ids.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where to store the result")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    with scratch_space(spark):
+        publish(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ringfence.llm.html_blocks import PageReader, vectors
 from ringfence.llm.lstm import Tagger
@@ -13,6 +15,8 @@ MENU = '<a href="/">Home</a> | <a href="/news">News</a> | <a href="/about">About
 ARTICLE = f"<h1>A title</h1><p>{ONE}<p>{TWO}</p>{{}}<h2>More</h2><p>{THREE}</p>"
 EXPECTED = f"A title\n{ONE}\n{TWO}\nMore\n{THREE}"
 
+FRAGMENTS = [*"<>/=\"' &#;x1ſ\n", "<p", "<a href", "</", "<!--", "script", "br", "<li>", "</li>"]
+
 # Made-up pages around the same article.
 LAYOUTS = {
     "landmarks": f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head>
@@ -61,6 +65,14 @@ def test_blocks_of_broken_markup(source, texts):
     assert [block.text for block in PageReader().blocks(source)] == texts
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
+def test_any_markup_gives_trimmed_blocks_with_finite_vectors(pieces):
+    blocks = PageReader().blocks("start" + "".join(pieces))
+    assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)
+    assert np.isfinite(vectors([blocks])).all()
+
+
 def test_gradients_match_finite_differences():
     draw, lengths = np.random.default_rng(0), np.array([3, 1, 0, 5])
     tagger = Tagger(*(draw.normal(size=p.shape) for p in Tagger.untrained(4, 3, 2).parameters))

@@ -48,4 +48,5 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
 @pytest.mark.parametrize("rows, kept", [([], []), ([(None, prose(30, 1))] * 2, [None])])
 def test_a_whole_run_without_labels(spark, tmp_path, rows, kept):
     write_inputs(spark, tmp_path, rows, [])
-    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == kept
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/tokens"])
+    assert [row.doc_id for row in spark.read.parquet(f"{tmp_path}/tokens").collect()] == kept
