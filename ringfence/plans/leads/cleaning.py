@@ -15,6 +15,8 @@ from ringfence.rules.areas import CART_AREA
 from ringfence.rules.sheets import ALL_SHEETS, CART, COMMON_COLUMNS, Sheet
 from ringfence.storage import materialize
 
+CLEANING_STEPS = ("repeated_copy", "no_email", "not_mobile", "repeated_phone")
+
 
 def lead_order() -> list[Column]:
     """The order that decides which duplicate stays and where a lead stands in its file."""
@@ -66,10 +68,13 @@ def standardize(leads: DataFrame, sheets: Sequence[Sheet] = ALL_SHEETS) -> DataF
     return _infer_area(standard, without_area).drop("folded") if without_area else standard
 
 
+def _same_copy() -> list[Column | str]:
+    return ["sheet", "copy", F.when(F.col("copy").isNull(), F.col("row_id"))]
+
+
 def drop_repeated_copies(leads: DataFrame) -> DataFrame:
     """Keep each sheet's first lead per raw `copy`. Leads without one are not repeats."""
-    own_key = F.when(F.col("copy").isNull(), F.col("row_id"))
-    return first_per_key(leads, ["sheet", "copy", own_key], ["row_id"])
+    return first_per_key(leads, _same_copy(), ["row_id"])
 
 
 def normalize_contacts(leads: DataFrame) -> DataFrame:
@@ -85,6 +90,32 @@ def clean(standard: DataFrame) -> DataFrame:
     return first_per_key(reachable, ["sheet", "phone"], lead_order())
 
 
+def cleaning_tallies(standard: DataFrame) -> DataFrame:
+    """The sheet, phone and email of what `clean` keeps, and the leads behind each, in one pass.
+
+    `raw` counts those leads, and each of the CLEANING_STEPS those that are left after it. One more
+    row per sheet, without a phone, stands for the leads that do not reach the last step.
+    """
+    firsts = standard.groupBy(*_same_copy()).agg(
+        F.count("*").alias("raw"), F.min(F.struct("row_id", "email", "phone")).alias("first")
+    )
+    has_email = F.col("email") != ""
+    reachable = has_email & phones.is_mobile("phone")
+    return (
+        normalize_contacts(firsts.select("sheet", "copy", "raw", "first.*"))
+        .withColumn("phone", F.when(reachable, F.col("phone")))
+        .groupBy("sheet", "phone")
+        .agg(
+            F.min_by("email", F.struct(*lead_order())).alias("email"),
+            F.sum("raw").alias("raw"),
+            F.count("*").alias("repeated_copy"),
+            F.count_if(has_email).alias("no_email"),
+            F.count("phone").alias("not_mobile"),
+            F.least(F.count("phone"), F.lit(1)).alias("repeated_phone"),
+        )
+    )
+
+
 def clean_contacts(leads: DataFrame) -> DataFrame:
     """The cleaned leads' contacts, with their key and their position within the sheet."""
     cleaned = clean(standardize(leads)).select("sheet", "phone", "row_id", "email", "copy")

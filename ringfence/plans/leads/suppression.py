@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ringfence.concurrency import concurrently
 from ringfence.functions import phones
 from ringfence.functions.text import normalize_email
-from ringfence.operators.columns import union_by_name
 from ringfence.operators.filters import all_of
 from ringfence.operators.joins import flag_membership
 from ringfence.plans.compliance.blacklist import barred_phones
@@ -22,7 +21,6 @@ from ringfence.rules.scopes import CALL_LIMIT
 from ringfence.sources.drive import file_name
 from ringfence.sources.tables import Tables
 
-CLEANING_STEPS = ("repeated_copy", "no_email", "not_mobile", "repeated_phone")
 REASONS = (
     "blacklisted",
     "in_flight",
@@ -91,31 +89,15 @@ def suppression_waterfall(tables: Tables, as_of: date, call_limit: int = CALL_LI
 
     It counts the survivors of each step, so a lead is charged to the first step that removes it.
     """
-    standard = cleaning.standardize(tables.leads)
-    has_email = F.col("email") != ""
-    survivors = union_by_name(
-        [
-            standard.groupBy("sheet").agg(F.count("*").alias("raw")),
-            cleaning.normalize_contacts(cleaning.drop_repeated_copies(standard))
-            .groupBy("sheet")
-            .agg(
-                F.count("*").alias("repeated_copy"),
-                F.count_if(has_email).alias("no_email"),
-                F.count_if(has_email & phones.is_mobile("phone")).alias("not_mobile"),
-            ),
-            lead_suppression_flags(tables, as_of, call_limit)
-            .groupBy("sheet")
-            .agg(
-                F.count("*").alias("repeated_phone"),
-                *(
-                    F.count_if(~F.array_contains(F.array(*REASONS[: n + 1]), True)).alias(reason)
-                    for n, reason in enumerate(REASONS)
-                ),
-            ),
-        ]
+    tallies = cleaning.cleaning_tallies(cleaning.standardize(tables.leads))
+    survivors = flag_membership(tallies, suppression_lists(tables, as_of, call_limit)).withColumns(
+        {
+            reason: F.when(all_of([~F.col(r) for r in REASONS[: n + 1]]), F.col("repeated_phone"))
+            for n, reason in enumerate(REASONS)
+        }
     )
-    steps = [*CLEANING_STEPS, *REASONS]
-    left_after = F.array(*(F.coalesce(F.max(step), F.lit(0)) for step in ["raw", *steps]))
+    steps = [*cleaning.CLEANING_STEPS, *REASONS]
+    left_after = F.array(*(F.coalesce(F.sum(step), F.lit(0)) for step in ["raw", *steps]))
     index = F.col("index")
     before, after = F.get("left_after", index), F.get("left_after", index + 1)
     return (
