@@ -152,7 +152,7 @@ def build_mailing(
     """
     report_dir = f"{output_dir}/reports/{as_of}/{mailing.name}"
     planned = plan_mailings(tables, [mailing], as_of, call_limit, report_dir)
-    rows = materialize(_in_dialer_layout(planned, mailing))
+    rows = _in_dialer_layout(planned, mailing)
     _write_files(rows, mailing, as_of, output_dir)
     return rows
 
