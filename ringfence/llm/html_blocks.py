@@ -75,6 +75,11 @@ FURNITURE = places(
     *(part for part in PARTS if part != "content"),
     *(f"<{tag}>" for tag in "nav header footer aside form dialog menu button select svg".split()),
 )
+# Whole pages are often wrapped in a form or a "sidebar-layout". Inside these tags, that is void.
+_WRAPPERS = {
+    "article": places("<form>", "form", "header", "menu"),
+    "main": FURNITURE & ~places("hidden"),
+}
 
 
 class Block(NamedTuple):
@@ -103,8 +108,6 @@ class PageReader:
     def __init__(self):
         self._bits: dict[tuple[str, str], int] = {}
         self._ends = {tag: re.compile(f"</{tag}(?![a-z])", re.IGNORECASE) for tag in UNSHOWN_TAGS}
-        self._landmarks = places("<article>", "<main>")
-        self._wrappers = places("<form>", "form", "header", "menu")
 
     def blocks(self, page: str) -> list[Block]:
         """The stretches of text between block-level tags, in page order.
@@ -174,8 +177,7 @@ class PageReader:
     def _element(self, parent: _Element, tag: str, attributes: str, number: int) -> _Element:
         if (own := self._bits.get((tag, attributes))) is None:
             own = self._bits[tag, attributes] = _bits_of(tag, attributes)
-        # Whole pages are often wrapped in a form or a "header-layout"; an article starts afresh.
-        inherited = parent.path & ~self._wrappers if own & self._landmarks else parent.path
+        inherited = parent.path & ~_WRAPPERS.get(tag, 0)
         return _Element(tag, inherited | own, own, (number, *parent.containers[:2]))
 
 

@@ -29,7 +29,7 @@ TRAINING_STEPS = 400
 _PAGES_PER_STEP = 24
 # Longer pages are taught in pieces, as the time of a step follows its longest sequence.
 _BLOCKS_PER_LESSON = 60
-_ARTICLE = places("<article>", "<main>")
+_ARTICLE, _MAIN = places("<article>"), places("<main>")
 _ARTICLE_TITLE = places("<article>", "<h1>")
 _HEADER = places("<header>", "header")
 
@@ -57,7 +57,7 @@ class MainTextExtractor:
         crawled = [reader.blocks(page) for page in sample["text"].to_pylist()]
         words = [word for page in crawled for block in page for word in block.text.split()]
         taught = [labelled_page(words or ["text"], seed, reader) for seed in range(generated_pages)]
-        taught += [(page, marks) for page in crawled if any(marks := [*map(_declared_main, page)])]
+        taught += [(page, marks) for page in crawled if any(marks := _declared_main(page))]
 
         inputs = vectors([page for page, _ in taught])
         labels = np.concatenate([marks for _, marks in taught])
@@ -97,8 +97,14 @@ def _main_texts(tagger: Tagger, sources: pa.Array) -> pa.Array:
     return pa.array(["\n".join(block.text for block in blocks) for blocks in kept])
 
 
-def _declared_main(block: Block) -> bool:
-    """Whether markup puts the block in the article, and in no furniture but its title's header."""
+def _declared_main(page: list[Block]) -> list[bool]:
+    """Which blocks lie in the page's <article>, or else its <main>, and are no furniture."""
+    paths = [0 if _is_furniture(block) else block.path for block in page]
+    landmark = _ARTICLE if any(path & _ARTICLE for path in paths) else _MAIN
+    return [bool(path & landmark) for path in paths]
+
+
+def _is_furniture(block: Block) -> bool:
+    """An article's title is not, even though it may stand in a header."""
     is_title = block.path & _ARTICLE_TITLE == _ARTICLE_TITLE
-    furniture = FURNITURE & ~_HEADER if is_title else FURNITURE
-    return bool(block.path & _ARTICLE) and not block.path & furniture
+    return bool(block.path & (FURNITURE & ~_HEADER if is_title else FURNITURE))

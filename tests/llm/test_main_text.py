@@ -35,6 +35,7 @@ LAYOUTS = {
         <div>&copy; 2026 The Site</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE.format('')}<tr><td>&copy; The Site</table>",
     "page in a form": f"<form><nav>{MENU}</nav><article>{ARTICLE.format('')}</article></form>",
+    "wrapper": f"<div class='sidebar-layout'><main>{ARTICLE.format('')}</main>{OTHER}</div>",
     "bare": ARTICLE.format(""),
 }
 
