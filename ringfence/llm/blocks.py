@@ -50,7 +50,7 @@ class Blocks:
         self._rows = self._by_block(numbered)
 
     def _by_block(self, df: DataFrame):
-        return df.repartition(self._tasks, "block").groupBy("block")
+        return df.repartitionById(self._tasks, "block").groupBy("block")
 
     def scan(self, function: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """The packets that `function` makes of each block's rows."""

@@ -80,7 +80,8 @@ def test_empty_table(spark):
 def test_the_texts_are_shuffled_once_for_three_passes(spark):
     cut = remove_repeated_passages(documents(spark, [prose(50, 1)] * 3))
     cut.collect()
-    assert cut._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReusedExchange") == 2 and "ENSURE_REQUIREMENTS" not in plan
 
 
 def test_the_sketch_never_underestimates_and_clears_nearly_all_unique_words(spark):
