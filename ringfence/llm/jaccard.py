@@ -31,7 +31,7 @@ from ringfence.storage import spread
 
 # A slice holds about this many shingles. Each set counts for some more, which bounds their number.
 SLICE_WEIGHT = 1 << 20
-_SET_WEIGHT = 1 << 10
+_SET_WEIGHT = 1 << 12
 
 _SET_COLUMNS = ("n_shingles", "shared", "prefix", "matches")
 _PROFILE = (
