@@ -30,7 +30,8 @@ def text_of(column: str = "text") -> Column:
 def identity() -> Column:
     """A row's doc_id and row_key. The key tells apart texts that share an id or have none."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(doc_id, text_of()).alias("row_key"))
+    # With the nullable fields of stored keys, so that a join needs no cast and no new shuffle.
+    return F.struct(doc_id, F.xxhash64(doc_id, text_of())).cast("struct<doc_id:long,row_key:long>")
 
 
 def keyed(docs: DataFrame, *more: Column) -> DataFrame:
@@ -48,11 +49,11 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(found)).drop(key, found)
 
 
-def filter_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The rows whose doc_id and row_key are `listed` ("left_semi"), or are not ("left_anti")."""
+def without_rows(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose doc_id and row_key are not `listed`."""
     key = unused_name()
     keys = listed.select(F.struct("doc_id", "row_key").alias(key))
-    return docs.join(keys, identity() == F.col(key), how)
+    return docs.join(keys, identity() == F.col(key), "left_anti")
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ringfence.llm import count_min
 from ringfence.llm.blocks import BLOCK_BYTES, Blocks, number_of
-from ringfence.llm.corpus import attach, filter_rows, identity, keyed, settle, unused_name
+from ringfence.llm.corpus import attach, identity, keyed, settle, unused_name
 from ringfence.llm.prefix_filter import Similarity, Tile, choose_matches, plain_prefix
 from ringfence.llm.words import list_array, offsets_of
 from ringfence.operators.components import connected_components
@@ -78,9 +78,12 @@ class JaccardJoin:
     def survivors(self) -> DataFrame:
         """One row of each group, the one with the smallest id, with the input's columns."""
         firsts = self._grouped_rows().where(F.col("first") == _place())
-        rows, copy = filter_rows(self._docs, firsts, "left_semi"), unused_name()
-        repeated = Window.partitionBy(identity()).orderBy(identity())
-        return rows.withColumn(copy, F.row_number().over(repeated)).where(f"{copy} = 1").drop(copy)
+        # Numbering repeated rows first lets the join reuse that shuffle of the texts.
+        key, copy = unused_name(), unused_name()
+        numbering = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        rows = self._docs.withColumn(key, identity()).withColumn(copy, numbering)
+        kept = firsts.select(F.struct("doc_id", "row_key").alias(key))
+        return rows.where(F.col(copy) == 1).join(kept, key).drop(key, copy)
 
     def membership(self) -> DataFrame:
         """The documents with n_shingles and set_id, the smallest id among those of an equal set."""

@@ -95,7 +95,7 @@ def test_odd_rows_ties_on_the_threshold_and_a_very_long_text(spark):
     survivors = join.survivors()
     assert survivors.columns == docs.columns
     kept = [(1,), (3,), (4,), (6,), (7,), *((n,) for n, _ in set(ODD_ROWS))]
-    assert_same_rows(survivors.select("doc_id").collect(), kept)
+    assert_same_rows([(row.doc_id,) for row in survivors.collect()], kept)
 
 
 def test_empty_table(spark):
