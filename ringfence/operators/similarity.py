@@ -26,6 +26,9 @@ def one_edit_pairs(df: DataFrame, column: str) -> DataFrame:
     Two such texts agree everywhere outside one short stretch. The first step hides one stretch at
     a time and keeps the texts that then look like another. The second hides one character at a
     time, within that stretch only. Whatever still matches is a result, so no pair is wasted.
+
+    Both joins are sort-merge joins. Spark estimates the keys at the size of the compressed texts,
+    however many keys a text has, and would otherwise collect them on the driver for a broadcast.
     """
     text, size, start = F.col("_row")[column], F.col("_size"), F.col("_start")
     width = F.ceil(F.sqrt(2 * size)).cast("int")
@@ -48,7 +51,7 @@ def one_edit_pairs(df: DataFrame, column: str) -> DataFrame:
     )
     key = typo_key(F.substr(text, start, held), F.col("_gap"), is_complete)
     keyed = (
-        enrich(stretches, shared, ["_outside"], "left_semi")
+        enrich(stretches, shared.hint("merge"), ["_outside"], "left_semi")
         .withColumn("_gap", F.explode(F.sequence(F.lit(1), hidden)))
         .select(F.xxhash64("_outside", key).alias("_key"), "_row")
     )
@@ -56,7 +59,7 @@ def one_edit_pairs(df: DataFrame, column: str) -> DataFrame:
     both_sides = (F.col(side)[name].alias(f"{name}_{side}") for name in df.columns for side in "ab")
     return (
         keyed.toDF("_key", "a")
-        .join(keyed.toDF("_key", "b"), "_key")
+        .join(keyed.toDF("_key", "b").hint("merge"), "_key")
         .where((a < b) & (F.levenshtein(a, b, 1) == 1))
         .select(*both_sides)
         .distinct()

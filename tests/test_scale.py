@@ -10,6 +10,7 @@ from ringfence.catalog import named_queries
 from ringfence.errors import MissingInputError
 from ringfence.operators.joins import enrich
 from ringfence.operators.running import MAX_SLICES, MIN_SLICE_ROWS_SETTING, with_position
+from ringfence.operators.similarity import one_edit_pairs
 from ringfence.storage import Folder, materialize, scratch_space, shared_folder, spread
 from tests.support.settings import session_settings
 
@@ -93,6 +94,13 @@ def test_orders_are_filtered_before_their_lines_are_prorated(spark, samples, nam
     assert re.search(r"datahora#\d+ >= 2026", node.toString())
 
 
+def test_typo_keys_never_pass_through_a_broadcast(spark):
+    texts = materialize(spark.range(10).select(F.format_string("text %d", "id").alias("text")))
+    pairs = one_edit_pairs(texts, "text")
+    assert len(pairs.collect()) == 45
+    assert "Broadcast" not in physical_plan(pairs)
+
+
 def test_only_recent_lines_are_prorated(spark, samples):
     sales = named_queries()["recent_sales"](spark, str(samples / "sf0.001"))
     assert spark.read.parquet(*sales.inputFiles()).count() == sales.count() > 0
