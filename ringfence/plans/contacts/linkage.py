@@ -1,16 +1,18 @@
 """Finding leads who have already bought under other contact details.
 
-Each kind of evidence is turned into keys that two records share exactly when they show it. Buyers
-are reduced to one per key before the join, so a common name or a placeholder tax id never
-multiplies rows, and no candidate has to be capped.
+Each kind of evidence gives a record one key, of the fields that must be equal. A lead is compared
+with the few buyers that have its key. Where many have it, as with a common name or a large
+building, it is refined into keys that two records share exactly when they match, and buyers are
+reduced to one for each of those. So the work per record is bounded, and no candidate is dropped.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions import phones
 from ringfence.functions.text import contact_key, fold_accents, normalize_email
-from ringfence.operators.columns import union_by_name
 from ringfence.operators.joins import enrich
 from ringfence.operators.ranking import first_per_key
 from ringfence.operators.similarity import typo_key
@@ -36,6 +38,8 @@ TYPO_EVIDENCE = {
     "name_and_similar_address": ("street", "name", "house"),
 }
 EVIDENCE = (*EXACT_EVIDENCE, *TYPO_EVIDENCE)
+# A key is crowded if more buyers than this have it. That changes the cost, never the result.
+CROWD = 100
 
 # Street types, which people abbreviate or leave out.
 _STREET_TYPE = r"^\W*(?:RUA|R|AVENIDA|AV|TRAVESSA|TRAV|TV|ALAMEDA|AL)\b"
@@ -85,51 +89,88 @@ def _identifying_fields(people: DataFrame, id_column: str, name: str, city: str)
     return fields.withColumns({"name": contact_key("first_name", "last_name"), "house": house})
 
 
-def _exact_keys(fields: DataFrame) -> DataFrame:
-    keys = F.posexplode(F.array(*(contact_key(*names) for names in EXACT_EVIDENCE.values())))
-    return fields.select("id", "tax_id", keys.alias("evidence", "key")).dropna(subset="key")
+def _evidence_keys(fields: DataFrame) -> DataFrame:
+    """A row per record and evidence: the `key` that must be equal, and a `text` that may slip."""
 
+    def entry(agreeing: Sequence[str], text: Column) -> Column:
+        return F.struct(contact_key(*agreeing).alias("key"), text.alias("text"))
 
-def _typo_keys(fields: DataFrame, other_side: DataFrame, evidence: str) -> DataFrame:
-    """Keys for a field with each character in turn unknown, where the other side might match."""
-    field, *agreeing = TYPO_EVIDENCE[evidence]
-    text, gap, is_complete = F.col(field), F.col("gap"), F.col("is_complete")
-    gaps = F.length(text) + (~is_complete).cast("int")
+    entries = [entry(agreeing, F.lit("")) for agreeing in EXACT_EVIDENCE.values()]
+    entries += [
+        entry(agreeing, F.when(F.length(field) >= _MIN_LETTERS_FOR_TYPO, F.col(field)))
+        for field, *agreeing in TYPO_EVIDENCE.values()
+    ]
     return (
-        enrich(fields, other_side.select(*agreeing).distinct(), agreeing, "left_semi")
-        .where(F.length(text) >= _MIN_LETTERS_FOR_TYPO)
-        .withColumn("is_complete", F.explode(F.lit([True, False])))
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), gaps)))
-        .select(
-            "id",
-            "tax_id",
-            F.lit(EVIDENCE.index(evidence)).alias("evidence"),
-            contact_key(*agreeing, F.hex(typo_key(text, gap, is_complete))).alias("key"),
-        )
+        fields.select("id", "tax_id", F.posexplode(F.array(*entries)).alias("evidence", "entry"))
+        .select("id", "tax_id", "evidence", "entry.*")
+        .dropna(subset=["key", "text"])
     )
 
 
-def _best_matches(lead_keys: DataFrame, buyer_keys: DataFrame) -> DataFrame:
-    """Each lead's strongest evidence, and the oldest buyer account that shows it.
+def _tags(tax_id: Column, side: str, other: str) -> Column:
+    """Two tax ids that differ in both halves, which no single slip explains, veto a match.
 
-    Two tax ids that differ in both halves, which no single slip explains, veto a match. So the two
-    sides also need a tag in common, and have one exactly when there is no veto.
+    The two sides have one of these tags in common exactly when there is no veto.
     """
-    tax_id, join_on = F.col("tax_id"), ["evidence", "key", "tag"]
     halves = F.array(*(F.overlay(tax_id, F.lit("------"), hidden) for hidden in (1, 6)))
+    own = F.when(tax_id.isNull(), F.lit([f"{side} has none"])).otherwise(halves)
+    return F.array_append(own, f"{other} has none")
+
+
+def _compared_matches(lead_keys: DataFrame, buyer_keys: DataFrame) -> DataFrame:
+    """The matches found by comparing each lead with every buyer that has its key."""
+    names = {"id": "clienteid", "tax_id": "buyer_tax_id", "text": "buyer_text"}
+    accounts = buyer_keys.withColumnsRenamed(names)
+    lead_tags = _tags(F.col("tax_id"), "lead", "buyer")
+    return (
+        _join_keys(lead_keys, accounts, ["evidence", "key"])
+        .where(F.levenshtein("text", "buyer_text", 1) >= 0)
+        .where(F.arrays_overlap(lead_tags, _tags(F.col("buyer_tax_id"), "buyer", "lead")))
+        .select("id", "evidence", "clienteid")
+    )
+
 
-    def tagged(keys: DataFrame, side: str, other: str) -> DataFrame:
-        own = F.when(tax_id.isNull(), F.lit([f"{side} has none"])).otherwise(halves)
-        return keys.withColumn("tag", F.explode(F.array_append(own, f"{other} has none")))
+def _crowded_matches(lead_keys: DataFrame, buyer_keys: DataFrame) -> DataFrame:
+    """The oldest matches, joined on a tag and on the text with each character in turn unknown."""
+    text, gap, is_complete = F.col("text"), F.col("gap"), F.col("is_complete")
+    gaps = F.length(text) + (~is_complete).cast("int")
+    join_on = ["evidence", "key", "typo", "tag"]
+
+    def refined(keys: DataFrame, side: str, other: str) -> DataFrame:
+        return (
+            keys.withColumn("is_complete", F.explode(F.lit([True, False])))
+            .where(gaps > 0)
+            .withColumn("gap", F.explode(F.sequence(F.lit(1), gaps)))
+            .withColumn("typo", typo_key(text, gap, is_complete))
+            .withColumn("tag", F.explode(_tags(F.col("tax_id"), side, other)))
+        )
 
-    by_key = tagged(buyer_keys, "buyer", "lead").groupBy(*join_on)
+    by_key = refined(buyer_keys, "buyer", "lead").groupBy(*join_on)
     accounts = by_key.agg(F.min("id").alias("clienteid"))
-    found = enrich(tagged(lead_keys, "lead", "buyer"), accounts, join_on, "inner")
-    strongest = ["evidence", "clienteid"]
-    return first_per_key(found.select("id", *strongest), ["id"], strongest)
+    found = _join_keys(refined(lead_keys, "lead", "buyer"), accounts, join_on)
+    return found.select("id", "evidence", "clienteid")
+
+
+def _join_keys(lead_keys: DataFrame, accounts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Spark's size estimates ignore that a record has many keys, so neither side is broadcast."""
+    return enrich(lead_keys, accounts.hint("merge"), on, "inner")
 
 
-def match_leads_to_buyers(tables: Tables) -> DataFrame:
+def _best_matches(lead_keys: DataFrame, buyer_keys: DataFrame, crowd: int) -> DataFrame:
+    """Each lead's strongest evidence, and the oldest buyer account that shows it."""
+    block = F.xxhash64("evidence", "key")
+    leads, buyers = (keys.withColumn("block", block) for keys in (lead_keys, buyer_keys))
+    crowded = materialize(buyers.groupBy("block").count().where(F.col("count") > crowd))
+
+    found = _compared_matches(leads, enrich(buyers, crowded, ["block"], "left_anti"))
+    if not crowded.isEmpty():
+        in_crowds = (enrich(side, crowded, ["block"], "left_semi") for side in (leads, buyers))
+        found = found.unionByName(_crowded_matches(*in_crowds))
+    oldest = found.groupBy("id", "evidence").agg(F.min("clienteid").alias("clienteid"))
+    return first_per_key(oldest, ["id"], ["evidence"])
+
+
+def match_leads_to_buyers(tables: Tables, crowd: int = CROWD) -> DataFrame:
     """Leads who are buyers although no buyer has both their phone and their email.
 
     The usual suppression needs both, so it misses these people. Each lead gets one row, with the
@@ -154,12 +195,7 @@ def match_leads_to_buyers(tables: Tables) -> DataFrame:
 
     lead_fields = materialize(_identifying_fields(unrecognised, "row_id", "name", "city"))
     buyer_fields = materialize(_identifying_fields(buyers, "clienteid", "nome", "cidade"))
-    exact = materialize(_best_matches(_exact_keys(lead_fields), _exact_keys(buyer_fields)))
-
-    unmatched = lead_fields.join(exact, "id", "left_anti")
-    lead_keys = [_typo_keys(unmatched, buyer_fields, kind) for kind in TYPO_EVIDENCE]
-    buyer_keys = [_typo_keys(buyer_fields, unmatched, kind) for kind in TYPO_EVIDENCE]
-    matches = exact.unionByName(_best_matches(union_by_name(lead_keys), union_by_name(buyer_keys)))
+    matches = _best_matches(_evidence_keys(lead_fields), _evidence_keys(buyer_fields), crowd)
 
     accounts = buyers.select(
         "clienteid", F.struct("phone", "email", "last_order_at").alias("buyer")

@@ -184,6 +184,81 @@ def test_the_whole_street_and_the_house_number_must_agree(spark):
     assert_same_rows(found, [(n, buyer) for n, buyer in enumerate(cases.values(), 1) if buyer])
 
 
+def shuffled_rows(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_sharing_an_address_does_not_cost_a_row_per_letter(spark):
+    # The names and addresses are made up for the test.
+    homes = [f"Rua das Flores, {n}" for n in range(100)]
+    shop = tables(
+        spark,
+        leads=[lead(n, name="Mariana Souza", city="Bento", address=a) for n, a in enumerate(homes)],
+        buyers=[{"nome": "Marianna Souza", "cidade": "Bento", "address": home} for home in homes],
+        purchases=[{"clienteid": n, "ambiente": "P", "datahora": at()} for n in range(1, 101)],
+    )
+    found = linkage.match_leads_to_buyers(shop)
+    pairs = [(row.row_id, row.clienteid) for row in found.collect()]
+    assert_same_rows(pairs, [(n, n) for n in range(1, 101)])
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 20 * len(homes)
+
+
+@pytest.mark.parametrize("crowd", [0, 3, linkage.CROWD])
+def test_crowded_keys_give_the_matches_of_a_comparison_of_all_pairs(spark, crowd):
+    # The names, tax ids and addresses are made up for the test.
+    draw = random.Random(4)
+    choices = {
+        "first_name": ["ANA", "ANNA", "INA", "A", "RUI"],
+        "last_name": ["REIS", "REI", "RE", "MELO"],
+        "street": ["FLORES", "FLOREZ", "FLORE", "FLOR", "NOVA"],
+        "house": ["1", "2"],
+        "tax_id": [None, "01234567890", "01234567809", "99234567890", "52998224725"],
+        "mailbox": [f"box{n}" for n in range(12)],
+    }
+    people = [{field: draw.choice(some) for field, some in choices.items()} for _ in range(300)]
+    for person in people:
+        person["name"] = "{first_name} {last_name}".format(**person)
+    buyers, leads = people[:40], people[40:]
+
+    def shows(a: dict, b: dict, kind: str) -> bool:
+        x, y = a["tax_id"], b["tax_id"]
+        if x and y and x[:5] != y[:5] and x[6:] != y[6:]:
+            return False
+        if kind in linkage.EXACT_EVIDENCE:
+            return all(a[field] and a[field] == b[field] for field in linkage.EXACT_EVIDENCE[kind])
+        loose, *agreeing = linkage.TYPO_EVIDENCE[kind]
+        x, y = a[loose], b[loose]
+        similar = min(len(x), len(y)) >= 5 and (x == y or one_edit_apart(x, y))
+        return similar and all(a[field] and a[field] == b[field] for field in agreeing)
+
+    def typed(person: dict, host: str) -> dict:
+        address, email = "Rua {street}, {house}".format(**person), f"{person['mailbox']}@{host}"
+        return {"cpf": person["tax_id"], "address": address, "email": email}
+
+    expected = []
+    for row_id, person in enumerate(leads, 1):
+        ranked = product(linkage.EVIDENCE, enumerate(buyers, 1))
+        expected += [(row_id, n, kind) for kind, (n, b) in ranked if shows(person, b, kind)][:1]
+    assert {kind for *_, kind in expected} == set(linkage.EVIDENCE)
+    shop = tables(
+        spark,
+        leads=[
+            lead(n, name=person["name"], city="Bento", **typed(person, "example.org"))
+            for n, person in enumerate(leads)
+        ],
+        buyers=[{"nome": b["name"], "cidade": "Bento", **typed(b, "example.com")} for b in buyers],
+        purchases=[{"clienteid": n, "ambiente": "P", "datahora": at()} for n in range(1, 41)],
+    )
+    found = linkage.match_leads_to_buyers(shop, crowd).select("row_id", "clienteid", "evidence")
+    assert_same_rows(found.collect(), expected)
+
+
 def test_matches_made_without_tax_ids_are_confirmed_by_them(spark, samples):
     data_dir = str(samples / "sf0.1")
     leads = Tables(spark, data_dir).leads
