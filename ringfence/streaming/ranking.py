@@ -1,55 +1,83 @@
 """The first rows of each key in a stream so far, kept in Spark's state store."""
 
+import struct
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+SHARDS = 32_768
 
-def lowest_so_far(stream: DataFrame, key: str, numbers: Sequence[Column], n: int) -> DataFrame:
+
+def lowest_so_far(
+    stream: DataFrame, key: str, numbers: Sequence[Column], n: int, shards: int = SHARDS
+) -> DataFrame:
     """Keep the `n` lowest distinct rows of each text `key`. A row is a list of non-null integers.
 
     For every key that a batch touches, it returns those rows `before` and `after` the batch, in
     ascending order, and how many rows the key has had in `total`. Each task first cuts its own rows
     down to `n` per key, so a hot key sends little through the shuffle and has a bounded state.
+
+    Handing a state to Python costs far more than updating a key. So keys are dealt by hash to
+    `shards` states, and a batch opens only those of its own keys. Allow one shard for every
+    thousand keys or so; their number must stay the same for as long as a checkpoint is used.
     """
     names = [f"number_{place}" for place in range(len(numbers))]
+    layout = f"<{len(names)}q"
     outputs = pd.Index([key, "total", "before", "after"])
 
+    def packed_rows(table: pa.Table) -> pa.Array:
+        values = np.column_stack([table[name].to_numpy() for name in names]).astype("<i8")
+        row_type, content = pa.binary(struct.calcsize(layout)), pa.py_buffer(values.tobytes())
+        return pa.Array.from_buffers(row_type, len(table), [None, content]).cast(pa.binary())
+
     def cut_down(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = pa.table(batch).group_by([key, *names]).aggregate([([], "count_all")])
             in_order = distinct.sort_by([(name, "ascending") for name in names])
-            lists = in_order.group_by(key, use_threads=False).aggregate(
-                [("count_all", "sum"), *((name, "list") for name in names)]
+            lists = (
+                in_order.append_column("packed", packed_rows(in_order))
+                .group_by(key, use_threads=False)
+                .aggregate([("count_all", "sum"), ("packed", "list")])
             )
-            lowest = {name: pc.list_slice(lists[f"{name}_list"], 0, n) for name in names}
-            summary = {key: lists[key], "rows": lists["count_all_sum"], **lowest}
+            lowest = pc.binary_join(pc.list_slice(lists["packed_list"], 0, n), b"")
+            summary = {key: lists[key], "rows": lists["count_all_sum"], "lowest": lowest}
             yield from pa.table(summary).to_batches()
 
-    def merge(keys: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        total, before = state.getOption or (0, [])
-        after = [tuple(row) for row in before]
+    def merge(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        keys, counts, kept = state.getOption or ([], [], [])
+        totals, lowest = Counter(dict(zip(keys, counts))), dict(zip(keys, kept))
+        before, after = {}, {}
         for part in parts:
-            for _, rows, *columns in part.to_numpy():
-                total += int(rows)
-                after = sorted({*after, *zip(*(column.tolist() for column in columns))})[:n]
-        state.update((total, after))
-        yield pd.DataFrame([(*keys, total, before, after)], columns=outputs, dtype=object)
+            for name, rows, packed, _ in part.to_numpy().tolist():
+                if name not in before:
+                    stored = lowest.get(name, b"")
+                    before[name] = after[name] = [*struct.iter_unpack(layout, stored)]
+                totals[name] += rows
+                after[name] = sorted({*after[name], *struct.iter_unpack(layout, packed)})[:n]
+        for name, rows in after.items():
+            lowest[name] = b"".join([struct.pack(layout, *row) for row in rows])
+        state.update(([*lowest], [totals[name] for name in lowest], [*lowest.values()]))
+        touched = [(name, totals[name], before[name], after[name]) for name in after]
+        yield pd.DataFrame(touched, columns=outputs, dtype=object)
 
     columns = [number.cast("long").alias(name) for number, name in zip(numbers, names)]
-    lists, rows = ", ".join(f"{name} array<long>" for name in names), "array<array<long>>"
+    rows = "array<array<long>>"
     return (
         stream.select(key, *columns)
-        .mapInArrow(cut_down, f"{key} string, rows long, {lists}")
-        .groupBy(key)
+        .mapInArrow(cut_down, f"{key} string, rows long, lowest binary")
+        .withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)))
+        .groupBy("shard")
         .applyInPandasWithState(
             merge,
             f"{key} string, total long, before {rows}, after {rows}",
-            f"total long, lowest {rows}",
+            "keys array<string>, totals array<long>, lowest array<binary>",
             "update",
             GroupStateTimeout.NoTimeout,
         )

@@ -1,8 +1,11 @@
 """Each streaming job copes with late rows, repeats, a restart and a replayed batch."""
 
+import random
+from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +17,7 @@ from ringfence.streaming.ingest import CallIngest, InFlight
 from ringfence.streaming.job import STATE_SETTINGS
 from ringfence.streaming.patterns import MissedCallChats, RedialSessions
 from ringfence.streaming.phones import CallCapAlerts, CallScore, LastContact
+from ringfence.streaming.ranking import lowest_so_far
 from ringfence.streaming.reports import ChannelRevenue, DialerHourly
 from tests.support.compare import assert_same_rows
 from tests.support.tables import NOON, PHONE, arrow_table, at, call, mobile, table, ticket, upload
@@ -110,6 +114,36 @@ def test_a_phone_that_recovers_is_published_as_no_longer_suppressed(deliver):
     assert job.changes(1).collect() == job.result().collect() == [(PHONE, 10, 13, 6, False, False)]
 
 
+def test_many_keys_share_few_states_and_each_keeps_its_own_rows(spark, tmp_path):
+    draw, seen, found = random.Random(5), defaultdict(list), {}
+    (tmp_path / "in").mkdir()
+    stream = spark.readStream.schema("key string, a long, b long").parquet(f"{tmp_path}/in")
+    writer = (
+        lowest_so_far(stream, "key", [stream.a, stream.b], 3, shards=4)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{tmp_path}/checkpoint")
+        .trigger(availableNow=True)
+        .foreachBatch(lambda batch, number: found.update({number: batch.collect()}))
+    )
+
+    def lowest(key: str | None) -> list[list[int]]:
+        return [list(row) for row in sorted(set(seen[key]))[:3]]
+
+    for number in range(3):
+        keys = [None, *map(str, draw.sample(range(60), 30))]
+        before = {key: lowest(key) for key in keys}
+        values = [-(2**63), -1, 0, 1, 256, 2**63 - 1]
+        rows = [{"key": key, "a": draw.choice(values), "b": draw.randint(0, 1)} for key in keys * 4]
+        for row in rows:
+            seen[row["key"]].append((row["a"], row["b"]))
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "in" / f"{number}.parquet")
+        query = writer.start()
+        query.awaitTermination()
+        expected = [(key, len(seen[key]), before[key], lowest(key)) for key in keys]
+        assert_same_rows(found[number], expected)
+        assert query.lastProgress.stateOperators[0].numRowsUpdated == 4
+
+
 def test_a_late_call_moves_the_one_alert(deliver):
     calls = [call(start=at(hours=n), call_id=n) for n in range(1, 14)]
     at_the_cap = [call(mobile(2), call_id=100 + n) for n in range(10)]
