@@ -8,7 +8,8 @@ and Roytberg, 2005): wherever the substitutions fall in a window, some mask avoi
 A Bloom filter of the benchmark's seeds keeps nearly all of the corpus out of the join. Its size
 has a fixed limit; a benchmark too large for it only sends more seeds to the join. A seed that very
 many items share, such as part of a question's template, is joined on a finer key, so a document
-with that phrase does not meet all of those items.
+with that phrase does not meet all of those items. Items that have the same passage go through the
+join as one row, and are all named once a document is found to have it.
 """
 
 import json
@@ -81,15 +82,20 @@ def find_contamination(
 ) -> DataFrame:
     """Add contaminated, n_leaked_words and item_ids, given benchmark rows of (item_id, text).
 
-    Words are the runs of letters and digits, in lower case. Where several items have the same
-    passage, the smallest id stands for them; null ids are not listed, though their items count.
+    Words are the runs of letters and digits, in lower case. Every item that a document overlaps
+    is listed, however many share the passage; null ids are not listed, though their items count.
     Null, empty and short texts overlap nothing on either side, and give false, 0 and an empty list,
     as an empty benchmark does.
     """
-    windows = _leaked_windows(docs, benchmark, overlap, max_filter_bits, crowd)
-    leaks = windows.groupBy("doc_id", "row_key").agg(
+    windows, members = _leaked_windows(docs, benchmark, overlap, max_filter_bits, crowd)
+    found = windows.groupBy("doc_id", "row_key").agg(
         _words_covered(F.collect_set(F.struct("start", "length"))).alias("n_leaked_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set("item_set").alias("item_set"),
+    )
+    leaks = (
+        enrich(found.withColumn("item_set", F.explode("item_set")), members, ["item_set"], "inner")
+        .groupBy("doc_id", "row_key", "n_leaked_words")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     return attach(docs, leaks).withColumns(
         {
@@ -104,38 +110,47 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with only the input's columns."""
-    windows = _leaked_windows(docs, benchmark, overlap, MAX_FILTER_BITS, CROWD)
+    windows, _ = _leaked_windows(docs, benchmark, overlap, MAX_FILTER_BITS, CROWD)
     leaking = materialize(windows.select("doc_id", "row_key").distinct())
     return without_rows(docs, leaking)
 
 
 def _leaked_windows(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap, max_filter_bits: int, crowd: int
-) -> DataFrame:
-    """The start and length of each verified window, with its document and item. Some repeat."""
+) -> tuple[DataFrame, DataFrame]:
+    """The verified windows, of which some repeat, and the items of each `item_set`.
+
+    A window has its document, its start and length, and a set of items that the document overlaps.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
     known = materialize(
         _seeds(items, overlap, lambda seeds: np.arange(len(seeds)))
         .where(F.col("length") >= overlap.min_words)
-        .groupBy("seed", F.col("around").alias("original"), "length")
-        .agg(F.min("item_id").alias("item_id"))
+        .select("seed", F.col("around").alias("original"), "length", "item_id")
+        .distinct()
     )
     bits = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, max_filter_bits))
     probes = _seeds(keyed(docs), overlap, lambda seeds: _maybe_known(bits.value, seeds))
-    hits = _hits(probes.drop("length"), known, overlap, crowd)
+    hits, members = _hits(probes.drop("length"), known, overlap, crowd)
 
     start = F.explode(_window_starts(overlap)).alias("start")
-    return hits.select("doc_id", "row_key", "item_id", "length", start)
+    return hits.select("doc_id", "row_key", "item_set", "length", start), members
 
 
-def _hits(probes: DataFrame, known: DataFrame, overlap: Overlap, crowd: int) -> DataFrame:
+def _hits(
+    probes: DataFrame, known: DataFrame, overlap: Overlap, crowd: int
+) -> tuple[DataFrame, DataFrame]:
     """Join on seeds, and the crowded ones also on the words of each way that a window can agree.
 
-    Rows that are equal in that are sure to overlap, so the item with the smallest id is enough.
+    Rows that are equal in that are sure to overlap, so one is compared for its whole `item_set`.
+    Returns the hits, and the items of each set.
     """
-    crowded = known.groupBy("seed").count().where(F.col("count") > crowd)
+    surroundings = F.xxhash64("length", F.col("original").cast("string"))
+    variety = known.groupBy("seed").agg(F.count_distinct(surroundings).alias("count"))
+    crowded = variety.where(F.col("count") > crowd)
     if crowded.isEmpty():
-        return enrich(probes, known, ["seed"], "inner")
+        passages, members = _shared_passages(known, surroundings)
+        return enrich(probes, passages, ["seed"], "inner"), members
 
     way = F.col("way")
 
@@ -152,10 +167,28 @@ def _hits(probes: DataFrame, known: DataFrame, overlap: Overlap, crowd: int) ->
         )
 
     probes, known = detailed(probes, F.col("around")), detailed(known, F.col("original"))
-    fitting = known.where(way.length == F.col("length"))
-    smallest = first_per_key(fitting, ["seed", "detail"], [F.asc_nulls_last("item_id")])
-    known = known.where(way.isNull()).union(smallest).drop("count", "way")
-    return enrich(probes.drop("count", "way"), known, ["seed", "detail"], "inner", match_nulls=True)
+    fitting = known.where(way.isNull() | (way.length == F.col("length"))).drop("count", "way")
+    passages, members = _shared_passages(fitting, F.coalesce("detail", surroundings))
+    # Spark's size estimates ignore that a seed has hundreds of ways, so neither side is broadcast.
+    probes, passages = probes.drop("count", "way"), passages.hint("merge")
+    return enrich(probes, passages, ["seed", "detail"], "inner", match_nulls=True), members
+
+
+def _shared_passages(known: DataFrame, passage: Column) -> tuple[DataFrame, DataFrame]:
+    """One row per seed and `passage`, with the `item_set` that has it; and the items of each set.
+
+    A set is named by a hash of its ids. So a long passage that many items share lists them once,
+    and not again for each of its seeds.
+    """
+    keys, held = ["seed", "passage"], known.withColumn("passage", passage)
+    ids = F.sum_distinct(F.xxhash64("item_id").cast("decimal(38, 0)"))
+    passages = held.groupBy(*keys).agg(
+        F.xxhash64(ids).alias("item_set"),
+        F.min(F.struct(*known.drop("seed", "item_id").columns)).alias("example"),
+    )
+    sets = passages.drop("example").hint("merge")
+    members = enrich(held, sets, keys, "inner").select("item_set", "item_id").distinct()
+    return passages.select("seed", "example.*", "item_set"), members
 
 
 def _ways_to_agree(overlap: Overlap) -> Column:

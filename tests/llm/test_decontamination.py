@@ -58,6 +58,22 @@ def test_a_template_alone_is_no_leak_however_many_items_share_it(spark):
     assert_same_rows(found.collect(), [(0, []), (1, [7])])
 
 
+@pytest.mark.parametrize("limits", [{}, {"crowd": 3}], ids=str)
+def test_every_item_that_shares_a_leaked_passage_is_listed(spark, limits):
+    shared = words(40, 1)
+    items = [[*words(3, 100 + n), *shared, *words(3, 200 + n)] for n in range(6)]
+    items += [[*words(3, 300 + n), *shared[:13], *words(3, 400 + n)] for n in range(6)]
+    items += [shared[:9], [*shared[:5], "swapped", *shared[6:13]]]
+    altered = [*shared[:2], "changed", "twice", *shared[4:13]]
+    texts = [shared, shared[:13], shared[14:27], altered, items[4], shared[:12], shared[20:32]]
+    known = benchmark(spark, [*enumerate(map(" ".join, items))])
+    found = find_contamination(documents(spark, map(" ".join, texts)), known, **limits)
+    expected = [(n, *brute_force(own, items)) for n, own in enumerate(texts)]
+    assert expected[0][3] == list(range(len(items)))
+    columns = "doc_id", "contaminated", "n_leaked_words", "item_ids"
+    assert_same_rows(found.select(*columns).collect(), expected)
+
+
 def test_case_signs_long_texts_and_odd_rows_on_both_sides(spark):
     item, unnamed = prose(20, 1), prose(20, 2)
     leaks = [(1, item.upper().replace(" ", "!! ")), (None, unnamed), *[(2, item)] * 2]
@@ -66,7 +82,7 @@ def test_case_signs_long_texts_and_odd_rows_on_both_sides(spark):
     docs = with_clashing_columns(documents(spark, [*leaks, *ODD_ROWS]), "contaminated", "item_ids")
 
     rows = find_contamination(docs, known).collect()
-    expected = [(n, True, 20, [5] if n else []) for n, _ in leaks]
+    expected = [(n, True, 20, [5, 8] if n else []) for n, _ in leaks]
     expected += [(n, False, 0, []) for n, _ in ODD_ROWS]
     actual = [(row.doc_id, row.contaminated, row.n_leaked_words, row.item_ids) for row in rows]
     assert_same_rows(actual, expected)
