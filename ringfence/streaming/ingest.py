@@ -56,7 +56,8 @@ class CallIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("day", F.col("call_date"))
-        new = self.ledger("call_id long, day date").admit(dated, ["call_id"], batch_id).drop("day")
+        admitted, _ = self.ledger("call_id long, day date").admit(dated, ["call_id"], batch_id)
+        new = admitted.drop("day")
         is_good = F.col("verdict") == ACCEPTED
         by_month = new.where(is_good).withColumn("month", month_of("call_date"))
         concurrently(

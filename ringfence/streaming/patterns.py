@@ -13,7 +13,6 @@ from ringfence.operators.temporal import Events, summarize_interval
 from ringfence.plans.events import CALL, CHAT, contact_events, only_phones_of, timed_calls
 from ringfence.storage import materialize
 from ringfence.streaming.job import UpsertJob
-from ringfence.streaming.ledger import days_in
 
 REDIAL_GAP = timedelta(minutes=30)
 ONE_DAY = timedelta(days=1)
@@ -37,7 +36,7 @@ class RedialSessions(UpsertJob):
         return timed_calls(calls).select("call_id", "phone", "start_agent_date", "answered", day)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.ledger(batch.schema.toDDL()).admit(batch, ["call_id"], batch_id)
+        new, days = self.ledger("call_id long, day date").admit(batch, ["call_id"], batch_id)
         single_calls = new.select(
             "phone",
             F.col("start_agent_date").alias("first_at"),
@@ -46,7 +45,7 @@ class RedialSessions(UpsertJob):
             F.col("answered").cast("int").alias("answers"),
         )
         ledger = self.ledger(f"{self.schema}, change string, day date", "sessions")
-        first_day, filed_as = min(days_in(new), default=date.max), [*self.keys, "day"]
+        first_day, filed_as = min(days, default=date.max), [*self.keys, "day"]
         history = ledger.read((day for day in ledger.days() if day >= first_day), before=batch_id)
         latest = first_per_key(only_phones_of(history, new), filed_as, [F.desc("batch")])
         is_deleted = F.col("change") == "delete"
@@ -84,8 +83,8 @@ class MissedCallChats(UpsertJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         ledger = self.ledger(batch.schema.toDDL())
-        new = ledger.admit(batch, ["channel", "event_id"], batch_id)
-        ticket_days = {day + n * ONE_DAY for day in days_in(new) for n in (0, 1)}
+        new, days = ledger.admit(batch, ["channel", "event_id"], batch_id)
+        ticket_days = {day + n * ONE_DAY for day in days for n in (0, 1)}
         call_days = {day - n * ONE_DAY for day in ticket_days for n in (0, 1)}
         earlier = only_phones_of(ledger.read(call_days, before=batch_id), new).drop("batch")
         nearby = materialize(new.unionByName(earlier))

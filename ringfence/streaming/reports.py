@@ -11,7 +11,6 @@ from ringfence.plans.sales.orders import ordered_at, production_orders, real_buy
 from ringfence.rules.sales import REPORT_CHANNEL
 from ringfence.rules.scopes import DIALER_REPORT
 from ringfence.streaming.job import UpsertJob
-from ringfence.streaming.ledger import days_in
 
 
 class DialerHourly(UpsertJob):
@@ -71,7 +70,7 @@ class ChannelRevenue(UpsertJob):
 def _rows_of_changed_keys(job: UpsertJob, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
     """Every row so far, each once, of the report lines to which the batch adds a new `key`."""
     ledger = job.ledger(batch.schema.toDDL())
-    new = ledger.admit(batch, [key], batch_id)
-    earlier = ledger.read(days_in(new), before=batch_id).drop("batch")
+    new, days = ledger.admit(batch, [key], batch_id)
+    earlier = ledger.read(days, before=batch_id).drop("batch")
     changed = new.select(*job.keys).distinct()
     return new.unionByName(enrich(earlier, changed, job.keys, "left_semi"))
