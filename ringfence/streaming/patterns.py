@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.dates import day_of, span
-from ringfence.operators.joins import compare_versions
+from ringfence.operators.joins import compare_versions, enrich
 from ringfence.operators.ranking import first_per_key
 from ringfence.operators.sessions import merge_sessions
 from ringfence.operators.temporal import Events, summarize_interval
@@ -86,10 +86,16 @@ class MissedCallChats(UpsertJob):
         new, days = ledger.admit(batch, ["channel", "event_id"], batch_id)
         ticket_days = {day + n * ONE_DAY for day in days for n in (0, 1)}
         call_days = {day - n * ONE_DAY for day in ticket_days for n in (0, 1)}
-        earlier = only_phones_of(ledger.read(call_days, before=batch_id), new).drop("batch")
-        nearby = materialize(new.unionByName(earlier))
-        tickets = nearby.where((F.col("channel") == CHAT) & F.col("day").isin(*ticket_days))
-        missed = nearby.where(F.col("channel") == CALL)
+        earlier = ledger.read(call_days, before=batch_id).drop("batch")
+        is_ticket = (F.col("channel") == CHAT) & F.col("day").isin(*ticket_days)
+        affected = only_phones_of(earlier.where(is_ticket), new)
+        tickets = materialize(new.where(is_ticket).unionByName(affected))
+
+        # The timeline is read several times, so it gets only calls of a ticket's day or its eve.
+        day_or_eve = F.explode(F.array("day", F.date_sub("day", 1))).alias("day")
+        near_a_ticket = tickets.select("phone", day_or_eve).distinct()
+        calls = new.unionByName(earlier).where(F.col("channel") == CALL)
+        missed = enrich(calls, near_a_ticket, ["phone", "day"], "left_semi")
         preceded = summarize_interval(
             tickets.select("phone", "contact_at", "event_id"),
             "contact_at",

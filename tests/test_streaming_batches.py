@@ -4,10 +4,10 @@ from datetime import date
 
 from ringfence.sources.tables import Tables
 from ringfence.streaming.ledger import Ledger
-from ringfence.streaming.patterns import RedialSessions
+from ringfence.streaming.patterns import MissedCallChats, RedialSessions
 from tests.support.compare import assert_same_rows
 from tests.support.settings import session_settings
-from tests.support.tables import NOON, PHONE, at, call, frame, mobile, table
+from tests.support.tables import NOON, PHONE, at, call, frame, mobile, table, ticket
 from tests.support.work import counting_work
 
 DAY = NOON.date()
@@ -70,3 +70,29 @@ def test_redial_sessions_pass_over_repeats_empty_batches_and_missing_values(spar
     for number, rows in enumerate([unusable, [good, good], [], [good], [later, good, *unusable]]):
         store(job, number, rows)
     assert job.result().collect() == [(PHONE, NOON, at(minutes=30), 2, 1)]
+
+
+def test_missed_calls_far_from_any_ticket_stay_off_the_timeline(spark, tmp_path):
+    job, size = MissedCallChats(Tables(spark), str(tmp_path)), 200
+    other_phones = [call(mobile(n + 2), at(hours=-1), call_id=n) for n in range(size // 2)]
+    other_days = [call(start=at(days=-2), call_id=n) for n in range(size // 2, size)]
+    missed = call(start=at(hours=-1), call_id=size)
+    work = store(job, 0, [*other_phones, *other_days, missed], [ticket(ticket_id=1)])
+    # They are written once without their repeats, and once to the ledger.
+    assert work["written"] < 3 * size
+    assert work["read"] < 4 * size
+    assert job.result().collect() == [(1, PHONE, 1, size, at(hours=-1))]
+
+
+def test_missed_call_chats_pass_over_repeats_empty_batches_and_missing_values(spark, tmp_path):
+    job = MissedCallChats(Tables(spark), str(tmp_path))
+    odd_calls = [call(None, call_id=7), call("", call_id=8), call(start=None, call_id=9)]
+    odd_tickets = [ticket(phonenumber_clean=None, ticket_id=8), ticket(start=None, ticket_id=9)]
+    on_the_eve, chat = call(start=at(hours=-24), wrap=None, call_id=1), ticket(ticket_id=1)
+    late = call(start=at(hours=-13), call_id=2)
+    store(job, 0, [on_the_eve, on_the_eve, *odd_calls], odd_tickets)
+    store(job, 1, [], [])
+    store(job, 2, [], [chat, chat])
+    assert job.result().collect() == [(1, PHONE, 1, 1, at(hours=-24))]
+    store(job, 3, [late, on_the_eve, *odd_calls], [chat, *odd_tickets])
+    assert job.result().collect() == [(1, PHONE, 2, 2, at(hours=-13))]
