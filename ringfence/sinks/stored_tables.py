stream_call_ingest: sort out a batch for both tables in one pass

Symptom: New calls were copied to scratch space with all their columns, then read in full once for the accepted table and once more for the quarantine.
Evidence: On 1.5 million calls the quarantine read 1,492,500 rows to keep 37,863, and 944,798 rows were written only to be read back, of 12,289,015 rows read in all.
Fix: Write the new calls once, divided by acceptance and month. The accepted table takes its folder by a rename, and the quarantine reads only the rejected rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1418 -> 1272 s, shuffle 5.04 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.38 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 5225 -> 4285 s, shuffle 30.58 -> 31.27 GB, spill 0.00 -> 0.00 GB, read 25.96 -> 14.56 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1549 -> 1211 s, shuffle 4.85 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.30 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 235 -> 218 MB.

@@ -39,6 +39,13 @@ class AppendTable:
         if not target.exists():
             publish(rows, target.uri, self._partition_by)
 
+    def adopt(self, finished: Folder, batch: int) -> None:
+        """Like `append`, for rows already written in this table's layout. No folder is no rows."""
+        target = self._folder / f"batch={batch}"
+        if not target.exists():
+            finished.create()
+            finished.rename_to(target)
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches below `before`."""
         if not self.batches():

@@ -1,7 +1,7 @@
 """Loading arriving dialer logs and uploaded lists."""
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,11 @@ from ringfence.concurrency import concurrently
 from ringfence.functions import phones
 from ringfence.functions.dates import day_of, month_of
 from ringfence.plans.uploads.in_flight import PHONE_COLUMN, parse_uploads
+from ringfence.sinks.datasets import staging
 from ringfence.sinks.stored_tables import AppendTable
 from ringfence.sources.drive import cell
 from ringfence.sources.schemas import SCHEMAS
-from ringfence.storage import materialize
+from ringfence.storage import Folder, materialize
 from ringfence.streaming.job import StreamJob, UpsertJob
 
 ACCEPTED = "accepted"
@@ -35,6 +36,21 @@ def _verdict() -> Column:
     )
 
 
+def _write_sorted_out(folder: Folder, calls: DataFrame) -> DataFrame:
+    """Write the accepted calls by month and the others apart, in one pass, and return the copy."""
+    is_good = F.col("verdict") == ACCEPTED
+    piles = calls.drop("day").withColumns(
+        {
+            "pile": F.when(is_good, ACCEPTED).otherwise("rejected"),
+            "month": F.when(is_good, month_of("call_date")),
+        }
+    )
+    # Rebalancing gives a small month one file, and still splits a large one.
+    piles.hint("rebalance", "month").write.parquet(folder.uri, partitionBy=["pile", "month"])
+    written = calls.sparkSession.read.schema(piles.schema).parquet(folder.uri)
+    return written.withColumn("day", F.col("call_date"))
+
+
 class CallIngest(StreamJob):
     """Appends each call once: to `accepted`, divided by month, or to `quarantine`."""
 
@@ -56,18 +72,17 @@ class CallIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("day", F.col("call_date"))
-        admitted, _ = self.ledger("call_id long, day date").admit(dated, ["call_id"], batch_id)
-        new = admitted.drop("day")
-        is_good = F.col("verdict") == ACCEPTED
-        by_month = new.where(is_good).withColumn("month", month_of("call_date"))
-        concurrently(
-            self.spark,
-            [
-                # Rebalancing gives a small month one file, and still splits a large one.
-                lambda: self.accepted.append(by_month.hint("rebalance", "month"), batch_id),
-                lambda: self.quarantine.append(new.where(~is_good), batch_id),
-            ],
-        )
+        ledger = self.ledger("call_id long, day date")
+        with staging(self.spark, self.output_dir) as draft:
+            new, _ = ledger.admit(dated, ["call_id"], batch_id, partial(_write_sorted_out, draft))
+            rejected = new.where(F.col("pile") != ACCEPTED).select(*batch.columns)
+            concurrently(
+                self.spark,
+                [
+                    lambda: self.accepted.adopt(draft / f"pile={ACCEPTED}", batch_id),
+                    lambda: self.quarantine.append(rejected, batch_id),
+                ],
+            )
 
     def result(self) -> DataFrame:
         stored = self.accepted.read().drop("month").unionByName(self.quarantine.read())

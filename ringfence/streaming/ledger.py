@@ -1,6 +1,6 @@
 """What a streaming job remembers by day, so that a batch opens only the days that it concerns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,16 +65,26 @@ class Ledger:
                     (draft / name).rename_to(target)
         return days
 
-    def admit(self, batch: DataFrame, ids: Sequence[str], batch_id: int) -> tuple[DataFrame, Days]:
+    def admit(
+        self,
+        batch: DataFrame,
+        ids: Sequence[str],
+        batch_id: int,
+        write: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> tuple[DataFrame, Days]:
         """Record and return the rows that no earlier batch held, each once, and their days.
 
         Copies collapse before the shuffle. And as a copy has its original's day, however late it
         is, only the batch's own days are searched. Of the new rows, the ledger keeps the columns of
-        its schema.
+        its schema. They go to scratch space, unless `write` stores them and returns that copy.
         """
         # The days are noted while the rows are written, as text: observed dates shift before 1583.
         written, day = Observation(), F.coalesce(F.col("day").cast("string"), F.lit(_NO_DAY))
         rows = materialize(batch.distinct().observe(written, F.collect_set(day).alias("days")))
         seen = self.read(map(_parse_day, written.get["days"]), before=batch_id)
-        new = materialize(rows.join(seen, list(ids), "left_anti")) if batch_id else rows
+        unseen = rows.join(seen, list(ids), "left_anti")
+        if write:
+            new = write(unseen)
+        else:
+            new = materialize(unseen) if batch_id else rows
         return new, self.append(new.select(*seen.drop("batch").columns), batch_id)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from ringfence.sources.tables import Tables
+from ringfence.streaming.ingest import CallIngest
 from ringfence.streaming.ledger import Ledger
 from ringfence.streaming.patterns import MissedCallChats, RedialSessions
 from tests.support.compare import assert_same_rows
@@ -96,3 +97,27 @@ def test_missed_call_chats_pass_over_repeats_empty_batches_and_missing_values(sp
     assert job.result().collect() == [(1, PHONE, 1, 1, at(hours=-24))]
     store(job, 3, [late, on_the_eve, *odd_calls], [chat, *odd_tickets])
     assert job.result().collect() == [(1, PHONE, 2, 2, at(hours=-13))]
+
+
+def test_new_calls_are_sorted_out_for_both_tables_in_one_pass(spark, tmp_path):
+    job, size = CallIngest(Tables(spark), str(tmp_path)), 100
+    first, second = ([call(call_id=start + n) for n in range(size)] for start in (0, size))
+    # The batch is read to sort it out, and the ids of the result for the ledger.
+    assert store(job, 0, first)["read"] == 2 * size
+    # Later the day's earlier ids are read too. Only the batch, table and ledger are written.
+    work = store(job, 1, second)
+    assert work["read"] == work["written"] == 3 * size
+
+
+def test_ingest_keeps_its_layout_through_odd_empty_and_replayed_batches(spark, tmp_path):
+    job = CallIngest(Tables(spark), str(tmp_path))
+    bad = [call(None, call_id=1), call("", call_id=2), call(start=None, call_id=3)]
+    good = call(wrap=None, call_id=4)
+    for number, rows in [(0, bad * 2), (1, []), (2, [good, good, *bad]), (2, [good]), (3, [good])]:
+        store(job, number, rows)
+    verdicts = ["bad_phone", "bad_phone", "no_start", "accepted"]
+    assert_same_rows(job.result().select("call_id", "verdict").collect(), enumerate(verdicts, 1))
+    assert job.accepted.batches() == job.quarantine.batches() == [0, 1, 2, 3]
+    columns = [*table(spark, "calls", []).columns, "phone", "call_date", "verdict", "batch"]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").columns == columns
+    assert spark.read.parquet(f"{tmp_path}/accepted").columns == [*columns, "month"]
